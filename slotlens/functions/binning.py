@@ -46,18 +46,18 @@ class Bins:
         """Bands like `30-40%` that cover all of [low, high]. The last is narrower if `width` does not divide it."""
         return cls.between([*range(low, high, width), high], suffix="%", include_lowest=True)
 
-    def ordinal(self, value: Column) -> Column:
-        """The number of the interval (low, high] that holds `value`; null outside all of them and for NaN."""
-        lowest = self.edges[0]
-        number = F.when(value < lowest if self.include_lowest else value <= lowest, None)
-        for ordinal, high in enumerate(self.edges[1:], start=1):
-            number = number.when(value <= high, ordinal)
-        return number
-
-    def left_closed_ordinal(self, value: Column) -> Column:
+    def ordinal(self, column: str) -> Column:
+        """The number of the interval (low, high] that holds the value; null outside all of them and for NaN."""
+        too_low = f"`{column}` {'<' if self.include_lowest else '<='} double('{self.edges[0]}')"
+        return F.expr(f"CASE WHEN {too_low} THEN NULL {self._upper_edge_cases(column, '<=')} END")
+
+    def left_closed_ordinal(self, column: str) -> Column:
         """The number of the interval [low, high), with the outer two open-ended. Null and NaN go to the last."""
-        below = [F.when(value < high, ordinal) for ordinal, high in enumerate(self.edges[1:-1], start=1)]
-        return F.coalesce(*below, F.lit(len(self.labels)))
+        return F.expr(f"CASE {self._upper_edge_cases(column, '<')} ELSE {len(self.labels)} END")
+
+    def _upper_edge_cases(self, column: str, comparison: str) -> str:
+        numbered = enumerate(self.edges[1:], start=1)
+        return " ".join(f"WHEN `{column}` {comparison} double('{edge}') THEN {ordinal}" for ordinal, edge in numbered)
 
     def label(self, ordinal: Column) -> Column:
         return _nth(self.labels, ordinal)

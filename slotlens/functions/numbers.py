@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def exact_product(left: str, right: str) -> Column:
     return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
 
 
+def array_literal(values: ArrayLike) -> Column:
+    """A constant flat array of doubles. It travels as one text, where `lit` would call the JVM once per element."""
+    return F.split(F.lit(",".join(map(repr, np.ravel(values).tolist()))), ",").cast("array<double>")
+
+
 def percent_text(value: Column | str) -> Column:
     """Text like `31.0%`."""
     return F.concat(F.format_number(value, 1), F.lit("%"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from slotlens.functions.numbers import half_even
 from slotlens.operators import matrix, rates
 from slotlens.operators.counts import summarize
-from slotlens.operators.findings import findings
+from slotlens.operators.findings import findings, kpi_cards
 from slotlens.operators.prepare import Selection, filter_dimensions
 from slotlens.schema import APPOINTMENTS, BUCKET, CENTER, CHANNEL, RATE, TYPE, require_schema
 from slotlens.scratch import materialize
@@ -26,7 +26,7 @@ EMPTY_NOTICE = "The selection holds no appointments. Choose more centers, types
 
 # The headline, the KPI card and the heatmap all take their riskiest cell from `matrix.risk_order` on the same counts.
 _PANELS = {
-    "kpis": rates.kpi_summary,
+    "kpis": kpi_cards,
     "center_rates": lambda counts: rates.flag_worst(rates.rate_by_center(counts), CENTER),
     "channel_rates": lambda counts: rates.flag_worst(rates.rate_by_channel(counts), CHANNEL),
     "bucket_rates": rates.rate_by_bucket,
@@ -102,6 +102,7 @@ def refresh_from_summary(summary: DataFrame, selection: Selection, output: str)
     # Each panel is a small job that would leave most of the cluster idle, so they run side by side.
     with ThreadPoolExecutor(len(work)) as pool:
         written = {name: pool.submit(inheritable_thread_target(spark)(write_panel), name) for name in work}
-    versions.publish({"folder": folder, "panels": {name: schema.result() for name, schema in written.items()}})
+    schemas = {name: future.result() for name, future in written.items()}
+    versions.publish({"kind": "dashboard", "folder": folder, "panels": schemas})
     log.info("Published %d panels at %s", len(work), versions.path(folder))
     return Dashboard(spark, output)

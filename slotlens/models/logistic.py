@@ -16,6 +16,9 @@ from slotlens.operators.joins import Lookup
 from slotlens.schema import CENTER, UTILIZATION
 from slotlens.scratch import materialize
 
+# In log odds across a center's range of utilization. Beyond this, a step may at most double the slope.
+_FIRST_STEP_LIMIT = 8.0
+
 
 def center_logistic_fits(
     appointments: DataFrame, min_n: int = MIN_BUCKET_N, tolerance: float = 1e-5, max_passes: int = 200
@@ -31,6 +34,7 @@ def center_logistic_fits(
         )
     )
     state, finished = _first_guess(points, min_n), []
+    sums, update = _likelihood_sums(), _next_state(tolerance)
     for _ in range(max_passes):
         fits = Lookup(state, [CENTER], open=F.count_if(~F.col("converged")))
         finished.append(fits.table.where("converged"))
@@ -41,7 +45,8 @@ def center_logistic_fits(
                 F.exp(10 * F.col("slope") / F.col("span")).alias("odds_ratio_per_10"),
                 (100 * _sigmoid(F.col("level") + F.col("slope") * _scaled(F.lit(80)))).alias("fitted_rate_at_80"),
             )
-        state = _improve(fits.join(points).where(~F.col("converged")), state.columns, tolerance)
+        open_points = fits.join(points).where(~F.col("converged"))
+        state = open_points.groupBy(*state.columns).agg(*sums).withColumns(update).select(*state.columns)
     raise RuntimeError(f"{fits.metrics['open']} centers did not converge in {max_passes} passes")
 
 
@@ -54,13 +59,20 @@ def _scaled(utilization: Column) -> Column:
     return (utilization - F.col("mean")) / F.col("span")
 
 
+def _damping(step_size: Column, slope: Column) -> Column:
+    """The share of a step to take. A full one can land where every chance is 0 or 1, from where there is no way on."""
+    longest = F.greatest(F.abs(slope), F.lit(_FIRST_STEP_LIMIT))
+    return longest / F.greatest(step_size, longest)
+
+
 def _first_guess(points: DataFrame, min_n: int) -> DataFrame:
     """The centers that can be fitted, each one Newton step away from its flat curve."""
     value, trials, hits = F.col(UTILIZATION), F.col("trials"), F.col("hits")
     cancelled, kept = F.when(hits > 0, value), F.when(hits < trials, value)
     share = F.col("share")
     variance = F.col("mean_square") - F.col("mean") ** 2
-    slope = F.try_divide((F.col("cancelled_mean") - F.col("mean")) * F.col("span"), (1 - share) * variance)
+    step = F.try_divide((F.col("cancelled_mean") - F.col("mean")) * F.col("span"), (1 - share) * variance)
+    slope = F.when(variance > 0, step * _damping(F.abs(step), F.lit(0.0))).otherwise(0.0)
     return (
         points.groupBy(CENTER)
         .agg(
@@ -79,39 +91,46 @@ def _first_guess(points: DataFrame, min_n: int) -> DataFrame:
             "mean",
             "span",
             F.log(share / (1 - share)).alias("level"),
-            F.coalesce(slope, F.lit(0.0)).alias("slope"),
+            slope.alias("slope"),
             F.lit(0.0).alias("level_step"),
-            F.coalesce(slope, F.lit(0.0)).alias("slope_step"),
+            slope.alias("slope_step"),
             (-F.col("n") * (share * F.log(share) + (1 - share) * F.log1p(-share))).alias("best_loss"),
             F.lit(False).alias("converged"),
         )
     )
 
 
-def _improve(points: DataFrame, state: list[str], tolerance: float) -> DataFrame:
-    """Take each center's next Newton step, or take back half of its last one if that made the fit worse."""
+def _likelihood_sums() -> list[Column]:
+    """A center's negative log likelihood, its gradient (`r`, `rx`) and its curvature (`w`, `wx`, `wxx`)."""
     x, trials, hits = _scaled(F.col(UTILIZATION)), F.col("trials"), F.col("hits")
     log_odds = F.col("level") + F.col("slope") * x
     chance = _sigmoid(log_odds)
     residual, weight = hits - trials * chance, trials * chance * (1 - chance)
     softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-    sums = points.groupBy(*state).agg(
+    return [
         F.sum(trials * softplus - hits * log_odds).alias("loss"),
         F.sum(residual).alias("r"),
         F.sum(residual * x).alias("rx"),
         F.sum(weight).alias("w"),
         F.sum(weight * x).alias("wx"),
         F.sum(weight * x * x).alias("wxx"),
-    )
+    ]
+
 
+def _next_state(tolerance: float) -> dict[str, Column]:
+    """Take the center's next Newton step, or take back half of its last one if that made the fit worse."""
     r, rx, w, wx, wxx = (F.col(name) for name in ("r", "rx", "w", "wx", "wxx"))
     determinant = w * wxx - wx * wx
-    newton = {"level": F.try_divide(wxx * r - wx * rx, determinant), "slope": F.try_divide(w * rx - wx * r, determinant)}
+    numerators = {"level": wxx * r - wx * rx, "slope": w * rx - wx * r}
+    newton = {name: F.try_divide(numerator, determinant) for name, numerator in numerators.items()}
+    size = F.abs(newton["level"]) + F.abs(newton["slope"])
     is_better = (F.col("loss") <= F.col("best_loss") * (1 + 1e-10)) & (determinant > 0)
-    is_tiny = F.abs(newton["level"]) + F.abs(newton["slope"]) < tolerance
-    changes = {"best_loss": F.least("loss", "best_loss"), "converged": F.when(is_better, is_tiny).otherwise(False)}
-    for name, step in newton.items():
-        half = F.col(f"{name}_step") / 2
+    changes = {
+        "best_loss": F.when(is_better, F.col("loss")).otherwise(F.col("best_loss")),
+        "converged": F.when(is_better, size < tolerance).otherwise(False),
+    }
+    for name, full_step in newton.items():
+        step, half = full_step * _damping(size, F.col("slope")), F.col(f"{name}_step") / 2
         changes[name] = F.col(name) + F.when(is_better, step).otherwise(-half)
         changes[f"{name}_step"] = F.when(is_better, step).otherwise(half)
-    return sums.withColumns(changes).select(*state)
+    return changes

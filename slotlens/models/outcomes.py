@@ -25,10 +25,9 @@ _LEAST_CHANCE = 1e-9
 
 
 def _derived_features() -> dict[str, Column]:
-    utilization = F.col(UTILIZATION)
     return {
-        "load_step": _LOAD_STEPS.ordinal(utilization),
-        "type_and_bucket": F.xxhash64(TYPE, BUCKETS.ordinal(utilization)),
+        "load_step": _LOAD_STEPS.ordinal(UTILIZATION),
+        "type_and_bucket": F.xxhash64(TYPE, BUCKETS.ordinal(UTILIZATION)),
     }
 
 
@@ -54,7 +53,7 @@ class OutcomeModel:
     fitted: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, slots: int = 2**14, penalty: float = 30.0) -> OutcomeModel:
+    def train(cls, examples: DataFrame, slots: int = 2**14, penalty: float = 10.0, passes: int = 20) -> OutcomeModel:
         """Fit to `training_examples`.
 
         Features are hashed into `slots` places, which fixes the model's size however many centers there are. The ridge
@@ -68,7 +67,11 @@ class OutcomeModel:
             inputCols=list(_FEATURES), categoricalCols=list(_FEATURES), outputCol="features", numFeatures=slots
         )
         regression = LogisticRegression(
-            family="multinomial", weightCol="weight", regParam=penalty / total_weight, standardization=False, tol=1e-4
+            family="multinomial",
+            weightCol="weight",
+            regParam=penalty / total_weight,
+            standardization=False,
+            maxIter=passes,
         )
         return cls(Pipeline(stages=[hasher, regression]).fit(examples))
 
@@ -81,7 +84,7 @@ class OutcomeModel:
         versions = Versions(spark, location)
         folder = versions.new_folder()
         self.fitted.save(versions.path(folder))
-        versions.publish({"folder": folder})
+        versions.publish({"kind": "model", "folder": folder})
 
     def score(self, appointments: DataFrame) -> DataFrame:
         """Add `p_cancelled` and `p_rescheduled`, which are above 0 and together below 1."""

@@ -1,71 +1,104 @@
-"""Peer groups of centers with a similar spread of workload (k-means)."""
+"""Peer groups of centers with a similar spread of workload (k-means).
+
+k-means can settle on a poor grouping, so several starts are tried. MLlib would fit them one after the other, and fails
+when there are fewer distinct profiles than groups. Here one aggregation moves the centroids of all starts at once.
+"""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BANDS
+from slotlens.functions.numbers import array_literal
 from slotlens.operators.counts import MIN_BUCKET_N, sum_if, tally_known
 from slotlens.schema import BAND, CENTER
-from slotlens.scratch import materialize_measured
+from slotlens.scratch import materialize
+
+_WIDTH = len(BANDS.labels)
+_SEED_PROFILES = 256
+_MAX_PASSES = 100
+
+Centroids = list[list[float]]
+
+
+class _Grouping(NamedTuple):
+    """A set of centroids, how well it serves the profiles (less is better), and where it should move next."""
 
-_BAND_INDEXES = range(len(BANDS.labels))
+    unused_groups: int
+    cost: float
+    centroids: Centroids
+    next_centroids: Centroids
 
 
 def workload_profiles(df: DataFrame, min_n: int = MIN_BUCKET_N) -> DataFrame:
     """For each center with `min_n` appointments in the utilization bands, the share of them in each band."""
-    shares = F.array(*(sum_if(F.col(BAND) == index + 1, "n") / F.sum("n") for index in _BAND_INDEXES))
+    shares = F.array(*(sum_if(F.col(BAND) == band, "n") / F.sum("n") for band in range(1, _WIDTH + 1)))
     centers = tally_known(df, CENTER, BAND).groupBy(CENTER).agg(F.sum("n").alias("n"), shares.alias("profile"))
     return centers.where(F.col("n") >= min_n)
 
 
-def peer_groups(
-    df: DataFrame, groups: int = 4, min_n: int = MIN_BUCKET_N, attempts: int = 3, seed: int = 0
-) -> DataFrame:
-    """Each center's `peer_group`, from 1, and the `distance` from its profile to the mean profile of that group.
+def peer_groups(df: DataFrame, groups: int = 4, min_n: int = MIN_BUCKET_N, starts: int = 8, seed: int = 0) -> DataFrame:
+    """Each center's `peer_group`, from 1, and the `distance` from its profile to the mean profile of that group."""
+    profiles = materialize(workload_profiles(df, min_n))
+    drawn = profiles.orderBy(F.xxhash64(F.lit(seed), CENTER)).take(_SEED_PROFILES)
+    centroids = [[0.0] * _WIDTH]
+    if drawn:
+        candidates, dice = np.array([row.profile for row in drawn]), np.random.default_rng(seed)
+        centroids = _best_centroids(profiles, [_spread_out(candidates, groups, dice) for _ in range(starts)], groups)
 
-    k-means can settle on a poor grouping, so the best of several attempts is taken.
-    """
-    profiles, measured = materialize_measured(workload_profiles(df, min_n), rows=F.count("*"))
-    centroids = [[0.0] * len(_BAND_INDEXES)]
-    if measured["rows"]:
-        vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        fits = (KMeans(k=groups, seed=seed + attempt).fit(vectors) for attempt in range(attempts))
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-        centroids = fill_empty_groups(profiles, [centroid.tolist() for centroid in best.clusterCenters()], groups)
-
-    members = _assign(profiles, centroids)
+    members = _assign(profiles.withColumn("centroids", array_literal(centroids)))
     # One row per group.
-    means = members.groupBy("peer_group").agg(
-        F.array(*(F.avg(F.col("profile")[index]) for index in _BAND_INDEXES)).alias("mean_profile")
-    )
-    distance = _distance(F.col("profile"), F.col("mean_profile"))
+    means = members.groupBy("peer_group").agg(_mean_profile())
+    distance = F.sqrt(_squared_distance(F.col("mean_profile")))
     return members.join(F.broadcast(means), "peer_group").select(CENTER, "n", "peer_group", distance.alias("distance"))
 
 
-def fill_empty_groups(profiles: DataFrame, centroids: list[list[float]], groups: int) -> list[list[float]]:
-    """Swap unused or missing centroids for the worst-served profiles, until all groups or all profiles are used."""
-    while True:
-        outliers = _assign(profiles, centroids).groupBy("peer_group").agg(F.max(F.struct("gap", "profile"))).collect()
-        centroids = [centroids[group - 1] for group, _ in sorted(outliers)]
-        gap, profile = max(outlier for _, outlier in outliers)
-        if len(centroids) >= groups or gap == 0:
-            return centroids
-        centroids.append(profile)
-
-
-def _distance(profile: Column, other: Column) -> Column:
-    return F.sqrt(reduce(operator.add, ((profile[index] - other[index]) ** 2 for index in _BAND_INDEXES)))
-
-
-def _assign(profiles: DataFrame, centroids: list[list[float]]) -> DataFrame:
-    """Add the number of the nearest centroid and the `gap` to it."""
-    gaps = F.transform(F.lit(centroids), lambda centroid: _distance(F.col("profile"), centroid))
+def _spread_out(candidates: np.ndarray, groups: int, dice: np.random.Generator) -> Centroids:
+    """Starting centroids by k-means++: the farther a profile is from those picked, the likelier it is the next."""
+    picked, gaps = [], np.full(len(candidates), 2.0)
+    while len(picked) < groups and gaps.any():
+        picked.append(dice.choice(candidates, p=gaps / gaps.sum()).tolist())
+        gaps = np.minimum(gaps, ((candidates - picked[-1]) ** 2).sum(axis=1))
+    return picked
+
+
+def _best_centroids(profiles: DataFrame, starts: list[Centroids], groups: int) -> Centroids:
+    """Move every start's centroids to the means of their members until the best start no longer gains."""
+    figures = [_mean_profile(), F.sum("gap").alias("cost"), F.max(F.struct("gap", "profile")).alias("outlier")]
+    best = None
+    for _ in range(_MAX_PASSES):
+        every_start = F.posexplode(F.array(*map(array_literal, starts))).alias("start", "centroids")
+        members = _assign(profiles.select("profile", every_start))
+        found = sorted(members.groupBy("start", "peer_group").agg(*figures).collect())
+        groupings = []
+        for number, centroids in enumerate(starts):
+            own = [row for row in found if row.start == number]
+            # An unused group starts again from the profile that is served worst.
+            moved = [*(row.mean_profile for row in own), max(row.outlier for row in own).profile][:groups]
+            groupings.append(_Grouping(groups - len(own), sum(row.cost for row in own), centroids, moved))
+        leader = min(groupings)
+        if best and (leader.unused_groups, leader.cost) >= (best.unused_groups, best.cost * (1 - 1e-4)):
+            break
+        best, starts = leader, [grouping.next_centroids for grouping in groupings]
+    return best.centroids
+
+
+def _mean_profile() -> Column:
+    return F.array(*(F.avg(F.col("profile")[index]) for index in range(_WIDTH))).alias("mean_profile")
+
+
+def _squared_distance(other: Column) -> Column:
+    squares = F.zip_with("profile", other, lambda share, other_share: (share - other_share) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _assign(profiles: DataFrame) -> DataFrame:
+    """Add the number of the nearest of `centroids`, which lie end to end in one array, and the squared `gap` to it."""
+    offsets = F.sequence(F.lit(1), F.size("centroids"), F.lit(_WIDTH))
+    gaps = F.transform(offsets, lambda offset: _squared_distance(F.slice("centroids", offset, _WIDTH)))
     nearest = F.array_position("gaps", F.array_min("gaps")).cast("int")
     return profiles.withColumn("gaps", gaps).withColumns({"gap": F.array_min("gaps"), "peer_group": nearest})

@@ -79,6 +79,7 @@ def _paths_to_start(links: DataFrame) -> DataFrame:
         pointers = Lookup(
             links.select(F.col(BOOKING_ID).alias("ancestor"), F.struct(OUTCOME, *pointer).alias("link")),
             ["ancestor"],
+            as_table=True,
             arrived=F.count_if("link.at_start"),
         )
         links = pointers.table.select(F.col("ancestor").alias(BOOKING_ID), "link.*")

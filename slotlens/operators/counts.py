@@ -43,8 +43,8 @@ def count_rows(
     finite = is_finite(value)
     return df.withColumns(
         {
-            BUCKET_ORD: buckets.ordinal(value),
-            BAND: bands.ordinal(value),
+            BUCKET_ORD: buckets.ordinal(measure),
+            BAND: bands.ordinal(measure),
             "n": F.lit(1),
             "cancelled_n": F.when(is_cancelled() if hit is None else hit, 1).otherwise(0),
             "utilization_n": F.when(finite, 1).otherwise(0),

@@ -15,7 +15,7 @@ from slotlens.operators.counts import bucket_label, known, with_valid_utilizatio
 from slotlens.operators.joins import Lookup
 from slotlens.operators.ranking import overall
 from slotlens.schema import APPOINTMENT_COLUMNS, BUCKET, BUCKET_ORD, CENTER, DIMENSIONS, OUTCOME, TYPE, UTILIZATION
-from slotlens.scratch import materialize_measured
+from slotlens.scratch import materialize, materialize_measured
 
 
 def utilization_quantiles(appointments: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -37,15 +37,12 @@ def distinct_bookings(events: DataFrame, precision: int = 14) -> DataFrame:
     read once. The default has a standard error of 0.8% and is practically exact for small centers.
     """
     sketched = {"bookings": F.col("booking_id"), "cancelled_bookings": F.when(is_cancelled(), F.col("booking_id"))}
-    sketches = events.groupBy(CENTER).agg(
-        *(F.hll_sketch_agg(booking, precision).alias(name) for name, booking in sketched.items())
+    sketches = materialize(
+        events.groupBy(CENTER).agg(*(F.hll_sketch_agg(ids, precision).alias(name) for name, ids in sketched.items()))
     )
     total = sketches.agg(*(F.hll_union_agg(name, True).alias(name) for name in sketched))
-    # A filter would be pushed into the scan of this branch only, and the two would no longer share their shuffle.
-    centers = sketches.select(F.explode(F.array_compact(F.array(CENTER))).alias(CENTER), *sketched)
-    return centers.unionByName(total, allowMissingColumns=True).select(
-        CENTER, *(F.hll_sketch_estimate(name).alias(name) for name in sketched)
-    )
+    rows = sketches.where(known(CENTER)).unionByName(total, allowMissingColumns=True)
+    return rows.select(CENTER, *(F.hll_sketch_estimate(name).alias(name) for name in sketched))
 
 
 def cancellation_hotspots(appointments: DataFrame, min_share: float = 0.0015) -> DataFrame:
@@ -54,7 +51,7 @@ def cancellation_hotspots(appointments: DataFrame, min_share: float = 0.0015) ->
     Adding up within each task shrinks the shuffle about as much as a frequent-items sketch would, and needs no second
     pass for the counts, so the estimates are exact.
     """
-    combinations = (
+    combinations = materialize(
         appointments.where((F.col(OUTCOME) == CANCELLED) & known(*DIMENSIONS))
         .groupBy(*DIMENSIONS)
         .agg(F.count("*").alias("cancelled_estimate"))
@@ -75,7 +72,7 @@ def stratified_sample(
     """
     cell = [TYPE, BUCKET_ORD]
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *APPOINTMENT_COLUMNS, *row_id), 11) / float(2**53)
-    rows = appointments.withColumns({BUCKET_ORD: BUCKETS.ordinal(F.col(UTILIZATION)), "lot": lot}).where(known(*cell))
+    rows = appointments.withColumns({BUCKET_ORD: BUCKETS.ordinal(UTILIZATION), "lot": lot}).where(known(*cell))
     sizes = rows.groupBy(*cell).agg(F.count("*").alias("n")).withColumn("sample_n", F.least("n", F.lit(per_cell)))
     cells = Lookup(sizes, cell, wanted=F.coalesce(F.sum("sample_n"), F.lit(0)))
     sized_rows = cells.join(rows)

@@ -73,21 +73,32 @@ _FINDINGS = (
 )
 
 
+def kpi_cards(counts: DataFrame, min_cell_n: int = MIN_CELL_N) -> DataFrame:
+    """One row with the figures of the four KPI cards: `kpi_summary` and the riskiest cell. Reads `counts` twice."""
+    kpis, cell = kpi_summary(counts), F.col("cell")
+    return kpis.withColumn("cell", _only_row(riskiest_cell(counts, min_cell_n))).select(
+        *kpis.columns,
+        cell[TYPE].alias("riskiest_type"),
+        cell[BUCKET].alias("riskiest_bucket"),
+        cell["rate"].alias("riskiest_rate"),
+        cell["n"].alias("riskiest_n"),
+    )
+
+
 def findings(df: DataFrame, min_cell_n: int = MIN_CELL_N, min_bucket_n: int = MIN_BUCKET_N) -> DataFrame:
     """Eleven rows in reading order: headline and sub-line, four KPIs, the matrix caption and four insights.
 
     Without any matrix cell there is no headline to give, and so there are no rows.
     """
     counts = materialize(tally(df, TYPE, CHANNEL, BUCKET_ORD))
-    facts = kpi_summary(counts).withColumns(
+    facts = kpi_cards(counts, min_cell_n).withColumns(
         {
-            "cell": _only_row(riskiest_cell(counts, min_cell_n)),
             "effect": _only_row(workload_effect(counts, min_bucket_n)),
             "channels": _only_row(channel_extremes(counts)),
         }
     )
     worded = facts.select(
-        known("cell").alias("has_cell"),
+        known("riskiest_type").alias("has_cell"),
         F.col("effect.rises_with_workload").alias("rises"),
         *(F.coalesce(text, F.lit("n/a")).alias(name) for name, text in _placeholders().items()),
     )
@@ -109,16 +120,16 @@ def _only_row(df: DataFrame) -> Column:
 
 
 def _placeholders() -> dict[str, Column]:
-    cell, effect, channels = F.col("cell"), F.col("effect"), F.col("channels")
+    effect, channels = F.col("effect"), F.col("channels")
     return {
         "total": count_text("total_appointments"),
         "rate": percent_text(RATE),
         "severity": F.col("severity"),
         "utilization": percent_text("avg_utilization_pct"),
-        "cell_type": cell[TYPE],
-        "cell_bucket": cell[BUCKET],
-        "cell_rate": percent_text(cell["rate"]),
-        "cell_n": count_text(cell["n"]),
+        "cell_type": F.col("riskiest_type"),
+        "cell_bucket": F.col("riskiest_bucket"),
+        "cell_rate": percent_text("riskiest_rate"),
+        "cell_n": count_text("riskiest_n"),
         "low_bucket": effect["low_bucket"],
         "high_bucket": effect["high_bucket"],
         "low_rate": percent_text(effect["low_rate"]),

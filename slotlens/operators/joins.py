@@ -28,10 +28,10 @@ class Lookup:
     as `metrics` are evaluated during the same pass and can be read from `self.metrics`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
+    def __init__(self, table: DataFrame, keys: Sequence[str], as_table: bool = False, **metrics: Column):
         self.keys = list(keys)
         self.table, self.metrics = materialize_measured(
-            table, rows=F.count("*"), bytes=F.coalesce(F.sum(_row_bytes(table)), F.lit(0)), **metrics
+            table, as_table, rows=F.count("*"), bytes=F.coalesce(F.sum(_row_bytes(table)), F.lit(0)), **metrics
         )
 
     @property

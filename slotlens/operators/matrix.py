@@ -18,6 +18,7 @@ from slotlens.functions.outcomes import CANCELLED, COMPLETED, RESCHEDULED, has_o
 from slotlens.operators.counts import MIN_CELL_N, bucket_label, count_rows, known, rounded_rate, tally_known
 from slotlens.operators.ranking import first_row, is_first, overall
 from slotlens.schema import BUCKET_ORD, TYPE, UTILIZATION, require_columns
+from slotlens.scratch import materialize
 
 
 def rate_cells(df: DataFrame, by: Sequence[str] = (), index: str = TYPE) -> DataFrame:
@@ -48,7 +49,7 @@ def reliable_cells(df: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
 
 def heatmap_cells(df: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
     """Every cell with its color intensity from 0 to 1 and its hover note, and the headline cell marked."""
-    cells = rate_cells(df)
+    cells = materialize(rate_cells(df))
     intensity = F.col("rate") / F.greatest(overall(cells, F.max("rate")), F.lit(1.0))
     remark = F.when(F.col("is_highest"), " (highest in the dataset)").otherwise("")
     note = F.format_string("%s cancelled (%d appointments)%s", percent_text("rate"), "n", remark)
@@ -88,7 +89,7 @@ def guarded_rate_cells(
 ) -> DataFrame:
     """The same matrix for any table: how often `outcome` is `hit_value`, by `dimension` and bucket of `measure`."""
     require_columns(df, [dimension, measure, outcome])
-    cells = rate_cells(count_rows(df, measure, has_outcome(hit_value, outcome), buckets), index=dimension)
+    cells = materialize(rate_cells(count_rows(df, measure, has_outcome(hit_value, outcome), buckets), index=dimension))
     return cells.select(
         dimension,
         buckets.label(F.col(BUCKET_ORD)).alias("bucket"),
@@ -103,7 +104,7 @@ def outcome_mix(appointments: DataFrame) -> DataFrame:
     """Each cell's appointments by outcome, and the share that falls through by being cancelled or rescheduled."""
     lost = F.col("cancelled_n") + F.col("rescheduled_n")
     return (
-        appointments.groupBy(TYPE, BUCKETS.ordinal(F.col(UTILIZATION)).alias(BUCKET_ORD))
+        appointments.groupBy(TYPE, BUCKETS.ordinal(UTILIZATION).alias(BUCKET_ORD))
         .agg(
             F.count("*").alias("n"),
             F.count_if(has_outcome(COMPLETED)).alias("completed_n"),

@@ -71,12 +71,12 @@ def flag_outcome(df: DataFrame, value: str = CANCELLED, name: str = "is_cancelle
 
 def bucket_right_closed(df: DataFrame, column: str = UTILIZATION, buckets: Bins = BUCKETS) -> DataFrame:
     """Add the dashboard's bucket (low, high] and its number. Values outside every bucket get null."""
-    return _with_bucket(df, buckets, buckets.ordinal(F.col(column)))
+    return _with_bucket(df, buckets, buckets.ordinal(column))
 
 
 def bucket_left_closed(df: DataFrame, column: str = UTILIZATION, buckets: Bins = BUCKETS) -> DataFrame:
     """Add the stored-table report's bucket [low, high) and its number. Every row gets one."""
-    return _with_bucket(df, buckets, buckets.left_closed_ordinal(F.col(column)))
+    return _with_bucket(df, buckets, buckets.left_closed_ordinal(column))
 
 
 def _with_bucket(df: DataFrame, buckets: Bins, ordinal: Column) -> DataFrame:
@@ -85,7 +85,7 @@ def _with_bucket(df: DataFrame, buckets: Bins, ordinal: Column) -> DataFrame:
 
 def band_equal_width(df: DataFrame, column: str = UTILIZATION, bands: Bins = BANDS) -> DataFrame:
     """Add the label, edges and midpoint of the trend band that `column` falls in."""
-    return df.withColumns(band_columns(bands, bands.ordinal(F.col(column))))
+    return df.withColumns(band_columns(bands, bands.ordinal(column)))
 
 
 def band_columns(bands: Bins, ordinal: Column) -> dict[str, Column]:
@@ -95,10 +95,9 @@ def band_columns(bands: Bins, ordinal: Column) -> dict[str, Column]:
 
 def label_appointments(appointments: DataFrame) -> DataFrame:
     """Add the cancellation flag, both kinds of bucket and the band to every appointment."""
-    utilization = F.col(UTILIZATION)
     return bucket_right_closed(flag_outcome(without_nan(appointments))).withColumns(
         {
-            "left_closed_bucket": BUCKETS.label(BUCKETS.left_closed_ordinal(utilization)),
-            "band_label": BANDS.label(BANDS.ordinal(utilization)),
+            "left_closed_bucket": BUCKETS.label(BUCKETS.left_closed_ordinal(UTILIZATION)),
+            "band_label": BANDS.label(BANDS.ordinal(UTILIZATION)),
         }
     )

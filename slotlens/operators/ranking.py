@@ -11,7 +11,7 @@ from slotlens.scratch import materialize_measured
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
-    """An aggregate over all of `df`, as a scalar subquery that any row can be compared with."""
+    """An aggregate over all of `df`, as a scalar subquery. That reads `df` once more, so materialize it first."""
     return df.agg(aggregate).scalar()
 
 

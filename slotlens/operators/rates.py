@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BANDS, BUCKETS, PERCENT_BUCKETS, RISK_ZONE, Bins
@@ -23,6 +23,7 @@ from slotlens.operators.counts import (
 from slotlens.operators.prepare import band_columns
 from slotlens.operators.ranking import is_first, overall, with_position
 from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE
+from slotlens.scratch import materialize
 
 
 def dimension_values(df: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -80,13 +81,16 @@ def rank_centers(rates: DataFrame) -> DataFrame:
 
 def flag_worst(rates: DataFrame, tie_break: str) -> DataFrame:
     """Mark the one row with the highest rounded rate. Ties go to the least value of `tie_break`."""
+    rates = materialize(rates)
     return rates.withColumn("is_worst", is_first(rates, -F.col(RATE), tie_break))
 
 
 def rate_by_bucket(df: DataFrame, buckets: Bins = BUCKETS) -> DataFrame:
     """The rate of each observed utilization bucket from low to high, with the worst marked."""
-    rates = flag_worst(rate_by(df, BUCKET_ORD), BUCKET_ORD)
-    return rates.select(bucket_label(buckets), BUCKET_ORD, RATE, "n", "is_worst").orderBy(BUCKET_ORD)
+    # The window sees one row per bucket.
+    is_worst = F.row_number().over(Window.orderBy(F.desc(RATE), BUCKET_ORD)) == 1
+    rates = rate_by(df, BUCKET_ORD).select(bucket_label(buckets), BUCKET_ORD, RATE, "n", is_worst.alias("is_worst"))
+    return rates.orderBy(BUCKET_ORD)
 
 
 def fraction_by_bucket(df: DataFrame) -> DataFrame:
@@ -132,19 +136,15 @@ def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins = BANDS) -> D
 
 def trend_annotations(trend: DataFrame, zone: tuple[float, float] = RISK_ZONE) -> DataFrame:
     """Add what the trend chart needs: the high-risk zone, whether there is a line at all, and the last point's text."""
-    line = overall(trend, F.struct(F.count("*").alias("points"), F.max(F.struct("midpoint", "rate")).alias("end")))
-    return (
-        trend.withColumn("_line", line)
-        .select(
-            *trend.columns,
-            F.col("midpoint").between(*zone).alias("in_risk_zone"),
-            (F.col("_line.points") >= 2).alias("is_plottable"),
-            F.when(F.col("midpoint") == F.col("_line.end.midpoint"), percent_text("_line.end.rate"))
-            .otherwise("")
-            .alias("end_label"),
-        )
-        .orderBy("midpoint")
-    )
+    # The window sees one row per band.
+    line, midpoint = Window.partitionBy(), F.col("midpoint")
+    return trend.withColumns(
+        {
+            "in_risk_zone": midpoint.between(*zone),
+            "is_plottable": F.count("*").over(line) >= 2,
+            "end_label": F.when(midpoint == F.max(midpoint).over(line), percent_text("rate")).otherwise(""),
+        }
+    ).orderBy(midpoint)
 
 
 def rate_subtotals(df: DataFrame) -> DataFrame:

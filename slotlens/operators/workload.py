@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BUCKETS, RISK_ZONE
@@ -64,8 +64,7 @@ def workload_effect(df: DataFrame, min_n: int = MIN_BUCKET_N, by: Sequence[str]
 
 def bucket_rule_reconciliation(appointments: DataFrame) -> DataFrame:
     """Count the appointments by their dashboard bucket and their stored-table bucket, to show where the two differ."""
-    utilization = F.col(UTILIZATION)
-    pairs = tally(appointments, BUCKET_ORD, BUCKETS.left_closed_ordinal(utilization).alias("left_closed_ord"))
+    pairs = tally(appointments, BUCKET_ORD, BUCKETS.left_closed_ordinal(UTILIZATION).alias("left_closed_ord"))
     return pairs.select(
         F.coalesce(BUCKETS.label(F.col(BUCKET_ORD)), F.lit("none")).alias("dashboard_bucket"),
         BUCKETS.label(F.col("left_closed_ord")).alias("query_bucket"),
@@ -143,9 +142,9 @@ def cap_sweep(appointments: DataFrame) -> DataFrame:
         {
             "over_rate_pct": percent("over_cancelled_n", "over_n"),
             "under_rate_pct": percent("under_cancelled_n", "under_n"),
-            "is_best": is_first(caps, -separation, "cap"),
+            "is_best": F.row_number().over(Window.orderBy(separation.desc(), "cap")) == 1,
         }
-    )
+    ).orderBy("cap")
 
 
 def cap_savings(appointments: DataFrame, cap: float = BOOKING_CAP, min_n: int = MIN_BUCKET_N) -> DataFrame:

@@ -3,3 +3,27 @@
 A query that stores something does so in a new folder under `spark.checkpoint.dir`; to choose the place, call the job it
 wraps. The `_SQL` constant next to a query states the same result in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of this package by name: the public functions that start with `spark` and `data_dir`."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -33,16 +33,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage, for a result that is read several times or built up in a loop."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute `df` once and cut its lineage, for a result that is read several times or built up in a loop.
+
+    A checkpoint keeps the size estimate of the plan behind it. In a loop of self-joins that estimate is squared in
+    every pass, until planning takes longer than running. Such loops use `as_table`, which goes through Parquet.
+    """
+    spark = df.sparkSession
+    if as_table:
+        path = new_folder(spark, "table")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(df: DataFrame, as_table: bool = False, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates in `metrics` during the same pass."""
     observation = Observation()
-    stored = materialize(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    observed = df.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return materialize(observed, as_table), observation.get

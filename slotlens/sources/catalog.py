@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotlens.sources.csv_files import CsvTable, csv_scan
 from slotlens.sources.filesystem import Folder
-from slotlens.sources.stored import NotStoredError, StoredTable
+from slotlens.sources.stored import NotStoredError, StoredTable, Versions
 
 
 def table_replace(df: DataFrame, name: str, location: str) -> int:
@@ -17,11 +18,15 @@ def table_replace(df: DataFrame, name: str, location: str) -> int:
 
 
 def read_stored(spark: SparkSession, location: str) -> DataFrame:
-    """The table that an earlier run stored at `location`, or the plain Parquet data that lies there."""
-    table = StoredTable(spark, location)
-    if table.exists():
-        return table.read()
-    if any(name.endswith(".parquet") or name == "_SUCCESS" or "=" in name for name in Folder(spark, location).names()):
+    """The table or export that an earlier run stored at `location`, or the plain Parquet or CSV data lying there."""
+    versions = Versions(spark, location)
+    if versions.number():
+        table_type = CsvTable if versions.latest()["kind"] == CsvTable.kind else StoredTable
+        return table_type(spark, location).read()
+    names = Folder(spark, location).names()
+    if any(name.endswith(".csv") for name in names):
+        return csv_scan(spark, location)
+    if any(name.endswith(".parquet") or "=" in name for name in names):
         return spark.read.parquet(location)
     raise NotStoredError(f"no table has been loaded at {location}; run the load first")
 

@@ -17,7 +17,7 @@ class Folder:
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
-        """The sorted names in the folder."""
+        """The sorted names in the folder; for a file, its own name."""
         if not self._fs.exists(self._path):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))

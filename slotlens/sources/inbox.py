@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from slotlens.operators.joins import Lookup
 from slotlens.operators.ranking import first_row
 from slotlens.scratch import materialize
+from slotlens.sources.csv_files import CsvTable
+from slotlens.sources.filesystem import Folder
 from slotlens.sources.intake import Intake
 from slotlens.sources.tables import read_table
 
@@ -59,6 +61,14 @@ class FolderInbox:
         return number_lines(_with_origin(self._text.where(is_recent)))
 
 
+def open_inbox(spark: SparkSession, location: str) -> Inbox:
+    """The inbox at `location`: two landed tables, the current version of an export, or else plain CSV files."""
+    if "csv_files.parquet" in Folder(spark, location).names():
+        return TableInbox.read(spark, location)
+    export = CsvTable(spark, location)
+    return FolderInbox(spark, export.paths()[0] if export.exists() else location)
+
+
 def newest_files(files: DataFrame) -> DataFrame:
     """The version of each path with the greatest `modified_at`, then `file_id`."""
     return first_row(files, [F.desc("modified_at"), F.desc("file_id")], by=["file_path"])

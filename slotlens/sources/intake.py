@@ -26,7 +26,7 @@ HEADER, GOOD = "header", "good"
 BAD_HEADER, BAD_SHAPE, BAD_DATE, BAD_NUMBER = REFUSALS = ("bad_header", "bad_shape", "bad_date", "bad_number")
 VERDICTS = (HEADER, GOOD, *REFUSALS)
 
-_CONVERTERS = {T.StringType(): lambda text: text, T.DateType(): to_day, T.DoubleType(): to_number}
+_CONVERTERS = {T.DateType(): to_day, T.DoubleType(): to_number}
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class Intake:
             layouts = files.select("file_id").join(layouts, "file_id", "left")
         self._files = files
         self._layouts = Lookup(layouts, ["file_id"], refused=F.count_if(F.col("width").isNull()))
-        self.lines = _judge(self._layouts.join(lines))
+        self.lines = _judge(self._layouts.join(over_all_cores(lines)))
 
     @property
     def files(self) -> DataFrame:
@@ -110,13 +110,26 @@ def counting_verdicts(judged: DataFrame, counts: Observation) -> DataFrame:
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the raw `fields` of each line whose file has a `width`, and whether the line `is_record` of that width."""
     text, width = F.col("line_text"), F.col("width")
-    # A one-row generator stops Catalyst from copying the regular expression into every filter that reads a field.
-    split = lines.withColumn("fields", F.explode(F.array(F.when(width.isNotNull(), raw_fields(text)))))
+    split = _evaluate_once(lines, {"fields": F.when(width.isNotNull(), raw_fields(text))})
     return split.withColumn("is_record", is_record(text, F.col("fields"), width))
 
 
+def over_all_cores(lines: DataFrame) -> DataFrame:
+    """Lines are few bytes but much work. Spread an input that is too small to give every core a split."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_id", "line_no") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
+def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add `columns` through a one-row generator, which stops Catalyst from copying them into later filters.
+
+    The copies would run the regular expressions again, and make the generated code too long for the JVM to compile.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def _layouts(lines: DataFrame, by_header: bool) -> DataFrame:
-    """Per file, the `width` of its records and the place of each column in them. All null for a refused file."""
+    """Per file, the `width` of its records and the index of each column in them. All null for a refused file."""
     text = F.col("line_text")
     names = header_names(text)
     if by_header:
@@ -125,23 +138,28 @@ def _layouts(lines: DataFrame, by_header: bool) -> DataFrame:
     else:
         accepted = text == HEADER_LINE
     headers = lines.select("file_id", F.when((F.col("line_no") == 1) & accepted, names).alias("names"))
+    indexes = {name: (F.array_position("names", name) - 1).cast("int") for name in APPOINTMENT_COLUMNS}
     return headers.groupBy("file_id").agg(
         F.max(F.array_size("names")).alias("width"),
-        *(F.max(F.array_position("names", name).cast("int")).alias(f"{name}_at") for name in APPOINTMENT_COLUMNS),
+        *(F.max(index).alias(f"{name}_at") for name, index in indexes.items()),
     )
 
 
 def _judge(lines: DataFrame) -> DataFrame:
     """From lines with their file's layout to lines with a `verdict` and the six typed columns."""
-    texts = {name: field_text(F.get("fields", F.col(f"{name}_at") - 1)) for name in APPOINTMENT_COLUMNS}
-    values = {field.name: _CONVERTERS[field.dataType](texts[field.name]) for field in APPOINTMENTS}
+    converters = {field.name: _CONVERTERS[field.dataType] for field in APPOINTMENTS if field.dataType in _CONVERTERS}
+    texts = {
+        f"{name}_text" if name in converters else name: field_text(F.get("fields", F.col(f"{name}_at")))
+        for name in APPOINTMENT_COLUMNS
+    }
+    values = {name: convert(F.col(f"{name}_text")) for name, convert in converters.items()}
+    typed = _evaluate_once(with_fields(lines).withColumns(texts), {**values, "has_shape": F.col("is_record")})
     verdict = (
         F.when(F.col("width").isNull(), BAD_HEADER)
         .when(F.col("line_no") == 1, HEADER)
-        .when(~F.col("is_record"), BAD_SHAPE)
-        .when(values[DATE].isNull() & texts[DATE].isNotNull(), BAD_DATE)
-        .when(values[UTILIZATION].isNull() & texts[UTILIZATION].isNotNull(), BAD_NUMBER)
+        .when(~F.col("has_shape"), BAD_SHAPE)
+        .when(F.col(DATE).isNull() & F.col(f"{DATE}_text").isNotNull(), BAD_DATE)
+        .when(F.col(UTILIZATION).isNull() & F.col(f"{UTILIZATION}_text").isNotNull(), BAD_NUMBER)
         .otherwise(GOOD)
     )
-    typed = [value.alias(name) for name, value in values.items()]
-    return with_fields(lines).select("file_id", "line_no", "line_text", verdict.alias("verdict"), *typed)
+    return typed.select("file_id", "line_no", "line_text", verdict.alias("verdict"), *APPOINTMENT_COLUMNS)

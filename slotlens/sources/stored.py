@@ -67,6 +67,8 @@ class Versions:
 class StoredTable:
     """A Parquet table that can be replaced and appended to. A named batch takes effect once, however often it comes."""
 
+    kind = "parquet"
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.versions = Versions(spark, location)
@@ -88,6 +90,8 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. Raises `NotStoredError` if there never were any."""
         record = self.versions.latest()
+        if record["kind"] != self.kind:
+            raise TypeError(f"{self.versions.location} holds a {record['kind']} result, not a {self.kind} table")
         paths = [self.versions.path(part["folder"]) for part in record["parts"]]
         return self._load(paths, T.StructType.fromJson(record["schema"]))
 
@@ -110,7 +114,7 @@ class StoredTable:
         writer = df.observe(written, F.count("*").alias("rows")).write
         self._save(writer.partitionBy(*partition_by) if partition_by else writer, self.versions.path(folder))
         parts = [*kept, {"folder": folder, "rows": written.get["rows"]}]
-        self.versions.publish({"parts": parts, "schema": df.schema.jsonValue()}, batch)
+        self.versions.publish({"kind": self.kind, "parts": parts, "schema": df.schema.jsonValue()}, batch)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -127,6 +131,8 @@ class MergedTable(StoredTable):
     combined with it on reading, and the table is rewritten only when such batches outweigh it or grow many.
     """
 
+    kind = "merged"
+
     def __init__(
         self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16
     ):
@@ -146,3 +152,8 @@ class MergedTable(StoredTable):
             self.replace(self.combine(super().read().unionByName(changes)), batch)
         else:
             self.append(changes, batch)
+
+    def compact(self) -> None:
+        """Rewrite the table now, so that `paths()` is one folder that any Parquet reader can take as it is."""
+        if len(self._parts()) > 1:
+            self.replace(self.read())
