@@ -102,8 +102,7 @@ def _matrix_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store every line of the inbox that cannot be loaded, with its reason."""
-    inbox = open_inbox(spark, args.inbox)
-    report = inbox_reports.quarantine_lines(inbox.lines_of(inbox.files), args.output)
+    report = inbox_reports.quarantine_lines(open_inbox(spark, args.inbox).read_lines(), args.output)
     _show_refusals(report.intake, args)
     return report.result
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One RFC 4180 field. The possessive quantifiers keep matching linear and off the stack, however long the field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# One RFC 4180 field: quoted stretches back to back, which is what doubled quotes amount to, or bare text. The
+# possessive repeat keeps the match off the stack, however long the field is.
+_FIELD = r'(?:"[^"]*")++|[^",]*'
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 

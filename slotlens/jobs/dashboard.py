@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from slotlens.functions.numbers import half_even
 from slotlens.operators import matrix, rates
-from slotlens.operators.counts import summarize
+from slotlens.operators.counts import MEASURES, SUMMARY_KEYS, count_rows
 from slotlens.operators.findings import findings, kpi_cards
-from slotlens.operators.prepare import Selection, filter_dimensions
+from slotlens.operators.prepare import Selection
 from slotlens.schema import APPOINTMENTS, BUCKET, CENTER, CHANNEL, RATE, TYPE, require_schema
 from slotlens.scratch import materialize
 from slotlens.sources.stored import Versions
@@ -25,9 +25,8 @@ log = logging.getLogger(__name__)
 EMPTY_NOTICE = "The selection holds no appointments. Choose more centers, types or channels."
 
 # The headline, the KPI card and the heatmap all take their riskiest cell from `matrix.risk_order` on the same counts.
-_PANELS = {
+_NETWORK_PANELS = {
     "kpis": kpi_cards,
-    "center_rates": lambda counts: rates.flag_worst(rates.rate_by_center(counts), CENTER),
     "channel_rates": lambda counts: rates.flag_worst(rates.rate_by_channel(counts), CHANNEL),
     "bucket_rates": rates.rate_by_bucket,
     "channel_mix": rates.channel_mix,
@@ -79,23 +78,26 @@ def refresh_dashboard(source: DataFrame, selection: Selection, output: str) -> D
     An empty selection gives a row in the `notice` panel and no findings. Raises `SchemaError` if `source` does not
     have the six appointments columns.
     """
-    return refresh_from_summary(summarize(require_schema(source, APPOINTMENTS)), selection, output)
+    return refresh_from_summary(count_rows(require_schema(source, APPOINTMENTS)), selection, output)
 
 
 def refresh_from_summary(summary: DataFrame, selection: Selection, output: str) -> Dashboard:
     """The same from additive counts, such as the stored summary, without reading any appointment."""
     spark = summary.sparkSession
-    summary = materialize(summary)
-    selected = filter_dimensions(summary, selection)
-    work = {"filter_options": (rates.dimension_values, summary)}
-    work.update({name: (compute, selected) for name, compute in _PANELS.items()})
+    counts = materialize(_panel_counts(summary, selection))
+    by_center, network = counts.where("is_selected AND by_center"), counts.where("is_selected AND NOT by_center")
+    work = {
+        "filter_options": (rates.dimension_values, counts),
+        "center_rates": (lambda centers: rates.flag_worst(rates.rate_by_center(centers), CENTER), by_center),
+        **{name: (compute, network) for name, compute in _NETWORK_PANELS.items()},
+    }
 
     versions = Versions(spark, output)
     folder = versions.new_folder()
 
     def write_panel(name: str) -> dict:
-        compute, counts = work[name]
-        panel = compute(counts)
+        compute, panel_counts = work[name]
+        panel = compute(panel_counts)
         panel.write.parquet(f"{versions.path(folder)}/{name}")
         return panel.schema.jsonValue()
 
@@ -106,3 +108,16 @@ def refresh_from_summary(summary: DataFrame, selection: Selection, output: str)
     versions.publish({"kind": "dashboard", "folder": folder, "panels": schemas})
     log.info("Published %d panels at %s", len(work), versions.path(folder))
     return Dashboard(spark, output)
+
+
+def _panel_counts(summary: DataFrame, selection: Selection) -> DataFrame:
+    """Two tallies from one pass: by center, and by all other keys. No panel needs their far larger product.
+
+    Unselected rows are tallied apart rather than filtered out, because the filter options come from all rows.
+    """
+    others = [key for key in SUMMARY_KEYS if key != CENTER]
+    return (
+        summary.withColumn("is_selected", selection.condition())
+        .groupingSets([["is_selected", CENTER], ["is_selected", *others]], "is_selected", *SUMMARY_KEYS)
+        .agg((F.grouping(CENTER) == 0).alias("by_center"), *(F.sum(name).alias(name) for name in MEASURES))
+    )

@@ -49,7 +49,7 @@ class InboxMirror:
 
         run_id = uuid.uuid4().hex
         if measured["files"] or not self.paths.exists():
-            intake = Intake(inbox.lines_of(changed), changed)
+            intake = Intake(inbox.read_lines(changed), changed)
             self.rows.append(good_rows(intake.lines).withColumn("run_id", F.lit(run_id)))
             self.paths.replace(self._paths_after(intake.files, run_id))
 

@@ -73,11 +73,16 @@ def _paths_to_start(links: DataFrame) -> DataFrame:
     bookings takes twenty passes. An ancestor without a link of its own is a start. Depths in a chain have no gaps, so
     once a pass brings no further link to a start, only loops are left.
     """
-    pointer = ("ancestor", "hops", "at_start")
+    link = F.struct(OUTCOME, "ancestor", "hops", "at_start").alias("link")
+    moved_pointer = (
+        F.coalesce("link.ancestor", "ancestor").alias("ancestor"),
+        (F.col("hops") + F.coalesce("link.hops", F.lit(0))).alias("hops"),
+        F.coalesce("link.at_start", F.lit(True)).alias("at_start"),
+    )
     arrived = -1
     while True:
         pointers = Lookup(
-            links.select(F.col(BOOKING_ID).alias("ancestor"), F.struct(OUTCOME, *pointer).alias("link")),
+            links.select(F.col(BOOKING_ID).alias("ancestor"), link),
             ["ancestor"],
             as_table=True,
             arrived=F.count_if("link.at_start"),
@@ -86,10 +91,6 @@ def _paths_to_start(links: DataFrame) -> DataFrame:
         if pointers.metrics["arrived"] in (arrived, pointers.metrics["rows"]):
             return links.where("at_start")
         arrived = pointers.metrics["arrived"]
-        links = pointers.join(links, "left").select(
-            BOOKING_ID,
-            OUTCOME,
-            F.coalesce("link.ancestor", "ancestor").alias("ancestor"),
-            (F.col("hops") + F.coalesce("link.hops", F.lit(0))).alias("hops"),
-            F.coalesce("link.at_start", F.lit(True)).alias("at_start"),
-        )
+        # Once the pointers are broadcast, following them a few more times costs next to nothing.
+        for _ in range(3 if pointers.is_small else 1):
+            links = pointers.join(links, "left").select(BOOKING_ID, OUTCOME, *moved_pointer)

@@ -8,13 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotlens import settings
 from slotlens.scratch import materialize, materialize_measured
 
-BROADCAST_LIMIT_SETTING = "spark.slotlens.join.broadcastLimitBytes"
-ROWS_PER_PIECE_SETTING = "spark.slotlens.join.rowsPerPiece"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-DEFAULT_ROWS_PER_PIECE = 100_000
-
 # Only the most frequent keys are split. Any other holds under 1/100,000 of the rows and is joined whole.
 _MAX_SPLIT_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 48
@@ -36,7 +32,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self.metrics["bytes"] <= self._setting(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
+        return self.metrics["bytes"] <= settings.broadcast_limit(self.table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` (inner, left, left_semi or left_anti) on the keys. The result has the key columns once."""
@@ -68,8 +64,8 @@ class Lookup:
 
     def _frequent_keys(self, facts: DataFrame) -> DataFrame:
         """Key hash and piece count of the keys to split: two bigints each, so at most 1.6 MB to broadcast."""
-        rows_per_piece = self._setting(ROWS_PER_PIECE_SETTING, DEFAULT_ROWS_PER_PIECE)
-        most_pieces = 4 * self._setting("spark.sql.shuffle.partitions", 200)
+        rows_per_piece = settings.rows_per_task(facts.sparkSession)
+        most_pieces = 4 * settings.shuffle_partitions(facts.sparkSession)
         return materialize(
             facts.groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
             .count()
@@ -79,9 +75,6 @@ class Lookup:
             .select("_key_hash", F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(most_pieces)).alias("_pieces"))
         )
 
-    def _setting(self, name: str, default: int) -> int:
-        return int(self.table.sparkSession.conf.get(name, str(default)))
-
 
 def _row_bytes(df: DataFrame) -> Column:
     """The size of a row in a hash table: a fixed slot per column plus the length of each variable-width value."""

@@ -31,6 +31,16 @@ class Selection:
     types: Sequence[str] | None = None
     channels: Sequence[str] | None = None
 
+    def condition(self) -> Column:
+        """Whether a row's center, type and channel are each exactly in their list."""
+        matches = F.lit(True)
+        for name, chosen in zip(DIMENSIONS, (self.centers, self.types, self.channels)):
+            if isinstance(chosen, str):
+                raise TypeError(f"expected a list of values for {name}, got the single text {chosen!r}")
+            if chosen is not None:
+                matches &= F.col(name).isin(list(chosen))
+        return matches
+
 
 def conform(source: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Project `source` onto `keep` and the six appointments columns.
@@ -50,13 +60,8 @@ def conform(source: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] =
 
 
 def filter_dimensions(df: DataFrame, selection: Selection) -> DataFrame:
-    """Keep the rows, or tallied groups, whose center, type and channel are each exactly in the selection's lists."""
-    for name, chosen in zip(DIMENSIONS, (selection.centers, selection.types, selection.channels)):
-        if isinstance(chosen, str):
-            raise TypeError(f"expected a list of values for {name}, got the single text {chosen!r}")
-        if chosen is not None:
-            df = df.where(F.col(name).isin(list(chosen)))
-    return df
+    """Keep the rows, or tallied groups, that are in the selection. The lists are pushed down to the scan."""
+    return df.where(selection.condition())
 
 
 def without_nan(appointments: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlens.scratch import materialize_measured
+from slotlens import settings
+from slotlens.scratch import materialize, materialize_measured
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
@@ -34,18 +35,19 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of `weight` over the group's rows up to and including this one.
 
-    The rows are cut into sorted ranges of similar size, whatever the sizes of the groups. Each range is summed on its
-    own and then shifted by what its group holds in earlier ranges.
+    Unless all rows together are few, they are cut into sorted ranges of similar size, whatever the sizes of the groups.
+    Each range is summed on its own and then shifted by what its group holds in earlier ranges.
     """
-    # Range bounds come from a sample, so the ranges are stored to keep every later read in agreement.
-    ranged, measured = materialize_measured(
-        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), last=F.max("_range")
-    )
-    up_to_here = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn(name, F.sum(weight).over(up_to_here))
-    if not measured["last"]:
-        return summed.drop("_range")
 
+    def summed_within(*keys: str) -> Column:
+        return F.sum(weight).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    df, measured = materialize_measured(df, rows=F.count("*"))
+    if measured["rows"] <= settings.rows_per_task(df.sparkSession):
+        return df.withColumn(name, summed_within(*by))
+
+    # Range bounds come from a sample, so the ranges are stored to keep every later read in agreement.
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     # Only the group that a range starts in can have begun earlier, so this is at most one row per range.
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -55,7 +57,8 @@ def with_running_total(
         .where(F.col("_carried").isNotNull())
     )
     return (
-        summed.join(F.broadcast(carried), F.struct("_range", *by) == F.col("_part"), "left")
+        ranged.withColumn(name, summed_within("_range", *by))
+        .join(F.broadcast(carried), F.struct("_range", *by) == F.col("_part"), "left")
         .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
         .drop("_range", "_part", "_carried")
     )

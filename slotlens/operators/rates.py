@@ -28,8 +28,7 @@ from slotlens.scratch import materialize
 
 def dimension_values(df: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The filter options: each dimension's distinct non-null values, numbered in code point order."""
-    combinations = df.select(*dimensions).distinct()
-    values = combinations.unpivot([], list(dimensions), "dimension", "value").where(known("value")).distinct()
+    values = df.unpivot([], list(dimensions), "dimension", "value").where(known("value")).distinct()
     return with_position(values, ["value"], by=["dimension"]).orderBy("dimension", "position")
 
 

@@ -23,8 +23,8 @@ class Inbox(Protocol):
     files: DataFrame
     """One row per version of a file: `file_id`, `file_path`, `modified_at`."""
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """`file_id`, `line_no` and `line_text` for the lines of at least the given rows of `self.files`."""
+    def read_lines(self, files: DataFrame | None = None) -> DataFrame:
+        """`file_id`, `line_no` and `line_text` of all files, or of at least the given rows of `self.files`."""
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,10 @@ class TableInbox:
     def read(cls, spark: SparkSession, data_dir: str) -> TableInbox:
         return cls(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"))
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
+    def read_lines(self, files: DataFrame | None = None) -> DataFrame:
         """The lines within the files' range of ids, a filter by which Parquet skips the row groups of older files."""
+        if files is None:
+            return self.lines
         lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
         return self.lines.where(F.col("file_id").between(lowest, highest))
 
@@ -54,8 +56,10 @@ class FolderInbox:
             _file_id(), F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified_at")
         )
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
+    def read_lines(self, files: DataFrame | None = None) -> DataFrame:
         """The lines of the files that are no older than the oldest of `files`. The others are not opened."""
+        if files is None:
+            return number_lines(_with_origin(self._text))
         oldest = files.agg(F.unix_micros(F.min("modified_at"))).first()[0]
         is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))
         return number_lines(_with_origin(self._text.where(is_recent)))
@@ -76,7 +80,7 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 def read_newest(inbox: Inbox) -> Intake:
     """Check and type the newest version of every path in the inbox."""
-    return Intake(inbox.lines_of(inbox.files), newest_files(inbox.files))
+    return Intake(inbox.read_lines(), newest_files(inbox.files))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -34,8 +34,8 @@ class CsvIngest:
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Take one batch of whole files. Its lines are parsed once for all three tables."""
-        judged = Intake(lines).lines.persist()
         is_good = F.col("verdict") == GOOD
+        judged = Intake(lines).lines.withColumn("line_text", F.when(~is_good, F.col("line_text"))).persist()
         per_file = judged.groupBy("file_id").agg(
             F.count_if(is_good).alias("loaded_n"),
             F.count_if(is_good & is_cancelled()).alias("cancelled_n"),

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from slotlens.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_PIECE_SETTING
 from slotlens.session import build_session
+from slotlens.settings import BROADCAST_LIMIT, ROWS_PER_TASK
 from tests.odd_tables import write_odd_tables
 
 
@@ -49,8 +49,8 @@ def as_if_large(configure):
     """Make small inputs take the ways that large ones do: no broadcast lookups, split keys, several sorted ranges."""
     configure(
         {
-            BROADCAST_LIMIT_SETTING: -1,
-            ROWS_PER_PIECE_SETTING: 5,
+            BROADCAST_LIMIT: -1,
+            ROWS_PER_TASK: 5,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }

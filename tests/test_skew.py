@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slotlens.operators.bookings import reschedule_chains
-from slotlens.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from slotlens.operators.joins import Lookup
 from slotlens.operators.ranking import with_position, with_running_total
+from slotlens.settings import BROADCAST_LIMIT
 from tests.builders import bag, event, events, rows
 
 ROWS = 3000
@@ -38,7 +39,7 @@ def test_a_lookup_equals_a_plain_null_safe_join(request, facts, table, how, is_l
 
 
 def test_a_lookup_is_judged_by_its_bytes_and_not_its_rows(spark, configure):
-    configure({BROADCAST_LIMIT_SETTING: 10_000})
+    configure({BROADCAST_LIMIT: 10_000})
     assert Lookup(spark.range(100), ["id"]).is_small
     assert not Lookup(spark.range(2).withColumn("note", F.repeat(F.lit("x"), 6000)), ["id"]).is_small
 
