@@ -72,7 +72,7 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the stored table with the inbox's rows and show the rate per center."""
-    _show_refusals(load.load_inbox(open_inbox(spark, args.inbox), args.table), args)
+    _show_refusals(load.load_inbox(open_inbox(spark, args.inbox), args.table, by_header=args.by_header), args)
     return load.sql_rate_by_center(spark)
 
 
@@ -88,14 +88,14 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _center_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the rate per center straight from the inbox."""
-    report = inbox_reports.center_report(open_inbox(spark, args.inbox))
+    report = inbox_reports.center_report(open_inbox(spark, args.inbox), args.by_header)
     _show_refusals(report.intake, args)
     return report.result
 
 
 def _matrix_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the rates by appointment type and utilization bucket straight from the inbox."""
-    report = inbox_reports.matrix_report(open_inbox(spark, args.inbox))
+    report = inbox_reports.matrix_report(open_inbox(spark, args.inbox), args.by_header)
     _show_refusals(report.intake, args)
     return report.result
 
@@ -206,11 +206,14 @@ def build_parser() -> ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the source tables")
 
     add("export", _export, "events", "output")
-    add("load", _load, "inbox", "table")
+    for reader in (
+        add("load", _load, "inbox", "table"),
+        add("center-report", _center_report, "inbox"),
+        add("matrix-report", _matrix_report, "inbox"),
+    ):
+        reader.add_argument("--by-header", action="store_true", help="also read files with other column layouts")
     add("bucket-rates", _bucket_rates, "table")
     add("sql", _sql, "table").add_argument("text")
-    add("center-report", _center_report, "inbox")
-    add("matrix-report", _matrix_report, "inbox")
     add("quarantine", _quarantine, "inbox", "output")
     add("run", _run, "events", "output").add_argument("--run-id", required=True, help="repeat an id to resume its run")
 

@@ -105,7 +105,7 @@ def refresh_from_summary(summary: DataFrame, selection: Selection, output: str)
     with ThreadPoolExecutor(len(work)) as pool:
         written = {name: pool.submit(inheritable_thread_target(spark)(write_panel), name) for name in work}
     schemas = {name: future.result() for name, future in written.items()}
-    versions.publish({"kind": "dashboard", "folder": folder, "panels": schemas})
+    versions.publish(folder, "dashboard", panels=schemas)
     log.info("Published %d panels at %s", len(work), versions.path(folder))
     return Dashboard(spark, output)
 

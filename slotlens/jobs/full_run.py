@@ -55,7 +55,7 @@ def run_reports(events: DataFrame, output: str, run_id: str) -> DataFrame:
     matrix = stage("matrix_report", lambda: rate_pivot(exported_counts(), totals=_COUNTS))
     buckets = stage("bucket_query", lambda: stored_bucket_rates(spark, loaded.versions.location))
     return _account(
-        export=export.read(),
+        export=exported_counts(),
         load=loaded.read(),
         center_report=centers.read(),
         matrix_report=matrix.read(),

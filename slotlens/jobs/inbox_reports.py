@@ -25,9 +25,8 @@ class InboxReport(NamedTuple):
     intake: IntakeReport
 
 
-def _tally_inbox(inbox: Inbox, *keys: str) -> InboxReport:
-    """Tally the good rows of the newest files by `keys`, and count all other lines in the same pass."""
-    intake = read_newest(inbox)
+def _tally_intake(intake: Intake, *keys: str) -> InboxReport:
+    """Tally the good rows by `keys`, and count all other lines in the same pass."""
     is_good = F.col("verdict") == GOOD
     groups = tally(intake.lines, "verdict", *(F.when(is_good, F.col(key)).alias(key) for key in keys))
     counts, lines_by_verdict = materialize_measured(
@@ -37,15 +36,15 @@ def _tally_inbox(inbox: Inbox, *keys: str) -> InboxReport:
     return InboxReport(counts.where(is_good), intake.report(lines_by_verdict))
 
 
-def center_report(inbox: Inbox) -> InboxReport:
+def center_report(inbox: Inbox, by_header: bool = False) -> InboxReport:
     """Each center's rate and position, highest first."""
-    counts, intake = _tally_inbox(inbox, CENTER)
+    counts, intake = _tally_intake(read_newest(inbox, by_header), CENTER)
     return InboxReport(rank_centers(rate_by(counts, CENTER)), intake)
 
 
-def matrix_report(inbox: Inbox) -> InboxReport:
+def matrix_report(inbox: Inbox, by_header: bool = False) -> InboxReport:
     """The matrix of rates by appointment type and utilization bucket."""
-    counts, intake = _tally_inbox(inbox, TYPE, BUCKET_ORD)
+    counts, intake = _tally_intake(read_newest(inbox, by_header), TYPE, BUCKET_ORD)
     return InboxReport(rate_pivot(counts), intake)
 
 

@@ -43,9 +43,9 @@ ORDER BY 1
 """
 
 
-def load_inbox(inbox: Inbox, location: str, table: str = TABLE_NAME) -> IntakeReport:
+def load_inbox(inbox: Inbox, location: str, table: str = TABLE_NAME, by_header: bool = False) -> IntakeReport:
     """Replace the table at `location` with the good rows of each path's newest file, and make it known as `table`."""
-    intake, counts = read_newest(inbox), Observation()
+    intake, counts = read_newest(inbox, by_header), Observation()
     rows = good_rows(counting_verdicts(intake.lines, counts)).select(*APPOINTMENT_COLUMNS)
     loaded = table_replace(rows, table, location)
     log.info("Loaded %d appointments into %s", loaded, location)

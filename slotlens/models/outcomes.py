@@ -84,7 +84,7 @@ class OutcomeModel:
         versions = Versions(spark, location)
         folder = versions.new_folder()
         self.fitted.save(versions.path(folder))
-        versions.publish({"kind": "model", "folder": folder})
+        versions.publish(folder, "model")
 
     def score(self, appointments: DataFrame) -> DataFrame:
         """Add `p_cancelled` and `p_rescheduled`, which are above 0 and together below 1."""

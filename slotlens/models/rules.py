@@ -29,7 +29,7 @@ class _Split:
 
 
 def risk_rules(
-    appointments: DataFrame, max_rules: int = 8, min_n: int = MIN_BUCKET_N, max_levels: int = 32
+    appointments: DataFrame, max_rules: int = 8, min_n: int = MIN_BUCKET_N, max_levels: int = 16
 ) -> DataFrame:
     """At most `max_rules` rules, riskiest first, that cover each appointment with a type, channel and bucket once.
 

@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BUCKETS
 from slotlens.functions.numbers import percent
 from slotlens.functions.outcomes import CANCELLED, is_cancelled
-from slotlens.operators.counts import bucket_label, known, with_valid_utilization
+from slotlens.operators.counts import bucket_label, known, tally, with_valid_utilization
 from slotlens.operators.joins import Lookup
 from slotlens.operators.ranking import overall
 from slotlens.schema import APPOINTMENT_COLUMNS, BUCKET, BUCKET_ORD, CENTER, DIMENSIONS, OUTCOME, TYPE, UTILIZATION
 from slotlens.scratch import materialize, materialize_measured
 
+_CELL = (TYPE, BUCKET_ORD)
+
 
 def utilization_quantiles(appointments: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each center's 10th, 50th and 90th percentile of valid utilization, off by at most `rank_error` in rank."""
@@ -60,33 +62,62 @@ def cancellation_hotspots(appointments: DataFrame, min_share: float = 0.0015) ->
     return with_total.where(F.col("cancelled_estimate") >= min_share * F.col("total_cancelled"))
 
 
+def _lot(seed: int, *values: Column | str) -> Column:
+    """A number in [0, 1) that looks random but follows from `seed` and `values`."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
+
+
+def _quotas(rows: DataFrame, per_cell: int, seed: int) -> DataFrame:
+    """How many cancelled and other appointments to draw per cell, found by playing through its draw on the counts."""
+
+    def draw_one(cancelled_so_far: Column, drawn: Column) -> Column:
+        chance = (F.col("cancelled_n") - cancelled_so_far) / (F.col("n") - drawn)
+        return cancelled_so_far + (_lot(seed, "cell_hash", drawn) < chance).cast("int")
+
+    def part(cancelled: bool, size: Column, quota: Column) -> Column:
+        return F.struct(F.lit(cancelled).alias("cancelled"), size.alias("part_n"), quota.alias("quota"))
+
+    cancelled = part(True, F.col("cancelled_n"), F.col("hits"))
+    others = part(False, F.col("n") - F.col("cancelled_n"), F.col("sample_n") - F.col("hits"))
+    return (
+        tally(rows, *_CELL)
+        .withColumns({"sample_n": F.least("n", F.lit(per_cell)), "cell_hash": F.xxhash64(*_CELL)})
+        .withColumn("hits", F.aggregate(F.sequence(F.lit(0), F.col("sample_n") - 1), F.lit(0), draw_one))
+        .select(*_CELL, "n", "sample_n", F.inline(F.array(cancelled, others)))
+    )
+
+
 def stratified_sample(
-    appointments: DataFrame, row_id: Sequence[str], per_cell: int = 2000, seed: int = 0, margin: float = 1.2
+    appointments: DataFrame, row_id: Sequence[str], per_cell: int = 2000, seed: int = 0, spare: int = 300
 ) -> DataFrame:
-    """Draw `per_cell` appointments, or all there are, from each cell of type and bucket, without replacement.
+    """Draw `per_cell` appointments, or all there are, from each cell of type and bucket, each with equal chance.
 
-    Each row gets a lot in [0, 1) from `seed`, its values and the `row_id` columns, which must tell identical
-    appointments apart, and a cell's lowest lots are drawn. Only lots low enough to yield `margin` times the sample are
-    shuffled. If that leaves a cell short, the margin is doubled, so the outcome never depends on it. Rows carry their
-    cell's `n`, `sample_n` and `weight`.
+    How many of them are cancelled is drawn first, so the estimated rates do not depend on how the table is stored. Then
+    every row gets a lot from its values and the `row_id` columns, which must tell identical appointments apart, and the
+    lowest lots fill the quotas. Only about `spare` more rows than needed are shuffled; if that leaves a quota short, it
+    is doubled. Rows carry their cell's `n`, `sample_n` and `weight`.
     """
-    cell = [TYPE, BUCKET_ORD]
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *APPOINTMENT_COLUMNS, *row_id), 11) / float(2**53)
-    rows = appointments.withColumns({BUCKET_ORD: BUCKETS.ordinal(UTILIZATION), "lot": lot}).where(known(*cell))
-    sizes = rows.groupBy(*cell).agg(F.count("*").alias("n")).withColumn("sample_n", F.least("n", F.lit(per_cell)))
-    cells = Lookup(sizes, cell, wanted=F.coalesce(F.sum("sample_n"), F.lit(0)))
-    sized_rows = cells.join(rows)
+    rows = appointments.withColumns(
+        {
+            BUCKET_ORD: BUCKETS.ordinal(UTILIZATION),
+            "cancelled": is_cancelled(),
+            "lot": _lot(seed, *APPOINTMENT_COLUMNS, *row_id),
+        }
+    ).where(known(*_CELL))
+    quotas = Lookup(_quotas(rows, per_cell, seed), [*_CELL, "cancelled"], wanted=F.coalesce(F.sum("quota"), F.lit(0)))
+    rows_with_quota = quotas.join(rows)
+    by_lot = Window.partitionBy(*quotas.keys).orderBy("lot", *APPOINTMENT_COLUMNS)
     while True:
         drawn, measured = materialize_measured(
-            sized_rows.where(F.col("lot") * F.col("n") < margin * per_cell)
-            .withColumn("draw", F.row_number().over(Window.partitionBy(*cell).orderBy("lot", *APPOINTMENT_COLUMNS)))
-            .where(F.col("draw") <= per_cell)
+            rows_with_quota.where(F.col("lot") * F.col("part_n") < F.col("quota") + spare)
+            .withColumn("draw", F.row_number().over(by_lot))
+            .where(F.col("draw") <= F.col("quota"))
             .select(*APPOINTMENT_COLUMNS, bucket_label(), "n", "sample_n"),
             rows=F.count("*"),
         )
-        if measured["rows"] >= cells.metrics["wanted"]:
+        if measured["rows"] >= quotas.metrics["wanted"]:
             return drawn.withColumn("weight", F.col("n") / F.col("sample_n"))
-        margin *= 2
+        spare = 2 * spare + 1
 
 
 def sample_rates(sample: DataFrame) -> DataFrame:

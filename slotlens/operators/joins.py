@@ -51,9 +51,9 @@ class Lookup:
             hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
             return hashed.join(F.broadcast(frequent), "_key_hash", "left").fillna({"_pieces": 1}).drop("_key_hash")
 
-        # The piece depends on the row's content alone, so a task that is run again sends it to the same place.
-        # Identical rows share a piece: aggregate them first, or give them an id.
-        piece = F.pmod(F.xxhash64(*facts.columns), F.col("_pieces"))
+        # Not a random number, so that a task that is run again sends each row to the same place. The partition is
+        # part of it to spread identical rows as well.
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_pieces"))
         every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         left = with_piece_count(facts, self.keys).select(*facts.columns, piece.alias("_piece"))
         right = with_piece_count(table, [f"_lookup_{key}" for key in self.keys]).select(

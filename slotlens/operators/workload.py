@@ -100,7 +100,7 @@ def type_slopes(appointments: DataFrame, min_n: int = MIN_BUCKET_N) -> DataFrame
         .groupBy(TYPE)
         .agg(
             F.count("*").alias("n"),
-            F.regr_slope(y, x).alias("slope"),
+            F.when(F.min(y) < F.max(y), F.regr_slope(y, x)).otherwise(0.0).alias("slope"),
             F.avg(x).alias("mean_x"),
             F.avg(y).alias("mean_y"),
             (F.min(x) < F.max(x)).alias("x_varies"),

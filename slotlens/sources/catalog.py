@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.sources.csv_files import CsvTable, csv_scan
 from slotlens.sources.filesystem import Folder
-from slotlens.sources.stored import NotStoredError, StoredTable, Versions
+from slotlens.sources.stored import FOLDER_NAME, NotStoredError, StoredTable, Versions
 
 
 def table_replace(df: DataFrame, name: str, location: str) -> int:
@@ -23,12 +23,10 @@ def read_stored(spark: SparkSession, location: str) -> DataFrame:
     if versions.number():
         table_type = CsvTable if versions.latest()["kind"] == CsvTable.kind else StoredTable
         return table_type(spark, location).read()
-    names = Folder(spark, location).names()
-    if any(name.endswith(".csv") for name in names):
-        return csv_scan(spark, location)
-    if any(name.endswith(".parquet") or "=" in name for name in names):
-        return spark.read.parquet(location)
-    raise NotStoredError(f"no table has been loaded at {location}; run the load first")
+    visible = [name for name in Folder(spark, location).names() if not name.startswith(("_", "."))]
+    if not visible or any(map(FOLDER_NAME.fullmatch, visible)):
+        raise NotStoredError(f"no table has been loaded at {location}; run the load first")
+    return csv_scan(spark, location) if visible[0].endswith(".csv") else spark.read.parquet(location)
 
 
 def open_table(spark: SparkSession, name: str, location: str) -> None:

@@ -11,8 +11,7 @@ class Folder:
     """A folder of small text files. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(location)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -22,6 +21,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._make_path(self._path, name))
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self._path, name))
         try:
@@ -38,5 +40,5 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"could not create {target.toString()}")

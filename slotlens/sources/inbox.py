@@ -78,9 +78,9 @@ def newest_files(files: DataFrame) -> DataFrame:
     return first_row(files, [F.desc("modified_at"), F.desc("file_id")], by=["file_path"])
 
 
-def read_newest(inbox: Inbox) -> Intake:
+def read_newest(inbox: Inbox, by_header: bool = False) -> Intake:
     """Check and type the newest version of every path in the inbox."""
-    return Intake(inbox.read_lines(), newest_files(inbox.files))
+    return Intake(inbox.read_lines(), newest_files(inbox.files), by_header)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

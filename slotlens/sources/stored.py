@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from slotlens.sources.filesystem import Folder
 
-_BATCH_NAME = r"[\w.-]+"
-_RECORD_NAME = re.compile(rf"(?P<number>\d{{10}})(?:-(?P<batch>{_BATCH_NAME}))?\.json")
+FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
+_BATCH_NAME = re.compile(r"[\w.-]+")
 
 
 class NotStoredError(LookupError):
@@ -28,40 +28,56 @@ class NotStoredError(LookupError):
 
 
 class Versions:
-    """The records of one location. A record may carry the name of its batch, by which a replay is recognized."""
+    """The records of one location, numbered from 1. A record may name its batch, by which a replay is recognized.
+
+    Nothing here lists the records, so a stream does not slow down as its batches pile up.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._folder = Folder(spark, f"{self.location}/_versions")
-
-    def _records(self) -> list[re.Match]:
-        return [match for match in map(_RECORD_NAME.fullmatch, self._folder.names()) if match]
+        self._records = Folder(spark, f"{self.location}/_versions")
+        self._known = 0
 
     def number(self) -> int:
-        """The number of the latest version; 0 before the first."""
-        return max((int(record["number"]) for record in self._records()), default=0)
-
-    def has_batch(self, batch: str | None) -> bool:
-        if batch is not None and not re.fullmatch(_BATCH_NAME, batch):
-            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only, got {batch!r}")
-        return batch is not None and any(record["batch"] == batch for record in self._records())
+        """The number of the latest version, found in doubling strides; 0 before the first."""
+        stride = 1
+        while stride:
+            if self._records.has(f"{self._known + stride}.json"):
+                self._known, stride = self._known + stride, stride * 2
+            else:
+                stride //= 2
+        return self._known
 
     def latest(self) -> dict[str, Any]:
-        records = self._records()
-        if not records:
+        if not self.number():
             raise NotStoredError(f"nothing has been stored at {self.location}")
-        return json.loads(self._folder.read(records[-1].string))
+        return json.loads(self._records.read(f"{self._known}.json"))
+
+    def has_batch(self, batch: str | None) -> bool:
+        if batch is None:
+            return False
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only, got {batch!r}")
+        return batch == self._latest_batch() or self._records.has(f"batch-{batch}")
 
     def new_folder(self) -> str:
-        """The name of an unused folder, so that a second attempt never meets the leftovers of the first."""
+        """An unused folder name for the next version, so that a second attempt never meets the first one's files."""
         return f"v{self.number() + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
-    def publish(self, record: dict[str, Any], batch: str | None = None) -> None:
-        suffix = "" if batch is None else f"-{batch}"
-        self._folder.create(f"{self.number() + 1:010d}{suffix}.json", json.dumps(record))
+    def publish(self, folder: str, kind: str, batch: str | None = None, **details: Any) -> None:
+        """Make a `new_folder` the latest version. Raises `FileExistsError` if another writer got there first."""
+        # The latest batch is known from its record. It needs a marker of its own before that record is superseded.
+        previous = self._latest_batch()
+        if previous is not None and not self._records.has(f"batch-{previous}"):
+            self._records.create(f"batch-{previous}", "")
+        number = int(FOLDER_NAME.fullmatch(folder)[1])
+        self._records.create(f"{number}.json", json.dumps({"kind": kind, "folder": folder, "batch": batch, **details}))
+
+    def _latest_batch(self) -> str | None:
+        return self.latest()["batch"] if self.number() else None
 
 
 class StoredTable:
@@ -97,24 +113,28 @@ class StoredTable:
 
     def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make `df` the whole table. A table with `partition_by` can be replaced again, but not appended to."""
-        if not self.has_batch(batch):
-            self._add_part(df, [], batch, partition_by)
+        self._write(df, batch, keep_earlier=False, partition_by=partition_by)
 
     def append(self, df: DataFrame, batch: str | None = None) -> None:
-        if not self.has_batch(batch):
-            self._add_part(df, self._parts(), batch)
+        self._write(df, batch, keep_earlier=True)
+
+    def compact(self) -> None:
+        """Rewrite the table into one folder, which any reader can take as it is."""
+        if len(self._parts()) > 1:
+            self.replace(self.read())
 
     def _parts(self) -> list[dict[str, Any]]:
         return self.versions.latest()["parts"] if self.exists() else []
 
-    def _add_part(
-        self, df: DataFrame, kept: list[dict[str, Any]], batch: str | None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _write(self, df: DataFrame, batch: str | None, keep_earlier: bool, partition_by: Sequence[str] = ()) -> None:
         folder, written = self.versions.new_folder(), Observation()
+        if self.has_batch(batch):
+            return
+        earlier = self._parts() if keep_earlier else []
         writer = df.observe(written, F.count("*").alias("rows")).write
         self._save(writer.partitionBy(*partition_by) if partition_by else writer, self.versions.path(folder))
-        parts = [*kept, {"folder": folder, "rows": written.get["rows"]}]
-        self.versions.publish({"kind": self.kind, "parts": parts, "schema": df.schema.jsonValue()}, batch)
+        parts = [*earlier, {"folder": folder, "rows": written.get["rows"]}]
+        self.versions.publish(folder, self.kind, batch, parts=parts, schema=df.schema.jsonValue())
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -152,8 +172,3 @@ class MergedTable(StoredTable):
             self.replace(self.combine(super().read().unionByName(changes)), batch)
         else:
             self.append(changes, batch)
-
-    def compact(self) -> None:
-        """Rewrite the table now, so that `paths()` is one folder that any Parquet reader can take as it is."""
-        if len(self._parts()) > 1:
-            self.replace(self.read())

@@ -39,8 +39,7 @@ class BookingMatrix:
         arrived = materialize(contributions.select(*EVENT_KEYS, TYPE, BUCKET_ORD, "n", "cancelled_n"))
         changes = arrived
         if self._bookings.exists():
-            touched = Lookup(arrived.select(BOOKING_ID), [BOOKING_ID])
-            before = materialize(self._bookings.read(lambda rows: touched.join(rows, "left_semi")))
+            before = materialize(self._stored_contributions(arrived.select(BOOKING_ID)))
             taken_back = before.withColumns({"n": -F.col("n"), "cancelled_n": -F.col("cancelled_n")})
             changes = latest_events(before.unionByName(arrived)).unionByName(taken_back)
         # The matrix goes first: its change can only be worked out again while the bookings are still as they were.
@@ -51,12 +50,17 @@ class BookingMatrix:
         occupied = self._cells.read().where(F.col("n") > 0)
         return occupied.select(TYPE, bucket_label(), "n", "cancelled_n", rounded_rate().alias(RATE))
 
+    def _stored_contributions(self, ids: DataFrame) -> DataFrame:
+        """What the given bookings contribute so far. Their range of ids lets Parquet skip long-closed bookings."""
+        touched = Lookup(ids, [BOOKING_ID], lowest=F.min(BOOKING_ID), highest=F.max(BOOKING_ID))
+        in_range = F.col(BOOKING_ID).between(touched.metrics["lowest"], touched.metrics["highest"])
+        return self._bookings.read(lambda rows: touched.join(rows.where(in_range), "left_semi"))
+
 
 class DailyOutcomes:
     """Events per day of change and channel, by outcome, with those later than `max_delay` set aside.
 
-    An event may be delivered again at any time, so every event id stays in the state store. On a cluster, use the
-    RocksDB state store, which keeps it off the heap.
+    An event may be delivered again at any time, so every event id stays in the state store.
     """
 
     _KEYS = ("change_date", CHANNEL)

@@ -1,18 +1,18 @@
 """Live figures and alerts per center from a stream of appointments.
 
 Neither stream has a watermark: appointments count however late they come, and one placeholder date in the far future
-would otherwise make Spark drop all that follow. State holds counts per center or per center and day, never rows.
+would otherwise make Spark drop all that follow. State holds counts per center or per center and week, never rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotlens.functions.outcomes import WATCH_TO
+from slotlens.functions.outcomes import WATCH_TO, is_cancelled
 from slotlens.operators.centers import center_kpis
-from slotlens.operators.counts import MIN_CELL_N, exact_rate, known, tally
+from slotlens.operators.counts import MIN_CELL_N, exact_rate, known
 from slotlens.schema import CENTER, DATE, RATE
 from slotlens.streaming.runner import LatestTable, start_updates
 
@@ -46,12 +46,39 @@ class HighRiskAlerts:
         self._alerts = LatestTable(spark, f"{output}/alerts", [CENTER, "window_end"], keep=is_alert)
 
     def start(self, appointments: DataFrame, interval: str | None = None) -> StreamingQuery:
-        window_ends = F.array(*(F.date_add(DATE, offset) for offset in range(self.days)))
-        in_windows = appointments.where(known(CENTER, DATE)).withColumn("window_end", F.explode(window_ends))
-        windows = tally(in_windows, CENTER, "window_end").select(
-            CENTER, "window_end", "n", "cancelled_n", exact_rate().alias(RATE)
-        )
-        return start_updates(windows, self._alerts.update, self.output, interval)
+        return start_updates(sliding_counts(appointments, self.days), self._alerts.update, self.output, interval)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
+
+
+def sliding_counts(appointments: DataFrame, days: int) -> DataFrame:
+    """Counts and rate per center for every window of `days` consecutive days that holds an appointment.
+
+    Spark's sliding `window` would copy each row once per window. Here the windows are kept in blocks of `days`, with
+    counters side by side, so a row goes to just two groups and the state has a fraction of the keys.
+    """
+    day = F.unix_date(DATE)
+    own_block = day - F.pmod(day, F.lit(days))
+    in_blocks = appointments.where(known(CENTER, DATE)).select(
+        CENTER,
+        day.alias("day"),
+        is_cancelled().alias("cancelled"),
+        F.explode(F.array(own_block, own_block + days)).alias("first_end"),
+    )
+
+    def window(end: Column) -> Column:
+        covers = F.col("day").between(end - (days - 1), end)
+        return F.struct(
+            F.date_from_unix_date(end).alias("window_end"),
+            F.count_if(covers).alias("n"),
+            F.count_if(covers & F.col("cancelled")).alias("cancelled_n"),
+        )
+
+    return (
+        in_blocks.groupBy(CENTER, "first_end")
+        .agg(F.array(*(window(F.col("first_end") + offset) for offset in range(days))).alias("windows"))
+        .select(CENTER, F.inline("windows"))
+        .where(F.col("n") > 0)
+        .withColumn(RATE, exact_rate())
+    )

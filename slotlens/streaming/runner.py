@@ -18,6 +18,14 @@ from slotlens.sources.stored import MergedTable
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# Unless the session says otherwise, state lives on disk rather than on the heap and a batch uploads only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, output: str, interval: str | None = None, mode: str = "append"
@@ -36,8 +44,21 @@ def start_updates(
     aggregate: DataFrame, handle: BatchHandler, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Like `start_batches` for a streaming aggregation: `handle` gets the new totals of the groups that changed."""
-    # State is saved as a side effect of reading the batch, so it is read once in full, also when it is a replay.
-    return start_batches(aggregate, lambda rows, batch: handle(materialize(rows), batch), output, interval, "update")
+
+    def read_once(rows: DataFrame, batch: str) -> None:
+        # State is saved as a side effect of reading the batch, so it is read in full even when it is a replay.
+        handle(materialize(rows), batch)
+
+    # A stream copies the session's settings when it starts, so they need to hold only for that moment.
+    conf = aggregate.sparkSession.conf
+    unset = {name: value for name, value in _STATE_DEFAULTS.items() if conf.get(name, None) is None}
+    for name, value in unset.items():
+        conf.set(name, value)
+    try:
+        return start_batches(aggregate, read_once, output, interval, mode="update")
+    finally:
+        for name in unset:
+            conf.unset(name)
 
 
 class LatestTable:

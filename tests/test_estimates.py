@@ -9,7 +9,7 @@ from slotlens.plans import estimates as queries
 from slotlens.schema import CENTER, OUTCOME, TYPE, UTILIZATION
 from slotlens.sources.stored import StoredTable
 from slotlens.sources.tables import read_appointments
-from tests.builders import bag, event, events, rows
+from tests.builders import appointments, bag, event, events, group, rows
 
 
 @pytest.fixture(params=["odd_data", "medium_data"])
@@ -72,7 +72,26 @@ def test_the_sample_depends_on_the_seed_alone(spark, odd_data, request):
     first = draw(seed=1)
     assert draw(seed=2) != first
     request.getfixturevalue("as_if_large")
-    assert draw(seed=1, margin=0.5) == first
+    assert draw(seed=1, spare=0) == first
+
+
+def test_the_estimated_rates_do_not_depend_on_how_the_table_is_stored(spark, odd_data, tmp_path):
+    source = read_appointments(spark, odd_data)
+    source.repartition(3).write.parquet(str(tmp_path / "appointments.parquet"))
+    first, second = (
+        bag(estimates.sample_rates(estimates.stratified_sample(table, PARQUET_ROW_ID, per_cell=20)))
+        for table in (source, read_appointments(spark, str(tmp_path)))
+    )
+    assert first == second
+
+
+def test_estimates_scatter_as_those_of_a_simple_random_sample_do(spark):
+    cells = (group(30, 100, kind=f"type {i}") for i in range(400))
+    source = appointments(spark, *cells).withColumn("id", F.monotonically_increasing_id())
+    rates = estimates.sample_rates(estimates.stratified_sample(source, ["id"], 50)).toPandas().estimated_rate_pct
+    spread = 100 * np.sqrt(0.3 * 0.7 / 50 * (100 - 50) / (100 - 1))
+    assert rates.mean() == pytest.approx(30, abs=4 * spread / np.sqrt(400))
+    assert rates.std() == pytest.approx(spread, rel=0.15)
 
 
 def test_identical_appointments_are_drawn_one_by_one(spark, odd_data):

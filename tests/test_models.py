@@ -110,7 +110,7 @@ def impurity(n: pd.Series, cancelled: pd.Series) -> float:
     return (cancelled * (n - cancelled) / n).sum()
 
 
-@pytest.mark.parametrize("max_levels", [32, 2])
+@pytest.mark.parametrize("max_levels", [32, 16, 2])
 def test_rules_cover_every_appointment_once_and_beat_the_buckets(spark, data_dir, max_levels):
     used = read_rows(data_dir).dropna(subset=[TYPE, CHANNEL, BUCKET])
     found = rules.risk_rules(read_appointments(spark, data_dir), max_levels=max_levels).toPandas()

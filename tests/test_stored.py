@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotlens.sources import catalog
-from slotlens.sources.stored import MergedTable, NotStoredError, StoredTable
+from slotlens.sources.stored import MergedTable, NotStoredError, StoredTable, Versions
 from tests.builders import rows
 from tests.failures import stopped_before_publishing
 
@@ -59,3 +59,20 @@ def test_a_merged_table_cannot_be_mistaken_for_a_plain_one(spark, tmp_path):
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         StoredTable(spark, tmp_path).append(spark.range(1), "../elsewhere")
+
+
+def test_the_latest_of_many_versions_and_all_their_batches_are_found(spark, tmp_path):
+    for number in range(1, 20):
+        writer = Versions(spark, tmp_path)
+        writer.publish(writer.new_folder(), "note", str(number))
+        assert Versions(spark, tmp_path).latest()["batch"] == str(number)
+    assert [batch for batch in range(25) if Versions(spark, tmp_path).has_batch(str(batch))] == list(range(1, 20))
+
+
+def test_of_two_writers_at_once_the_slower_one_fails(spark, tmp_path):
+    slow, quick = Versions(spark, tmp_path), Versions(spark, tmp_path)
+    folder = slow.new_folder()
+    quick.publish(quick.new_folder(), "quick")
+    with pytest.raises(FileExistsError):
+        slow.publish(folder, "slow")
+    assert slow.latest()["kind"] == "quick"
