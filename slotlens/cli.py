@@ -29,7 +29,7 @@ from slotlens.streaming.ingest import CsvIngest
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _ARGUMENTS = {
-    "appointments": "appointments as Parquet, CSV, an export or a loaded table",
+    "appointments": "appointments as Parquet, CSV, an export, a loaded table or a synced mirror",
     "events": "the booking change feed as Parquet",
     "glossary": "the accepted terms as Parquet",
     "inbox": "a CSV file, a folder of them, or a folder with the csv_files and csv_lines tables",
@@ -47,7 +47,10 @@ _STREAMS = {
 
 
 def _appointments(spark: SparkSession, args: Namespace) -> DataFrame:
-    return require_schema(read_stored(spark, args.appointments), APPOINTMENTS)
+    location = args.appointments
+    is_mirror = reload.InboxMirror.is_at(spark, location)
+    source = reload.InboxMirror(spark, location).read() if is_mirror else read_stored(spark, location)
+    return require_schema(source, APPOINTMENTS)
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:

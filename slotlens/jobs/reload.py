@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from slotlens.operators.counts import tally
 from slotlens.operators.joins import Lookup
 from slotlens.scratch import materialize_measured
+from slotlens.sources.filesystem import Folder
 from slotlens.sources.inbox import Inbox, newest_files
 from slotlens.sources.intake import Intake, good_rows
 from slotlens.sources.stored import StoredTable
@@ -31,6 +32,10 @@ class InboxMirror:
         self.rows = StoredTable(spark, f"{location}/rows")
         self.paths = StoredTable(spark, f"{location}/paths")
 
+    @staticmethod
+    def is_at(spark: SparkSession, location: str) -> bool:
+        return {"rows", "paths"} <= set(Folder(spark, location).names())
+
     def read(self) -> DataFrame:
         """The current appointments with their `file_id` and `line_no`."""
         return self._live_rows().drop("run_id")

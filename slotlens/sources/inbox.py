@@ -14,6 +14,7 @@ from slotlens.scratch import materialize
 from slotlens.sources.csv_files import CsvTable
 from slotlens.sources.filesystem import Folder
 from slotlens.sources.intake import Intake
+from slotlens.sources.stored import RECORDS_FOLDER
 from slotlens.sources.tables import read_table
 
 _CSV_FILES_BELOW = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
@@ -67,10 +68,10 @@ class FolderInbox:
 
 def open_inbox(spark: SparkSession, location: str) -> Inbox:
     """The inbox at `location`: two landed tables, the current version of an export, or else plain CSV files."""
-    if "csv_files.parquet" in Folder(spark, location).names():
+    names = Folder(spark, location).names()
+    if "csv_files.parquet" in names:
         return TableInbox.read(spark, location)
-    export = CsvTable(spark, location)
-    return FolderInbox(spark, export.paths()[0] if export.exists() else location)
+    return FolderInbox(spark, CsvTable(spark, location).paths()[0] if RECORDS_FOLDER in names else location)
 
 
 def newest_files(files: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotlens import settings
 from slotlens.functions.csv_text import field_text, header_names, is_record, raw_fields, to_day, to_number
 from slotlens.operators.joins import Lookup
 from slotlens.schema import APPOINTMENT_COLUMNS, APPOINTMENTS, CHANNEL, DATE, UTILIZATION
@@ -66,8 +65,8 @@ class Intake:
         if files is not None:
             layouts = files.select("file_id").join(layouts, "file_id", "left")
         self._files = files
-        self._layouts = Lookup(layouts, ["file_id"], refused=F.count_if(F.isnull("width")), lines=F.sum("line_n"))
-        self.lines = _with_verdict(_over_all_cores(self._layouts.join(lines), self._layouts.metrics["lines"] or 0))
+        self._layouts = Lookup(layouts, ["file_id"], refused=F.count_if(F.isnull("width")))
+        self.lines = _with_verdict(self._layouts.join(lines))
 
     @property
     def files(self) -> DataFrame:
@@ -88,7 +87,8 @@ class Intake:
             refused_files=self.refused_files,
             refused_lines=refused_lines(self.lines),
         )
-        log.info("CSV intake: %s", report)
+        is_clean = not (report.refused_file_n or report.refused_line_n)
+        log.log(logging.INFO if is_clean else logging.WARNING, "CSV intake: %s", report)
         return report
 
 
@@ -115,13 +115,6 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return split.withColumn("is_record", is_record(text, F.col("fields"), width))
 
 
-def _over_all_cores(lines: DataFrame, line_n: int) -> DataFrame:
-    """Lines are few bytes but much work. Spread an input that is too small to give every core a split of its own."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, "file_id", "line_no") if line_n <= cores * settings.rows_per_task(spark) else lines
-
-
 def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add `columns` through a one-row generator, which stops Catalyst from copying them into later filters.
 
@@ -131,7 +124,7 @@ def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def _layouts(lines: DataFrame, by_header: bool) -> DataFrame:
-    """Per file, its number of lines and, unless it is refused, the `width` of its records and each column's index."""
+    """Per file, the `width` of its records and the index of each column in them. All null for a refused file."""
     text = F.col("line_text")
     names = header_names(text)
     if by_header:
@@ -142,7 +135,6 @@ def _layouts(lines: DataFrame, by_header: bool) -> DataFrame:
     headers = lines.select("file_id", F.when((F.col("line_no") == 1) & accepted, names).alias("names"))
     indexes = {name: (F.array_position("names", name) - 1).cast("int") for name in APPOINTMENT_COLUMNS}
     return headers.groupBy("file_id").agg(
-        F.count("*").alias("line_n"),
         F.max(F.array_size("names")).alias("width"),
         *(F.max(index).alias(f"{name}_at") for name, index in indexes.items()),
     )

@@ -13,15 +13,18 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotlens.sources.filesystem import Folder
 
+RECORDS_FOLDER = "_versions"
 FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 _BATCH_NAME = re.compile(r"[\w.-]+")
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class NotStoredError(LookupError):
     """No run has finished writing to a location."""
@@ -35,7 +38,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._records = Folder(spark, f"{self.location}/_versions")
+        self._records = Folder(spark, f"{self.location}/{RECORDS_FOLDER}")
         self._known = 0
 
     def number(self) -> int:
@@ -105,32 +108,39 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Raises `NotStoredError` if there never were any."""
-        record = self.versions.latest()
-        if record["kind"] != self.kind:
-            raise TypeError(f"{self.versions.location} holds a {record['kind']} result, not a {self.kind} table")
-        paths = [self.versions.path(part["folder"]) for part in record["parts"]]
-        return self._load(paths, T.StructType.fromJson(record["schema"]))
+        return self._read_parts(self._record())
 
     def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make `df` the whole table. A table with `partition_by` can be replaced again, but not appended to."""
-        self._write(df, batch, keep_earlier=False, partition_by=partition_by)
+        self._write(df, batch, kept=slice(0), partition_by=partition_by)
 
     def append(self, df: DataFrame, batch: str | None = None) -> None:
-        self._write(df, batch, keep_earlier=True)
+        self._write(df, batch, kept=slice(None))
 
     def compact(self) -> None:
         """Rewrite the table into one folder, which any reader can take as it is."""
         if len(self._parts()) > 1:
             self.replace(self.read())
 
+    def _record(self) -> dict[str, Any]:
+        record = self.versions.latest()
+        if record["kind"] != self.kind:
+            raise TypeError(f"{self.versions.location} holds a {record['kind']} result, not a {self.kind} table")
+        return record
+
     def _parts(self) -> list[dict[str, Any]]:
-        return self.versions.latest()["parts"] if self.exists() else []
+        return self._record()["parts"] if self.exists() else []
 
-    def _write(self, df: DataFrame, batch: str | None, keep_earlier: bool, partition_by: Sequence[str] = ()) -> None:
+    def _read_parts(self, record: dict[str, Any], first: int = 0) -> DataFrame:
+        paths = [self.versions.path(part["folder"]) for part in record["parts"][first:]]
+        return self._load(paths, T.StructType.fromJson(record["schema"]))
+
+    def _write(self, df: DataFrame, batch: str | None, kept: slice, partition_by: Sequence[str] = ()) -> None:
+        """Publish a version that consists of the `kept` earlier parts and a new one with `df`."""
         folder, written = self.versions.new_folder(), Observation()
         if self.has_batch(batch):
             return
-        earlier = self._parts() if keep_earlier else []
+        earlier = self._parts()[kept]
         writer = df.observe(written, F.count("*").alias("rows")).write
         self._save(writer.partitionBy(*partition_by) if partition_by else writer, self.versions.path(folder))
         parts = [*earlier, {"folder": folder, "rows": written.get["rows"]}]
@@ -146,29 +156,32 @@ class StoredTable:
 class MergedTable(StoredTable):
     """A table with one row per key, into which batches are merged.
 
-    `combine` reduces rows to one per key, for instance by adding them up or by keeping the newest. Rewriting the table
-    for every batch would make each cost as much as the whole history. A batch is therefore stored next to the rest and
-    combined with it on reading, and the table is rewritten only when such batches outweigh it or grow many.
+    `combine` reduces rows to one per key, for instance by adding them up or by keeping the newest. A key whose combined
+    row does not meet `is_live` has left the table.
+
+    Rewriting the table for every batch would make each cost as much as the whole history. A batch is therefore stored
+    as a part next to the others and combined with them on reading. A part is rewritten only once those after it
+    outweigh it, which keeps the number of parts, and of rewrites per row, logarithmic.
     """
 
     kind = "merged"
 
-    def __init__(
-        self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16
-    ):
+    def __init__(self, spark: SparkSession, location: str, combine: Step, is_live: Column | str = "true"):
         super().__init__(spark, location)
         self.combine = combine
-        self.max_parts = max_parts
+        self.is_live = is_live
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
         """The current rows. `narrow` may pick out some keys first, so that only those have to be combined."""
-        rows = narrow(super().read())
-        return self.combine(rows) if len(self._parts()) > 1 else rows
+        record = self._record()
+        rows = narrow(self._read_parts(record))
+        return (self.combine(rows) if len(record["parts"]) > 1 else rows).where(self.is_live)
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Insert the new keys of `changes` and update the known ones. `changes` has one row per key."""
         sizes = [part["rows"] for part in self._parts()]
-        if len(sizes) >= self.max_parts or (len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]):
-            self.replace(self.combine(super().read().unionByName(changes)), batch)
-        else:
-            self.append(changes, batch)
+        untouched = next((i for i, size in enumerate(sizes[:-1]) if sum(sizes[i + 1 :]) >= size), len(sizes))
+        if untouched < len(sizes):
+            changes = self.combine(self._read_parts(self._record(), first=untouched).unionByName(changes))
+        # A row that is not live has to stay for as long as an earlier part may hold its key.
+        self._write(changes if untouched else changes.where(self.is_live), batch, kept=slice(untouched))

@@ -28,7 +28,7 @@ class BookingMatrix:
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         self._bookings = MergedTable(spark, f"{output}/bookings", combine=latest_events)
-        self._cells = MergedTable(spark, f"{output}/cells", combine=lambda rows: tally_known(rows, TYPE, BUCKET_ORD))
+        self._cells = MergedTable(spark, f"{output}/cells", lambda rows: tally_known(rows, TYPE, BUCKET_ORD), "n > 0")
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(events, self.apply, self.output, interval)
@@ -47,8 +47,7 @@ class BookingMatrix:
         self._bookings.merge(arrived, batch)
 
     def read(self) -> DataFrame:
-        occupied = self._cells.read().where(F.col("n") > 0)
-        return occupied.select(TYPE, bucket_label(), "n", "cancelled_n", rounded_rate().alias(RATE))
+        return self._cells.read().select(TYPE, bucket_label(), "n", "cancelled_n", rounded_rate().alias(RATE))
 
     def _stored_contributions(self, ids: DataFrame) -> DataFrame:
         """What the given bookings contribute so far. Their range of ids lets Parquet skip long-closed bookings."""

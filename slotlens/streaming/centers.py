@@ -43,7 +43,7 @@ class HighRiskAlerts:
         self.output = output
         self.days = days
         is_alert = (F.col("n") >= min_n) & (F.col(RATE) > threshold)
-        self._alerts = LatestTable(spark, f"{output}/alerts", [CENTER, "window_end"], keep=is_alert)
+        self._alerts = LatestTable(spark, f"{output}/alerts", [CENTER, "window_end"], is_live=is_alert)
 
     def start(self, appointments: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_updates(sliding_counts(appointments, self.days), self._alerts.update, self.output, interval)

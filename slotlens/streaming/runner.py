@@ -62,16 +62,13 @@ def start_updates(
 
 
 class LatestTable:
-    """A stored result that holds, for each key, the row of the latest batch that had one, if that meets `keep`."""
+    """A stored result that holds, for each key, the row of the latest batch that had one, if that row `is_live`."""
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], keep: Column | None = None):
-        self._keep = F.lit(True) if keep is None else keep
-        self._table = MergedTable(
-            spark, location, lambda rows: first_row(rows, [F.desc("_batch")], by=keys).where(self._keep)
-        )
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], is_live: Column | str = "true"):
+        self._table = MergedTable(spark, location, lambda rows: first_row(rows, [F.desc("_batch")], by=keys), is_live)
 
     def update(self, rows: DataFrame, batch: str) -> None:
         self._table.merge(rows.withColumn("_batch", F.lit(int(batch)).cast("long")), batch)
 
     def read(self) -> DataFrame:
-        return self._table.read().where(self._keep).drop("_batch")
+        return self._table.read().drop("_batch")

@@ -40,7 +40,7 @@ def test_a_stopped_append_changes_nothing_and_its_replays_count_once(spark, tmp_
 
 
 def test_merging_keeps_few_parts_and_remembers_batches_across_rewrites(spark, tmp_path):
-    table = MergedTable(spark, tmp_path, add_up, max_parts=3)
+    table = MergedTable(spark, tmp_path, add_up)
     for batch in [100, 1, 2, 3, 4, 1]:
         table.merge(spark.range(batch).withColumn("n", F.lit(1).cast("long")), str(batch))
         assert len(table.paths()) <= 3
@@ -50,6 +50,16 @@ def test_merging_keeps_few_parts_and_remembers_batches_across_rewrites(spark, tm
     assert sorted(rows(spark.read.parquet(*table.paths()))) == expected
 
 
+def test_small_batches_leave_a_large_table_unwritten_and_can_still_remove_its_keys(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, add_up, is_live="n > 0")
+    table.merge(spark.range(100).selectExpr("id", "1L AS n"), "all")
+    [base] = table.paths()
+    for key in range(6):
+        table.merge(spark.range(key, key + 1).selectExpr("id", "-1L AS n"), str(key))
+    assert table.paths()[0] == base and len(table.paths()) <= 4
+    assert sorted(rows(table.read())) == [(key, 1) for key in range(6, 100)]
+
+
 def test_a_merged_table_cannot_be_mistaken_for_a_plain_one(spark, tmp_path):
     MergedTable(spark, tmp_path, add_up).merge(spark.range(1).withColumn("n", F.col("id")), "1")
     with pytest.raises(TypeError, match="merged"):
