@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.jobs import dashboard, export, full_run, inbox_reports, load, publish, reload, scoring, summary, upsert
@@ -257,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(settings=local_settings(args.cores) if args.cores else None)
     try:
         result = args.command(spark, args)
-    except (NotStoredError, SchemaError, full_run.RowCountError) as error:
+    except (AnalysisException, NotStoredError, SchemaError, full_run.RowCountError) as error:
         print(f"slotlens: {error}", file=sys.stderr)
         return 1
     if args.save:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.operators.counts import MIN_BUCKET_N, exact_rate, known, tally
+from slotlens.operators.ranking import sorted_beside
 from slotlens.schema import CHANNEL, TYPE, UTILIZATION
 from slotlens.scratch import materialize
 
@@ -52,17 +53,14 @@ def risk_rules(
 
     leaves = _grow(histogram, max_rules, min_n)
     rule = F.coalesce(*(F.when(_covers(leaf), _describe(number, leaf)) for number, leaf in enumerate(leaves)))
-    # The window sees one row per rule.
-    rule_no = F.row_number().over(Window.orderBy(exact_rate().desc(), "rule"))
-    return (
-        coded.groupBy(rule.alias("rule"))
-        .agg(
-            F.sort_array(F.collect_set(TYPE)).alias("appointment_types"),
-            F.sort_array(F.collect_set(CHANNEL)).alias("channels"),
-            F.sum("n").alias("n"),
-            F.sum("cancelled_n").alias("cancelled_n"),
-        )
-        .select(rule_no.alias("rule_no"), "rule.low", "rule.high", "appointment_types", "channels", "n", "cancelled_n")
+    counted = coded.groupBy(rule.alias("rule")).agg(
+        F.sort_array(F.collect_set(TYPE)).alias("appointment_types"),
+        F.sort_array(F.collect_set(CHANNEL)).alias("channels"),
+        F.sum("n").alias("n"),
+        F.sum("cancelled_n").alias("cancelled_n"),
+    )
+    return sorted_beside(counted, [-exact_rate(), "rule"]).select(
+        F.col("place").alias("rule_no"), "rule.low", "rule.high", "appointment_types", "channels", "n", "cancelled_n"
     )
 
 

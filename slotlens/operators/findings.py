@@ -19,58 +19,45 @@ from slotlens.operators.workload import workload_effect
 from slotlens.schema import BUCKET, BUCKET_ORD, CHANNEL, RATE, TYPE
 from slotlens.scratch import materialize
 
-# Section, kind, the text when cancellations rise with workload, and the text when they do not, where that differs.
-_FINDINGS = (
-    (
-        "headline",
-        "headline",
-        "Cancellations go up with technician workload, from {low_rate} to {high_rate}",
-        "Cancellations peak at {cell_rate}, for {cell_type} at {cell_bucket}% utilization",
-    ),
-    (
-        "headline",
-        "sub_line",
-        "The peak is {cell_rate}, for {cell_type} at {cell_bucket}% utilization.",
-        "In this selection the busiest technicians see no more cancellations than the least busy.",
-    ),
-    ("kpi", "total_appointments", "Appointments: {total}", None),
-    ("kpi", "cancellation_rate", "Cancellation rate: {rate} ({severity})", None),
-    ("kpi", "avg_utilization", "Mean technician utilization: {utilization}", None),
-    ("kpi", "riskiest_cell", "Riskiest combination: {cell_rate} ({cell_type} at {cell_bucket}% utilization)", None),
-    (
-        "caption",
-        "matrix_caption",
-        "Rates go up with workload and are highest for {cell_type}.",
-        "Rates differ by workload and are highest for {cell_type} at {cell_bucket}% utilization.",
-    ),
-    (
-        "insight",
-        "workload_effect",
-        "{low_rate} of appointments are cancelled at {low_bucket}% utilization, rising to {high_rate} at "
-        "{high_bucket}%.",
-        "{low_rate} of appointments are cancelled at {low_bucket}% utilization and {high_rate} at {high_bucket}%, "
-        "so there is no rise with workload.",
-    ),
-    (
-        "insight",
-        "riskiest_cell",
-        "{cell_type} at {cell_bucket}% utilization loses {cell_rate} of its {cell_n} appointments, so it is the first "
-        "place to add slack to the schedule.",
-        None,
-    ),
-    (
-        "insight",
-        "channel_effect",
-        "Among the channels, {worst_channel} cancels most ({worst_rate}) and {best_channel} least ({best_rate}).",
-        None,
-    ),
-    (
-        "insight",
-        "bottom_line",
-        "Overall {rate} of appointments are cancelled; taking fewer bookings at peak load is the first thing to try.",
-        "Overall {rate} of appointments are cancelled; workload alone does not explain them.",
-    ),
-)
+_CELL = "{cell_type} at {cell_bucket}% utilization"
+_LOW_END = "{low_rate} of appointments are cancelled at {low_bucket}% utilization"
+
+# The wordings of each finding, by section and kind. The first whose condition holds is used.
+_FINDINGS = {
+    ("headline", "headline"): {
+        "rises": "Cancellations go up with technician workload, from {low_rate} to {high_rate}",
+        "always": "Cancellations peak at {cell_rate}, for " + _CELL,
+    },
+    ("headline", "sub_line"): {
+        "rises": "The peak is {cell_rate}, for " + _CELL + ".",
+        "always": "In this selection the busiest technicians see no more cancellations than the least busy.",
+    },
+    ("kpi", "total_appointments"): {"always": "Appointments: {total}"},
+    ("kpi", "cancellation_rate"): {"always": "Cancellation rate: {rate} ({severity})"},
+    ("kpi", "avg_utilization"): {"always": "Mean technician utilization: {utilization}"},
+    ("kpi", "riskiest_cell"): {"always": "Riskiest combination: {cell_rate} (" + _CELL + ")"},
+    ("caption", "matrix_caption"): {
+        "rises": "Rates go up with workload and are highest for {cell_type}.",
+        "always": "Rates differ by workload and are highest for " + _CELL + ".",
+    },
+    ("insight", "workload_effect"): {
+        "rises": _LOW_END + ", rising to {high_rate} at {high_bucket}%.",
+        "one_bucket": _LOW_END + ", and there is no other workload to compare that with.",
+        "always": _LOW_END + " and {high_rate} at {high_bucket}%, so there is no rise with workload.",
+    },
+    ("insight", "riskiest_cell"): {
+        "always": _CELL + " loses {cell_rate} of its {cell_n} appointments, so it is the first place to add slack.",
+    },
+    ("insight", "channel_effect"): {
+        "no_channel": "None of these appointments names its channel.",
+        "one_channel": "The only channel here, {worst_channel}, has a rate of {worst_rate}.",
+        "always": "By channel, {worst_channel} cancels most ({worst_rate}) and {best_channel} least ({best_rate}).",
+    },
+    ("insight", "bottom_line"): {
+        "rises": "Overall {rate} of appointments are cancelled; fewer bookings at peak load is the first thing to try.",
+        "always": "Overall {rate} of appointments are cancelled; workload alone does not explain them.",
+    },
+}
 
 
 def kpi_cards(counts: DataFrame, min_cell_n: int = MIN_CELL_N) -> DataFrame:
@@ -97,19 +84,23 @@ def findings(df: DataFrame, min_cell_n: int = MIN_CELL_N, min_bucket_n: int = MI
             "channels": _only_row(channel_extremes(counts)),
         }
     )
-    worded = facts.select(
-        known("riskiest_type").alias("has_cell"),
-        F.col("effect.rises_with_workload").alias("rises"),
-        *(F.coalesce(text, F.lit("n/a")).alias(name) for name, text in _placeholders().items()),
-    )
+    conditions = {
+        "has_cell": known("riskiest_type"),
+        "rises": F.col("effect.rises_with_workload"),
+        "one_bucket": F.col("effect.low_bucket") == F.col("effect.high_bucket"),
+        "no_channel": F.isnull("channels"),
+        "one_channel": F.col("channels.worst_channel") == F.col("channels.best_channel"),
+        "always": F.lit(True),
+    }
+    worded = facts.select(*(column.alias(name) for name, column in (conditions | _placeholders()).items()))
     rows = [
         F.struct(
             F.lit(section).alias("section"),
             F.lit(position).alias("position"),
             F.lit(kind).alias("kind"),
-            (F.when(F.col("rises"), _fill(text)).otherwise(_fill(other)) if other else _fill(text)).alias("text"),
+            F.coalesce(*(F.when(F.col(condition), _fill(text)) for condition, text in wordings.items())).alias("text"),
         )
-        for position, (section, kind, text, other) in enumerate(_FINDINGS, start=1)
+        for position, ((section, kind), wordings) in enumerate(_FINDINGS.items(), start=1)
     ]
     return worded.select(F.inline(F.when(F.col("has_cell"), F.array(*rows))))
 

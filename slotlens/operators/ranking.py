@@ -22,6 +22,19 @@ def is_first(df: DataFrame, *ascending: Column | str) -> Column:
     return rank == overall(df, F.min(rank))
 
 
+def sorted_beside(df: DataFrame, ascending: Sequence[Column | str], **aggregates: Column) -> DataFrame:
+    """Sort a result with a fixed handful of rows, such as one per bucket, and put `aggregates` over all beside each.
+
+    The rows get a `place` from 1. They pass through one array, which spares both a second read and a range shuffle.
+    """
+    entries = F.sort_array(F.collect_list(F.struct(F.struct(*ascending), F.struct(*df.columns).alias("row"))))
+    return (
+        df.agg(entries["row"].alias("rows"), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(F.posexplode("rows").alias("index", "row"), *aggregates)
+        .select("row.*", (F.col("index") + 1).alias("place"), *aggregates)
+    )
+
+
 def first_row(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """The first row by `order`, overall or per group. Each task passes on only its own first rows."""
     if not by:
@@ -42,25 +55,26 @@ def with_running_total(
     def summed_within(*keys: str) -> Column:
         return F.sum(weight).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
 
-    df, measured = materialize_measured(df, rows=F.count("*"))
+    # One key for the group, which is never null and exists even without `by`.
+    grouped, measured = materialize_measured(df.withColumn("_group", F.struct(F.lit(0), *by)), rows=F.count("*"))
     if measured["rows"] <= settings.rows_per_task(df.sparkSession):
-        return df.withColumn(name, summed_within(*by))
+        return grouped.withColumn(name, summed_within("_group")).drop("_group")
 
     # Range bounds come from a sample, so the ranges are stored to keep every later read in agreement.
-    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(grouped.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    part = ["_range", "_group"]
     # Only the group that a range starts in can have begun earlier, so this is at most one row per range.
-    earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy("_range", *by)
+        ranged.groupBy(*part)
         .agg(F.sum(weight).alias("_total"))
-        .select(F.struct("_range", *by).alias("_part"), F.sum("_total").over(earlier_ranges).alias("_carried"))
+        .select(*part, F.sum("_total").over(earlier_ranges).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     return (
-        ranged.withColumn(name, summed_within("_range", *by))
-        .join(F.broadcast(carried), F.struct("_range", *by) == F.col("_part"), "left")
-        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-        .drop("_range", "_part", "_carried")
+        ranged.join(F.broadcast(carried), part, "left")
+        .withColumn(name, summed_within(*part) + F.coalesce("_carried", F.lit(0)))
+        .drop(*part, "_carried")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BANDS, BUCKETS, PERCENT_BUCKETS, RISK_ZONE, Bins
@@ -21,7 +21,7 @@ from slotlens.operators.counts import (
     tally_known,
 )
 from slotlens.operators.prepare import band_columns
-from slotlens.operators.ranking import is_first, overall, with_position
+from slotlens.operators.ranking import is_first, overall, sorted_beside, with_position
 from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE
 from slotlens.scratch import materialize
 
@@ -86,10 +86,10 @@ def flag_worst(rates: DataFrame, tie_break: str) -> DataFrame:
 
 def rate_by_bucket(df: DataFrame, buckets: Bins = BUCKETS) -> DataFrame:
     """The rate of each observed utilization bucket from low to high, with the worst marked."""
-    # The window sees one row per bucket.
-    is_worst = F.row_number().over(Window.orderBy(F.desc(RATE), BUCKET_ORD)) == 1
-    rates = rate_by(df, BUCKET_ORD).select(bucket_label(buckets), BUCKET_ORD, RATE, "n", is_worst.alias("is_worst"))
-    return rates.orderBy(BUCKET_ORD)
+    worst = F.min_by(BUCKET_ORD, F.struct(-F.col(RATE), BUCKET_ORD))
+    rates = sorted_beside(rate_by(df, BUCKET_ORD), [BUCKET_ORD], worst=worst)
+    is_worst = F.col(BUCKET_ORD) == F.col("worst")
+    return rates.select(bucket_label(buckets), BUCKET_ORD, RATE, "n", is_worst.alias("is_worst"))
 
 
 def fraction_by_bucket(df: DataFrame) -> DataFrame:
@@ -135,15 +135,12 @@ def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins = BANDS) -> D
 
 def trend_annotations(trend: DataFrame, zone: tuple[float, float] = RISK_ZONE) -> DataFrame:
     """Add what the trend chart needs: the high-risk zone, whether there is a line at all, and the last point's text."""
-    # The window sees one row per band.
-    line, midpoint = Window.partitionBy(), F.col("midpoint")
-    return trend.withColumns(
-        {
-            "in_risk_zone": midpoint.between(*zone),
-            "is_plottable": F.count("*").over(line) >= 2,
-            "end_label": F.when(midpoint == F.max(midpoint).over(line), percent_text("rate")).otherwise(""),
-        }
-    ).orderBy(midpoint)
+    return sorted_beside(trend, ["midpoint"], points=F.count("*")).select(
+        *trend.columns,
+        F.col("midpoint").between(*zone).alias("in_risk_zone"),
+        (F.col("points") >= 2).alias("is_plottable"),
+        F.when(F.col("place") == F.col("points"), percent_text("rate")).otherwise("").alias("end_label"),
+    )
 
 
 def rate_subtotals(df: DataFrame) -> DataFrame:

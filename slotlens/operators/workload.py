@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BUCKETS, RISK_ZONE
@@ -20,7 +20,7 @@ from slotlens.operators.counts import (
     tally_known,
     with_valid_utilization,
 )
-from slotlens.operators.ranking import is_first, overall, with_running_total
+from slotlens.operators.ranking import is_first, overall, sorted_beside, with_running_total
 from slotlens.schema import BUCKET_ORD, CENTER, RATE, TYPE, UTILIZATION
 from slotlens.scratch import materialize
 
@@ -138,13 +138,12 @@ def cap_sweep(appointments: DataFrame) -> DataFrame:
         ),
     )
     separation = exact_product("over_cancelled_n", "under_n") - exact_product("under_cancelled_n", "over_n")
-    return caps.withColumns(
-        {
-            "over_rate_pct": percent("over_cancelled_n", "over_n"),
-            "under_rate_pct": percent("under_cancelled_n", "under_n"),
-            "is_best": F.row_number().over(Window.orderBy(separation.desc(), "cap")) == 1,
-        }
-    ).orderBy("cap")
+    return sorted_beside(caps, ["cap"], best=F.min_by("cap", F.struct(-separation, "cap"))).select(
+        *caps.columns,
+        percent("over_cancelled_n", "over_n").alias("over_rate_pct"),
+        percent("under_cancelled_n", "under_n").alias("under_rate_pct"),
+        (F.col("cap") == F.col("best")).alias("is_best"),
+    )
 
 
 def cap_savings(appointments: DataFrame, cap: float = BOOKING_CAP, min_n: int = MIN_BUCKET_N) -> DataFrame:

@@ -26,7 +26,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_rows(Intake(read_table(spark, data_dir, "csv_lines")).lines)
 
 
-CSV_SCAN_TYPED_SQL = f"SELECT file_id, line_no, {sql.SIX_COLUMNS} FROM {sql.JUDGED_LINES} WHERE verdict = 'good'"
+CSV_SCAN_TYPED_SQL = f"SELECT file_id, line_no, {sql.SIX_COLUMNS} FROM {sql.CHECKED_LINES} WHERE verdict = 'good'"
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_QUARANTINE_SQL = f"""
-SELECT file_id, line_no, verdict AS reason, line_text FROM {sql.JUDGED_LINES} WHERE verdict LIKE 'bad%'"""
+SELECT file_id, line_no, verdict AS reason, line_text FROM {sql.CHECKED_LINES} WHERE verdict LIKE 'bad%'"""
 
 
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ RELOAD_CHANGED_FILES_SQL = f"""
 WITH accepted AS (
     SELECT file_id, count(*) FILTER (verdict = 'good') AS n,
            count(*) FILTER (verdict = 'good' AND outcome_status = 'Cancelled') AS hits
-    FROM {sql.JUDGED_LINES} GROUP BY file_id HAVING bool_or(verdict = 'header')
+    FROM {sql.CHECKED_LINES} GROUP BY file_id HAVING bool_or(verdict = 'header')
 ), paths AS (
     SELECT file_path, arg_max(file_id, (modified_at, file_id)) AS last_id,
            if(min(modified_at) < '{FIRST_SYNC_DAY}', arg_min(file_id, (modified_at, file_id)), NULL) AS first_id

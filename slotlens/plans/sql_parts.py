@@ -111,7 +111,7 @@ SPLIT_LINES = f"""(
                FOR f IN regexp_extract_all(',' || line_text, ',{_FIELD}', 1)] END AS fields
     FROM csv_lines)"""
 
-JUDGED_LINES = f"""(
+CHECKED_LINES = f"""(
     SELECT file_id, line_no, line_text,
            CASE WHEN header IS DISTINCT FROM '{HEADER}' THEN 'bad_header'
                 WHEN line_no = 1 THEN 'header'
@@ -125,6 +125,6 @@ JUDGED_LINES = f"""(
     FROM {SPLIT_LINES})"""
 
 INBOX_ROWS = labelled(f"""(
-    FROM {JUDGED_LINES}
+    FROM {CHECKED_LINES}
     WHERE verdict = 'good'
       AND file_id IN (SELECT arg_max(file_id, (modified_at, file_id)) FROM csv_files GROUP BY file_path))""")

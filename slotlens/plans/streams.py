@@ -28,7 +28,7 @@ STREAM_CSV_INGEST_SQL = f"""
 SELECT file_id, count(*) FILTER (verdict = 'good') AS loaded_n,
        count(*) FILTER (verdict = 'good' AND outcome_status = 'Cancelled') AS cancelled_n,
        count(*) FILTER (verdict LIKE 'bad%') AS refused_n
-FROM {sql.JUDGED_LINES} GROUP BY file_id"""
+FROM {sql.CHECKED_LINES} GROUP BY file_id"""
 
 
 def stream_center_severity(spark: SparkSession, data_dir: str) -> DataFrame:

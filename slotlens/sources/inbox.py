@@ -108,7 +108,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select(*block, (F.sum("lines").over(up_to_here) - F.col("last_scan_no")).alias("shift"))
     )
     shifted = Lookup(shifts, block).join(landed)
-    return shifted.select("file_id", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line_text")
+    return shifted.select("file_id", "file_path", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def _file_id() -> Column:
@@ -117,4 +117,4 @@ def _file_id() -> Column:
 
 def _with_origin(text: DataFrame) -> DataFrame:
     block_start = F.col("_metadata.file_block_start").alias("block_start")
-    return text.select(_file_id(), block_start, F.col("value").alias("line_text"))
+    return text.select(_file_id(), "_metadata.file_path", block_start, F.col("value").alias("line_text"))

@@ -1,6 +1,6 @@
 """Checking and typing delivered CSV text, line by line.
 
-Every line gets one verdict. Lines are judged where they lie, next to a small description of their file's header, so a
+Every line gets one verdict. Lines are checked where they lie, next to a small description of their file's header, so a
 huge file is spread over as many tasks as any other data.
 """
 
@@ -66,7 +66,7 @@ class Intake:
             layouts = files.select("file_id").join(layouts, "file_id", "left")
         self._files = files
         self._layouts = Lookup(layouts, ["file_id"], refused=F.count_if(F.isnull("width")))
-        self.lines = _with_verdict(self._layouts.join(lines))
+        self.lines = _with_verdict(self._layouts.join(lines)).select(*lines.columns, "verdict", *APPOINTMENT_COLUMNS)
 
     @property
     def files(self) -> DataFrame:
@@ -92,20 +92,25 @@ class Intake:
         return report
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
+def file_columns(lines: DataFrame) -> list[str]:
+    """What tells a line's file: its id, and its path as well if the line was read from a folder."""
+    return [name for name in ("file_id", "file_path") if name in lines.columns]
+
+
+def good_rows(checked: DataFrame) -> DataFrame:
     """The typed rows among `Intake.lines`, with their file and line of origin."""
-    return judged.where(F.col("verdict") == GOOD).select("file_id", "line_no", *APPOINTMENT_COLUMNS)
+    return checked.where(F.col("verdict") == GOOD).select("file_id", "line_no", *APPOINTMENT_COLUMNS)
 
 
-def refused_lines(judged: DataFrame) -> DataFrame:
+def refused_lines(checked: DataFrame) -> DataFrame:
     """The refused lines among `Intake.lines`, unchanged, each with the first `reason` that applies."""
-    refused = judged.where(F.col("verdict").isin(*REFUSALS))
-    return refused.select("file_id", "line_no", F.col("verdict").alias("reason"), "line_text")
+    refused = checked.where(F.col("verdict").isin(*REFUSALS))
+    return refused.select(*file_columns(checked), "line_no", F.col("verdict").alias("reason"), "line_text")
 
 
-def counting_verdicts(judged: DataFrame, counts: Observation) -> DataFrame:
-    """`judged` itself; the write that reads it also leaves the number of lines per verdict in `counts`."""
-    return judged.observe(counts, *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
+def counting_verdicts(checked: DataFrame, counts: Observation) -> DataFrame:
+    """`checked` itself; the write that reads it also leaves the number of lines per verdict in `counts`."""
+    return checked.observe(counts, *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -157,4 +162,4 @@ def _with_verdict(lines: DataFrame) -> DataFrame:
         .when(F.col(UTILIZATION).isNull() & F.col(f"{UTILIZATION}_text").isNotNull(), BAD_NUMBER)
         .otherwise(GOOD)
     )
-    return typed.select("file_id", "line_no", "line_text", verdict.alias("verdict"), *APPOINTMENT_COLUMNS)
+    return typed.withColumn("verdict", verdict)

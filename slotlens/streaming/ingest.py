@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotlens.functions.outcomes import is_cancelled
 from slotlens.sources.inbox import number_lines, stream_folder
-from slotlens.sources.intake import GOOD, REFUSALS, Intake, good_rows, refused_lines
+from slotlens.sources.intake import GOOD, REFUSALS, Intake, file_columns, good_rows, refused_lines
 from slotlens.sources.stored import StoredTable
 from slotlens.streaming.runner import start_batches
 
@@ -35,18 +35,18 @@ class CsvIngest:
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Take one batch of whole files. Its lines are parsed once for all three tables."""
         is_good = F.col("verdict") == GOOD
-        judged = Intake(lines).lines.withColumn("line_text", F.when(~is_good, F.col("line_text"))).persist()
-        per_file = judged.groupBy("file_id").agg(
+        checked = Intake(lines).lines.withColumn("line_text", F.when(~is_good, F.col("line_text"))).persist()
+        per_file = checked.groupBy(*file_columns(lines)).agg(
             F.count_if(is_good).alias("loaded_n"),
             F.count_if(is_good & is_cancelled()).alias("cancelled_n"),
             F.count_if(F.col("verdict").isin(*REFUSALS)).alias("refused_n"),
         )
         try:
-            self.appointments.append(good_rows(judged), batch)
-            self.quarantine.append(refused_lines(judged), batch)
+            self.appointments.append(good_rows(checked), batch)
+            self.quarantine.append(refused_lines(checked), batch)
             self._ledger.append(per_file, batch)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     def read(self) -> DataFrame:
         """The ledger: how many lines of each file were loaded, cancelled and refused."""

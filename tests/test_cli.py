@@ -1,9 +1,12 @@
 """The commands, chained the way they are used."""
 
+import re
+
 import pytest
 
 from slotlens.cli import main
 from slotlens.sources.csv_files import CsvTable
+from slotlens.sources.intake import HEADER_LINE
 from slotlens.sources.stored import StoredTable
 
 
@@ -33,6 +36,19 @@ def test_the_dashboard_can_be_refreshed_from_the_summary(run, small_data, tmp_pa
     assert "holds no appointments" in shown
 
 
+def test_a_folder_is_mirrored_and_its_refused_lines_name_their_file(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "monday.csv").write_text(f'{HEADER_LINE}\n"Town, XX",b,c,,50,d\ndamaged for the test\n')
+    assert "loaded" in run("sync", tmp_path / "inbox", tmp_path / "mirror", "--compact")
+    assert "Town, XX" in run("scorecards", tmp_path / "mirror", tmp_path / "scorecards")
+    assert re.search(r"monday.csv\| +3\|bad_shape", run("quarantine", tmp_path / "inbox", tmp_path / "quarantine"))
+
+
+def test_a_single_file_with_its_own_column_order_is_read_by_header(run, tmp_path):
+    (tmp_path / "own.csv").write_text(",".join(reversed(HEADER_LINE.split(","))) + "\nCancelled,50,,c,b,Town\n")
+    assert re.search(r"Town\| +100.0", run("center-report", tmp_path / "own.csv", "--by-header"))
+
+
 def test_a_query_result_can_be_saved_whole(spark, run, small_data, tmp_path):
     run("--rows", 1, "--save", tmp_path, "query", "booking_cap_sweep", small_data)
     assert StoredTable(spark, tmp_path).read().count() == 99

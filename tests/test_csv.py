@@ -91,7 +91,7 @@ def test_a_file_that_is_read_in_blocks_keeps_its_line_numbers(spark, configure,
     configure({"spark.sql.files.maxPartitionBytes": 2000})
 
     folder = FolderInbox(spark, str(tmp_path))
-    lines = folder.read_lines().join(folder.files, "file_id")
+    lines = folder.read_lines().join(folder.files, ["file_id", "file_path"])
     assert bag(lines, "file_path", "line_no", "line_text") == Counter(
         (f"file:{tmp_path / name}", number, text)
         for name, texts in contents.items()

@@ -84,9 +84,17 @@ def test_findings_lead_with_the_riskiest_cell_otherwise(spark):
     source = appointments(spark, group(1, 16, kind="100% {odd}", channel=None, load=20.0))
     text = texts(findings(source))
     assert text["headline", "headline"] == "Cancellations peak at 6.2%, for 100% {odd} at 0-40% utilization"
+    assert text["insight", "channel_effect"] == "None of these appointments names its channel."
+    assert "no other workload" in text["insight", "workload_effect"]
     assert len(text) == 11 and all(text.values())
 
 
+def test_findings_do_not_compare_a_channel_with_itself(spark):
+    text = texts(findings(by_bucket(spark, (3, 4), None, None, (1, 4))))
+    assert text["insight", "channel_effect"] == "The only channel here, Desk, has a rate of 50.0%."
+    assert text["insight", "workload_effect"].endswith("and 25.0% at 80-100%, so there is no rise with workload.")
+
+
 @pytest.mark.parametrize("groups", [[], [group(1, 2, load=0.0)]], ids=["no rows", "no buckets"])
 def test_there_are_no_findings_without_a_cell(spark, groups):
     assert rows(findings(appointments(spark, *groups))) == []

@@ -94,3 +94,5 @@ def test_csv_files_in_a_watched_folder_are_ingested_once(spark, tmp_path):
     assert rows(job.appointments.read(), "line_no", CENTER) == [(2, "A, XX")]
     assert sorted(rows(job.quarantine.read(), "line_no", "reason")) == [(1, "bad_header"), (3, "bad_shape")]
     assert sorted(rows(job.read(), "loaded_n", "cancelled_n", "refused_n")) == [(0, 0, 1), (1, 1, 1)]
+    for table in (job.quarantine, job):
+        assert sorted(rows(table.read(), "file_path")) == [(f"file:{folder}/a.csv",), (f"file:{folder}/b.csv",)]
