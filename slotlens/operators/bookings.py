@@ -1,17 +1,20 @@
-"""From the change feed to bookings, and from bookings to chains of rebookings."""
+"""From the change feed to bookings, and what became of those that fell through."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlens.functions.numbers import half_even, percent
+from slotlens.functions.outcomes import is_cancelled
 from slotlens.operators.counts import known
 from slotlens.operators.joins import Lookup
 from slotlens.operators.prepare import conform
 from slotlens.operators.ranking import first_row
-from slotlens.schema import DATE, OUTCOME, UTILIZATION
+from slotlens.schema import CENTER, DATE, OUTCOME, UTILIZATION
 from slotlens.scratch import materialize
 
 BOOKING_ID = "booking_id"
@@ -32,6 +35,28 @@ def current_appointments(events: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return conform(latest_events(events), FEED_MAPPING, keep)
 
 
+def cancellation_notice(events: DataFrame, short_notice: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Per center, the cancelled bookings and how many of them came too close to their slot to fill it again.
+
+    Notice runs from a booking's first cancellation, so that a later edit does not shorten it, to its latest slot.
+    Bookings whose cancellation was taken back, or that have no slot, are left out.
+    """
+    state = F.struct(CENTER, "scheduled_at", OUTCOME)
+    is_short = F.col("scheduled_at") < F.col("cancelled_at") + F.lit(short_notice)
+    return (
+        events.groupBy(BOOKING_ID)
+        .agg(
+            F.max_by(state, F.struct("changed_at", "event_id")).alias("latest"),
+            F.min(F.when(is_cancelled(), F.col("changed_at"))).alias("cancelled_at"),
+        )
+        .select("latest.*", "cancelled_at")
+        .where(is_cancelled() & known(CENTER, "scheduled_at"))
+        .groupBy(CENTER)
+        .agg(F.count("*").alias("cancelled_n"), F.count_if(is_short).alias("short_notice_n"))
+        .withColumn("short_notice_pct", half_even(percent("short_notice_n", "cancelled_n")))
+    )
+
+
 def reschedule_chains(events: DataFrame) -> DataFrame:
     """One row per booking that starts a chain of rebookings, with the chain's size, depth and last booking.
 

@@ -6,6 +6,7 @@ cannot disagree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from slotlens.operators.workload import workload_effect
 from slotlens.schema import BUCKET, BUCKET_ORD, CHANNEL, RATE, TYPE
 from slotlens.scratch import materialize
 
+FINDING_KEYS = (TYPE, CHANNEL, BUCKET_ORD)
+
 _CELL = "{cell_type} at {cell_bucket}% utilization"
 _LOW_END = "{low_rate} of appointments are cancelled at {low_bucket}% utilization"
 
@@ -60,10 +63,10 @@ _FINDINGS = {
 }
 
 
-def kpi_cards(counts: DataFrame, min_cell_n: int = MIN_CELL_N) -> DataFrame:
-    """One row with the figures of the four KPI cards: `kpi_summary` and the riskiest cell. Reads `counts` twice."""
-    kpis, cell = kpi_summary(counts), F.col("cell")
-    return kpis.withColumn("cell", _only_row(riskiest_cell(counts, min_cell_n))).select(
+def kpi_cards(counts: DataFrame, min_cell_n: int = MIN_CELL_N, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of the four KPI cards: `kpi_summary` and the riskiest cell. Reads `counts` twice."""
+    kpis, cell = kpi_summary(counts, by), F.col("cell")
+    return _attach(kpis, by, cell=riskiest_cell(counts, min_cell_n, by)).select(
         *kpis.columns,
         cell[TYPE].alias("riskiest_type"),
         cell[BUCKET].alias("riskiest_bucket"),
@@ -72,17 +75,19 @@ def kpi_cards(counts: DataFrame, min_cell_n: int = MIN_CELL_N) -> DataFrame:
     )
 
 
-def findings(df: DataFrame, min_cell_n: int = MIN_CELL_N, min_bucket_n: int = MIN_BUCKET_N) -> DataFrame:
-    """Eleven rows in reading order: headline and sub-line, four KPIs, the matrix caption and four insights.
+def findings(
+    df: DataFrame, min_cell_n: int = MIN_CELL_N, min_bucket_n: int = MIN_BUCKET_N, by: Sequence[str] = ()
+) -> DataFrame:
+    """Eleven rows, overall or per group: headline and sub-line, four KPIs, the matrix caption and four insights.
 
     Without any matrix cell there is no headline to give, and so there are no rows.
     """
-    counts = materialize(tally(df, TYPE, CHANNEL, BUCKET_ORD))
-    facts = kpi_cards(counts, min_cell_n).withColumns(
-        {
-            "effect": _only_row(workload_effect(counts, min_bucket_n)),
-            "channels": _only_row(channel_extremes(counts)),
-        }
+    counts = materialize(tally(df, *by, *FINDING_KEYS))
+    facts = _attach(
+        kpi_cards(counts, min_cell_n, by),
+        by,
+        effect=workload_effect(counts, min_bucket_n, by),
+        channels=channel_extremes(counts, by),
     )
     conditions = {
         "has_cell": known("riskiest_type"),
@@ -92,7 +97,7 @@ def findings(df: DataFrame, min_cell_n: int = MIN_CELL_N, min_bucket_n: int = MI
         "one_channel": F.col("channels.worst_channel") == F.col("channels.best_channel"),
         "always": F.lit(True),
     }
-    worded = facts.select(*(column.alias(name) for name, column in (conditions | _placeholders()).items()))
+    worded = facts.select(*by, *(column.alias(name) for name, column in (conditions | _placeholders()).items()))
     rows = [
         F.struct(
             F.lit(section).alias("section"),
@@ -102,12 +107,15 @@ def findings(df: DataFrame, min_cell_n: int = MIN_CELL_N, min_bucket_n: int = MI
         )
         for position, ((section, kind), wordings) in enumerate(_FINDINGS.items(), start=1)
     ]
-    return worded.select(F.inline(F.when(F.col("has_cell"), F.array(*rows))))
+    return worded.select(*by, F.inline(F.when(F.col("has_cell"), F.array(*rows))))
 
 
-def _only_row(df: DataFrame) -> Column:
-    """The single row of `df` as a struct, or null if it has none."""
-    return df.select(F.struct("*")).scalar()
+def _attach(facts: DataFrame, by: Sequence[str], **results: DataFrame) -> DataFrame:
+    """Add each of `results`, which have at most one row per group, as a struct that is null where it has none."""
+    for name, result in results.items():
+        row = result.select(*by, F.struct(*result.columns[len(by) :]).alias(name))
+        facts = facts.join(row, list(by), "left") if by else facts.withColumn(name, row.scalar())
+    return facts
 
 
 def _placeholders() -> dict[str, Column]:

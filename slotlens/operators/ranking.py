@@ -22,14 +22,17 @@ def is_first(df: DataFrame, *ascending: Column | str) -> Column:
     return rank == overall(df, F.min(rank))
 
 
-def sorted_beside(df: DataFrame, ascending: Sequence[Column | str], **aggregates: Column) -> DataFrame:
-    """Sort a result with a fixed handful of rows, such as one per bucket, and put `aggregates` over all beside each.
+def sorted_beside(
+    df: DataFrame, ascending: Sequence[Column | str], by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
+    """Sort a fixed handful of rows per group, such as one per bucket, and put the group's `aggregates` beside each.
 
     The rows get a `place` from 1. They pass through one array, which spares both a second read and a range shuffle.
     """
     entries = F.sort_array(F.collect_list(F.struct(F.struct(*ascending), F.struct(*df.columns).alias("row"))))
     return (
-        df.agg(entries["row"].alias("rows"), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        df.groupBy(*by)
+        .agg(entries["row"].alias("rows"), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .select(F.posexplode("rows").alias("index", "row"), *aggregates)
         .select("row.*", (F.col("index") + 1).alias("place"), *aggregates)
     )

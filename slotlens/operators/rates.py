@@ -42,9 +42,9 @@ def kpi_columns() -> dict[str, Column]:
     }
 
 
-def kpi_summary(df: DataFrame) -> DataFrame:
-    """One row: the number of appointments, the unrounded rate with its severity, and the mean utilization."""
-    return tally(df).select(*(column.alias(name) for name, column in kpi_columns().items()))
+def kpi_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group: the appointments, the unrounded rate with its severity, and the mean utilization."""
+    return tally(df, *by).select(*by, *(column.alias(name) for name, column in kpi_columns().items()))
 
 
 def selection_status(df: DataFrame) -> DataFrame:
@@ -110,14 +110,16 @@ def channel_mix(df: DataFrame, key: str = CHANNEL) -> DataFrame:
     )
 
 
-def channel_extremes(df: DataFrame) -> DataFrame:
-    """One row with the first and the last channel of `rate_by_channel`; no row if there is no channel."""
+def channel_extremes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The first and the last channel of `rate_by_channel`, overall or per group; no row without a channel."""
     rank = F.struct(-F.col(RATE), CHANNEL, RATE)
     return (
-        rate_by(df, CHANNEL)
+        rate_by(df, *by, CHANNEL)
+        .groupBy(*by)
         .agg(F.min(rank).alias("worst"), F.max(rank).alias("best"))
         .where(known("worst"))
         .select(
+            *by,
             F.col("worst")[CHANNEL].alias("worst_channel"),
             F.col("worst")[RATE].alias("worst_rate"),
             F.col("best")[CHANNEL].alias("best_channel"),
@@ -126,16 +128,16 @@ def channel_extremes(df: DataFrame) -> DataFrame:
     )
 
 
-def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins = BANDS) -> DataFrame:
+def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins = BANDS, by: Sequence[str] = ()) -> DataFrame:
     """The rate of each utilization band that has at least `min_n` appointments, from low to high."""
     described = [column.alias(name) for name, column in band_columns(bands, F.col(BAND)).items()]
-    supported = tally_known(df, BAND).where(F.col("n") >= min_n)
-    return supported.select(*described, rounded_rate().alias("rate"), "n").orderBy("midpoint")
+    supported = tally_known(df, *by, BAND).where(F.col("n") >= min_n)
+    return supported.select(*by, *described, rounded_rate().alias("rate"), "n").orderBy(*by, "midpoint")
 
 
-def trend_annotations(trend: DataFrame, zone: tuple[float, float] = RISK_ZONE) -> DataFrame:
+def trend_annotations(trend: DataFrame, zone: tuple[float, float] = RISK_ZONE, by: Sequence[str] = ()) -> DataFrame:
     """Add what the trend chart needs: the high-risk zone, whether there is a line at all, and the last point's text."""
-    return sorted_beside(trend, ["midpoint"], points=F.count("*")).select(
+    return sorted_beside(trend, ["midpoint"], by, points=F.count("*")).select(
         *trend.columns,
         F.col("midpoint").between(*zone).alias("in_risk_zone"),
         (F.col("points") >= 2).alias("is_plottable"),

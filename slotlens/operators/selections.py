@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotlens import settings
 from slotlens.functions.numbers import half_even, percent
-from slotlens.operators.counts import MEASURES, known, rounded_rate, tally
+from slotlens.operators.counts import MEASURES, tally
+from slotlens.operators.findings import FINDING_KEYS, findings
 from slotlens.operators.joins import Lookup
 from slotlens.operators.matrix import riskiest_cell
-from slotlens.operators.rates import kpi_columns
+from slotlens.operators.rates import kpi_columns, rate_by, rate_trend, trend_annotations
 from slotlens.operators.workload import workload_effect
-from slotlens.schema import BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE, TYPE
+from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE, TYPE
 
 FILTER_ID = "filter_id"
 
@@ -28,8 +30,8 @@ _KEYS = {dimension: f"chosen_{dimension}" for dimension in DIMENSIONS}
 
 def _selection_keys(filters: DataFrame) -> DataFrame:
     """One row per filter and key. A filter's keys cover disjoint appointments; with an empty list it has none."""
-    # Filters are few bytes but much work, so they are spread over all cores before they fan out.
-    keys = filters.repartition(filters.sparkSession.sparkContext.defaultParallelism, FILTER_ID)
+    # Filters are few bytes but much work, so they are spread over the cluster before they fan out.
+    keys = filters.repartition(settings.shuffle_partitions(filters.sparkSession), FILTER_ID)
     for dimension, list_name in _LISTS.items():
         chosen = F.coalesce(F.array_distinct(F.array_compact(list_name)), F.array(F.lit(None).cast("string")))
         keys = keys.withColumn(_KEYS[dimension], F.explode(chosen))
@@ -38,7 +40,7 @@ def _selection_keys(filters: DataFrame) -> DataFrame:
 
 def _counts_by_key(df: DataFrame, breakdown: Sequence[str]) -> DataFrame:
     """The counts under every key, split by `breakdown`. A null value is selected only by "any"."""
-    counts = tally(df, *dict.fromkeys([*DIMENSIONS, *breakdown])).where(known(*breakdown))
+    counts = tally(df, *dict.fromkeys([*DIMENSIONS, *breakdown]))
     for dimension, key in _KEYS.items():
         counts = counts.withColumn(key, F.explode(F.array_distinct(F.array(dimension, F.lit(None)))))
     return tally(counts, *_KEYS.values(), *breakdown)
@@ -75,7 +77,7 @@ def selection_workload_effects(filters: DataFrame, df: DataFrame) -> DataFrame:
 
 def selection_channel_rates(filters: DataFrame, df: DataFrame) -> DataFrame:
     """Count, share and rate of each filter's channels, with its worst and its best marked."""
-    channels = tally(selected_counts(filters, df, [CHANNEL]), FILTER_ID, CHANNEL).withColumn(RATE, rounded_rate())
+    channels = rate_by(selected_counts(filters, df, [CHANNEL]), FILTER_ID, CHANNEL)
     same_filter = Window.partitionBy(FILTER_ID)
     rank = F.struct(-F.col(RATE), CHANNEL)
     return channels.select(
@@ -87,3 +89,13 @@ def selection_channel_rates(filters: DataFrame, df: DataFrame) -> DataFrame:
         (rank == F.min(rank).over(same_filter)).alias("is_worst"),
         (rank == F.max(rank).over(same_filter)).alias("is_best"),
     )
+
+
+def selection_trends(filters: DataFrame, df: DataFrame) -> DataFrame:
+    """The annotated trend over the well-sampled utilization bands of each filter."""
+    return trend_annotations(rate_trend(selected_counts(filters, df, [BAND]), by=[FILTER_ID]), by=[FILTER_ID])
+
+
+def selection_findings(filters: DataFrame, df: DataFrame) -> DataFrame:
+    """The eleven worded findings of every filter that has a cell."""
+    return findings(selected_counts(filters, df, FINDING_KEYS, MEASURES), by=[FILTER_ID])

@@ -22,6 +22,22 @@ def booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 BOOKING_UPSERT_SQL = f"SELECT booking_id, event_id, {sql.SIX_COLUMNS} FROM {sql.BOOKINGS}"
 
 
+def cancellation_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each center's cancellations came within a day of the slot, when the bay stays empty."""
+    return bookings.cancellation_notice(read_events(spark, data_dir))
+
+
+CANCELLATION_NOTICE_SQL = f"""
+SELECT service_center, count(*) AS cancelled_n,
+       count(*) FILTER (epoch(scheduled_at - cancelled_at) < 24 * 3600) AS short_notice_n,
+       {sql.half_even("short_notice_n / cancelled_n * 100")} AS short_notice_pct
+FROM {sql.LATEST_EVENTS}
+JOIN (SELECT booking_id, min(changed_at) AS cancelled_at
+      FROM booking_events WHERE outcome_status = 'Cancelled' GROUP BY ALL) USING (booking_id)
+WHERE outcome_status = 'Cancelled' AND service_center IS NOT NULL AND scheduled_at IS NOT NULL
+GROUP BY service_center"""
+
+
 def reschedule_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescheduled bookings followed through all their rebookings, to how the visit finally ends."""
     return bookings.reschedule_chains(read_events(spark, data_dir))

@@ -134,18 +134,8 @@ def trend_annotations(spark: SparkSession, data_dir: str, selection: Selection =
     return rates.trend_annotations(rates.rate_trend(filter_dimensions(read_appointments(spark, data_dir), selection)))
 
 
-def _trend_sql(source: str) -> str:
-    return f"""
-    SELECT format('{{}}-{{}}%', band * 10 - 10, band * 10) AS label, (band * 10 - 10)::DOUBLE AS low,
-           (band * 10)::DOUBLE AS high, (band * 10 - 5)::DOUBLE AS midpoint, rate, n, midpoint >= 80 AS in_risk_zone,
-           count(*) OVER () >= 2 AS is_plottable,
-           if(band = max(band) OVER (), format('{{:.1f}}%', rate), '') AS end_label
-    FROM (SELECT band, {sql.RATE} AS rate, count(*) AS n FROM {source} WHERE band IS NOT NULL GROUP BY ALL)
-    WHERE n >= 30"""
-
-
-RATE_TREND_SQL = _trend_sql(sql.APPOINTMENTS)
-TREND_ANNOTATIONS_SQL = _trend_sql(MAIN_CHANNELS_SQL)
+RATE_TREND_SQL = f"SELECT * EXCLUDE (grp) FROM {sql.trend(sql.APPOINTMENTS)}"
+TREND_ANNOTATIONS_SQL = f"SELECT * EXCLUDE (grp) FROM {sql.trend(MAIN_CHANNELS_SQL)}"
 
 
 def rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

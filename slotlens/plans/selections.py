@@ -63,3 +63,16 @@ SELECT filter_id, channel, n, {sql.half_even("n / sum(n) OVER (PARTITION BY filt
        row_number() OVER (PARTITION BY filter_id ORDER BY rate, channel DESC) = 1 AS is_best
 FROM (SELECT filter_id, channel, count(*) AS n, {sql.RATE} AS rate
       FROM {_SELECTED} WHERE channel IS NOT NULL GROUP BY ALL)"""
+
+
+def saved_filter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend chart of every saved selection: its rate over the well-sampled ten-point utilization bands."""
+    return selections.selection_trends(*_inputs(spark, data_dir))
+
+
+SAVED_FILTER_TRENDS_SQL = f"SELECT * RENAME (grp AS filter_id) FROM {sql.trend(_SELECTED, 'filter_id')}"
+
+
+def saved_filter_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline, KPIs, caption and insights of every saved selection as text, ready to send to its owner."""
+    return selections.selection_findings(*_inputs(spark, data_dir))

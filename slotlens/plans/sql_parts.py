@@ -66,6 +66,17 @@ def pivoted(source: str, value: str) -> str:
     FROM {ranked_cells(source)} GROUP BY ALL"""
 
 
+def trend(source: str, by: str = "1") -> str:
+    """The annotated, well-sampled bands of `source` for each `grp`."""
+    return f"""(
+    SELECT grp, format('{{}}-{{}}%', band * 10 - 10, band * 10) AS label, (band * 10 - 10)::DOUBLE AS low,
+           (band * 10)::DOUBLE AS high, (band * 10 - 5)::DOUBLE AS midpoint, rate, n, midpoint >= 80 AS in_risk_zone,
+           count(*) OVER (PARTITION BY grp) >= 2 AS is_plottable,
+           if(band = max(band) OVER (PARTITION BY grp), format('{{:.1f}}%', rate), '') AS end_label
+    FROM (SELECT {by} AS grp, band, {RATE} AS rate, count(*) AS n FROM {source} WHERE band IS NOT NULL GROUP BY ALL)
+    WHERE n >= 30)"""
+
+
 def bucket_fractions(source: str) -> str:
     return f"""
     SELECT utilization_bucket || '%' AS utilization_bucket,

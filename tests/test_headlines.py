@@ -1,12 +1,16 @@
 """The thin-sample guards behind the headline, and the findings that are worded from them."""
 
+from collections import defaultdict
+
 import pytest
 
 from slotlens.operators import matrix, workload
 from slotlens.operators.centers import top_risk_cells
 from slotlens.operators.findings import findings
-from slotlens.plans import dashboard
+from slotlens.operators.prepare import Selection, filter_dimensions
+from slotlens.plans import dashboard, selections
 from slotlens.schema import TYPE
+from slotlens.sources.tables import read_appointments
 from tests.builders import appointments, group, rows
 from tests.comparison import connect
 
@@ -111,3 +115,17 @@ def test_findings_quote_the_numbers_of_the_panels(spark, odd_data):
     assert text["kpi", "avg_utilization"].endswith(f" {utilization:.1f}%")
     assert text["kpi", "riskiest_cell"].endswith(f" {cell_rate:.1f}% ({kind} at {bucket}% utilization)")
     assert texts(dashboard.findings(spark, odd_data))["kpi", "total_appointments"].endswith(f" {selected:,}")
+
+
+def test_findings_for_all_saved_filters_equal_those_of_each_on_its_own(spark, odd_data, as_if_large):
+    together = defaultdict(list)
+    for filter_id, *finding in selections.saved_filter_findings(spark, odd_data).collect():
+        together[filter_id].append(tuple(finding))
+    with connect(odd_data) as tables:
+        assert set(together) == {row[0] for row in tables.sql(selections.SAVED_FILTER_RISKIEST_CELLS_SQL).fetchall()}
+        saved = tables.sql("SELECT * EXCLUDE (filter_name) FROM saved_filters").fetchall()
+
+    one_of_each_shape = {tuple(chosen is None for chosen in row[1:]): row for row in saved if row[0] in together}
+    for filter_id, *lists in one_of_each_shape.values():
+        alone = findings(filter_dimensions(read_appointments(spark, odd_data), Selection(*lists)))
+        assert together[filter_id] == rows(alone)
