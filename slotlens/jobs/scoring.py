@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions.numbers import clamp
-from slotlens.models.outcomes import CANCELLED_LABEL, OutcomeModel, training_examples
+from slotlens.models.outcomes import OutcomeModel, training_examples
 from slotlens.operators.bookings import BOOKING_ID, latest_events
-from slotlens.operators.counts import known, sum_if
+from slotlens.operators.counts import known
 from slotlens.operators.prepare import without_nan
 from slotlens.operators.ranking import overall, with_position
 from slotlens.schema import CENTER, DATE, OUTCOME, UTILIZATION
@@ -39,19 +39,23 @@ def train_and_test(appointments: DataFrame, test_from: date, model_location: str
     model = OutcomeModel.train(training)
     model.save(appointments.sparkSession, model_location)
 
-    was_cancelled = F.col("label") == CANCELLED_LABEL
-
-    def log_loss(chance: Column) -> Column:
-        surprise = -F.log(F.when(was_cancelled, chance).otherwise(1 - chance))
-        return F.try_divide(F.sum(F.col("weight") * F.coalesce(surprise, F.lit(float("inf")))), F.sum("weight"))
-
-    share = overall(training, F.try_divide(sum_if(was_cancelled, "weight"), F.sum("weight")))
+    share = overall(training, F.try_divide(F.sum("cancelled_n"), F.sum("n")))
     tested = model.score_examples(examples.where("is_test")).withColumn("share", share)
-    loss, baseline = tested.agg(log_loss(F.col("p_cancelled")), log_loss(F.col("share"))).first()
+    loss, baseline = tested.agg(_log_loss(F.col("p_cancelled")), _log_loss(F.col("share"))).first()
     log.info("Test log loss %s; always predicting the training share gives %s", loss, baseline)
     return Backtest(model.score(without_nan(appointments.where(is_test))), loss, baseline)
 
 
+def _log_loss(chance: Column) -> Column:
+    """The mean log loss of a chance of cancellation over tallied examples; infinite if the impossible happened."""
+
+    def loss(count: Column, its_chance: Column) -> Column:
+        return F.when(count == 0, 0.0).when(its_chance == 0, float("inf")).otherwise(-count * F.log(its_chance))
+
+    cancelled_n = F.col("cancelled_n")
+    return F.try_divide(F.sum(loss(cancelled_n, chance) + loss(F.col("n") - cancelled_n, 1 - chance)), F.sum("n"))
+
+
 def train_on_closed(appointments: DataFrame) -> OutcomeModel:
     """Train on all appointments that have an outcome."""
     return OutcomeModel.train(materialize(training_examples(appointments.where(known(OUTCOME)))))

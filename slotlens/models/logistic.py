@@ -104,11 +104,12 @@ def _likelihood_sums() -> list[Column]:
     """A center's negative log likelihood, its gradient (`r`, `rx`) and its curvature (`w`, `wx`, `wxx`)."""
     x, trials, hits = _scaled(F.col(UTILIZATION)), F.col("trials"), F.col("hits")
     log_odds = F.col("level") + F.col("slope") * x
-    chance = _sigmoid(log_odds)
-    residual, weight = hits - trials * chance, trials * chance * (1 - chance)
-    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    # Each side is worked out on its own, since subtracting from 1 would lose all precision on a steep curve.
+    misses, chance, other_chance = trials - hits, _sigmoid(log_odds), _sigmoid(-log_odds)
+    residual, weight = hits * other_chance - misses * chance, trials * chance * other_chance
+    against_the_odds = F.when(log_odds > 0, misses).otherwise(hits)
     return [
-        F.sum(trials * softplus - hits * log_odds).alias("loss"),
+        F.sum(against_the_odds * F.abs(log_odds) + trials * F.log1p(F.exp(-F.abs(log_odds)))).alias("loss"),
         F.sum(residual).alias("r"),
         F.sum(residual * x).alias("rx"),
         F.sum(weight).alias("w"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,11 +16,10 @@ from slotlens.functions.outcomes import CANCELLED, RESCHEDULED, has_outcome
 from slotlens.schema import DIMENSIONS, TYPE, UTILIZATION
 from slotlens.sources.stored import Versions
 
-OTHER_LABEL, CANCELLED_LABEL, RESCHEDULED_LABEL = LABELS = range(3)
-
 # Utilization in steps that narrow towards full load, where risk changes fastest.
 _LOAD_STEPS = Bins.between((0, 25, 40, 50, 60, 70, 80, 85, 90, 95, 100))
-_FEATURES = (*DIMENSIONS, "load_step", "type_and_bucket")
+_FEATURES = [*DIMENSIONS, "load_step", "type_and_bucket"]
+_LABELS = ("cancelled", "rescheduled", "other")
 _LEAST_CHANCE = 1e-9
 
 
@@ -32,48 +31,55 @@ def _derived_features() -> dict[str, Column]:
 
 
 def training_examples(appointments: DataFrame, *also_by: Column) -> DataFrame:
-    """One row per combination of features and `label`, with the number of its appointments as `weight`.
+    """One row per combination of features, with its `n`, `cancelled_n` and `rescheduled_n`.
 
     All features are categories, so the optimizer's passes over these rows give the same model as passes over the
     appointments would.
     """
-    label = (
-        F.when(has_outcome(CANCELLED), CANCELLED_LABEL)
-        .when(has_outcome(RESCHEDULED), RESCHEDULED_LABEL)
-        .otherwise(OTHER_LABEL)
+    return (
+        appointments.withColumns(_derived_features())
+        .groupBy(*_FEATURES, *also_by)
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(has_outcome(CANCELLED)).alias("cancelled_n"),
+            F.count_if(has_outcome(RESCHEDULED)).alias("rescheduled_n"),
+        )
     )
-    featured = appointments.withColumns(_derived_features())
-    return featured.groupBy(*_FEATURES, label.alias("label"), *also_by).agg(F.count("*").alias("weight"))
 
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """Learns from center, type, channel and utilization. Null and unseen values simply add nothing to the odds."""
+    """Learns from center, type, channel and utilization. Null and unseen values are scored like any other."""
 
     fitted: PipelineModel
 
     @classmethod
     def train(cls, examples: DataFrame, slots: int = 2**14, penalty: float = 10.0, passes: int = 20) -> OutcomeModel:
-        """Fit to `training_examples`.
+        """Fit to `training_examples`, which are read more than once.
 
-        Features are hashed into `slots` places, which fixes the model's size however many centers there are. The ridge
-        `penalty` is not scaled up with the data, so it holds back rare values and leaves frequent ones free.
+        Features are hashed into `slots` places, which fixes the model's size however many centers there are; raise it
+        for a network with thousands of them. The ridge `penalty` is not scaled up with the data, so it holds back rare
+        values and leaves frequent ones free.
         """
         # One featureless appointment per label keeps every outcome possible, even one that never occurred.
-        prior = examples.sparkSession.range(len(LABELS), numPartitions=1).selectExpr("id AS label", "1 AS weight")
+        prior = examples.sparkSession.sql("SELECT 3 AS n, 1 AS cancelled_n, 1 AS rescheduled_n")
         examples = examples.unionByName(prior, allowMissingColumns=True)
-        total_weight = examples.agg(F.sum("weight")).first()[0]
-        hasher = FeatureHasher(
-            inputCols=list(_FEATURES), categoricalCols=list(_FEATURES), outputCol="features", numFeatures=slots
+        hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=slots)
+        labelled = (
+            hasher.transform(examples)
+            .withColumn("other_n", F.col("n") - F.col("cancelled_n") - F.col("rescheduled_n"))
+            .select("features", F.posexplode(F.array(*(f"{label}_n" for label in _LABELS))).alias("label", "weight"))
+            .where(F.col("weight") > 0)
         )
         regression = LogisticRegression(
             family="multinomial",
             weightCol="weight",
-            regParam=penalty / total_weight,
+            regParam=penalty / examples.agg(F.sum("n")).first()[0],
             standardization=False,
             maxIter=passes,
         )
-        return cls(Pipeline(stages=[hasher, regression]).fit(examples))
+        probabilities_only = regression.fit(labelled).setRawPredictionCol("").setPredictionCol("")
+        return cls(PipelineModel([hasher, probabilities_only]))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> OutcomeModel:
@@ -96,7 +102,7 @@ class OutcomeModel:
         return self.fitted.transform(examples).select(
             *examples.columns,
             *(
-                (_LEAST_CHANCE + chances[label] * (1 - len(LABELS) * _LEAST_CHANCE)).alias(name)
-                for name, label in (("p_cancelled", CANCELLED_LABEL), ("p_rescheduled", RESCHEDULED_LABEL))
+                (_LEAST_CHANCE + chances[index] * (1 - len(_LABELS) * _LEAST_CHANCE)).alias(f"p_{label}")
+                for index, label in enumerate(_LABELS[:-1])
             ),
         )

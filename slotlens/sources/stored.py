@@ -38,6 +38,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
+        self._spark = spark
         self._records = Folder(spark, f"{self.location}/{RECORDS_FOLDER}")
         self._known = 0
 
@@ -79,6 +80,13 @@ class Versions:
         number = int(FOLDER_NAME.fullmatch(folder)[1])
         self._records.create(f"{number}.json", json.dumps({"kind": kind, "folder": folder, "batch": batch, **details}))
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that are safe to expire: neither part of the latest version nor possibly still being written."""
+        record = self.latest()
+        in_use = {record["folder"], *(part["folder"] for part in record.get("parts", []))}
+        folders = filter(None, map(FOLDER_NAME.fullmatch, Folder(self._spark, self.location).names()))
+        return [self.path(found[0]) for found in folders if int(found[1]) <= self._known and found[0] not in in_use]
+
     def _latest_batch(self) -> str | None:
         return self.latest()["batch"] if self.number() else None
 

@@ -39,6 +39,17 @@ def test_a_stopped_append_changes_nothing_and_its_replays_count_once(spark, tmp_
     assert table.read().count() == table.row_count() == 11
 
 
+def test_only_folders_that_nothing_needs_are_listed_as_superseded(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(1))
+    replaced = table.paths()
+    table.replace(spark.range(2))
+    table.append(spark.range(3))
+    with stopped_before_publishing():
+        table.append(spark.range(4))
+    assert table.versions.superseded_paths() == replaced
+
+
 def test_merging_keeps_few_parts_and_remembers_batches_across_rewrites(spark, tmp_path):
     table = MergedTable(spark, tmp_path, add_up)
     for batch in [100, 1, 2, 3, 4, 1]:
