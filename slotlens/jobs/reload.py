@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.operators.counts import tally
@@ -13,7 +13,7 @@ from slotlens.operators.joins import Lookup
 from slotlens.scratch import materialize_measured
 from slotlens.sources.filesystem import Folder
 from slotlens.sources.inbox import Inbox, newest_files
-from slotlens.sources.intake import Intake, good_rows
+from slotlens.sources.intake import Intake, counting_verdicts, good_rows
 from slotlens.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -54,9 +54,10 @@ class InboxMirror:
 
         run_id = uuid.uuid4().hex
         if measured["files"] or not self.paths.exists():
-            intake = Intake(inbox.read_lines(changed), changed)
-            self.rows.append(good_rows(intake.lines).withColumn("run_id", F.lit(run_id)))
+            intake, counts = Intake(inbox.read_lines(changed), changed), Observation()
+            self.rows.append(good_rows(counting_verdicts(intake.lines, counts)).withColumn("run_id", F.lit(run_id)))
             self.paths.replace(self._paths_after(intake.files, run_id))
+            intake.report(counts.get)
 
         action = (
             F.when(F.col("seen_run_id") != run_id, "unchanged")

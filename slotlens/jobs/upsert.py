@@ -30,13 +30,14 @@ def upsert_events(events: DataFrame, location: str, batch: str) -> MergedTable:
 def upsert_by_month(events: DataFrame, location: str) -> MergedTable:
     """Apply the feed in one batch per calendar month of `received_at`, oldest first, skipping finished batches.
 
-    A batch is named by its month and its number of events, so a month that has grown since the last run is applied
-    again. The open months are split into folders in one pass, so that the feed is not scanned once per month.
+    A batch is named by its month and a checksum of its events, so a month that has changed since the last run is
+    applied again. The open months are split into folders in one pass, rather than scanning the feed for each.
     """
     spark = events.sparkSession
     table = bookings_table(spark, location)
     feed = events.withColumn("month", F.year("received_at") * 100 + F.month("received_at"))
-    batches = {month: f"{month}-{size}" for month, size in sorted(feed.groupBy("month").count().collect())}
+    months = feed.groupBy("month").agg(F.abs(F.sum(F.xxhash64("event_id").cast("decimal(28,0)"))))
+    batches = {month: f"{month}-{checksum}" for month, checksum in sorted(months.collect())}
     pending = {month: batch for month, batch in batches.items() if not table.has_batch(batch)}
     if not batches and not table.exists():
         return upsert_events(events, location, "empty")

@@ -53,9 +53,9 @@ def count_rows(
     )
 
 
-def as_counts(df: DataFrame) -> DataFrame:
-    """`df` itself if it holds counts already, else its appointment rows as counts."""
-    return df if "cancelled_n" in df.columns else count_rows(df)
+def as_counts(df: DataFrame, buckets: Bins = BUCKETS, bands: Bins = BANDS) -> DataFrame:
+    """Appointment rows as counts in the given bins. If `df` holds counts already, they must be in those bins."""
+    return df if "cancelled_n" in df.columns else count_rows(df, buckets=buckets, bands=bands)
 
 
 def tally(df: DataFrame, *keys: Column | str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotlens.functions.binning import BUCKETS, Bins
 from slotlens.functions.numbers import half_even, percent, percent_text
 from slotlens.functions.outcomes import CANCELLED, COMPLETED, RESCHEDULED, has_outcome
-from slotlens.operators.counts import MIN_CELL_N, bucket_label, count_rows, known, rounded_rate, tally_known
+from slotlens.operators.counts import MIN_CELL_N, as_counts, bucket_label, count_rows, known, rounded_rate, tally_known
 from slotlens.operators.ranking import first_row, is_first, overall
 from slotlens.schema import BUCKET_ORD, TYPE, UTILIZATION, require_columns
 from slotlens.scratch import materialize
@@ -71,7 +71,7 @@ def _pivot(df: DataFrame, index: str, value: Column, buckets: Bins, totals: Sequ
         for ordinal, label in enumerate(buckets.labels, start=1)
     ]
     sums = [F.sum(name).alias(name) for name in totals]
-    return tally_known(df, index, BUCKET_ORD).groupBy(index).agg(*columns, *sums).orderBy(index)
+    return tally_known(as_counts(df, buckets), index, BUCKET_ORD).groupBy(index).agg(*columns, *sums).orderBy(index)
 
 
 def rate_pivot(df: DataFrame, index: str = TYPE, buckets: Bins = BUCKETS, totals: Sequence[str] = ()) -> DataFrame:
@@ -89,14 +89,16 @@ def guarded_rate_cells(
 ) -> DataFrame:
     """The same matrix for any table: how often `outcome` is `hit_value`, by `dimension` and bucket of `measure`."""
     require_columns(df, [dimension, measure, outcome])
-    cells = materialize(rate_cells(count_rows(df, measure, has_outcome(hit_value, outcome), buckets), index=dimension))
+    rows = df.select(*(f"`{name}`" for name in (dimension, measure, outcome))).toDF("item", "measure", "outcome")
+    counts = count_rows(rows, "measure", has_outcome(hit_value, "outcome"), buckets)
+    cells = materialize(rate_cells(counts, index="item"))
     return cells.select(
-        dimension,
+        F.col("item").alias(dimension),
         buckets.label(F.col(BUCKET_ORD)).alias("bucket"),
         BUCKET_ORD,
         "n",
         "rate",
-        is_first(cells, *risk_order(min_n, dimension)).alias("is_highest"),
+        is_first(cells, *risk_order(min_n, "item")).alias("is_highest"),
     )
 
 

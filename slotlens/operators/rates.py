@@ -12,6 +12,7 @@ from slotlens.functions.numbers import count_text, half_even, percent, percent_t
 from slotlens.functions.outcomes import WATCH_FROM, WATCH_TO, severity_of
 from slotlens.operators.counts import (
     MIN_BAND_N,
+    as_counts,
     bucket_label,
     exact_rate,
     known,
@@ -87,7 +88,7 @@ def flag_worst(rates: DataFrame, tie_break: str) -> DataFrame:
 def rate_by_bucket(df: DataFrame, buckets: Bins = BUCKETS) -> DataFrame:
     """The rate of each observed utilization bucket from low to high, with the worst marked."""
     worst = F.min_by(BUCKET_ORD, F.struct(-F.col(RATE), BUCKET_ORD))
-    rates = sorted_beside(rate_by(df, BUCKET_ORD), [BUCKET_ORD], worst=worst)
+    rates = sorted_beside(rate_by(as_counts(df, buckets), BUCKET_ORD), [BUCKET_ORD], worst=worst)
     is_worst = F.col(BUCKET_ORD) == F.col("worst")
     return rates.select(bucket_label(buckets), BUCKET_ORD, RATE, "n", is_worst.alias("is_worst"))
 
@@ -131,7 +132,7 @@ def channel_extremes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins = BANDS, by: Sequence[str] = ()) -> DataFrame:
     """The rate of each utilization band that has at least `min_n` appointments, from low to high."""
     described = [column.alias(name) for name, column in band_columns(bands, F.col(BAND)).items()]
-    supported = tally_known(df, *by, BAND).where(F.col("n") >= min_n)
+    supported = tally_known(as_counts(df, bands=bands), *by, BAND).where(F.col("n") >= min_n)
     return supported.select(*by, *described, rounded_rate().alias("rate"), "n").orderBy(*by, "midpoint")
 
 

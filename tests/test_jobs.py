@@ -148,6 +148,12 @@ def test_the_upsert_resumes_and_never_lets_a_late_older_event_win(spark, tmp_pat
     assert grown.versions.number() == 4 and sorted(rows(grown.read(), "event_id")) == [(2,), (5,)]
 
 
+def test_other_events_of_the_same_month_and_number_are_not_taken_for_a_replay(spark, tmp_path):
+    for booking in (1, 2):
+        table = upsert.upsert_by_month(events(spark, event(booking, booking)), str(tmp_path))
+    assert sorted(rows(table.read(), "booking_id")) == [(1,), (2,)]
+
+
 def test_the_summary_stays_readable_through_a_stop_and_ignores_replays(spark, tmp_path):
     second = appointments(spark, group(0, 2, center=None), group(0, 1))
     table = summary.merge_appointments(appointments(spark, group(1, 1, center=None)), str(tmp_path), "one")

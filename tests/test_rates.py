@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from slotlens.functions.binning import Bins
 from slotlens.functions.outcomes import has_outcome
 from slotlens.jobs.load import sql_rate_by_bucket, sql_rate_by_center
 from slotlens.operators import matrix, rates, workload
@@ -104,3 +105,17 @@ def test_any_condition_can_be_the_hit(spark):
 def test_the_summary_gives_the_same_answers_as_the_rows(spark, odd_data, analysis):
     source = read_appointments(spark, odd_data)
     assert bag(analysis(summarize(source.repartition(5)))) == bag(analysis(source))
+
+
+def test_other_bins_regroup_the_rows_and_do_not_just_relabel_them(spark):
+    source = appointments(spark, group(1, 2, load=45.0), group(1, 4, load=55.0))
+    halves = Bins.between((0, 50, 100))
+    assert rows(rates.rate_by_bucket(source, halves), BUCKET, RATE) == [("0-50", 50.0), ("50-100", 25.0)]
+    assert rows(matrix.count_pivot(source, buckets=halves), "b_0_50", "b_50_100") == [(2, 4)]
+    assert rows(rates.rate_trend(source, 1, Bins.equal_width(width=20)), "label", "n") == [("40-60%", 6)]
+
+
+def test_another_tables_columns_may_have_any_names(spark):
+    concerts = spark.sql("VALUES ('Quartet', 3, 'off'), ('Quartet', 4, 'on') AS t(band, cancelled_n, `the.status`)")
+    cells = matrix.guarded_rate_cells(concerts, "band", "cancelled_n", Bins((0, 5), ["small"]), "the.status", "off")
+    assert rows(cells, "band", "bucket", "n", "rate", "is_highest") == [("Quartet", "small", 2, 50.0, True)]
