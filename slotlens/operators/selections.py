@@ -24,18 +24,24 @@ from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE,
 
 FILTER_ID = "filter_id"
 
-_LISTS = {CENTER: "service_centers", TYPE: "appointment_types", CHANNEL: "channels"}
+_LISTS = ((CENTER, "service_centers"), (TYPE, "appointment_types"), (CHANNEL, "channels"))
 _KEYS = {dimension: f"chosen_{dimension}" for dimension in DIMENSIONS}
+_CENTERS_PER_PIECE = 100
 
 
 def _selection_keys(filters: DataFrame) -> DataFrame:
     """One row per filter and key. A filter's keys cover disjoint appointments; with an empty list it has none."""
-    # Filters are few bytes but much work, so they are spread over the cluster before they fan out.
-    keys = filters.repartition(settings.shuffle_partitions(filters.sparkSession), FILTER_ID)
-    for dimension, list_name in _LISTS.items():
-        chosen = F.coalesce(F.array_distinct(F.array_compact(list_name)), F.array(F.lit(None).cast("string")))
-        keys = keys.withColumn(_KEYS[dimension], F.explode(chosen))
-    return keys.select(FILTER_ID, *_KEYS.values())
+    anything = F.array(F.lit(None).cast("string"))
+    chosen = {dimension: F.coalesce(F.array_distinct(F.array_compact(name)), anything) for dimension, name in _LISTS}
+    centers = filters.select("*", F.posexplode(chosen[CENTER]).alias("index", _KEYS[CENTER]))
+    # Filters are few bytes but much work, so they are spread before they fan out further, and long ones in pieces.
+    piece = F.floor(F.col("index") / _CENTERS_PER_PIECE)
+    return (
+        centers.repartition(settings.shuffle_partitions(filters.sparkSession), FILTER_ID, piece)
+        .withColumn(_KEYS[TYPE], F.explode(chosen[TYPE]))
+        .withColumn(_KEYS[CHANNEL], F.explode(chosen[CHANNEL]))
+        .select(FILTER_ID, *_KEYS.values())
+    )
 
 
 def _counts_by_key(df: DataFrame, breakdown: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from slotlens.sources.csv_files import CsvTable
 from slotlens.sources.filesystem import Folder
 from slotlens.sources.intake import Intake
 from slotlens.sources.stored import RECORDS_FOLDER
-from slotlens.sources.tables import read_table
+from slotlens.sources.tables import file_stream, read_table
 
 _CSV_FILES_BELOW = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
@@ -51,8 +51,9 @@ class FolderInbox:
     """The `*.csv` files in and below a folder. A file gets a new id whenever its size or modification time changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._text = spark.read.options(**_CSV_FILES_BELOW).text(folder)
+        # In this order, a file that changes between the two listings is noted under its old id and read next time.
         listing = spark.read.options(**_CSV_FILES_BELOW).format("binaryFile").load(folder)
+        self._text = spark.read.options(**_CSV_FILES_BELOW).text(folder)
         self.files = listing.select(
             _file_id(), F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified_at")
         )
@@ -86,10 +87,7 @@ def read_newest(inbox: Inbox, by_header: bool = False) -> Intake:
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the text of the `*.csv` files that arrive in a folder, for `number_lines` to number per batch."""
-    reader = spark.readStream.options(**_CSV_FILES_BELOW)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    return _with_origin(file_stream(spark, files_per_batch).options(**_CSV_FILES_BELOW).text(folder))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

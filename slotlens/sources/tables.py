@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from slotlens.schema import TABLES, require_schema
 
@@ -26,16 +27,19 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "booking_events")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Left alone, Spark would ignore any that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that are or arrive at `path`, read with the declared `schema`."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder. As a pattern it may be a single file as well.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

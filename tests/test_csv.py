@@ -4,6 +4,7 @@ import csv
 import io
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -107,6 +108,12 @@ def test_the_export_gives_back_every_value_except_empty_text(spark, tmp_path):
     assert export.row_count() == len(records) + 1
 
 
+def test_the_export_keeps_every_short_run_of_awkward_characters(spark, tmp_path):
+    texts = ["".join(run) for length in (1, 2, 3) for run in product(' a,"\\#\t\n\r\0\ufeff', repeat=length)]
+    records = [appointment(center=text, kind=text, outcome=text) for text in texts]
+    assert bag(csv_export(appointments(spark, records), str(tmp_path)).read()) == Counter(records)
+
+
 def test_the_export_is_in_date_order_and_splits_a_crowded_day(spark, as_if_large, tmp_path):
     spread = [appointment(day=DAY + timedelta(days=(i * 37) % 101 - 50)) for i in range(300)]
     export = csv_export(appointments(spark, spread, group(0, 900)).repartition(16), str(tmp_path))

@@ -1,5 +1,7 @@
 """Streams fed in several batches, with restarts and a stop in mid-batch, end with the same result as one batch."""
 
+import os
+import time
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -96,3 +98,13 @@ def test_csv_files_in_a_watched_folder_are_ingested_once(spark, tmp_path):
     assert sorted(rows(job.read(), "loaded_n", "cancelled_n", "refused_n")) == [(0, 0, 1), (1, 1, 1)]
     for table in (job.quarantine, job):
         assert sorted(rows(table.read(), "file_path")) == [(f"file:{folder}/a.csv",), (f"file:{folder}/b.csv",)]
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
+    folder, job = tmp_path / "inbox", CsvIngest(spark, str(tmp_path / "out"))
+    folder.mkdir()
+    for name, age in (("fresh.csv", timedelta(0)), ("from the archive.csv", timedelta(days=400))):
+        (folder / name).write_text(f"{HEADER_LINE}\nA,b,c,,,d\n")
+        os.utime(folder / name, (time.time() - age.total_seconds(),) * 2)
+        job.watch(str(folder)).awaitTermination()
+    assert job.appointments.row_count() == 2
