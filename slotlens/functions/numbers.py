@@ -46,6 +46,11 @@ def array_literal(values: ArrayLike) -> Column:
     return F.split(F.lit(",".join(map(repr, np.ravel(values).tolist()))), ",").cast("array<double>")
 
 
+def lot(seed: int, *values: Column | str) -> Column:
+    """A number in [0, 1) that looks random but follows from `seed` and `values`."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
+
+
 def percent_text(value: Column | str) -> Column:
     """Text like `31.0%`."""
     return F.concat(F.format_number(value, 1), F.lit("%"))

@@ -1,8 +1,9 @@
-"""An equi-join that stays balanced when one key holds much of the larger side."""
+"""Equi-joins that stay balanced when one key holds much of the larger side, and that read no more than they need."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,18 @@ from pyspark.sql import types as T
 from slotlens import settings
 from slotlens.scratch import materialize, materialize_measured
 
-# Only the most frequent keys are split. Any other holds under 1/100,000 of the rows and is joined whole.
+# Only the most frequent keys are split. Any other makes under 1/100,000 of the rows and is joined whole.
 _MAX_SPLIT_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 48
+# Wanted ids are outlined by about so many stretches at most, which are merged into the ranges that a scan is given.
+_MAX_STRETCHES, _MAX_RANGES = 4096, 64
 
 
 class Lookup:
     """The smaller side of an equi-join, computed once and measured.
 
-    If it proves small it is broadcast, and the larger side is never shuffled. Otherwise the larger side's frequent
-    keys are split into pieces and only their lookup rows are repeated. Null keys match each other. Aggregates passed
+    If it proves small it is broadcast, and the larger side is never shuffled. Otherwise the keys that make many
+    rows are split into pieces and only their lookup rows are repeated. Null keys match each other. Aggregates passed
     as `metrics` are evaluated during the same pass and can be read from `self.metrics`.
     """
 
@@ -45,7 +48,7 @@ class Lookup:
         return joined.drop(*(f"_lookup_{key}" for key in self.keys))
 
     def _join_in_pieces(self, facts: DataFrame, table: DataFrame, matches: list[Column], how: str) -> DataFrame:
-        frequent = self._frequent_keys(facts)
+        frequent = self._frequent_keys(facts, repeats_facts=how in ("inner", "left"))
 
         def with_piece_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
@@ -62,20 +65,49 @@ class Lookup:
         same_piece = F.col("_piece") == F.col("_lookup_piece")
         return left.join(right.hint("merge"), [*matches, same_piece], how).drop("_piece", "_lookup_piece")
 
-    def _frequent_keys(self, facts: DataFrame) -> DataFrame:
-        """Key hash and piece count of the keys to split: two bigints each, so at most 1.6 MB to broadcast."""
+    def _frequent_keys(self, facts: DataFrame, repeats_facts: bool) -> DataFrame:
+        """Key hash and piece count of the keys to split: two bigints each, so at most 1.6 MB to broadcast.
+
+        A key is judged by the rows that the join makes of it: its facts times its lookup rows.
+        """
         rows_per_piece = settings.rows_per_task(facts.sparkSession)
         most_pieces = 4 * settings.shuffle_partitions(facts.sparkSession)
+        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        keys = facts.select(key_hash, F.lit(True).alias("is_fact"))
+        if repeats_facts:
+            keys = keys.union(self.table.select(key_hash, F.lit(False)))
+        made = F.count_if("is_fact").cast("double") * F.greatest(F.count_if(~F.col("is_fact")), F.lit(1))
         return materialize(
-            facts.groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
-            .count()
-            .where(F.col("count") > rows_per_piece)
-            .orderBy(F.desc("count"), "_key_hash")
+            keys.groupBy("_key_hash")
+            .agg(made.alias("made"))
+            .where(F.col("made") > rows_per_piece)
+            .orderBy(F.desc("made"), "_key_hash")
             .limit(_MAX_SPLIT_KEYS)
-            .select("_key_hash", F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(most_pieces)).alias("_pieces"))
+            .select("_key_hash", F.least(F.ceil(F.col("made") / rows_per_piece), F.lit(most_pieces)).alias("_pieces"))
         )
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in `ids`, a table with one integer column that `rows` has as well.
+
+    The scan is given a few ranges that cover the ids and leave out the widest gaps between them. So a table that is
+    stored in order of id is read only near the wanted ones, even if those include both the oldest and the newest.
+    """
+    [name] = ids.columns
+    shifts = range(0, 64, 4)
+    sizes = F.array(*(F.approx_count_distinct(F.shiftright(name, shift), 0.2) for shift in shifts))
+    wanted = Lookup(ids, [name], sizes=sizes)
+    shift = next(shift for shift, size in zip(shifts, wanted.metrics["sizes"]) if size <= _MAX_STRETCHES)
+    found = sorted(wanted.table.groupBy(F.shiftright(name, shift)).agg(F.min(name), F.max(name)).collect())
+    if not found:
+        return rows.limit(0)
+    gaps = sorted(((left[2], right[1]) for left, right in pairwise(found)), key=lambda gap: gap[0] - gap[1])
+    left_out = sorted(gap for gap in gaps[: _MAX_RANGES - 1] if gap[1] - gap[0] > 1)
+    edges = [found[0][1], *(edge for gap in left_out for edge in gap), found[-1][2]]
+    ranges = " OR ".join(f"`{name}` >= {low} AND `{name}` <= {high}" for low, high in zip(edges[::2], edges[1::2]))
+    return wanted.join(rows.where(ranges), "left_semi")
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """The size of a row in a hash table: a fixed slot per column plus the length of each variable-width value."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("long")

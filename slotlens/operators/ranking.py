@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens import settings
-from slotlens.scratch import materialize, materialize_measured
+from slotlens.scratch import materialize, materialize_measured, rows_are_few
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
@@ -46,39 +46,47 @@ def first_row(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def with_running_total(
-    df: DataFrame, name: str, weight: Column, order: Sequence[Column | str], by: Sequence[str] = ()
+def with_running_totals(
+    df: DataFrame, weights: Mapping[str, Column], order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `weight` over the group's rows up to and including this one.
+    """Add, under each name in `weights`, the sum of that weight over the group's rows up to and including this one.
 
     Unless all rows together are few, they are cut into sorted ranges of similar size, whatever the sizes of the groups.
     Each range is summed on its own and then shifted by what its group holds in earlier ranges.
     """
 
-    def summed_within(*keys: str) -> Column:
-        return F.sum(weight).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    def summed_within(*keys: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
 
     # One key for the group, which is never null and exists even without `by`.
-    grouped, measured = materialize_measured(df.withColumn("_group", F.struct(F.lit(0), *by)), rows=F.count("*"))
-    if measured["rows"] <= settings.rows_per_task(df.sparkSession):
-        return grouped.withColumn(name, summed_within("_group")).drop("_group")
+    grouped, are_few = df.withColumn("_group", F.struct(F.lit(0), *by)), rows_are_few()
+    if not are_few:
+        grouped, measured = materialize_measured(grouped, rows=F.count("*"))
+        are_few = measured["rows"] <= settings.rows_per_task(df.sparkSession)
+    if are_few:
+        return grouped.withColumns(summed_within("_group")).drop("_group")
 
     # Range bounds come from a sample, so the ranges are stored to keep every later read in agreement.
     ranged = materialize(grouped.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     part = ["_range", "_group"]
     # Only the group that a range starts in can have begun earlier, so this is at most one row per range.
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_totals = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in weights))
     carried = (
         ranged.groupBy(*part)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*part, F.sum("_total").over(earlier_ranges).alias("_carried"))
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .select(*part, F.when(F.count("*").over(earlier_ranges) > 0, earlier_totals).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    return (
-        ranged.join(F.broadcast(carried), part, "left")
-        .withColumn(name, summed_within(*part) + F.coalesce("_carried", F.lit(0)))
-        .drop(*part, "_carried")
-    )
+    totals = {name: own + F.coalesce(F.col("_carried")[name], F.lit(0)) for name, own in summed_within(*part).items()}
+    return ranged.join(F.broadcast(carried), part, "left").withColumns(totals).drop(*part, "_carried")
+
+
+def with_running_total(
+    df: DataFrame, name: str, weight: Column, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    return with_running_totals(df, {name: weight}, order, by)
 
 
 def with_position(

@@ -5,12 +5,17 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_few_rows = ContextVar("few_rows", default=False)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -33,12 +38,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def on_few_rows(are_few: bool = True) -> Iterator[None]:
+    """For work on rows that are stored already and were counted to be few: computing twice beats storing again."""
+    before = _few_rows.set(are_few)
+    try:
+        yield
+    finally:
+        _few_rows.reset(before)
+
+
+def rows_are_few() -> bool:
+    return _few_rows.get()
+
+
 def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute `df` once and cut its lineage, for a result that is read several times or built up in a loop.
 
     A checkpoint keeps the size estimate of the plan behind it. In a loop of self-joins that estimate is squared in
     every pass, until planning takes longer than running. Such loops use `as_table`, which goes through Parquet.
     """
+    return df if rows_are_few() else _store(df, as_table)
+
+
+def _store(df: DataFrame, as_table: bool) -> DataFrame:
     spark = df.sparkSession
     if as_table:
         path = new_folder(spark, "table")
@@ -53,4 +76,4 @@ def materialize_measured(df: DataFrame, as_table: bool = False, **metrics: Colum
     """Like `materialize`, and evaluate the aggregates in `metrics` during the same pass."""
     observation = Observation()
     observed = df.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(observed, as_table), observation.get
+    return _store(observed, as_table), observation.get

@@ -2,15 +2,19 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slotlens.operators.bookings import reschedule_chains
-from slotlens.operators.joins import Lookup
+from slotlens.operators.joins import Lookup, with_ids
 from slotlens.operators.ranking import with_position, with_running_total
-from slotlens.settings import BROADCAST_LIMIT
-from tests.builders import bag, event, events, rows
+from slotlens.operators.selections import selected_counts
+from slotlens.schema import SAVED_FILTERS, TYPE
+from slotlens.settings import BROADCAST_LIMIT, ROWS_PER_TASK
+from tests.builders import appointment, appointments, bag, event, events, frame, rows
 
 ROWS = 3000
 
@@ -50,6 +54,26 @@ def test_a_large_lookup_spreads_hot_keys(facts, table, as_if_large):
     assert max(per_task.values()) < ROWS / 5
 
 
+def test_few_unrestricted_filters_that_match_many_counts_are_spread_too(spark, as_if_large, configure):
+    configure({ROWS_PER_TASK: 500})
+    filters = frame(spark, SAVED_FILTERS, [(i, None, None, None, None) for i in range(200)])
+    source = appointments(spark, [appointment(kind=f"type {i}") for i in range(100)])
+    per_task = Counter(rows(selected_counts(filters, source, [TYPE]).select(F.spark_partition_id())))
+    assert per_task.total() == 200 * 100 and max(per_task.values()) < per_task.total() / 3
+
+
+def test_one_old_id_among_recent_ones_does_not_have_the_rows_between_read(spark, tmp_path):
+    path = tmp_path / "ordered.parquet"
+    pq.write_table(pa.table({"id": range(30_000)}), path, row_group_size=10_000)
+    # The middle row group is corrupted on purpose, so that reading it fails.
+    middle = pq.read_metadata(path).row_group(1).column(0)
+    with path.open("r+b") as file:
+        file.seek(middle.dictionary_page_offset)
+        file.write(b"\xff" * middle.total_compressed_size)
+    wanted = spark.range(20_000, 30_000, 2).union(spark.range(7, 8))
+    assert bag(with_ids(spark.read.parquet(str(path)), wanted)) == bag(wanted)
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_positions_and_running_totals_equal_those_of_one_window(facts, as_if_large, by):
     order = [F.desc(F.col("id") % 7), "id"]
