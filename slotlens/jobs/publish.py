@@ -10,16 +10,16 @@ from slotlens.operators.centers import scorecards
 from slotlens.operators.estimates import sample_rates, stratified_sample
 from slotlens.operators.quality import apply_terms, term_mapping
 from slotlens.scratch import materialize
-from slotlens.sources.stored import StoredTable
+from slotlens.sources.stored import PublishedTable, StoredTable
 
 # Where a row lies in a Parquet source. Unlike its place in a task, this does not depend on the size of the cluster.
 PARQUET_ROW_ID = ("_metadata.file_name", "_metadata.row_index")
 
 
 def publish_scorecards(appointments: DataFrame, output: str) -> DataFrame:
-    """Write every center's scorecard, in one folder per region, and return them."""
+    """Write every center's scorecard, in one folder per region of `output`/current, and return them."""
     cards = scorecards(appointments)
-    table = StoredTable(appointments.sparkSession, output)
+    table = PublishedTable(appointments.sparkSession, output)
     table.replace(cards, partition_by=["region"])
     return table.read().select(*cards.columns)
 

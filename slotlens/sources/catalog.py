@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.sources.csv_files import CsvTable, csv_scan
 from slotlens.sources.filesystem import Folder
-from slotlens.sources.stored import FOLDER_NAME, RECORDS_FOLDER, NotStoredError, StoredTable, Versions
+from slotlens.sources.stored import FOLDER_NAME, RECORDS_FOLDER, NotStoredError, PublishedTable, StoredTable, Versions
 
 
 def table_replace(df: DataFrame, name: str, location: str) -> int:
@@ -21,12 +21,12 @@ def read_stored(spark: SparkSession, location: str) -> DataFrame:
     """The table or export that an earlier run stored at `location`, or the plain Parquet or CSV data lying there."""
     names = Folder(spark, location).names()
     if RECORDS_FOLDER in names:
-        table_type = CsvTable if Versions(spark, location).latest()["kind"] == CsvTable.kind else StoredTable
-        return table_type(spark, location).read()
+        table_types = {table_type.kind: table_type for table_type in (CsvTable, PublishedTable)}
+        return table_types.get(Versions(spark, location).latest()["kind"], StoredTable)(spark, location).read()
     visible = [name for name in names if not name.startswith(("_", "."))]
     if not visible or any(map(FOLDER_NAME.fullmatch, visible)):
         raise NotStoredError(f"no table has been loaded at {location}; run the load first")
-    return csv_scan(spark, location) if visible[0].endswith(".csv") else spark.read.parquet(location)
+    return csv_scan(spark, location) if visible[0].lower().endswith(".csv") else spark.read.parquet(location)
 
 
 def open_table(spark: SparkSession, name: str, location: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files. It need not exist yet."""
+    """A folder, and the small text files in it. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -31,14 +31,18 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        target = self._make_path(self._path, new_name)
+        if self.has(new_name) or not self._fs.rename(self._make_path(self._path, name), target):
+            raise FileExistsError(f"could not create {target.toString()}")
+
     def create(self, name: str, text: str) -> None:
         """Add a file that appears under `name` either whole or not at all."""
-        target = self._make_path(self._path, name)
-        draft = self._make_path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._make_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"could not create {target.toString()}")
+        self.rename(draft, name)

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from slotlens.sources.filesystem import Folder
 
 RECORDS_FOLDER = "_versions"
-FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
+CURRENT_FOLDER = "current"
+FOLDER_NAME = re.compile(r"_?v(\d+)-[0-9a-f]{8}")
 _BATCH_NAME = re.compile(r"[\w.-]+")
 
 Step = Callable[[DataFrame], DataFrame]
@@ -55,7 +56,10 @@ class Versions:
     def latest(self) -> dict[str, Any]:
         if not self.number():
             raise NotStoredError(f"nothing has been stored at {self.location}")
-        return json.loads(self._records.read(f"{self._known}.json"))
+        return self.record(self._known)
+
+    def record(self, number: int) -> dict[str, Any]:
+        return json.loads(self._records.read(f"{number}.json"))
 
     def has_batch(self, batch: str | None) -> bool:
         if batch is None:
@@ -95,6 +99,7 @@ class StoredTable:
     """A Parquet table that can be replaced and appended to. A named batch takes effect once, however often it comes."""
 
     kind = "parquet"
+    max_parts = 64
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -108,7 +113,7 @@ class StoredTable:
 
     def paths(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [self.versions.path(part["folder"]) for part in self._parts()]
+        return [self._place(part["folder"]) for part in self._parts()]
 
     def row_count(self) -> int:
         """The number of rows in those folders, as counted while they were written."""
@@ -123,6 +128,9 @@ class StoredTable:
         self._write(df, batch, kept=slice(0), partition_by=partition_by)
 
     def append(self, df: DataFrame, batch: str | None = None) -> None:
+        """Add `df` as a part of its own. At `max_parts`, the smaller recent parts are first rewritten into one."""
+        if len(self._parts()) >= self.max_parts and (first := self._first_outweighed()) < len(self._parts()):
+            self._write(self._read_parts(self._record(), first), None, kept=slice(first))
         self._write(df, batch, kept=slice(None))
 
     def compact(self) -> None:
@@ -139,13 +147,24 @@ class StoredTable:
     def _parts(self) -> list[dict[str, Any]]:
         return self._record()["parts"] if self.exists() else []
 
+    def _first_outweighed(self) -> int:
+        """The first part that is no larger than all after it together, or else the number of parts."""
+        sizes = [part["rows"] for part in self._parts()]
+        return next((i for i, size in enumerate(sizes[:-1]) if sum(sizes[i + 1 :]) >= size), len(sizes))
+
+    def _new_folder(self) -> str:
+        return self.versions.new_folder()
+
+    def _place(self, folder: str) -> str:
+        return self.versions.path(folder)
+
     def _read_parts(self, record: dict[str, Any], first: int = 0) -> DataFrame:
-        paths = [self.versions.path(part["folder"]) for part in record["parts"][first:]]
+        paths = [self._place(part["folder"]) for part in record["parts"][first:]]
         return self._load(paths, T.StructType.fromJson(record["schema"]))
 
     def _write(self, df: DataFrame, batch: str | None, kept: slice, partition_by: Sequence[str] = ()) -> None:
         """Publish a version that consists of the `kept` earlier parts and a new one with `df`."""
-        folder, written = self.versions.new_folder(), Observation()
+        folder, written = self._new_folder(), Observation()
         if self.has_batch(batch):
             return
         earlier = self._parts()[kept]
@@ -161,11 +180,49 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+class PublishedTable(StoredTable):
+    """A table for other people's tools: its rows, and no others, are always in the plain folder `current`.
+
+    A version is written under a name that readers skip, and recorded. Then the earlier one gets its own name back and
+    the new one takes its place, so nothing is deleted. A run that stops in between is finished by the next one.
+    """
+
+    kind = "published"
+
+    def append(self, df: DataFrame, batch: str | None = None) -> None:
+        raise TypeError(f"a {self.kind} table is one folder, so it can only be replaced")
+
+    def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        if self.exists():
+            self._move_into_place()
+        elif self._entries().has(CURRENT_FOLDER):
+            raise FileExistsError(f"{self.versions.path(CURRENT_FOLDER)} exists and was not published by this job")
+        super().replace(df, batch, partition_by)
+        self._move_into_place()
+
+    def _entries(self) -> Folder:
+        return Folder(self.spark, self.versions.location)
+
+    def _new_folder(self) -> str:
+        return f"_{super()._new_folder()}"
+
+    def _place(self, folder: str) -> str:
+        return super()._place(folder if self._entries().has(folder) else CURRENT_FOLDER)
+
+    def _move_into_place(self) -> None:
+        entries, latest = self._entries(), self._record()["folder"]
+        if entries.has(latest):
+            if entries.has(CURRENT_FOLDER):
+                entries.rename(CURRENT_FOLDER, self.versions.record(self.versions.number() - 1)["folder"])
+            entries.rename(latest, CURRENT_FOLDER)
+
+
 class MergedTable(StoredTable):
     """A table with one row per key, into which batches are merged.
 
     `combine` reduces rows to one per key, for instance by adding them up or by keeping the newest. A key whose combined
-    row does not meet `is_live` has left the table.
+    row does not meet `is_live` has left the table. With `order_by`, each part is sorted by that column, so that a
+    filter on it skips most of the part.
 
     Rewriting the table for every batch would make each cost as much as the whole history. A batch is therefore stored
     as a part next to the others and combined with them on reading. A part is rewritten only once those after it
@@ -174,10 +231,13 @@ class MergedTable(StoredTable):
 
     kind = "merged"
 
-    def __init__(self, spark: SparkSession, location: str, combine: Step, is_live: Column | str = "true"):
+    def __init__(
+        self, spark: SparkSession, location: str, combine: Step, is_live: Column | str = "true", order_by: str = ""
+    ):
         super().__init__(spark, location)
         self.combine = combine
         self.is_live = is_live
+        self.order_by = order_by
 
     def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
         """The current rows. `narrow` may pick out some keys first, so that only those have to be combined."""
@@ -187,9 +247,10 @@ class MergedTable(StoredTable):
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Insert the new keys of `changes` and update the known ones. `changes` has one row per key."""
-        sizes = [part["rows"] for part in self._parts()]
-        untouched = next((i for i, size in enumerate(sizes[:-1]) if sum(sizes[i + 1 :]) >= size), len(sizes))
-        if untouched < len(sizes):
+        untouched = self._first_outweighed()
+        if untouched < len(self._parts()):
             changes = self.combine(self._read_parts(self._record(), first=untouched).unionByName(changes))
+        if self.order_by:
+            changes = changes.orderBy(self.order_by)
         # A row that is not live has to stay for as long as an earlier part may hold its key.
         self._write(changes if untouched else changes.where(self.is_live), batch, kept=slice(untouched))

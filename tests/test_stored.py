@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotlens.sources import catalog
-from slotlens.sources.stored import MergedTable, NotStoredError, StoredTable, Versions
+from slotlens.sources.filesystem import Folder
+from slotlens.sources.stored import MergedTable, NotStoredError, PublishedTable, StoredTable, Versions
 from tests.builders import rows
 from tests.failures import stopped_before_publishing
 
@@ -50,6 +51,41 @@ def test_only_folders_that_nothing_needs_are_listed_as_superseded(spark, tmp_pat
     assert table.versions.superseded_paths() == replaced
 
 
+def test_appending_keeps_a_bounded_list_of_parts(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.max_parts = 4
+    table.append(spark.range(100, 200), "all")
+    [base] = table.paths()
+    for batch in [*range(7), 0, 3]:
+        table.append(spark.range(batch, batch + 1), str(batch))
+        assert len(table.paths()) <= 5 and table.paths()[0] == base
+    assert sorted(rows(table.read())) == [(key,) for key in [*range(7), *range(100, 200)]]
+
+
+@pytest.mark.parametrize("failing", ["name", "new_name"], ids=["moving the old aside", "moving the new in"])
+def test_a_publication_that_stopped_while_moving_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, failing):
+    table, rename = PublishedTable(spark, tmp_path), Folder.rename
+    table.replace(spark.range(1), "first")
+
+    def stop(folder, name, new_name):
+        if {"name": name, "new_name": new_name}[failing] == "current":
+            raise RuntimeError("stopped on purpose")
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(Folder, "rename", stop)
+        table.replace(spark.range(2), "second")
+    assert table.read().count() == 2
+    table.replace(spark.range(9), "second")
+    assert spark.read.parquet(f"{tmp_path}/current").count() == 2 and len(table.versions.superseded_paths()) == 1
+
+
+def test_a_folder_of_the_callers_is_never_taken_for_a_publication(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="not published by this job"):
+        PublishedTable(spark, tmp_path).replace(spark.range(1))
+
+
 def test_merging_keeps_few_parts_and_remembers_batches_across_rewrites(spark, tmp_path):
     table = MergedTable(spark, tmp_path, add_up)
     for batch in [100, 1, 2, 3, 4, 1]:
