@@ -31,6 +31,8 @@ class Bins:
     include_lowest: bool = False
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "edges", tuple(self.edges))
+        object.__setattr__(self, "labels", tuple(self.labels))
         if len(self.edges) < 2 or not all(low < high for low, high in pairwise(self.edges)):
             raise ValueError(f"need two or more strictly ascending edges, got {self.edges}")
         if len(self.labels) != len(self.edges) - 1 or len(set(self.labels)) != len(self.labels):
@@ -76,7 +78,6 @@ def _nth(values: Sequence, ordinal: Column) -> Column:
 
 # Technician utilization in percent: the four reporting buckets, the trend's ten bands and the high-risk zone.
 BUCKETS = Bins.between((0, 40, 60, 80, 100))
-PERCENT_BUCKETS = Bins.between(BUCKETS.edges, suffix="%")
 BANDS = Bins.equal_width(0, 100, 10)
 RISK_ZONE = (80, 100)
 

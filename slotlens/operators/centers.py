@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import RISK_ZONE
-from slotlens.functions.numbers import percent
+from slotlens.functions.numbers import exact_product, percent
 from slotlens.functions.outcomes import is_cancelled, is_graver, severity_of
 from slotlens.operators.counts import (
     MIN_CELL_N,
     as_counts,
     bucket_label,
+    buckets_of,
     exact_rate,
     known,
     mean_utilization,
@@ -61,7 +62,7 @@ def top_risk_cells(df: DataFrame, top: int = 3, min_n: int = MIN_CELL_N) -> Data
         .where(F.col("position") <= top)
         .withColumn("used_fallback", F.min(is_thin).over(Window.partitionBy(CENTER)))
         .where(is_thin == F.col("used_fallback"))
-        .select(CENTER, "position", TYPE, bucket_label(), "rate", "n", "used_fallback")
+        .select(CENTER, "position", TYPE, bucket_label(buckets_of(df)), "rate", "n", "used_fallback")
     )
 
 
@@ -127,3 +128,35 @@ def overload_streaks(appointments: DataFrame, threshold: float = RISK_ZONE[0], m
         .where(F.col("days") >= min_days)
         .drop("streak")
     )
+
+
+def cap_backlog(appointments: DataFrame, first_day: date, last_day: date, cap: int = RISK_ZONE[0]) -> DataFrame:
+    """Each center's days if bookings beyond `cap` percent utilization had to wait for its next days, oldest first.
+
+    A day's capacity takes utilization to be proportional to bookings. Days without appointments take no work, and
+    unused capacity is lost. `cleared_on` is the day by which all bookings up to this one are served, if that comes.
+    """
+    utilization = F.col(UTILIZATION)
+    tenths = F.greatest(F.rint(utilization * 10).cast("long"), F.lit(1))
+    so_far = Window.partitionBy(CENTER).orderBy(DATE)
+    # The queue is how far the running excess of bookings over capacity stands above its lowest point so far.
+    waiting_n = F.col("excess") - F.least(F.min("excess").over(so_far), F.lit(0))
+    days = (
+        appointments.where(known(CENTER) & F.col(DATE).between(first_day, last_day))
+        .where((utilization > 0) & (utilization <= 100))
+        .groupBy(CENTER, DATE)
+        .agg(F.count("*").alias("n"), F.sum(tenths).alias("tenths"))
+        .withColumn("capacity_n", F.call_function("div", exact_product("n", "n") * (10 * cap), F.col("tenths")))
+        .withColumn("excess", F.sum(F.col("n") - F.col("capacity_n")).over(so_far))
+        .withColumns({"waiting_n": waiting_n, "booked": F.sum("n").over(so_far)})
+        .withColumn("served_n", F.col("n") + F.lag("waiting_n", default=0).over(so_far) - F.col("waiting_n"))
+    )
+    # Each day appears with the total booked and with the total served. Sorted together, the one finds the other.
+    totals = F.posexplode(F.array("booked", F.col("booked") - F.col("waiting_n"))).alias("is_served", "total")
+    reached = Window.partitionBy(CENTER).orderBy(F.desc("total"))
+    return (
+        days.select("*", totals)
+        .withColumn("cleared_on", F.min(F.when(F.col("is_served") == 1, F.col(DATE))).over(reached))
+        .where(F.col("is_served") == 0)
+        .select(CENTER, DATE, "n", "capacity_n", "served_n", "waiting_n", "cleared_on")
+    )

@@ -7,7 +7,9 @@ before it shuffles, so a center that holds a third of the rows costs no more tha
 
 from __future__ import annotations
 
+import json
 import operator
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,25 +39,47 @@ def count_rows(
     """Make each row a group of one: add its bucket, its band and the additive measures.
 
     Call this first to analyse another measure, another kind of hit than a cancellation, or other bins. Catalyst
-    prunes whichever of the added columns a query does not use.
+    prunes whichever of the added columns a query does not use. The bins are noted in the metadata of their columns,
+    which stays with them through tallies and stored tables, so every later step labels them correctly.
     """
     value = F.col(measure)
     finite = is_finite(value)
-    return df.withColumns(
-        {
-            BUCKET_ORD: buckets.ordinal(measure),
-            BAND: bands.ordinal(measure),
-            "n": F.lit(1),
-            "cancelled_n": F.when(is_cancelled() if hit is None else hit, 1).otherwise(0),
-            "utilization_n": F.when(finite, 1).otherwise(0),
-            "utilization_sum": F.when(finite, value).otherwise(0.0),
-        }
-    )
+    ordinals = [
+        bins.ordinal(measure).alias(name, metadata={"bins": json.dumps(asdict(bins))})
+        for name, bins in ((BUCKET_ORD, buckets), (BAND, bands))
+    ]
+    measures = {
+        "n": F.lit(1),
+        "cancelled_n": F.when(is_cancelled() if hit is None else hit, 1).otherwise(0),
+        "utilization_n": F.when(finite, 1).otherwise(0),
+        "utilization_sum": F.when(finite, value).otherwise(0.0),
+    }
+    kept = [f"`{name}`" for name in df.columns if name not in (BUCKET_ORD, BAND, *measures)]
+    return df.select(*kept, *ordinals, *(column.alias(name) for name, column in measures.items()))
 
 
-def as_counts(df: DataFrame, buckets: Bins = BUCKETS, bands: Bins = BANDS) -> DataFrame:
-    """Appointment rows as counts in the given bins. If `df` holds counts already, they must be in those bins."""
-    return df if "cancelled_n" in df.columns else count_rows(df, buckets=buckets, bands=bands)
+def buckets_of(df: DataFrame) -> Bins:
+    """The buckets that the counts in `df` are in, or that its appointments will be counted in."""
+    return _bins_of(df, BUCKET_ORD, BUCKETS)
+
+
+def bands_of(df: DataFrame) -> Bins:
+    return _bins_of(df, BAND, BANDS)
+
+
+def _bins_of(df: DataFrame, column: str, default: Bins) -> Bins:
+    noted = df.schema[column].metadata.get("bins") if {column, "cancelled_n"} <= set(df.columns) else None
+    return Bins(**json.loads(noted)) if noted else default
+
+
+def as_counts(df: DataFrame, buckets: Bins | None = None, bands: Bins | None = None) -> DataFrame:
+    """Appointment rows as counts in the given bins. Counts stay as they are, and asking for other bins is an error."""
+    if "cancelled_n" not in df.columns:
+        return count_rows(df, buckets=buckets or BUCKETS, bands=bands or BANDS)
+    for wanted, counted_in in ((buckets, buckets_of), (bands, bands_of)):
+        if wanted is not None and wanted != counted_in(df):
+            raise ValueError(f"counts in {counted_in(df)} cannot be given in {wanted}; count the appointments again")
+    return df
 
 
 def tally(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -104,5 +128,5 @@ def mean_utilization() -> Column:
     return F.try_divide("utilization_sum", "utilization_n")
 
 
-def bucket_label(buckets: Bins = BUCKETS) -> Column:
+def bucket_label(buckets: Bins) -> Column:
     return buckets.label(F.col(BUCKET_ORD)).alias(BUCKET)

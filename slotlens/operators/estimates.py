@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BUCKETS
-from slotlens.functions.numbers import percent
+from slotlens.functions.numbers import lot, percent
 from slotlens.functions.outcomes import CANCELLED, is_cancelled
 from slotlens.operators.counts import bucket_label, known, tally, with_valid_utilization
 from slotlens.operators.joins import Lookup
@@ -62,17 +62,12 @@ def cancellation_hotspots(appointments: DataFrame, min_share: float = 0.0015) ->
     return with_total.where(F.col("cancelled_estimate") >= min_share * F.col("total_cancelled"))
 
 
-def _lot(seed: int, *values: Column | str) -> Column:
-    """A number in [0, 1) that looks random but follows from `seed` and `values`."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
-
-
 def _quotas(rows: DataFrame, per_cell: int, seed: int) -> DataFrame:
     """How many cancelled and other appointments to draw per cell, found by playing through its draw on the counts."""
 
     def draw_one(cancelled_so_far: Column, drawn: Column) -> Column:
         chance = (F.col("cancelled_n") - cancelled_so_far) / (F.col("n") - drawn)
-        return cancelled_so_far + (_lot(seed, "cell_hash", drawn) < chance).cast("int")
+        return cancelled_so_far + (lot(seed, "cell_hash", drawn) < chance).cast("int")
 
     def part(cancelled: bool, size: Column, quota: Column) -> Column:
         return F.struct(F.lit(cancelled).alias("cancelled"), size.alias("part_n"), quota.alias("quota"))
@@ -101,7 +96,7 @@ def stratified_sample(
         {
             BUCKET_ORD: BUCKETS.ordinal(UTILIZATION),
             "cancelled": is_cancelled(),
-            "lot": _lot(seed, *APPOINTMENT_COLUMNS, *row_id),
+            "lot": lot(seed, *APPOINTMENT_COLUMNS, *row_id),
         }
     ).where(known(*_CELL))
     quotas = Lookup(_quotas(rows, per_cell, seed), [*_CELL, "cancelled"], wanted=F.coalesce(F.sum("quota"), F.lit(0)))
@@ -112,7 +107,7 @@ def stratified_sample(
             rows_with_quota.where(F.col("lot") * F.col("part_n") < F.col("quota") + spare)
             .withColumn("draw", F.row_number().over(by_lot))
             .where(F.col("draw") <= F.col("quota"))
-            .select(*APPOINTMENT_COLUMNS, bucket_label(), "n", "sample_n"),
+            .select(*APPOINTMENT_COLUMNS, bucket_label(BUCKETS), "n", "sample_n"),
             rows=F.count("*"),
         )
         if measured["rows"] >= quotas.metrics["wanted"]:

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from slotlens.functions.binning import BUCKETS, Bins
 from slotlens.functions.numbers import half_even, percent, percent_text
 from slotlens.functions.outcomes import CANCELLED, COMPLETED, RESCHEDULED, has_outcome
-from slotlens.operators.counts import MIN_CELL_N, as_counts, bucket_label, count_rows, known, rounded_rate, tally_known
+from slotlens.operators.counts import (
+    MIN_CELL_N,
+    as_counts,
+    bucket_label,
+    buckets_of,
+    count_rows,
+    known,
+    rounded_rate,
+    tally_known,
+)
 from slotlens.operators.ranking import first_row, is_first, overall
 from slotlens.schema import BUCKET_ORD, TYPE, UTILIZATION, require_columns
 from slotlens.scratch import materialize
@@ -35,7 +44,8 @@ def risk_order(min_n: int, index: str = TYPE) -> list[Column]:
 def riskiest_cell(df: DataFrame, min_n: int = MIN_CELL_N, by: Sequence[str] = ()) -> DataFrame:
     """The headline cell, overall or per group. `used_fallback` tells that it had to be a thin one."""
     winners = first_row(rate_cells(df, by), risk_order(min_n), by)
-    return winners.select(*by, TYPE, bucket_label(), "rate", "n", (F.col("n") < min_n).alias("used_fallback"))
+    used_fallback = (F.col("n") < min_n).alias("used_fallback")
+    return winners.select(*by, TYPE, bucket_label(buckets_of(df)), "rate", "n", used_fallback)
 
 
 def _reliable_rate(min_n: int) -> Column:
@@ -44,7 +54,7 @@ def _reliable_rate(min_n: int) -> Column:
 
 def reliable_cells(df: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
     """Every cell, with its rate repeated in `reliable_rate` unless it is thin."""
-    return rate_cells(df).select(TYPE, bucket_label(), "rate", "n", _reliable_rate(min_n))
+    return rate_cells(df).select(TYPE, bucket_label(buckets_of(df)), "rate", "n", _reliable_rate(min_n))
 
 
 def heatmap_cells(df: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
@@ -55,7 +65,7 @@ def heatmap_cells(df: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
     note = F.format_string("%s cancelled (%d appointments)%s", percent_text("rate"), "n", remark)
     return cells.select(
         TYPE,
-        bucket_label(),
+        bucket_label(buckets_of(df)),
         "rate",
         "n",
         _reliable_rate(min_n),
@@ -64,22 +74,23 @@ def heatmap_cells(df: DataFrame, min_n: int = MIN_CELL_N) -> DataFrame:
     ).withColumn("note", note)
 
 
-def _pivot(df: DataFrame, index: str, value: Column, buckets: Bins, totals: Sequence[str] = ()) -> DataFrame:
+def _pivot(df: DataFrame, index: str, value: Column, buckets: Bins | None, totals: Sequence[str] = ()) -> DataFrame:
     """One column per bucket, named like `b_0_40`, whichever buckets are observed. An absent cell is null."""
+    counts = as_counts(df, buckets)
     columns = [
         F.max(F.when(F.col(BUCKET_ORD) == ordinal, value)).alias("b_" + "_".join(re.findall(r"\w+", label)))
-        for ordinal, label in enumerate(buckets.labels, start=1)
+        for ordinal, label in enumerate(buckets_of(counts).labels, start=1)
     ]
     sums = [F.sum(name).alias(name) for name in totals]
-    return tally_known(as_counts(df, buckets), index, BUCKET_ORD).groupBy(index).agg(*columns, *sums).orderBy(index)
+    return tally_known(counts, index, BUCKET_ORD).groupBy(index).agg(*columns, *sums).orderBy(index)
 
 
-def rate_pivot(df: DataFrame, index: str = TYPE, buckets: Bins = BUCKETS, totals: Sequence[str] = ()) -> DataFrame:
+def rate_pivot(df: DataFrame, index: str = TYPE, buckets: Bins | None = None, totals: Sequence[str] = ()) -> DataFrame:
     """The matrix of rounded rates, one row per value of `index`, followed by the row sums of the `totals` counts."""
     return _pivot(df, index, rounded_rate(), buckets, totals)
 
 
-def count_pivot(df: DataFrame, index: str = TYPE, buckets: Bins = BUCKETS) -> DataFrame:
+def count_pivot(df: DataFrame, index: str = TYPE, buckets: Bins | None = None) -> DataFrame:
     """The matrix of sample sizes behind `rate_pivot`."""
     return _pivot(df, index, F.col("n"), buckets)
 
@@ -116,7 +127,7 @@ def outcome_mix(appointments: DataFrame) -> DataFrame:
         .where(known(TYPE, BUCKET_ORD))
         .select(
             TYPE,
-            bucket_label(),
+            bucket_label(BUCKETS),
             "n",
             "completed_n",
             "cancelled_n",

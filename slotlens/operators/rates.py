@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlens.functions.binning import BANDS, BUCKETS, PERCENT_BUCKETS, RISK_ZONE, Bins
+from slotlens.functions.binning import RISK_ZONE, Bins
 from slotlens.functions.numbers import count_text, half_even, percent, percent_text
 from slotlens.functions.outcomes import WATCH_FROM, WATCH_TO, severity_of
 from slotlens.operators.counts import (
     MIN_BAND_N,
     as_counts,
+    bands_of,
     bucket_label,
+    buckets_of,
     exact_rate,
     known,
     mean_utilization,
@@ -23,9 +25,12 @@ from slotlens.operators.counts import (
 )
 from slotlens.operators.prepare import band_columns
 from slotlens.operators.ranking import is_first, overall, sorted_beside, with_position
-from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE
+from slotlens.schema import BAND, BUCKET, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE
 from slotlens.scratch import materialize
 
+EMPTY_NOTICE = "The selection holds no appointments, so choose more centers, types or channels."
+NO_TREND_NOTICE = "The trend cannot be drawn, because fewer than two utilization bands hold {} appointments."
+
 
 def dimension_values(df: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The filter options: each dimension's distinct non-null values, numbered in code point order."""
@@ -85,19 +90,21 @@ def flag_worst(rates: DataFrame, tie_break: str) -> DataFrame:
     return rates.withColumn("is_worst", is_first(rates, -F.col(RATE), tie_break))
 
 
-def rate_by_bucket(df: DataFrame, buckets: Bins = BUCKETS) -> DataFrame:
+def rate_by_bucket(df: DataFrame, buckets: Bins | None = None) -> DataFrame:
     """The rate of each observed utilization bucket from low to high, with the worst marked."""
     worst = F.min_by(BUCKET_ORD, F.struct(-F.col(RATE), BUCKET_ORD))
-    rates = sorted_beside(rate_by(as_counts(df, buckets), BUCKET_ORD), [BUCKET_ORD], worst=worst)
+    counts = as_counts(df, buckets)
+    rates = sorted_beside(rate_by(counts, BUCKET_ORD), [BUCKET_ORD], worst=worst)
     is_worst = F.col(BUCKET_ORD) == F.col("worst")
-    return rates.select(bucket_label(buckets), BUCKET_ORD, RATE, "n", is_worst.alias("is_worst"))
+    return rates.select(bucket_label(buckets_of(counts)), BUCKET_ORD, RATE, "n", is_worst.alias("is_worst"))
 
 
 def fraction_by_bucket(df: DataFrame) -> DataFrame:
     """The sanity check on new data: the cancelled fraction of each bucket, which should climb with workload."""
     fraction = half_even(F.col("cancelled_n") / F.col("n"), 3)
     buckets = tally_known(df, BUCKET_ORD).orderBy(BUCKET_ORD)
-    return buckets.select(bucket_label(PERCENT_BUCKETS), fraction.alias("cancelled_fraction"), "n")
+    label = F.concat(bucket_label(buckets_of(df)), F.lit("%")).alias(BUCKET)
+    return buckets.select(label, fraction.alias("cancelled_fraction"), "n")
 
 
 def channel_mix(df: DataFrame, key: str = CHANNEL) -> DataFrame:
@@ -129,10 +136,11 @@ def channel_extremes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins = BANDS, by: Sequence[str] = ()) -> DataFrame:
+def rate_trend(df: DataFrame, min_n: int = MIN_BAND_N, bands: Bins | None = None, by: Sequence[str] = ()) -> DataFrame:
     """The rate of each utilization band that has at least `min_n` appointments, from low to high."""
-    described = [column.alias(name) for name, column in band_columns(bands, F.col(BAND)).items()]
-    supported = tally_known(as_counts(df, bands=bands), *by, BAND).where(F.col("n") >= min_n)
+    counts = as_counts(df, bands=bands)
+    described = [column.alias(name) for name, column in band_columns(bands_of(counts), F.col(BAND)).items()]
+    supported = tally_known(counts, *by, BAND).where(F.col("n") >= min_n)
     return supported.select(*by, *described, rounded_rate().alias("rate"), "n").orderBy(*by, "midpoint")
 
 
@@ -146,6 +154,27 @@ def trend_annotations(trend: DataFrame, zone: tuple[float, float] = RISK_ZONE, b
     )
 
 
+def chart_notices(df: DataFrame, min_n: int = MIN_BAND_N, by: Sequence[str] = ()) -> DataFrame:
+    """Why a chart is missing, overall or per group: a row only if fewer than two bands have `min_n` appointments."""
+    is_empty = F.col("n") == 0
+    return (
+        tally(df, *by, BAND)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            F.count_if(known(BAND) & (F.col("n") >= min_n)).cast("int").alias("reliable_band_n"),
+        )
+        .where(F.col("reliable_band_n") < 2)
+        .select(
+            *by,
+            F.when(is_empty, "no_appointments").otherwise("no_trend").alias("notice"),
+            "n",
+            "reliable_band_n",
+            F.when(is_empty, EMPTY_NOTICE).otherwise(NO_TREND_NOTICE.format(min_n)).alias("message"),
+        )
+    )
+
+
 def rate_subtotals(df: DataFrame) -> DataFrame:
     """Rates for all 16 subsets of center, type, channel and bucket.
 
@@ -158,5 +187,5 @@ def rate_subtotals(df: DataFrame) -> DataFrame:
         tally(df, *keys)
         .cube(*keys)
         .agg(grouped_by.alias("grouped_by"), F.sum("n").alias("n"), F.sum("cancelled_n").alias("cancelled_n"))
-        .select("grouped_by", *DIMENSIONS, bucket_label(), "n", "cancelled_n", rounded_rate().alias(RATE))
+        .select("grouped_by", *DIMENSIONS, bucket_label(buckets_of(df)), "n", "cancelled_n", rounded_rate().alias(RATE))
     )

@@ -18,7 +18,7 @@ from slotlens.operators.counts import MEASURES, tally
 from slotlens.operators.findings import FINDING_KEYS, findings
 from slotlens.operators.joins import Lookup
 from slotlens.operators.matrix import riskiest_cell
-from slotlens.operators.rates import kpi_columns, rate_by, rate_trend, trend_annotations
+from slotlens.operators.rates import chart_notices, kpi_columns, rate_by, rate_trend, trend_annotations
 from slotlens.operators.workload import workload_effect
 from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE, TYPE
 
@@ -102,6 +102,12 @@ def selection_trends(filters: DataFrame, df: DataFrame) -> DataFrame:
     return trend_annotations(rate_trend(selected_counts(filters, df, [BAND]), by=[FILTER_ID]), by=[FILTER_ID])
 
 
+def selection_notices(filters: DataFrame, df: DataFrame) -> DataFrame:
+    """A notice for every filter that selects nothing, or too little to draw the trend."""
+    counts = selected_counts(filters, df, [BAND])
+    return chart_notices(counts.unionByName(filters.select(FILTER_ID), allowMissingColumns=True), by=[FILTER_ID])
+
+
 def selection_findings(filters: DataFrame, df: DataFrame) -> DataFrame:
     """The eleven worded findings of every filter that has a cell."""
     return findings(selected_counts(filters, df, FINDING_KEYS, MEASURES), by=[FILTER_ID])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions.numbers import exact_product, percent
-from slotlens.operators.counts import as_counts, bucket_label, exact_rate, known, tally, tally_known
+from slotlens.operators.counts import as_counts, bucket_label, buckets_of, exact_rate, known, tally, tally_known
 from slotlens.operators.joins import Lookup
 from slotlens.operators.ranking import overall
 from slotlens.schema import BUCKET, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE, TYPE
@@ -17,7 +17,7 @@ FACTORS = (*DIMENSIONS, BUCKET)
 
 def factor_counts(df: DataFrame) -> DataFrame:
     """`n` and `cancelled_n` for each observed combination of the four factors, nulls included."""
-    return tally(df, *DIMENSIONS, BUCKET_ORD).select(*DIMENSIONS, bucket_label(), "n", "cancelled_n")
+    return tally(df, *DIMENSIONS, BUCKET_ORD).select(*DIMENSIONS, bucket_label(buckets_of(df)), "n", "cancelled_n")
 
 
 def level_counts(counts: DataFrame, factors: tuple[str, ...] = FACTORS) -> DataFrame:
@@ -31,7 +31,7 @@ def _network_rate(counts: DataFrame) -> Column:
 
 def factor_strength(df: DataFrame) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each factor against cancellation; null if all or none are cancelled."""
-    levels = materialize(level_counts(as_counts(df).withColumn(BUCKET, bucket_label())))
+    levels = materialize(level_counts(as_counts(df).withColumn(BUCKET, bucket_label(buckets_of(df)))))
     # One row per factor.
     totals = levels.groupBy("dimension").agg(F.sum("n").alias("all_n"), F.sum("cancelled_n").alias("all_cancelled_n"))
     # Observed minus expected, times all_n: an exact integer, so that nearly independent factors lose no precision.

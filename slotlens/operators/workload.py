@@ -12,6 +12,7 @@ from slotlens.functions.numbers import exact_product, percent
 from slotlens.functions.outcomes import is_cancelled
 from slotlens.operators.counts import (
     MIN_BUCKET_N,
+    buckets_of,
     exact_rate,
     known,
     rounded_rate,
@@ -46,8 +47,8 @@ def compare_buckets(df: DataFrame, min_n: int = MIN_BUCKET_N, by: Sequence[str]
         .withColumn("compared", F.when(used_fallback, F.col("observed")).otherwise(well_sampled))
         .select(
             *by,
-            BUCKETS.label(low[BUCKET_ORD]).alias("low_bucket"),
-            BUCKETS.label(high[BUCKET_ORD]).alias("high_bucket"),
+            buckets_of(df).label(low[BUCKET_ORD]).alias("low_bucket"),
+            buckets_of(df).label(high[BUCKET_ORD]).alias("high_bucket"),
             low["rate"].alias("low_rate"),
             high["rate"].alias("high_rate"),
             (high["rate"] > low["rate"]).alias("rises_with_workload"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotlens.jobs.publish import publish_scorecards
 from slotlens.operators import centers, statistics, workload
 from slotlens.plans import sql_parts as sql
-from slotlens.plans.preparation import LAST_BUSINESS_DAY
+from slotlens.plans.preparation import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY
 from slotlens.schema import CENTER
 from slotlens.scratch import new_folder
 from slotlens.sources.tables import read_appointments
@@ -134,3 +134,30 @@ SELECT o.service_center, s.d AS first_date, max(o.d) AS last_date, count(*)::INT
        sum(hits)::BIGINT AS cancelled_n
 FROM overloaded o ASOF JOIN starts s ON o.service_center = s.service_center AND o.d >= s.d
 GROUP BY ALL HAVING count(*) >= 3"""
+
+
+def booking_cap_backlog(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_BUSINESS_DAY, last_day: date = LAST_BUSINESS_DAY
+) -> DataFrame:
+    """How many customers would wait at each center, and until when, if bookings were capped at 80% utilization."""
+    return centers.cap_backlog(read_appointments(spark, data_dir), first_day, last_day)
+
+
+BOOKING_CAP_BACKLOG_SQL = f"""
+WITH RECURSIVE days AS MATERIALIZED (
+    SELECT service_center, scheduled_date, count(*) AS n,
+           (800 * n * n // sum(greatest(round_even(u * 10, 0)::BIGINT, 1)))::BIGINT AS capacity_n,
+           row_number() OVER (PARTITION BY service_center ORDER BY scheduled_date) AS day_no
+    FROM {sql.APPOINTMENTS}
+    WHERE service_center IS NOT NULL AND bucket_ord IS NOT NULL
+      AND scheduled_date BETWEEN '{FIRST_BUSINESS_DAY}' AND '{LAST_BUSINESS_DAY}'
+    GROUP BY service_center, scheduled_date
+), played AS (
+    SELECT *, least(n, capacity_n) AS served_n, n AS booked, least(n, capacity_n) AS served FROM days WHERE day_no = 1
+    UNION ALL
+    SELECT d.*, least(d.n + booked - served, d.capacity_n) AS today, booked + d.n, served + today
+    FROM played p JOIN days d ON d.service_center = p.service_center AND d.day_no = p.day_no + 1)
+SELECT service_center, scheduled_date, n, capacity_n, served_n, booked - served AS waiting_n,
+       (SELECT min(scheduled_date) FROM played o
+        WHERE o.service_center = p.service_center AND o.served >= p.booked) AS cleared_on
+FROM played p"""

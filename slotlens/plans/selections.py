@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.operators import selections
+from slotlens.operators.rates import EMPTY_NOTICE, NO_TREND_NOTICE
 from slotlens.plans import sql_parts as sql
 from slotlens.sources.tables import read_appointments, read_table
 
@@ -73,6 +74,22 @@ def saved_filter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 SAVED_FILTER_TRENDS_SQL = f"SELECT * RENAME (grp AS filter_id) FROM {sql.trend(_SELECTED, 'filter_id')}"
 
 
+def saved_filter_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a saved selection lacks a chart: nothing matches it, or too few appointments to draw the trend."""
+    return selections.selection_notices(*_inputs(spark, data_dir))
+
+
+SAVED_FILTER_NOTICES_SQL = f"""
+SELECT filter_id, if(n = 0, 'no_appointments', 'no_trend') AS notice, n, reliable_band_n,
+       if(n = 0, '{EMPTY_NOTICE}', '{NO_TREND_NOTICE.format(30)}') AS message
+FROM (SELECT filter_id, coalesce(sum(band_n), 0)::BIGINT AS n,
+             (count(band) FILTER (band_n >= 30))::INT AS reliable_band_n
+      FROM saved_filters
+      LEFT JOIN (SELECT filter_id, band, count(*) AS band_n FROM {_SELECTED} GROUP BY ALL) USING (filter_id)
+      GROUP BY ALL)
+WHERE reliable_band_n < 2"""
+
+
 def saved_filter_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline, KPIs, caption and insights of every saved selection as text, ready to send to its owner."""
     return selections.selection_findings(*_inputs(spark, data_dir))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slotlens.functions.binning import BUCKETS
 from slotlens.functions.outcomes import CANCELLED, COMPLETED, RESCHEDULED, has_outcome
 from slotlens.operators.bookings import BOOKING_ID, EVENT_KEYS, current_appointments, latest_events
 from slotlens.operators.counts import bucket_label, count_rows, rounded_rate, tally_known
-from slotlens.operators.joins import Lookup
+from slotlens.operators.joins import with_ids
 from slotlens.schema import BUCKET_ORD, CHANNEL, OUTCOME, RATE, TYPE
 from slotlens.scratch import materialize
 from slotlens.sources.stored import MergedTable, StoredTable
@@ -22,12 +23,13 @@ class BookingMatrix:
     """The type-by-bucket matrix over the current state of all bookings.
 
     Each booking's present contribution is stored. When a newer event arrives, the matrix gets the new contribution
-    and the negative of the old one, so only the bookings of the batch are shuffled.
+    and the negative of the old one, so only the bookings of the batch are shuffled. They are stored in order of id,
+    so only the stretches that hold them are read, and a late event for an old booking adds just one such stretch.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self._bookings = MergedTable(spark, f"{output}/bookings", combine=latest_events)
+        self._bookings = MergedTable(spark, f"{output}/bookings", combine=latest_events, order_by=BOOKING_ID)
         self._cells = MergedTable(spark, f"{output}/cells", lambda rows: tally_known(rows, TYPE, BUCKET_ORD), "n > 0")
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +41,7 @@ class BookingMatrix:
         arrived = materialize(contributions.select(*EVENT_KEYS, TYPE, BUCKET_ORD, "n", "cancelled_n"))
         changes = arrived
         if self._bookings.exists():
-            before = materialize(self._stored_contributions(arrived.select(BOOKING_ID)))
+            before = materialize(self._bookings.read(lambda rows: with_ids(rows, arrived.select(BOOKING_ID))))
             taken_back = before.withColumns({"n": -F.col("n"), "cancelled_n": -F.col("cancelled_n")})
             changes = latest_events(before.unionByName(arrived)).unionByName(taken_back)
         # The matrix goes first: its change can only be worked out again while the bookings are still as they were.
@@ -47,13 +49,7 @@ class BookingMatrix:
         self._bookings.merge(arrived, batch)
 
     def read(self) -> DataFrame:
-        return self._cells.read().select(TYPE, bucket_label(), "n", "cancelled_n", rounded_rate().alias(RATE))
-
-    def _stored_contributions(self, ids: DataFrame) -> DataFrame:
-        """What the given bookings contribute so far. Their range of ids lets Parquet skip long-closed bookings."""
-        touched = Lookup(ids, [BOOKING_ID], lowest=F.min(BOOKING_ID), highest=F.max(BOOKING_ID))
-        in_range = F.col(BOOKING_ID).between(touched.metrics["lowest"], touched.metrics["highest"])
-        return self._bookings.read(lambda rows: touched.join(rows.where(in_range), "left_semi"))
+        return self._cells.read().select(TYPE, bucket_label(BUCKETS), "n", "cancelled_n", rounded_rate().alias(RATE))
 
 
 class DailyOutcomes:
