@@ -21,6 +21,7 @@ from slotlens.schema import BUCKET, BUCKET_ORD, CHANNEL, RATE, TYPE
 from slotlens.scratch import materialize
 
 FINDING_KEYS = (TYPE, CHANNEL, BUCKET_ORD)
+UNNAMED = "(unnamed)"
 
 _CELL = "{cell_type} at {cell_bucket}% utilization"
 _LOW_END = "{low_rate} of appointments are cancelled at {low_bucket}% utilization"
@@ -33,6 +34,7 @@ _FINDINGS = {
     },
     ("headline", "sub_line"): {
         "rises": "The peak is {cell_rate}, for " + _CELL + ".",
+        "one_bucket": "Only {low_bucket}% utilization is observed here, so workloads cannot be compared.",
         "always": "In this selection the busiest technicians see no more cancellations than the least busy.",
     },
     ("kpi", "total_appointments"): {"always": "Appointments: {total}"},
@@ -41,7 +43,8 @@ _FINDINGS = {
     ("kpi", "riskiest_cell"): {"always": "Riskiest combination: {cell_rate} (" + _CELL + ")"},
     ("caption", "matrix_caption"): {
         "rises": "Rates go up with workload and are highest for {cell_type}.",
-        "always": "Rates differ by workload and are highest for " + _CELL + ".",
+        "one_bucket": "At {cell_bucket}% utilization, the only workload here, the rate is highest for {cell_type}.",
+        "always": "Rates do not rise with workload overall and are highest for " + _CELL + ".",
     },
     ("insight", "workload_effect"): {
         "rises": _LOW_END + ", rising to {high_rate} at {high_bucket}%.",
@@ -58,6 +61,7 @@ _FINDINGS = {
     },
     ("insight", "bottom_line"): {
         "rises": "Overall {rate} of appointments are cancelled; fewer bookings at peak load is the first thing to try.",
+        "one_bucket": "Overall {rate} of appointments are cancelled; whether workload plays a part cannot be told.",
         "always": "Overall {rate} of appointments are cancelled; workload alone does not explain them.",
     },
 }
@@ -125,7 +129,7 @@ def _placeholders() -> dict[str, Column]:
         "rate": percent_text(RATE),
         "severity": F.col("severity"),
         "utilization": percent_text("avg_utilization_pct"),
-        "cell_type": F.col("riskiest_type"),
+        "cell_type": _shown(F.col("riskiest_type")),
         "cell_bucket": F.col("riskiest_bucket"),
         "cell_rate": percent_text("riskiest_rate"),
         "cell_n": count_text("riskiest_n"),
@@ -133,13 +137,18 @@ def _placeholders() -> dict[str, Column]:
         "high_bucket": effect["high_bucket"],
         "low_rate": percent_text(effect["low_rate"]),
         "high_rate": percent_text(effect["high_rate"]),
-        "worst_channel": channels["worst_channel"],
+        "worst_channel": _shown(channels["worst_channel"]),
         "worst_rate": percent_text(channels["worst_rate"]),
-        "best_channel": channels["best_channel"],
+        "best_channel": _shown(channels["best_channel"]),
         "best_rate": percent_text(channels["best_rate"]),
     }
 
 
+def _shown(name: Column) -> Column:
+    """An empty or blank name is a value like any other, but would leave a hole in its sentence."""
+    return F.when(name.rlike(r"(?U)\S"), name).otherwise(UNNAMED)
+
+
 def _fill(template: str) -> Column:
     """The template with each `{name}` replaced by the column of that name."""
     parts = []

@@ -93,6 +93,24 @@ def test_findings_lead_with_the_riskiest_cell_otherwise(spark):
     assert len(text) == 11 and all(text.values())
 
 
+def test_with_one_bucket_no_finding_compares_workloads(spark):
+    source = appointments(spark, group(12, 40, kind="", channel=" "), group(4, 40))
+    assert list(texts(findings(source)).values()) == [
+        "Cancellations peak at 30.0%, for (unnamed) at 40-60% utilization",
+        "Only 40-60% utilization is observed here, so workloads cannot be compared.",
+        "Appointments: 80",
+        "Cancellation rate: 20.0% (Watch)",
+        "Mean technician utilization: 50.0%",
+        "Riskiest combination: 30.0% ((unnamed) at 40-60% utilization)",
+        "At 40-60% utilization, the only workload here, the rate is highest for (unnamed).",
+        "20.0% of appointments are cancelled at 40-60% utilization, and there is no other workload to compare that "
+        "with.",
+        "(unnamed) at 40-60% utilization loses 30.0% of its 40 appointments, so it is the first place to add slack.",
+        "By channel, (unnamed) cancels most (30.0%) and Desk least (10.0%).",
+        "Overall 20.0% of appointments are cancelled; whether workload plays a part cannot be told.",
+    ]
+
+
 def test_findings_do_not_compare_a_channel_with_itself(spark):
     text = texts(findings(by_bucket(spark, (3, 4), None, None, (1, 4))))
     assert text["insight", "channel_effect"] == "The only channel here, Desk, has a rate of 50.0%."
