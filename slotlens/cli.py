@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotlens.jobs import dashboard, export, full_run, inbox_reports, load, publish, reload, scoring, summary, upsert
 from slotlens.models.outcomes import OutcomeModel
 from slotlens.operators.prepare import Selection
-from slotlens.operators.rates import fraction_by_bucket, kpi_summary
+from slotlens.operators.rates import kpi_summary
 from slotlens.plans import named_queries
 from slotlens.schema import APPOINTMENTS, BOOKING_EVENTS, GLOSSARY_TERMS, SchemaError, require_schema
 from slotlens.session import build_session, local_settings
@@ -71,7 +72,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the feed's bookings as the appointments CSV and show the cancelled fraction per bucket."""
-    return fraction_by_bucket(export.export_appointments(_events(spark, args), args.output).read())
+    return export.export_and_check(_events(spark, args), args.output)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the appointments as CSV in the output's folder "current", for any CSV reader, and show the row count."""
+    published = export.publish_csv(_appointments(spark, args), args.output)
+    return spark.sql("SELECT ? AS path, ? AS rows_written", args=[published.paths()[0], published.row_count()])
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,10 +133,14 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.from_summary:
         counts = summary.summary_table(spark, args.appointments).read()
         edition = dashboard.refresh_from_summary(counts, selection, args.output)
+    elif args.by_header:
+        edition, report = dashboard.refresh_from_inbox(open_inbox(spark, args.appointments), selection, args.output)
+        _show_refusals(replace(report, refused_files=edition.panel("refused_files")), args)
     else:
         edition = dashboard.refresh_dashboard(_appointments(spark, args), selection, args.output)
-    notice = edition.panel("notice")
-    return edition.panel("findings") if notice.isEmpty() else notice
+    if notice := edition.panel("notice").first():
+        print(notice.text)
+    return edition.panel("findings")
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -210,6 +221,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the source tables")
 
     add("export", _export, "events", "output")
+    add("publish", _publish, "appointments", "output")
     for reader in (
         add("load", _load, "inbox", "table"),
         add("center-report", _center_report, "inbox"),
@@ -222,7 +234,9 @@ def build_parser() -> ArgumentParser:
     add("run", _run, "events", "output").add_argument("--run-id", required=True, help="repeat an id to resume its run")
 
     refresh = add("dashboard", _dashboard, "appointments", "output")
-    refresh.add_argument("--from-summary", action="store_true", help="the source is a summary kept by merge-summary")
+    source = refresh.add_mutually_exclusive_group()
+    source.add_argument("--from-summary", action="store_true", help="the source is a summary kept by merge-summary")
+    source.add_argument("--by-header", action="store_true", help="the source is an inbox; bind its columns by name")
     for option in ("--centers", "--types", "--channels"):
         refresh.add_argument(option, nargs="*", help="the values to select; all if the option is left out")
 

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotlens import settings
 from slotlens.functions.numbers import half_even
+from slotlens.jobs.inbox_reports import tally_intake
 from slotlens.operators import matrix, rates
 from slotlens.operators.counts import MEASURES, SUMMARY_KEYS, count_rows
 from slotlens.operators.findings import findings, kpi_cards
 from slotlens.operators.prepare import Selection
 from slotlens.schema import APPOINTMENTS, BUCKET, CENTER, CHANNEL, RATE, TYPE, require_schema
-from slotlens.scratch import materialize
+from slotlens.scratch import materialize_measured, on_few_rows
+from slotlens.sources.inbox import Inbox, newest_files
+from slotlens.sources.intake import Intake, IntakeReport, all_columns_named
 from slotlens.sources.stored import Versions
 
 log = logging.getLogger(__name__)
 
-EMPTY_NOTICE = "The selection holds no appointments. Choose more centers, types or channels."
-
 # The headline, the KPI card and the heatmap all take their riskiest cell from `matrix.risk_order` on the same counts.
 _NETWORK_PANELS = {
     "kpis": kpi_cards,
@@ -33,7 +35,7 @@ _NETWORK_PANELS = {
     "trend": lambda counts: rates.trend_annotations(rates.rate_trend(counts)),
     "heatmap": matrix.heatmap_cells,
     "findings": findings,
-    "notice": lambda counts: rates.selection_status(counts).where("is_empty").select(F.lit(EMPTY_NOTICE).alias("text")),
+    "notice": lambda counts: rates.chart_notices(counts).select(F.col("message").alias("text")),
 }
 
 
@@ -55,41 +57,66 @@ class Dashboard:
         return self._spark.read.schema(T.StructType.fromJson(self._schemas[name])).parquet(f"{self.path}/{name}")
 
     def overview(self) -> DataFrame:
-        """The groups of all rate panels in one table, with the worst of each panel marked."""
+        """The groups of the bar charts and the heatmap in one table, with the worst of each panel marked."""
+        cells = self.panel("heatmap").withColumnsRenamed({TYPE: "item", "rate": RATE, "is_highest": "is_worst"})
+        stacked = self._stacked(bucket=self.panel("bucket_rates"), cell=cells)
+        return stacked.select("panel", "item", BUCKET, "n", RATE, "is_worst")
+
+    def chart_points(self) -> DataFrame:
+        """The overall rate and every point of the bar charts and the trend, each named by its `item`."""
+        stacked = self._stacked(
+            bucket=self.panel("bucket_rates").withColumnRenamed(BUCKET, "item"),
+            trend=self.panel("trend").withColumnsRenamed({"label": "item", "rate": RATE}),
+        )
+        return stacked.select("panel", F.coalesce("item", F.lit("all")).alias("item"), "n", RATE)
+
+    def _stacked(self, **more: DataFrame) -> DataFrame:
         groups = {
             "overall": self.panel("kpis")
             .where(F.col("total_appointments") > 0)
             .withColumns({"n": F.col("total_appointments"), RATE: half_even(F.col(RATE)), "is_worst": F.lit(True)}),
             "center": self.panel("center_rates").withColumnRenamed(CENTER, "item"),
             "channel": self.panel("channel_rates").withColumnRenamed(CHANNEL, "item"),
-            "bucket": self.panel("bucket_rates"),
-            "cell": self.panel("heatmap").withColumnsRenamed({TYPE: "item", "rate": RATE, "is_highest": "is_worst"}),
+            **more,
         }
-        stacked = reduce(
+        return reduce(
             lambda above, below: above.unionByName(below, allowMissingColumns=True),
             (rows.withColumn("panel", F.lit(name)) for name, rows in groups.items()),
         )
-        return stacked.select("panel", "item", BUCKET, "n", RATE, "is_worst")
 
 
 def refresh_dashboard(source: DataFrame, selection: Selection, output: str) -> Dashboard:
     """Compute all panels for `selection` from the appointments in `source` and replace the edition at `output`.
 
-    An empty selection gives a row in the `notice` panel and no findings. Raises `SchemaError` if `source` does not
-    have the six appointments columns.
+    The `notice` panel has a row if the trend cannot be drawn, or if the selection is empty and so has no findings.
+    Raises `SchemaError` if `source` does not have the six appointments columns.
     """
     return refresh_from_summary(count_rows(require_schema(source, APPOINTMENTS)), selection, output)
 
 
-def refresh_from_summary(summary: DataFrame, selection: Selection, output: str) -> Dashboard:
+def refresh_from_inbox(inbox: Inbox, selection: Selection, output: str) -> tuple[Dashboard, IntakeReport]:
+    """The same from the newest version of each CSV file, with its columns bound by name, and the account of its lines.
+
+    The edition has one more panel, `refused_files`, which tells the columns that each of those lacks.
+    """
+    intake = Intake(inbox.read_lines(), newest_files(inbox.files), all_columns_named)
+    summary, report = tally_intake(intake, *SUMMARY_KEYS, measures=MEASURES)
+    return refresh_from_summary(summary, selection, output, refused_files=intake.missing_columns), report
+
+
+def refresh_from_summary(summary: DataFrame, selection: Selection, output: str, **more_panels: DataFrame) -> Dashboard:
     """The same from additive counts, such as the stored summary, without reading any appointment."""
     spark = summary.sparkSession
-    counts = materialize(_panel_counts(summary, selection))
+    counts, measured = materialize_measured(_panel_counts(summary, selection), rows=F.count("*"))
+    # Counts that fit in one task give each panel without a shuffle and without storing anything in between.
+    are_few = measured["rows"] <= settings.rows_per_task(spark)
+    counts = counts.coalesce(1) if are_few else counts
     by_center, network = counts.where("is_selected AND by_center"), counts.where("is_selected AND NOT by_center")
     work = {
         "filter_options": (rates.dimension_values, counts),
         "center_rates": (lambda centers: rates.flag_worst(rates.rate_by_center(centers), CENTER), by_center),
         **{name: (compute, network) for name, compute in _NETWORK_PANELS.items()},
+        **{name: (lambda rows: rows, panel) for name, panel in more_panels.items()},
     }
 
     versions = Versions(spark, output)
@@ -97,7 +124,8 @@ def refresh_from_summary(summary: DataFrame, selection: Selection, output: str)
 
     def write_panel(name: str) -> dict:
         compute, panel_counts = work[name]
-        panel = compute(panel_counts)
+        with on_few_rows(are_few):
+            panel = compute(panel_counts)
         panel.write.parquet(f"{versions.path(folder)}/{name}")
         return panel.schema.jsonValue()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +15,16 @@ from slotlens.operators.rates import rank_centers, rate_by
 from slotlens.schema import BUCKET_ORD, CENTER, TYPE
 from slotlens.scratch import materialize_measured
 from slotlens.sources.inbox import Inbox, read_newest
-from slotlens.sources.intake import GOOD, VERDICTS, Intake, IntakeReport, counting_verdicts, good_rows, refused_lines
+from slotlens.sources.intake import (
+    GOOD,
+    VERDICTS,
+    Intake,
+    IntakeReport,
+    any_layout,
+    counting_verdicts,
+    good_rows,
+    refused_lines,
+)
 from slotlens.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -25,12 +35,12 @@ class InboxReport(NamedTuple):
     intake: IntakeReport
 
 
-def _tally_intake(intake: Intake, *keys: str) -> InboxReport:
+def tally_intake(intake: Intake, *keys: str, measures: Sequence[str] = ("n", "cancelled_n")) -> InboxReport:
     """Tally the good rows by `keys`, and count all other lines in the same pass."""
     is_good = F.col("verdict") == GOOD
     groups = tally(intake.lines, "verdict", *(F.when(is_good, F.col(key)).alias(key) for key in keys))
     counts, lines_by_verdict = materialize_measured(
-        groups.select("verdict", *keys, "n", "cancelled_n"),
+        groups.select("verdict", *keys, *measures),
         **{verdict: sum_if(F.col("verdict") == verdict, "n") for verdict in VERDICTS},
     )
     return InboxReport(counts.where(is_good), intake.report(lines_by_verdict))
@@ -38,13 +48,13 @@ def _tally_intake(intake: Intake, *keys: str) -> InboxReport:
 
 def center_report(inbox: Inbox, by_header: bool = False) -> InboxReport:
     """Each center's rate and position, highest first."""
-    counts, intake = _tally_intake(read_newest(inbox, by_header), CENTER)
+    counts, intake = tally_intake(read_newest(inbox, by_header), CENTER)
     return InboxReport(rank_centers(rate_by(counts, CENTER)), intake)
 
 
 def matrix_report(inbox: Inbox, by_header: bool = False) -> InboxReport:
     """The matrix of rates by appointment type and utilization bucket."""
-    counts, intake = _tally_intake(read_newest(inbox, by_header), TYPE, BUCKET_ORD)
+    counts, intake = tally_intake(read_newest(inbox, by_header), TYPE, BUCKET_ORD)
     return InboxReport(rate_pivot(counts), intake)
 
 
@@ -58,7 +68,7 @@ def quarantine_lines(lines: DataFrame, location: str) -> InboxReport:
 
 def read_all_layouts(lines: DataFrame, unread_location: str) -> DataFrame:
     """The good rows of files of any layout, bound by header name. The files left out are listed in a table."""
-    intake = Intake(lines, by_header=True)
+    intake = Intake(lines, accepts=any_layout)
     unread = StoredTable(lines.sparkSession, unread_location)
     unread.replace(intake.refused_files)
     log.info("%d files were not read; they are listed at %s", unread.row_count(), unread_location)

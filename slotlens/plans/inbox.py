@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.jobs import inbox_reports, load
+from slotlens.jobs.dashboard import refresh_from_inbox
 from slotlens.jobs.reload import InboxMirror
 from slotlens.operators import csv_audit
+from slotlens.operators.prepare import Selection
 from slotlens.operators.ranking import first_row
 from slotlens.operators.rates import rank_centers
 from slotlens.plans import sql_parts as sql
@@ -45,7 +47,7 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NAMED_FIELD = "nullif(fields[list_position(names, '{}')], '')"
-CSV_SCAN_BY_HEADER_SQL = f"""
+_NAMED_ROWS = f"""
 SELECT file_id, line_no, {_NAMED_FIELD.format("service_center")} AS service_center,
        {_NAMED_FIELD.format("appointment_type")} AS appointment_type, {_NAMED_FIELD.format("channel")} AS channel,
        try_cast(d AS DATE) AS scheduled_date, try_cast(u AS DOUBLE) AS technician_utilization_pct,
@@ -53,9 +55,29 @@ SELECT file_id, line_no, {_NAMED_FIELD.format("service_center")} AS service_cent
 FROM (SELECT *, string_split(header, ',') AS names, {_NAMED_FIELD.format("scheduled_date")} AS d,
              {_NAMED_FIELD.format("technician_utilization_pct")} AS u
       FROM {sql.SPLIT_LINES})
-WHERE line_no <> 1 AND list_unique(names) = len(names) AND len(fields) = len(names)
-  AND list_has_all(list_append(names, 'channel'), string_split('{sql.HEADER}', ','))
+WHERE line_no <> 1 AND len(fields) = len(names)
   AND (d IS NULL OR {sql.is_day("d")}) AND (u IS NULL OR {sql.is_number("u")})"""
+CSV_SCAN_BY_HEADER_SQL = f"""{_NAMED_ROWS}
+  AND list_unique(names) = len(names)
+  AND list_has_all(list_append(names, 'channel'), string_split('{sql.HEADER}', ','))"""
+
+
+def inbox_dashboard(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """Compute and store every panel straight from the inbox, binding columns by name, and return the charts' points."""
+    edition, _ = refresh_from_inbox(TableInbox.read(spark, data_dir), selection, new_folder(spark, "dashboard"))
+    return edition.chart_points()
+
+
+_FULLY_NAMED_ROWS = sql.labelled(f"""({_NAMED_ROWS}
+  AND list_bool_and([len([n FOR n IN names IF n = c]) = 1 FOR c IN string_split('{sql.HEADER}', ',')])
+  AND file_id IN (SELECT arg_max(file_id, (modified_at, file_id)) FROM csv_files GROUP BY file_path))""")
+INBOX_DASHBOARD_SQL = f"""
+SELECT panel, item, count(*) AS n, {sql.RATE} AS cancellation_rate_pct
+FROM (SELECT outcome_status, 'all' AS overall, service_center AS center, channel, utilization_bucket AS bucket,
+             format('{{}}-{{}}%', band * 10 - 10, band * 10) AS trend
+      FROM {_FULLY_NAMED_ROWS})
+UNPIVOT (item FOR panel IN (overall, center, channel, bucket, trend))
+GROUP BY ALL HAVING panel <> 'trend' OR n >= 30"""
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

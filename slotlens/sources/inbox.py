@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotlens.operators.joins import Lookup
+from slotlens.operators.joins import Lookup, with_ids
 from slotlens.operators.ranking import first_row
 from slotlens.scratch import materialize
 from slotlens.sources.csv_files import CsvTable
 from slotlens.sources.filesystem import Folder
-from slotlens.sources.intake import Intake
+from slotlens.sources.intake import Intake, any_layout, exact_header
 from slotlens.sources.stored import RECORDS_FOLDER
 from slotlens.sources.tables import file_stream, read_table
 
-_CSV_FILES_BELOW = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_CSV_FILES_BELOW = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_FILES_PER_SCAN = 20_000
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
 
 
 class Inbox(Protocol):
@@ -25,7 +30,7 @@ class Inbox(Protocol):
     """One row per version of a file: `file_id`, `file_path`, `modified_at`."""
 
     def read_lines(self, files: DataFrame | None = None) -> DataFrame:
-        """`file_id`, `line_no` and `line_text` of all files, or of at least the given rows of `self.files`."""
+        """`file_id`, `line_no` and `line_text` of all files, or of just the given rows of `self.files`."""
 
 
 @dataclass(frozen=True)
@@ -40,31 +45,34 @@ class TableInbox:
         return cls(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"))
 
     def read_lines(self, files: DataFrame | None = None) -> DataFrame:
-        """The lines within the files' range of ids, a filter by which Parquet skips the row groups of older files."""
-        if files is None:
-            return self.lines
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        return self.lines.where(F.col("file_id").between(lowest, highest))
+        return self.lines if files is None else with_ids(self.lines, files.select("file_id"))
 
 
 class FolderInbox:
-    """The `*.csv` files in and below a folder. A file gets a new id whenever its size or modification time changes."""
+    """The `*.csv` files, in any case, in and below a folder. A file gets a new id when its size or time changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         # In this order, a file that changes between the two listings is noted under its old id and read next time.
         listing = spark.read.options(**_CSV_FILES_BELOW).format("binaryFile").load(folder)
         self._text = spark.read.options(**_CSV_FILES_BELOW).text(folder)
-        self.files = listing.select(
+        filled = listing.select(
             _file_id(), F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified_at")
         )
+        # A scan passes over files of zero bytes, but a delivery that was cut to nothing has to be refused.
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
+        paths = listed.select(F.regexp_replace("uri", r"^(\w+:)///", "$1/").alias("file_path"))
+        empty = paths.join(filled, "file_path", "left_anti").withColumn("file_id", F.xxhash64("file_path"))
+        self.files = filled.unionByName(empty, allowMissingColumns=True)
 
     def read_lines(self, files: DataFrame | None = None) -> DataFrame:
-        """The lines of the files that are no older than the oldest of `files`. The others are not opened."""
+        """The ids of `files` prune the listing, a bounded group at a time, so that no other file is opened."""
         if files is None:
             return number_lines(_with_origin(self._text))
-        oldest = files.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-        return number_lines(_with_origin(self._text.where(is_recent)))
+        ids = (f"{row.file_id}L" for row in files.select("file_id").toLocalIterator())
+        scans = [self._text.where("false")]
+        while group := ", ".join(islice(ids, _FILES_PER_SCAN)):
+            scans.append(self._text.where(f"{_FILE_ID} IN ({group})"))
+        return number_lines(reduce(DataFrame.union, map(_with_origin, scans)))
 
 
 def open_inbox(spark: SparkSession, location: str) -> Inbox:
@@ -82,7 +90,7 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 def read_newest(inbox: Inbox, by_header: bool = False) -> Intake:
     """Check and type the newest version of every path in the inbox."""
-    return Intake(inbox.read_lines(), newest_files(inbox.files), by_header)
+    return Intake(inbox.read_lines(), newest_files(inbox.files), any_layout if by_header else exact_header)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -110,7 +118,7 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 
 def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").alias("file_id")
+    return F.expr(_FILE_ID).alias("file_id")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

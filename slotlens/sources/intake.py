@@ -7,7 +7,7 @@ huge file is spread over as many tasks as any other data.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,6 +29,27 @@ VERDICTS = (HEADER, GOOD, *REFUSALS)
 _CONVERTERS = {T.DateType(): to_day, T.DoubleType(): to_number}
 
 
+# Tells from the names in a file's line 1 whether the file is read.
+HeaderRule = Callable[[Column], Column]
+
+
+def exact_header(names: Column) -> Column:
+    """The six column names in order, and no others."""
+    return names == F.lit(list(APPOINTMENT_COLUMNS))
+
+
+def any_layout(names: Column) -> Column:
+    """Order is free, further columns are ignored and `channel` may be absent, but no name may come twice."""
+    required = F.lit([name for name in APPOINTMENT_COLUMNS if name != CHANNEL])
+    return (names == F.array_distinct(names)) & (F.size(F.array_except(required, names)) == 0)
+
+
+def all_columns_named(names: Column) -> Column:
+    """Each of the six names comes once, in any order and among any others."""
+    own = F.filter(names, lambda name: name.isin(*APPOINTMENT_COLUMNS))
+    return F.sort_array(own) == F.lit(sorted(APPOINTMENT_COLUMNS))
+
+
 @dataclass(frozen=True)
 class IntakeReport:
     """What became of the files and their lines. The counts in `lines_by_verdict` add up to all lines read."""
@@ -55,15 +76,13 @@ class IntakeReport:
 class Intake:
     """CSV lines (`file_id`, `line_no`, `line_text`) read against the declared appointments schema.
 
-    A file is accepted if its line 1 is exactly the six column names in order. With `by_header`, columns are bound by
-    name instead: order is free, further columns are ignored and `channel` may be absent, but no name may come twice.
-    If `files` is given, only the lines of those files are read, and one without lines counts as refused.
+    A file is accepted if it has a line 1 that `accepts` agrees with, and its columns are then bound by name. If `files`
+    is given, only the lines of those files are read, and one without lines counts as refused.
     """
 
-    def __init__(self, lines: DataFrame, files: DataFrame | None = None, by_header: bool = False):
-        layouts = _layouts(lines, by_header)
-        if files is not None:
-            layouts = files.select("file_id").join(layouts, "file_id", "left")
+    def __init__(self, lines: DataFrame, files: DataFrame | None = None, accepts: HeaderRule = exact_header):
+        file_ids = lines.select("file_id").distinct() if files is None else files.select("file_id")
+        layouts = file_ids.join(header_layouts(lines, accepts), "file_id", "left")
         self._files = files
         self._layouts = Lookup(layouts, ["file_id"], refused=F.count_if(F.isnull("width")))
         self.lines = _with_verdict(self._layouts.join(lines)).select(*lines.columns, "verdict", *APPOINTMENT_COLUMNS)
@@ -78,6 +97,13 @@ class Intake:
     def refused_files(self) -> DataFrame:
         return self.files.where(~F.col("accepted")).drop("accepted")
 
+    @property
+    def missing_columns(self) -> DataFrame:
+        """The refused files, each with the `missing_columns` that its header does not name."""
+        absent = (F.when(F.coalesce(f"{name}_at", F.lit(-1)) < 0, name) for name in APPOINTMENT_COLUMNS)
+        missing = self._layouts.table.select("file_id", F.array_compact(F.array(*absent)).alias("missing_columns"))
+        return self.refused_files.join(missing, "file_id")
+
     def report(self, lines_by_verdict: Mapping[str, int]) -> IntakeReport:
         """Log and return the account of this intake, given the line counts from the pass that read it."""
         report = IntakeReport(
@@ -128,20 +154,13 @@ def _evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def _layouts(lines: DataFrame, by_header: bool) -> DataFrame:
-    """Per file, the `width` of its records and the index of each column in them. All null for a refused file."""
-    text = F.col("line_text")
-    names = header_names(text)
-    if by_header:
-        required = F.lit([name for name in APPOINTMENT_COLUMNS if name != CHANNEL])
-        accepted = (names == F.array_distinct(names)) & (F.size(F.array_except(required, names)) == 0)
-    else:
-        accepted = text == HEADER_LINE
-    headers = lines.select("file_id", F.when((F.col("line_no") == 1) & accepted, names).alias("names"))
-    indexes = {name: (F.array_position("names", name) - 1).cast("int") for name in APPOINTMENT_COLUMNS}
-    return headers.groupBy("file_id").agg(
-        F.max(F.array_size("names")).alias("width"),
-        *(F.max(index).alias(f"{name}_at") for name, index in indexes.items()),
+def header_layouts(lines: DataFrame, accepts: HeaderRule = exact_header) -> DataFrame:
+    """Per file with a line 1: the `width` of its records, null if it is refused, and the index of each column."""
+    names = header_names(F.col("line_text"))
+    return lines.where(F.col("line_no") == 1).select(
+        "file_id",
+        F.when(accepts(names), F.array_size(names)).alias("width"),
+        *((F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in APPOINTMENT_COLUMNS),
     )
 
 

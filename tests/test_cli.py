@@ -47,6 +47,12 @@ def test_a_folder_is_mirrored_and_its_refused_lines_name_their_file(run, tmp_pat
 def test_a_single_file_with_its_own_column_order_is_read_by_header(run, tmp_path):
     (tmp_path / "own.csv").write_text(",".join(reversed(HEADER_LINE.split(","))) + "\nCancelled,50,,c,b,Town\n")
     assert re.search(r"Town\| +100.0", run("center-report", tmp_path / "own.csv", "--by-header"))
+    shown = run("dashboard", tmp_path / "own.csv", tmp_path / "dashboard", "--by-header")
+    assert "1 good" in shown and "trend cannot be drawn" in shown and "Appointments: 1" in shown
+
+
+def test_publishing_tells_the_path_and_the_rows_written(run, small_data, tmp_path):
+    assert re.search(r"/current\| +10000\|", run("publish", f"{small_data}/appointments.parquet", tmp_path))
 
 
 def test_a_query_result_can_be_saved_whole(spark, run, small_data, tmp_path):

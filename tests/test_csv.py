@@ -12,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
+from slotlens.jobs.export import publish_csv
 from slotlens.jobs.inbox_reports import quarantine_lines, read_all_layouts
 from slotlens.sources.csv_files import csv_export, csv_scan
 from slotlens.sources.inbox import FolderInbox
 from slotlens.sources.intake import HEADER_LINE, Intake, good_rows
 from slotlens.sources.stored import StoredTable
-from tests.builders import DAY, appointment, appointments, bag, csv_lines, group, rows
+from tests.builders import DAY, NAN, appointment, appointments, bag, csv_lines, group, rows
 
 SWAPPED_HEADER = HEADER_LINE.replace("appointment_type,channel", "channel,appointment_type")
 
@@ -124,6 +125,22 @@ def test_the_export_is_in_date_order_and_splits_a_crowded_day(spark, as_if_large
     assert max(map(len, files)) < 450
 
 
+def test_any_reader_finds_only_the_latest_export_at_a_fixed_path(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    publish_csv(appointments(spark, group(0, 5, center="earlier")), str(tmp_path))
+    publish_csv(appointments(spark, group(1, 3, load=NAN)), str(tmp_path))
+    texts = [path.read_text() for path in (tmp_path / "current").rglob("*.csv")]
+    records = [tuple(record.values()) for text in texts for record in csv.DictReader(io.StringIO(text))]
+    assert Counter(records) == Counter(group(1, 3, day="2025-03-01", load=""))
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True, pathGlobFilter="*.csv").count() == 3
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_file_without_a_first_line_is_refused(spark):
+    intake = Intake(csv_lines(spark, {1: ["lost", HEADER_LINE, "a,b,c,,,d"]}).where("line_no > 1"))
+    assert bag(intake.lines, "verdict") == {("bad_header",): 2} and rows(intake.refused_files) == [(1,)]
+
+
 def test_a_scan_refuses_a_reordered_header_unless_it_infers_the_schema(spark, tmp_path):
     (tmp_path / "old.csv").write_text(f"{SWAPPED_HEADER}\nA,Desk,Check,2025-03-01,5.5,x\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):

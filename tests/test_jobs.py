@@ -1,17 +1,21 @@
 """What the batch jobs leave behind, also after a stop or a second run."""
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from slotlens.jobs import dashboard, full_run, load, publish, summary, upsert
 from slotlens.jobs.reload import InboxMirror
 from slotlens.operators.prepare import Selection
-from slotlens.operators.rates import kpi_summary
+from slotlens.operators.rates import EMPTY_NOTICE, kpi_summary
 from slotlens.schema import APPOINTMENTS, CENTER, GLOSSARY_TERMS, OUTCOME, TYPE, SchemaError
-from slotlens.sources.inbox import FolderInbox
+from slotlens.sources.catalog import read_stored
+from slotlens.sources.inbox import FolderInbox, TableInbox
 from slotlens.sources.intake import HEADER_LINE
 from slotlens.sources.stored import StoredTable
 from tests.builders import appointment, appointments, bag, event, events, frame, group, inbox, rows, write_parquet
@@ -46,7 +50,8 @@ def test_the_load_takes_each_paths_newest_file_and_reports_the_rest(spark, tmp_p
 
 
 def test_the_dashboard_stores_every_panel_and_names_one_riskiest_cell(spark, tmp_path):
-    source = appointments(spark, group(3, 30), group(9, 30, kind="Tow"), group(30, 30, kind="Rim", channel="Van"))
+    selected = group(3, 30, load=45.0), group(9, 30, kind="Tow", load=55.0)
+    source = appointments(spark, *selected, group(30, 30, kind="Rim", channel="Van"))
     edition = dashboard.refresh_dashboard(source, Selection(channels=["Desk"]), str(tmp_path))
     assert [name for name in edition.panel_names if edition.panel(name).isEmpty()] == ["notice"]
     assert {"Van", "Rim"} < {row.value for row in edition.panel("filter_options").collect()}
@@ -62,10 +67,41 @@ def test_a_refresh_sees_a_changed_source_and_an_empty_selection_leaves_only_a_no
         write_parquet(source, APPOINTMENTS, group(1, 2, center=center))
         dashboard.refresh_dashboard(spark.read.parquet(str(source)), selection, output)
     edition = dashboard.Dashboard(spark, output)
-    assert rows(edition.panel("notice")) == [(dashboard.EMPTY_NOTICE,)]
+    assert rows(edition.panel("notice")) == [(EMPTY_NOTICE,)]
     assert edition.panel("findings").isEmpty() and edition.overview().isEmpty()
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_single_band_gives_findings_and_a_notice_that_there_is_no_trend(spark, request, tmp_path, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    source = appointments(spark, group(3, 30), *(group(0, 4, center=f"{i}", load=90.0) for i in range(7)))
+    edition = dashboard.refresh_dashboard(source, Selection(), str(tmp_path))
+    assert "trend cannot be drawn" in edition.panel("notice").first().text and edition.panel("findings").count() == 11
+
+
+def test_a_refresh_takes_few_jobs(spark, small_data, tmp_path):
+    source = spark.read.parquet(f"{small_data}/appointments.parquet")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    dashboard.refresh_dashboard(source, Selection(), str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 10 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) <= 30
+
+
+def test_the_inbox_dashboard_binds_by_name_and_tells_what_refused_files_lack(spark, tmp_path):
+    reordered = ["note,note," + ",".join(reversed(HEADER_LINE.split(","))), "x,y,Completed,50,,Van,Tow,B", "too,short"]
+    lacking = [HEADER_LINE.replace("channel,", ""), "C,Check,,50,Cancelled"]
+    delivered = inbox(spark, (1, "a", csv_file("old")), (2, "a", csv_file("A")), (3, "b", reordered), (4, "c", lacking))
+    edition, report = dashboard.refresh_from_inbox(delivered, Selection(), str(tmp_path))
+    assert sorted(rows(edition.chart_points().where("panel IN ('overall', 'center')"))) == [
+        ("center", "A", 1, 100.0),
+        ("center", "B", 1, 0.0),
+        ("overall", "all", 2, 50.0),
+    ]
+    assert rows(edition.panel("refused_files"), "file_path", "missing_columns") == [("c", ["channel"])]
+    assert (report.refused_file_n, report.refused_line_n) == (1, 3)
+
+
 def test_the_dashboard_refuses_a_source_without_all_six_columns(spark, tmp_path):
     with pytest.raises(SchemaError, match="channel"):
         dashboard.refresh_dashboard(appointments(spark).drop("channel"), Selection(), str(tmp_path))
@@ -127,6 +163,35 @@ def test_a_stopped_sync_of_a_folder_neither_loses_nor_doubles_rows(spark, tmp_pa
     assert sorted(rows(mirror.read(), CENTER)) == [("A2",), ("A2",), ("B",)]
 
 
+def test_a_sync_reads_no_line_between_the_lowest_and_the_highest_changed_id(spark, tmp_path):
+    unchanged = [(i, f"{i}.csv", csv_file("same")) for i in range(2, 9)]
+    mirror = InboxMirror(spark, str(tmp_path))
+    mirror.sync(inbox(spark, *unchanged))
+    later = inbox(spark, (1, "low.csv", csv_file("low")), *unchanged, (9, "high.csv", csv_file("high")))
+    text = F.when(F.col("file_id").between(2, 8), F.raise_error("read again")).otherwise(F.col("line_text"))
+    guarded = TableInbox(later.files, later.lines.checkpoint().withColumn("line_text", text))
+    assert bag(mirror.sync(guarded), "action") == {("unchanged",): 7, ("loaded",): 2}
+
+
+def test_a_sync_of_a_folder_opens_only_changed_files_and_refuses_empty_ones(spark, tmp_path):
+    folder, mirror = tmp_path / "in box", InboxMirror(spark, str(tmp_path / "mirror"))
+    folder.mkdir()
+    for name in ("same.csv", "cut 100%.csv"):
+        (folder / name).write_text("\n".join(csv_file(name)))
+    mirror.sync(FolderInbox(spark, str(folder)))
+
+    (folder / "cut 100%.csv").write_text("")
+    (folder / "OLD.CSV").write_text("\n".join(csv_file("old")))
+    os.utime(folder / "OLD.CSV", (1000, 1000))
+    listed = FolderInbox(spark, str(folder))
+    listed.files = listed.files.checkpoint()
+    # Any attempt to open the unchanged file now fails.
+    (folder / "same.csv").unlink()
+    actions = {Path(path).name: action for path, action in rows(mirror.sync(listed), "file_path", "action")}
+    assert actions == {"same.csv": "unchanged", "cut%20100%25.csv": "refused", "OLD.CSV": "loaded"}
+    assert sorted(rows(mirror.read(), CENTER)) == [("cut 100%.csv",), ("old",), ("same.csv",)]
+
+
 def test_the_upsert_resumes_and_never_lets_a_late_older_event_win(spark, tmp_path):
     january, february = datetime(2025, 1, 10), datetime(2025, 2, 10)
     feed = [
@@ -169,9 +234,9 @@ def test_the_summary_stays_readable_through_a_stop_and_ignores_replays(spark, tm
 def test_scorecards_lie_in_one_folder_per_region_and_replace_earlier_ones(spark, tmp_path):
     for centers in (["Gone, QQ"], ["A, NA", "B, NA", "c, xx", "D, XX\n"]):
         publish.publish_scorecards(appointments(spark, [appointment(center=name) for name in centers]), str(tmp_path))
-    table = StoredTable(spark, tmp_path)
-    assert {path.name for path in Path(table.paths()[0]).glob("region=*")} == {"region=NA", "region=unknown"}
-    assert bag(table.read(), "region") == {("NA",): 2, ("unknown",): 2}
+    assert {path.name for path in tmp_path.glob("current/region=*")} == {"region=NA", "region=unknown"}
+    assert bag(read_stored(spark, str(tmp_path)), "region") == {("NA",): 2, ("unknown",): 2}
+    assert Counter(pq.read_table(tmp_path / "current")["region"].to_pylist()) == {"NA": 2, "unknown": 2}
 
 
 def test_the_standardized_copy_keeps_every_row_and_every_unmatched_value(spark, tmp_path):

@@ -7,6 +7,8 @@ import pytest
 
 from slotlens import scratch
 from slotlens.plans import centers, dashboard, inbox, preparation, selections, workload
+from slotlens.sources.intake import header_layouts
+from slotlens.sources.tables import read_table
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -32,6 +34,11 @@ def test_a_selection_reaches_the_scan(plan_of):
     assert all(f"In({column}" in pushed for column in ("service_center", "appointment_type", "channel"))
 
 
+def test_headers_are_found_by_a_filter_that_reaches_the_scan(plan_of):
+    plan = plan_of(lambda spark, data_dir: header_layouts(read_table(spark, data_dir, "csv_lines")))
+    assert "EqualTo(line_no,1)" in re.search(r"PushedFilters: .*", plan).group()
+
+
 @pytest.mark.parametrize("query", [preparation.label_appointments, preparation.conform_bookings])
 def test_row_by_row_steps_do_not_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
