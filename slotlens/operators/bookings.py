@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions.numbers import half_even, percent
-from slotlens.functions.outcomes import is_cancelled
-from slotlens.operators.counts import known
+from slotlens.functions.outcomes import CANCELLED, is_cancelled, severity_of
+from slotlens.operators.counts import known, sum_if
 from slotlens.operators.joins import Lookup
 from slotlens.operators.prepare import conform
 from slotlens.operators.ranking import first_row
-from slotlens.schema import CENTER, DATE, OUTCOME, UTILIZATION
-from slotlens.scratch import materialize
+from slotlens.schema import CENTER, CHANNEL, DATE, OUTCOME, UTILIZATION
+from slotlens.scratch import materialize, materialize_measured
 
 BOOKING_ID = "booking_id"
 EVENT_KEYS = (BOOKING_ID, "changed_at", "event_id")
@@ -38,25 +39,99 @@ def current_appointments(events: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def cancellation_notice(events: DataFrame, short_notice: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per center, the cancelled bookings and how many of them came too close to their slot to fill it again.
 
-    Notice runs from a booking's first cancellation, so that a later edit does not shorten it, to its latest slot.
-    Bookings whose cancellation was taken back, or that have no slot, are left out.
+    Notice runs to a booking's latest slot from the cancellation that stands: the first one after its last event of any
+    other kind. So a later edit does not shorten it, and one that was taken back does not lengthen it. Bookings that are
+    no longer cancelled, or that have no slot, are left out.
     """
-    state = F.struct(CENTER, "scheduled_at", OUTCOME)
-    is_short = F.col("scheduled_at") < F.col("cancelled_at") + F.lit(short_notice)
-    return (
+    cancelled = (
         events.groupBy(BOOKING_ID)
         .agg(
-            F.max_by(state, F.struct("changed_at", "event_id")).alias("latest"),
-            F.min(F.when(is_cancelled(), F.col("changed_at"))).alias("cancelled_at"),
+            F.max_by(F.struct(CENTER, "scheduled_at", OUTCOME), _event_order()).alias("latest"),
+            F.max(F.when(~is_cancelled(), _event_order())).alias("last_standing"),
         )
-        .select("latest.*", "cancelled_at")
+        .select(BOOKING_ID, "latest.*", "last_standing")
         .where(is_cancelled() & known(CENTER, "scheduled_at"))
+    )
+    return (
+        Lookup(cancelled.drop(OUTCOME), [BOOKING_ID])
+        .join(events.where(F.col(OUTCOME) == CANCELLED).select(*EVENT_KEYS))
+        .where(F.col("last_standing").isNull() | (_event_order() > F.col("last_standing")))
+        .groupBy(BOOKING_ID, CENTER, "scheduled_at")
+        .agg((F.col("scheduled_at") < F.min("changed_at") + F.lit(short_notice)).alias("is_short"))
         .groupBy(CENTER)
-        .agg(F.count("*").alias("cancelled_n"), F.count_if(is_short).alias("short_notice_n"))
+        .agg(F.count("*").alias("cancelled_n"), F.count_if("is_short").alias("short_notice_n"))
         .withColumn("short_notice_pct", half_even(percent("short_notice_n", "cancelled_n")))
     )
 
 
+def booking_survival(events: DataFrame) -> DataFrame:
+    """Per channel and age in days, the share of bookings still open and the share cancelled by then (Aalen-Johansen).
+
+    A closed booking's age runs from its first change to its last. An open one is at risk up to the feed's last change
+    and says nothing about the time after that, so it is not mistaken for one that was kept.
+    """
+    day, is_closed = F.col("changed_at").cast("date"), F.col(OUTCOME).isNotNull()
+    spans, feed = materialize_measured(
+        events.groupBy(BOOKING_ID)
+        .agg(
+            F.max_by(F.struct(CHANNEL, is_closed.alias("closed"), is_cancelled().alias("hit")), _event_order()),
+            F.min(day),
+            F.max(day),
+        )
+        .toDF(BOOKING_ID, "latest", "first_day", "last_day")
+        .select("latest.*", "first_day", "last_day")
+        .groupBy(CHANNEL, "closed", "hit", "first_day", "last_day")
+        .count(),
+        last_day=F.max(F.unix_date("last_day")),
+    )
+    age = F.when(F.col("closed"), F.unix_date("last_day")).otherwise(feed["last_day"]) - F.unix_date("first_day")
+    by_age = Window.partitionBy(CHANNEL).orderBy("age_days")
+    at_risk_n, open_before = F.col("at_risk_n"), F.lag("open_share", default=1.0).over(by_age)
+    return (
+        spans.where(known(CHANNEL))
+        .groupBy(CHANNEL, age.alias("age_days"))
+        .agg(
+            F.sum("count").alias("at_risk_n"),
+            sum_if(F.col("closed"), "count").alias("closed_n"),
+            sum_if(F.col("hit"), "count").alias("cancelled_n"),
+        )
+        .withColumn("at_risk_n", F.sum(at_risk_n).over(Window.partitionBy(CHANNEL).orderBy(F.desc("age_days"))))
+        .withColumn("open_share", F.product((at_risk_n - F.col("closed_n")) / at_risk_n).over(by_age))
+        .withColumn("cancelled_share", F.col("cancelled_n") / at_risk_n * open_before)
+        .withColumn("cancelled_share", F.sum("cancelled_share").over(by_age))
+    )
+
+
+def report_restatements(events: DataFrame, report_dates: Sequence[date], days: int = 90) -> DataFrame:
+    """Each center's bookings over the `days` up to each report date: as `reported` on that day, and as `final` now.
+
+    One aggregation finds every booking's state at all report dates, from the events that had been received by each.
+    """
+    state = F.struct(CENTER, F.col("scheduled_at").cast("date").alias(DATE), is_cancelled().alias("hit"))
+    received = F.col("received_at").cast("date")
+    reported = F.array(*(F.max_by(state, F.when(received <= day, _event_order())) for day in report_dates))
+    is_reported = F.col("view") == 0
+    figures = []
+    for view, in_view in (("reported", is_reported), ("final", ~is_reported)):
+        n, cancelled_n = F.count_if(in_view), F.count_if(in_view & F.col("hit"))
+        named = {"n": n, "cancelled_n": cancelled_n, "severity": severity_of(percent(cancelled_n, n))}
+        figures += [column.alias(f"{view}_{name}") for name, column in named.items()]
+    return (
+        events.groupBy(BOOKING_ID)
+        .agg(reported.alias("reported"), F.max_by(state, _event_order()).alias("final"))
+        .select("final", F.inline(F.arrays_zip(F.lit(list(report_dates)).alias("report_date"), "reported")))
+        .select("report_date", F.posexplode(F.array("reported", "final")).alias("view", "state"))
+        .select("report_date", "view", "state.*")
+        .where(known(CENTER) & F.datediff("report_date", DATE).between(0, days - 1))
+        .groupBy("report_date", CENTER)
+        .agg(*figures)
+    )
+
+
+def _event_order() -> Column:
+    return F.struct("changed_at", "event_id")
+
+
 def reschedule_chains(events: DataFrame) -> DataFrame:
     """One row per booking that starts a chain of rebookings, with the chain's size, depth and last booking.
 
@@ -96,26 +171,26 @@ def _paths_to_start(links: DataFrame) -> DataFrame:
 
     In each pass a link takes over the pointer of its ancestor, which doubles its reach, so a chain of a million
     bookings takes twenty passes. An ancestor without a link of its own is a start. Depths in a chain have no gaps, so
-    once a pass brings no further link to a start, only loops are left.
+    once a pass brings no further link to a start, only loops are left. Links that have arrived are set aside, and stay
+    among the pointers only for as long as an open link points at them.
     """
-    link = F.struct(OUTCOME, "ancestor", "hops", "at_start").alias("link")
+    pointer = F.col(BOOKING_ID).alias("ancestor"), F.struct("ancestor", "hops", "at_start").alias("link")
     moved_pointer = (
         F.coalesce("link.ancestor", "ancestor").alias("ancestor"),
         (F.col("hops") + F.coalesce("link.hops", F.lit(0))).alias("hops"),
         F.coalesce("link.at_start", F.lit(True)).alias("at_start"),
     )
-    arrived = -1
+    links = materialize(links, as_table=True)
+    offered, arrived = links.select(*pointer), []
     while True:
-        pointers = Lookup(
-            links.select(F.col(BOOKING_ID).alias("ancestor"), link),
-            ["ancestor"],
-            as_table=True,
-            arrived=F.count_if("link.at_start"),
-        )
-        links = pointers.table.select(F.col("ancestor").alias(BOOKING_ID), "link.*")
-        if pointers.metrics["arrived"] in (arrived, pointers.metrics["rows"]):
-            return links.where("at_start")
-        arrived = pointers.metrics["arrived"]
+        needed = offered.join(links.select("ancestor").distinct(), "ancestor", "left_semi")
+        pointers = Lookup(needed, ["ancestor"], as_table=True)
         # Once the pointers are broadcast, following them a few more times costs next to nothing.
-        for _ in range(3 if pointers.is_small else 1):
+        for _ in range(4 if pointers.is_small else 1):
             links = pointers.join(links, "left").select(BOOKING_ID, OUTCOME, *moved_pointer)
+        moved, counts = materialize_measured(links, as_table=True, rows=F.count("*"), arrived=F.count_if("at_start"))
+        arrived.append(moved.where("at_start"))
+        if counts["arrived"] in (0, counts["rows"]):
+            return reduce(DataFrame.union, arrived)
+        links = moved.where("NOT at_start")
+        offered = moved.select(*pointer).union(pointers.table.where("link.at_start"))

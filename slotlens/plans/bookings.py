@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlens.jobs.export import export_appointments
+from slotlens.jobs.export import export_and_check
 from slotlens.jobs.full_run import run_reports
 from slotlens.jobs.upsert import upsert_by_month
 from slotlens.operators import bookings
-from slotlens.operators.rates import fraction_by_bucket
 from slotlens.plans import sql_parts as sql
 from slotlens.scratch import new_folder
 from slotlens.sources.tables import read_events
 
+MONTH_ENDS = tuple(date(2025, month + 1, 1) - timedelta(days=1) for month in range(1, 7))
+
 
 def booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed month by month into a stored table, and return each booking's current state from it."""
@@ -33,11 +37,61 @@ SELECT service_center, count(*) AS cancelled_n,
        {sql.half_even("short_notice_n / cancelled_n * 100")} AS short_notice_pct
 FROM {sql.LATEST_EVENTS}
 JOIN (SELECT booking_id, min(changed_at) AS cancelled_at
-      FROM booking_events WHERE outcome_status = 'Cancelled' GROUP BY ALL) USING (booking_id)
+      FROM (FROM booking_events
+            QUALIFY bool_and(outcome_status IS NOT DISTINCT FROM 'Cancelled')
+                    OVER (PARTITION BY booking_id ORDER BY changed_at DESC, event_id DESC))
+      GROUP BY ALL) USING (booking_id)
 WHERE outcome_status = 'Cancelled' AND service_center IS NOT NULL AND scheduled_at IS NOT NULL
 GROUP BY service_center"""
 
 
+def booking_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each channel's chance of a cancellation builds up in the days after booking, allowing for open bookings."""
+    return bookings.booking_survival(read_events(spark, data_dir))
+
+
+BOOKING_SURVIVAL_SQL = f"""
+WITH aged AS (
+    SELECT channel, outcome_status,
+           (if(outcome_status IS NULL, max(last_day) OVER (), last_day) - first_day)::INT AS age_days
+    FROM {sql.LATEST_EVENTS}
+    JOIN (SELECT booking_id, min(changed_at)::DATE AS first_day, max(changed_at)::DATE AS last_day
+          FROM booking_events GROUP BY ALL) USING (booking_id)
+), ages AS (
+    SELECT channel, age_days,
+           (SELECT count(*) FROM aged o WHERE o.channel = a.channel AND o.age_days >= a.age_days) AS at_risk_n,
+           count(outcome_status) AS closed_n, {sql.HITS} AS cancelled_n
+    FROM aged a WHERE channel IS NOT NULL GROUP BY channel, age_days)
+SELECT * EXCLUDE (open_before), open_before * (at_risk_n - closed_n) / at_risk_n AS open_share,
+       sum(open_before * cancelled_n / at_risk_n) OVER (PARTITION BY channel ORDER BY age_days) AS cancelled_share
+FROM (SELECT *, coalesce(product((at_risk_n - closed_n) / at_risk_n) OVER (
+                    PARTITION BY channel ORDER BY age_days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                ), 1) AS open_before
+      FROM ages)"""
+
+
+def report_restatements(spark: SparkSession, data_dir: str, report_dates: Sequence[date] = MONTH_ENDS) -> DataFrame:
+    """Each month end's 90-day center report as it was known then, next to what later events have made of it."""
+    return bookings.report_restatements(read_events(spark, data_dir), report_dates)
+
+
+REPORT_RESTATEMENTS_SQL = f"""
+WITH views AS (
+    SELECT report_date, is_final, service_center, scheduled_at, outcome_status = 'Cancelled' AS hit
+    FROM booking_events, (SELECT last_day(make_date(2025, range, 1)) AS report_date FROM range(1, 7)),
+         (VALUES (false), (true)) AS kinds(is_final)
+    WHERE is_final OR received_at::DATE <= report_date
+    QUALIFY row_number() OVER (
+        PARTITION BY report_date, is_final, booking_id ORDER BY changed_at DESC, event_id DESC) = 1)
+SELECT report_date, service_center,
+       count(*) FILTER (NOT is_final) AS reported_n, count(*) FILTER (NOT is_final AND hit) AS reported_cancelled_n,
+       {sql.severity("reported_cancelled_n / nullif(reported_n, 0) * 100")} AS reported_severity,
+       count(*) FILTER (is_final) AS final_n, count(*) FILTER (is_final AND hit) AS final_cancelled_n,
+       {sql.severity("final_cancelled_n / nullif(final_n, 0) * 100")} AS final_severity
+FROM views WHERE service_center IS NOT NULL AND scheduled_at::DATE BETWEEN report_date - 89 AND report_date
+GROUP BY report_date, service_center"""
+
+
 def reschedule_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescheduled bookings followed through all their rebookings, to how the visit finally ends."""
     return bookings.reschedule_chains(read_events(spark, data_dir))
@@ -58,7 +112,7 @@ QUALIFY depth > 0 AND row_number() OVER (PARTITION BY first_booking_id ORDER BY
 
 def export_appointments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the bookings as the appointments CSV, and check on the export that cancellations climb with workload."""
-    return fraction_by_bucket(export_appointments(read_events(spark, data_dir), new_folder(spark, "export")).read())
+    return export_and_check(read_events(spark, data_dir), new_folder(spark, "export"))
 
 
 EXPORT_APPOINTMENTS_CSV_SQL = sql.bucket_fractions(sql.BOOKINGS)
