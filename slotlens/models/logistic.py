@@ -1,7 +1,8 @@
 """One logistic curve of cancellation on utilization per center, all fitted at once.
 
 Newton's method needs only six sums per center and pass. Spark adds them up over the distinct pairs of center and
-utilization, so no center's rows ever meet in one task, and centers drop out as they converge.
+utilization, so no center's rows ever meet in one task, and centers drop out as they converge. Their points are set
+aside whenever that halves the centers left to scan.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def center_logistic_fits(
     )
     state, finished = _first_guess(points, min_n), []
     sums, update = _likelihood_sums(), _next_state(tolerance)
+    stored_centers = 0
     for _ in range(max_passes):
         fits = Lookup(state, [CENTER], open=F.count_if(~F.col("converged")))
         finished.append(fits.table.where("converged"))
@@ -45,6 +47,10 @@ def center_logistic_fits(
                 F.exp(10 * F.col("slope") / F.col("span")).alias("odds_ratio_per_10"),
                 (100 * _sigmoid(F.col("level") + F.col("slope") * _scaled(F.lit(80)))).alias("fitted_rate_at_80"),
             )
+        stored_centers = max(stored_centers, fits.metrics["rows"])
+        if 2 * fits.metrics["open"] <= stored_centers:
+            points = materialize(fits.join(points).where(~F.col("converged")).select(*points.columns))
+            stored_centers = fits.metrics["open"]
         open_points = fits.join(points).where(~F.col("converged"))
         state = open_points.groupBy(*state.columns).agg(*sums).withColumns(update).select(*state.columns)
     raise RuntimeError(f"{fits.metrics['open']} centers did not converge in {max_passes} passes")

@@ -1,191 +1,35 @@
-"""A multiplicative model of risk: a base rate times one multiplier each for center, type, channel and bucket.
-
-It is fitted by iterative proportional fitting on the tallied combinations: in turn, one factor's multipliers are set so
-that each of its values gets as many fitted cancellations as it had.
-"""
+"""A multiplicative model of risk: a base rate times one multiplier each for center, type, channel and bucket."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlens.functions.numbers import array_literal
+from slotlens.models.proportional import Tolerance, fit_multipliers
 from slotlens.operators.counts import known, tally
-from slotlens.operators.joins import Lookup
 from slotlens.operators.statistics import FACTORS, factor_counts
-from slotlens.schema import CENTER
-from slotlens.scratch import materialize, materialize_measured
-
-# A stratum is a combination of the factors that, unlike centers, normally do not grow in number with the data.
-_STRATUM = [factor for factor in FACTORS if factor != CENTER]
-_MAX_SWEEPS = 1000
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """How far fitted cancellations may be from the actual ones: the larger of a share and a number."""
+from slotlens.schema import BUCKET
+from slotlens.scratch import materialize_measured
 
-    relative: float = 0.0008
-    absolute: float = 0.08
 
-
-def separate_risk_factors(df: DataFrame, tolerance: Tolerance = Tolerance(), max_strata: int = 50_000) -> DataFrame:
+def separate_risk_factors(df: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The multiplier of every value of the four factors, with the other three held fixed, and the base rate.
 
-    Each factor's multipliers, weighted by `n`, average 1. With more than `max_strata` combinations of type, channel and
-    bucket, the same fit is reached by a slower way that needs no bound on any factor.
-    """
-    cells = materialize(factor_counts(df).where(known(*FACTORS)))
-    strata = Lookup(tally(cells, *_STRATUM), _STRATUM, share=F.try_divide(F.sum("cancelled_n"), F.sum("n")))
-    share = strata.metrics["share"] or 0.0
-    if strata.is_small and 0 < strata.metrics["rows"] <= max_strata:
-        levels = _fit_against_strata(cells, strata.table.toArrow(), share, tolerance)
-    else:
-        levels = _fit_with_joins(cells, share, tolerance)
-
-    def mean_multiplier(factor: str) -> Column:
-        n = F.when(F.col("dimension") == factor, F.col("n"))
-        return F.coalesce(F.sum(n * F.col("multiplier")) / F.sum(n), F.lit(1.0))
-
-    levels, means = materialize_measured(levels, **{factor: mean_multiplier(factor) for factor in FACTORS})
-    own_mean = F.coalesce(*(F.when(F.col("dimension") == factor, mean) for factor, mean in means.items()))
-    base = tally(strata.table, F.lit("base").alias("dimension"), F.lit("all").alias("value"))
-    return base.withColumn("multiplier", F.lit(share * math.prod(means.values()))).unionByName(
-        levels.withColumn("multiplier", F.col("multiplier") / own_mean)
-    )
-
-
-def _matching_multiplier(cancelled_n: Column, exposure: Column) -> Column:
-    """Without exposure there are no cancellations either, and any multiplier fits."""
-    return F.coalesce(F.try_divide(cancelled_n, exposure), F.lit(1.0))
-
-
-def _as_levels(fitted: DataFrame, factor: str) -> DataFrame:
-    labels = (F.lit(factor).alias("dimension"), F.col(factor).alias("value"))
-    return fitted.select(*labels, "n", "cancelled_n", "multiplier")
-
-
-class _StratumFactors:
-    """The multipliers of type, channel and bucket, as one vector over all their values."""
-
-    def __init__(self, strata: pa.Table):
-        members = [(factor, value) for factor in _STRATUM for value in strata[factor].to_pylist()]
-        self._levels = {level: index for index, level in enumerate(dict.fromkeys(members))}
-        self._level_of = np.array([self._levels[member] for member in members]).reshape(len(_STRATUM), -1)
-        self._n = self._margins(strata["n"].to_numpy())
-        self._cancelled_n = self._margins(strata["cancelled_n"].to_numpy())
-        self._multipliers = np.ones(len(self._levels))
-        self._last_move = None
-
-    def risks(self) -> np.ndarray:
-        """The product of each stratum's three multipliers."""
-        return self._multipliers[self._level_of].prod(axis=0)
-
-    def fits(self, exposure: np.ndarray, tolerance: Tolerance) -> bool:
-        error = np.abs(self._margins(exposure * self.risks()) - self._cancelled_n)
-        return bool(np.all(error <= np.maximum(tolerance.relative * self._cancelled_n, tolerance.absolute)))
-
-    def refit(self, exposure: np.ndarray, sweeps: int = 50) -> None:
-        """Match all three factors to the strata's `exposure`."""
-        before = self._multipliers.copy()
-        for levels in [np.unique(row) for row in self._level_of] * sweeps:
-            fitted = self._margins(exposure * self.risks())
-            exposed = levels[fitted[levels] > 0]
-            self._multipliers[exposed] *= self._cancelled_n[exposed] / fitted[exposed]
-        self._jump_ahead(before)
-
-    def levels(self) -> pa.Table:
-        dimensions, values = zip(*self._levels)
-        counts = {"n": self._n.astype(np.int64), "cancelled_n": self._cancelled_n.astype(np.int64)}
-        return pa.table({"dimension": dimensions, "value": values, **counts, "multiplier": self._multipliers})
-
-    def _margins(self, per_stratum: np.ndarray) -> np.ndarray:
-        return np.bincount(self._level_of.ravel(), np.tile(per_stratum, len(_STRATUM)))
-
-    def _jump_ahead(self, before: np.ndarray) -> None:
-        """Successive moves shrink by a steady ratio, so after every second one, add the rest of that series."""
-        live = self._cancelled_n > 0
-        move, last = np.log(self._multipliers[live] / before[live]), self._last_move
-        self._last_move = move if last is None else None
-        if last is not None and last.any():
-            weighted = self._cancelled_n[live] * last
-            ratio = np.clip((weighted @ move) / (weighted @ last), 0, 0.95)
-            self._multipliers[live] *= np.exp(move * min(ratio / (1 - ratio), 1 / max(np.abs(move).max(), 1e-12)))
-
-
-def _fit_against_strata(cells: DataFrame, strata: pa.Table, share: float, tolerance: Tolerance) -> DataFrame:
-    """Alternate between all centers, on the cluster, and the other three factors, on one number per stratum.
-
-    A center's row lists at most one count per stratum, so a sweep needs no join and shuffles only per-stratum sums.
+    Each value gets as many fitted cancellations as it had, and each factor's multipliers, weighted by `n`, average 1.
     """
-    spark = cells.sparkSession
-    numbered = spark.createDataFrame(strata.select(_STRATUM).append_column("stratum", [range(strata.num_rows)]))
-    centers = materialize(
-        cells.join(F.broadcast(numbered), _STRATUM)
-        .groupBy(CENTER)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("cancelled_n").alias("cancelled_n"),
-            F.collect_list(F.struct("stratum", (F.col("n") * share).alias("expected_n"))).alias("cells"),
-        )
+    share = F.coalesce(F.try_divide(F.sum("cancelled_n"), F.sum("n")), F.lit(0.0))
+    cells, shares = materialize_measured(factor_counts(df).where(known(*FACTORS)), cancelled=share)
+    levels = fit_multipliers(cells, FACTORS, shares, tolerance).table.select(
+        "dimension", "value", "n", "cancelled_n", F.col("cancelled_multiplier").alias("multiplier")
     )
-    factors = _StratumFactors(strata)
-    for _ in range(_MAX_SWEEPS):
-        fitted = _fit_centers(centers, factors.risks())
-        exposure = (
-            fitted.select("multiplier", F.inline("cells"))
-            .groupBy("stratum")
-            .agg(F.sum(F.col("expected_n") * F.col("multiplier")).alias("exposure"))
-            .toArrow()
-            .sort_by("stratum")["exposure"]
-            .to_numpy()
-        )
-        if factors.fits(exposure, tolerance):
-            return _as_levels(fitted, CENTER).unionByName(spark.createDataFrame(factors.levels()))
-        factors.refit(exposure)
-    raise RuntimeError(f"the multipliers did not settle in {_MAX_SWEEPS} sweeps")
-
-
-def _fit_centers(centers: DataFrame, stratum_risks: np.ndarray) -> DataFrame:
-    risks = array_literal(stratum_risks)
-    exposure = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["expected_n"] * risks[cell["stratum"]])
-    return centers.withColumn("multiplier", _matching_multiplier(F.col("cancelled_n"), exposure))
 
-
-def _fit_with_joins(cells: DataFrame, share: float, tolerance: Tolerance) -> DataFrame:
-    """Keep every factor's multipliers in a table, and refit one after the other until all four fit at once."""
-    allowed = F.greatest(tolerance.relative * F.col("fit.cancelled_n"), F.lit(tolerance.absolute))
-    off = F.count_if(F.abs(F.col("fit.fitted_n") - F.col("fit.cancelled_n")) > allowed)
-    tables: dict[str, Lookup] = {}
-    settled = 0
-    for factor in FACTORS * _MAX_SWEEPS:
-        refitted = Lookup(_refit_factor(cells, tables, factor, share), [factor], as_table=True, off=off)
-        if factor in tables and not refitted.metrics["off"]:
-            settled += 1
-        else:
-            tables[factor], settled = refitted, 1
-        if settled == len(FACTORS):
-            levels = (_as_levels(lookup.table.select(name, "fit.*"), name) for name, lookup in tables.items())
-            return reduce(DataFrame.unionByName, levels)
-    raise RuntimeError(f"the multipliers did not settle in {_MAX_SWEEPS} sweeps")
-
-
-def _refit_factor(cells: DataFrame, tables: dict[str, Lookup], factor: str, share: float) -> DataFrame:
-    """Per value of `factor`: its fitted cancellations so far, and the multiplier that would make them right."""
-    weighted = cells.withColumns({"exposure": F.col("n") * share, "own": F.lit(1.0)})
-    for name, table in tables.items():
-        scaled = "own" if name == factor else "exposure"
-        weighted = table.join(weighted).withColumn(scaled, F.col(scaled) * F.col("fit.multiplier")).drop("fit")
-    fit = F.struct(
-        F.sum("n").alias("n"),
-        F.sum("cancelled_n").alias("cancelled_n"),
-        F.sum(F.col("exposure") * F.col("own")).alias("fitted_n"),
-        _matching_multiplier(F.sum("cancelled_n"), F.sum("exposure")).alias("multiplier"),
+    # One row per factor.
+    means = dict(levels.groupBy("dimension").agg(F.sum(F.col("n") * F.col("multiplier")) / F.sum("n")).collect())
+    own_mean = F.coalesce(*(F.when(F.col("dimension") == factor, means.get(factor, 1.0)) for factor in FACTORS))
+    every_row_once = levels.where(F.col("dimension") == BUCKET)
+    base = tally(every_row_once, F.lit("base").alias("dimension"), F.lit("all").alias("value"))
+    return base.withColumn("multiplier", F.lit(shares["cancelled"] * math.prod(means.values()))).unionByName(
+        levels.withColumn("multiplier", F.col("multiplier") / own_mean)
     )
-    return weighted.groupBy(factor).agg(fit.alias("fit"))

@@ -1,25 +1,27 @@
-"""The chances that an appointment is cancelled or rescheduled (multinomial logistic regression)."""
+"""The chances that an appointment is cancelled or rescheduled, from a smoothed log-linear model.
+
+Every value of every feature has multipliers of its own, one per outcome, in a table that is joined for scoring. So no
+center shares its effect with another or with the workload, however large the network grows.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BUCKETS, Bins
 from slotlens.functions.outcomes import CANCELLED, RESCHEDULED, has_outcome
+from slotlens.models.proportional import LEVEL, Tolerance, fit_multipliers, level_of
+from slotlens.operators.joins import Lookup
 from slotlens.schema import DIMENSIONS, TYPE, UTILIZATION
 from slotlens.sources.stored import Versions
 
 # Utilization in steps that narrow towards full load, where risk changes fastest.
 _LOAD_STEPS = Bins.between((0, 25, 40, 50, 60, 70, 80, 85, 90, 95, 100))
 _FEATURES = [*DIMENSIONS, "load_step", "type_and_bucket"]
-_LABELS = ("cancelled", "rescheduled", "other")
+_OUTCOMES = ("cancelled", "rescheduled", "other")
 _LEAST_CHANCE = 1e-9
 
 
@@ -49,48 +51,37 @@ def training_examples(appointments: DataFrame, *also_by: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """Learns from center, type, channel and utilization. Null and unseen values are scored like any other."""
+    """Learns from center, type, channel and utilization. Null is a value like any other; unseen ones have no effect."""
 
-    fitted: PipelineModel
+    shares: dict[str, float]
+    levels: Lookup
 
     @classmethod
-    def train(cls, examples: DataFrame, slots: int = 2**14, penalty: float = 10.0, passes: int = 20) -> OutcomeModel:
-        """Fit to `training_examples`, which are read more than once.
+    def train(
+        cls, examples: DataFrame, prior: float = 20.0, tolerance: Tolerance = Tolerance(relative=0.005)
+    ) -> OutcomeModel:
+        """Fit to `training_examples`, which are read more than once. Raises `NotConvergedError` rather than stop early.
 
-        Features are hashed into `slots` places, which fixes the model's size however many centers there are; raise it
-        for a network with thousands of them. The ridge `penalty` is not scaled up with the data, so it holds back rare
-        values and leaves frequent ones free.
+        The `prior` is not scaled up with the data, so it holds back rare values and leaves frequent ones free.
         """
-        # One featureless appointment per label keeps every outcome possible, even one that never occurred.
-        prior = examples.sparkSession.sql("SELECT 3 AS n, 1 AS cancelled_n, 1 AS rescheduled_n")
-        examples = examples.unionByName(prior, allowMissingColumns=True)
-        hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=slots)
-        labelled = (
-            hasher.transform(examples)
-            .withColumn("other_n", F.col("n") - F.col("cancelled_n") - F.col("rescheduled_n"))
-            .select("features", F.posexplode(F.array(*(f"{label}_n" for label in _LABELS))).alias("label", "weight"))
-            .where(F.col("weight") > 0)
-        )
-        regression = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=penalty / examples.agg(F.sum("n")).first()[0],
-            standardization=False,
-            maxIter=passes,
-        )
-        probabilities_only = regression.fit(labelled).setRawPredictionCol("").setPredictionCol("")
-        return cls(PipelineModel([hasher, probabilities_only]))
+        examples = examples.withColumn("other_n", F.col("n") - F.col("cancelled_n") - F.col("rescheduled_n"))
+        # One appointment more per outcome keeps each possible, even one that never occurred.
+        totals = [(total or 0) + 1 for total in examples.agg(*(F.sum(f"{name}_n") for name in _OUTCOMES)).first()]
+        shares = {name: total / sum(totals) for name, total in zip(_OUTCOMES, totals)}
+        return cls(shares, fit_multipliers(examples, _FEATURES, shares, tolerance, prior))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> OutcomeModel:
         versions = Versions(spark, location)
-        return cls(PipelineModel.load(versions.path(versions.latest()["folder"])))
+        record = versions.latest()
+        return cls(record["shares"], Lookup(spark.read.parquet(versions.path(record["folder"])), [LEVEL]))
 
     def save(self, spark: SparkSession, location: str) -> None:
         versions = Versions(spark, location)
         folder = versions.new_folder()
-        self.fitted.save(versions.path(folder))
-        versions.publish(folder, "model")
+        multipliers = [f"{name}_multiplier" for name in _OUTCOMES]
+        self.levels.table.select(LEVEL, "dimension", "value", "n", *multipliers).write.parquet(versions.path(folder))
+        versions.publish(folder, "model", shares=self.shares)
 
     def score(self, appointments: DataFrame) -> DataFrame:
         """Add `p_cancelled` and `p_rescheduled`, which are above 0 and together below 1."""
@@ -98,11 +89,12 @@ class OutcomeModel:
         return self.score_examples(appointments.withColumns(derived)).drop(*derived)
 
     def score_examples(self, examples: DataFrame) -> DataFrame:
-        chances = vector_to_array(F.col("probability"))
-        return self.fitted.transform(examples).select(
-            *examples.columns,
-            *(
-                (_LEAST_CHANCE + chances[index] * (1 - len(_LABELS) * _LEAST_CHANCE)).alias(f"p_{label}")
-                for index, label in enumerate(_LABELS[:-1])
-            ),
-        )
+        """The chances are worked out once per combination of features, so the examples pass through a single join."""
+        weights = examples.select(*_FEATURES).distinct().withColumns({name: F.lit(1.0) for name in _OUTCOMES})
+        for feature in _FEATURES:
+            scaled = [(F.col(name) * F.coalesce(f"{name}_multiplier", F.lit(1.0))).alias(name) for name in _OUTCOMES]
+            weights = self.levels.join(weights.withColumn(LEVEL, level_of(feature)), "left").select(*_FEATURES, *scaled)
+        rates = {name: F.col(name) * share for name, share in self.shares.items()}
+        scale = (1 - len(rates) * _LEAST_CHANCE) / sum(rates.values())
+        chances = [(_LEAST_CHANCE + rates[name] * scale).alias(f"p_{name}") for name in _OUTCOMES[:-1]]
+        return Lookup(weights.select(*_FEATURES, *chances), _FEATURES).join(examples)

@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions.binning import BANDS
-from slotlens.functions.numbers import array_literal
-from slotlens.operators.counts import MIN_BUCKET_N, sum_if, tally_known
+from slotlens.functions.numbers import array_literal, lot
+from slotlens.models.proportional import NotConvergedError
+from slotlens.operators.counts import MIN_BUCKET_N, as_counts, sum_if, tally_known
 from slotlens.schema import BAND, CENTER
 from slotlens.scratch import materialize
 
 _WIDTH = len(BANDS.labels)
-_SEED_PROFILES = 256
-_MAX_PASSES = 100
 
 Centroids = list[list[float]]
 
@@ -37,18 +35,21 @@ class _Grouping(NamedTuple):
 def workload_profiles(df: DataFrame, min_n: int = MIN_BUCKET_N) -> DataFrame:
     """For each center with `min_n` appointments in the utilization bands, the share of them in each band."""
     shares = F.array(*(sum_if(F.col(BAND) == band, "n") / F.sum("n") for band in range(1, _WIDTH + 1)))
-    centers = tally_known(df, CENTER, BAND).groupBy(CENTER).agg(F.sum("n").alias("n"), shares.alias("profile"))
+    bands = tally_known(as_counts(df, bands=BANDS), CENTER, BAND)
+    centers = bands.groupBy(CENTER).agg(F.sum("n").alias("n"), shares.alias("profile"))
     return centers.where(F.col("n") >= min_n)
 
 
-def peer_groups(df: DataFrame, groups: int = 4, min_n: int = MIN_BUCKET_N, starts: int = 8, seed: int = 0) -> DataFrame:
-    """Each center's `peer_group`, from 1, and the `distance` from its profile to the mean profile of that group."""
+def peer_groups(
+    df: DataFrame, groups: int = 4, min_n: int = MIN_BUCKET_N, starts: int = 8, seed: int = 0, max_passes: int = 1000
+) -> DataFrame:
+    """Each center's `peer_group`, from 1, and the `distance` from its profile to the mean profile of that group.
+
+    Raises `NotConvergedError` if the groups still improve after `max_passes`.
+    """
     profiles = materialize(workload_profiles(df, min_n))
-    drawn = profiles.orderBy(F.xxhash64(F.lit(seed), CENTER)).take(_SEED_PROFILES)
-    centroids = [[0.0] * _WIDTH]
-    if drawn:
-        candidates, dice = np.array([row.profile for row in drawn]), np.random.default_rng(seed)
-        centroids = _best_centroids(profiles, [_spread_out(candidates, groups, dice) for _ in range(starts)], groups)
+    seeds = _spread_out(profiles, groups, starts, seed)
+    centroids = _best_centroids(profiles, seeds, groups, max_passes) if seeds[0] else [[0.0] * _WIDTH]
 
     members = _assign(profiles.withColumn("centroids", array_literal(centroids)))
     # One row per group.
@@ -57,23 +58,34 @@ def peer_groups(df: DataFrame, groups: int = 4, min_n: int = MIN_BUCKET_N, start
     return members.join(F.broadcast(means), "peer_group").select(CENTER, "n", "peer_group", distance.alias("distance"))
 
 
-def _spread_out(candidates: np.ndarray, groups: int, dice: np.random.Generator) -> Centroids:
-    """Starting centroids by k-means++: the farther a profile is from those picked, the likelier it is the next."""
-    picked, gaps = [], np.full(len(candidates), 2.0)
-    while len(picked) < groups and gaps.any():
-        picked.append(dice.choice(candidates, p=gaps / gaps.sum()).tolist())
-        gaps = np.minimum(gaps, ((candidates - picked[-1]) ** 2).sum(axis=1))
+def _spread_out(profiles: DataFrame, groups: int, starts: int, seed: int) -> list[Centroids]:
+    """Starting centroids by k-means++: the farther a profile is from those picked, the likelier it is the next.
+
+    Every profile draws an exponential waiting time at the rate of its gap, and the first to arrive is picked.
+    """
+    picked = [[] for _ in range(starts)]
+    members = profiles.withColumn("start", F.explode(F.lit(list(range(starts))))).withColumn("gap", F.lit(1.0))
+    for number in range(groups):
+        wait = -F.log1p(-lot(seed, F.lit(number), "start", CENTER)) / F.col("gap")
+        found = members.where(F.col("gap") > 0).groupBy("start").agg(F.min_by("profile", wait)).collect()
+        if not found:
+            break
+        for start, profile in found:
+            picked[start].append(profile)
+        members = _assign_in_each(picked, profiles)
     return picked
 
 
-def _best_centroids(profiles: DataFrame, starts: list[Centroids], groups: int) -> Centroids:
+def _assign_in_each(starts: list[Centroids], profiles: DataFrame) -> DataFrame:
+    return _assign(profiles.select("*", F.posexplode(F.array(*map(array_literal, starts))).alias("start", "centroids")))
+
+
+def _best_centroids(profiles: DataFrame, starts: list[Centroids], groups: int, max_passes: int) -> Centroids:
     """Move every start's centroids to the means of their members until the best start no longer gains."""
     figures = [_mean_profile(), F.sum("gap").alias("cost"), F.max(F.struct("gap", "profile")).alias("outlier")]
     best = None
-    for _ in range(_MAX_PASSES):
-        every_start = F.posexplode(F.array(*map(array_literal, starts))).alias("start", "centroids")
-        members = _assign(profiles.select("profile", every_start))
-        found = sorted(members.groupBy("start", "peer_group").agg(*figures).collect())
+    for _ in range(max_passes):
+        found = sorted(_assign_in_each(starts, profiles).groupBy("start", "peer_group").agg(*figures).collect())
         groupings = []
         for number, centroids in enumerate(starts):
             own = [row for row in found if row.start == number]
@@ -82,9 +94,9 @@ def _best_centroids(profiles: DataFrame, starts: list[Centroids], groups: int) -
             groupings.append(_Grouping(groups - len(own), sum(row.cost for row in own), centroids, moved))
         leader = min(groupings)
         if best and (leader.unused_groups, leader.cost) >= (best.unused_groups, best.cost * (1 - 1e-4)):
-            break
+            return best.centroids
         best, starts = leader, [grouping.next_centroids for grouping in groupings]
-    return best.centroids
+    raise NotConvergedError(f"the peer groups did not settle in {max_passes} passes")
 
 
 def _mean_profile() -> Column:

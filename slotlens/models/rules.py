@@ -1,110 +1,103 @@
 """A few readable risk rules: the leaves of a small decision tree on workload, type and channel.
 
-As in other distributed tree learners, Spark reduces the rows to a histogram of fixed size, and the splits are chosen
-on that. Spark then counts every appointment into its rule.
+Spark searches each split over all values. Within a leaf it orders the types, and the channels, by their rate, which is
+known to hold the best way to part them (Breiman et al., 1984). Running totals then price every cut, and only the best
+one is fetched.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from slotlens.operators.counts import MIN_BUCKET_N, exact_rate, known, tally
-from slotlens.operators.ranking import sorted_beside
+from slotlens.operators.counts import MIN_BUCKET_N, known, tally
+from slotlens.operators.joins import Lookup
+from slotlens.operators.ranking import with_running_totals
 from slotlens.schema import CHANNEL, TYPE, UTILIZATION
-from slotlens.scratch import materialize
+from slotlens.scratch import materialize, materialize_measured
 
-_AXES = ("point", "type_code", "channel_code")
-
-# The codes on each axis that a leaf covers.
-Leaf = tuple[np.ndarray, ...]
+_COUNTS = ("n", "cancelled_n")
 
 
 @dataclass(frozen=True)
-class _Split:
-    gain: float
-    parts: tuple[Leaf, Leaf]
+class _Leaf:
+    n: int
+    cancelled_n: int
+    low: float = 0.0
+    high: float = 100.0
+
+    def parts(self, cut: Row) -> tuple[_Leaf, _Leaf]:
+        left = replace(self, n=cut.left_n, cancelled_n=cut.left_cancelled_n)
+        right = replace(self, n=self.n - left.n, cancelled_n=self.cancelled_n - left.cancelled_n)
+        return (replace(left, high=cut.rank), replace(right, low=cut.rank)) if cut.axis == "point" else (left, right)
 
 
-def risk_rules(
-    appointments: DataFrame, max_rules: int = 8, min_n: int = MIN_BUCKET_N, max_levels: int = 16
-) -> DataFrame:
+def risk_rules(appointments: DataFrame, max_rules: int = 8, min_n: int = MIN_BUCKET_N) -> DataFrame:
     """At most `max_rules` rules, riskiest first, that cover each appointment with a type, channel and bucket once.
 
-    A rule is a utilization range (`low`, `high`] with lists of types and channels, and holds at least `min_n`
-    appointments. The `max_levels` most frequent types and channels are placed one by one and all rarer ones together.
+    A rule is a utilization range (`low`, `high`] between whole numbers with lists of types and channels, and holds at
+    least `min_n` appointments. Each split is the one, of any leaf, that lowers the Gini impurity most.
     """
     utilization = F.col(UTILIZATION)
     used = appointments.where(known(TYPE, CHANNEL) & (utilization > 0) & (utilization <= 100))
-    point = (F.ceil(utilization) - 1).alias("point")
-    cells = materialize(tally(used, TYPE, CHANNEL, point).select(TYPE, CHANNEL, "point", "n", "cancelled_n"))
-    coded = cells.withColumns(
-        {"type_code": _level_code(cells, TYPE, max_levels), "channel_code": _level_code(cells, CHANNEL, max_levels)}
-    )
-
-    histogram = np.zeros((100, max_levels + 1, max_levels + 1, 2))
-    entries = tally(coded, *_AXES).toArrow()
-    histogram[tuple(entries[axis].to_numpy() for axis in _AXES)] = np.column_stack(
-        [entries["n"].to_numpy(), entries["cancelled_n"].to_numpy()]
+    cells = tally(used, TYPE, CHANNEL, F.ceil(utilization).cast("string").alias("point"))
+    cells, totals = materialize_measured(
+        cells.select(F.lit(0).alias("leaf"), TYPE, CHANNEL, "point", *_COUNTS),
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in _COUNTS},
     )
 
-    leaves = _grow(histogram, max_rules, min_n)
-    rule = F.coalesce(*(F.when(_covers(leaf), _describe(number, leaf)) for number, leaf in enumerate(leaves)))
-    counted = coded.groupBy(rule.alias("rule")).agg(
-        F.sort_array(F.collect_set(TYPE)).alias("appointment_types"),
-        F.sort_array(F.collect_set(CHANNEL)).alias("channels"),
-        F.sum("n").alias("n"),
-        F.sum("cancelled_n").alias("cancelled_n"),
-    )
-    return sorted_beside(counted, [-exact_rate(), "rule"]).select(
-        F.col("place").alias("rule_no"), "rule.low", "rule.high", "appointment_types", "channels", "n", "cancelled_n"
+    leaves = [_Leaf(**totals)]
+    while len(leaves) < max_rules:
+        cuts = _cuts(cells)
+        best = _best_cut(cuts, leaves, min_n)
+        if best is None:
+            break
+        cells = _moved_to(len(leaves), cells, cuts, best)
+        leaves[best.leaf], right = leaves[best.leaf].parts(best)
+        leaves.append(right)
+
+    by_risk = sorted(range(len(leaves)), key=lambda leaf: -leaves[leaf].cancelled_n / max(leaves[leaf].n, 1))
+    rule_no = F.array_position(F.lit(by_risk), F.col("leaf")).cast("int").alias("rule_no")
+    return (
+        cells.groupBy(rule_no, *(_of_leaf(leaves, name).alias(name) for name in ("low", "high")))
+        .agg(
+            F.sort_array(F.collect_set(TYPE)).alias("appointment_types"),
+            F.sort_array(F.collect_set(CHANNEL)).alias("channels"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+        )
+        .orderBy("rule_no")
     )
 
 
-def _level_code(cells: DataFrame, column: str, max_levels: int) -> Column:
-    """1 for the most frequent value of `column`, 2 for the next and so on; 0 for all beyond `max_levels`."""
-    frequent = [row[column] for row in tally(cells, column).orderBy(F.desc("n"), column).take(max_levels)]
-    return F.array_position(F.lit(frequent).cast("array<string>"), F.col(column))
+def _of_leaf(leaves: list[_Leaf], name: str) -> Column:
+    return F.lit([float(getattr(leaf, name)) for leaf in leaves])[F.col("leaf")]
 
 
-def _covers(leaf: Leaf) -> Column:
-    points, types, channels = (codes.tolist() for codes in leaf)
-    in_range = F.col("point").between(points[0], points[-1])
-    return in_range & F.col("type_code").isin(types) & F.col("channel_code").isin(channels)
+def _cuts(cells: DataFrame) -> DataFrame:
+    """Per leaf, axis and value: what would lie to the left of a cut after that value."""
+    along_axes = cells.unpivot(["leaf", *_COUNTS], ["point", TYPE, CHANNEL], "axis", "value")
+    values = tally(along_axes, "leaf", "axis", "value")
+    rank = F.when(F.col("axis") == "point", F.col("value").cast("double")).otherwise(F.col("cancelled_n") / F.col("n"))
+    weights = {f"left_{name}": F.col(name) for name in _COUNTS}
+    return with_running_totals(values.withColumn("rank", rank), weights, ["rank", "value"], by=["leaf", "axis"])
 
 
-def _describe(number: int, leaf: Leaf) -> Column:
-    low, high = float(leaf[0][0]), float(leaf[0][-1] + 1)
-    return F.struct(F.lit(number).alias("leaf"), F.lit(low).alias("low"), F.lit(high).alias("high"))
+def _best_cut(cuts: DataFrame, leaves: list[_Leaf], min_n: int) -> Row | None:
+    n, cancelled_n = (_of_leaf(leaves, name) for name in _COUNTS)
+    left_n, right_n = F.col("left_n"), n - F.col("left_n")
+    gain = F.try_divide((F.col("left_cancelled_n") * n - cancelled_n * left_n) ** 2, n * left_n * right_n)
+    useful = cuts.where((F.least(left_n, right_n) >= min_n) & (gain > 0))
+    return useful.orderBy(F.desc(gain), "leaf", "axis", "left_n").first()
 
 
-def _grow(histogram: np.ndarray, max_leaves: int, min_n: int) -> list[Leaf]:
-    """Keep making the one split, of any leaf, that lowers the Gini impurity most."""
-    leaves = [tuple(np.arange(size) for size in histogram.shape[:-1])]
-    while len(leaves) < max_leaves:
-        options = [(i, split) for i, leaf in enumerate(leaves) for split in _best_splits(histogram, leaf, min_n)]
-        if not options:
-            break
-        index, split = max(options, key=lambda option: option[1].gain)
-        leaves[index : index + 1] = split.parts
-    return leaves
-
-
-def _best_splits(histogram: np.ndarray, leaf: Leaf, min_n: int) -> list[_Split]:
-    """The best useful cut of `leaf` along each axis. Categories are cut in the order of their rates."""
-    block = histogram[np.ix_(*leaf)]
-    splits = []
-    for axis, codes in enumerate(leaf):
-        n, cancelled = block.sum(axis=tuple(other for other in range(len(leaf)) if other != axis)).T
-        order = np.arange(len(codes)) if axis == 0 else np.argsort(cancelled / np.maximum(n, 1), kind="stable")
-        left_n, left_cancelled = n[order].cumsum(), cancelled[order].cumsum()
-        right_n, right_cancelled = n.sum() - left_n, cancelled.sum() - left_cancelled
-        gain = (left_cancelled * right_n - right_cancelled * left_n) ** 2 / np.maximum(left_n * right_n * n.sum(), 1)
-        gain[np.minimum(left_n, right_n) < min_n] = 0
-        if gain.max() > 0:
-            sides = np.split(codes[order], [gain.argmax() + 1])
-            splits.append(_Split(gain.max(), tuple((*leaf[:axis], side, *leaf[axis + 1 :]) for side in sides)))
-    return splits
+def _moved_to(leaf: int, cells: DataFrame, cuts: DataFrame, cut: Row) -> DataFrame:
+    """The cells, with those to the right of `cut` in a new leaf."""
+    in_leaf = F.col("leaf") == cut.leaf
+    if cut.axis == "point":
+        is_right = in_leaf & (F.col("point").cast("double") > cut.rank)
+        return cells.withColumn("leaf", F.when(is_right, leaf).otherwise(F.col("leaf")))
+    right = cuts.where(in_leaf & (F.col("axis") == cut.axis) & (F.col("left_n") > cut.left_n))
+    moves = Lookup(right.select("leaf", F.col("value").alias(cut.axis), F.lit(leaf).alias("to")), ["leaf", cut.axis])
+    return materialize(moves.join(cells, "left").withColumn("leaf", F.coalesce("to", "leaf")).drop("to"))

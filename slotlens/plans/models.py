@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.jobs import scoring
-from slotlens.models import drilldown, logistic, monotone, multipliers, peers, rules
+from slotlens.models import drilldown, forecast, logistic, monotone, multipliers, peers, rules
 from slotlens.plans import sql_parts as sql
+from slotlens.plans.preparation import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY
 from slotlens.scratch import new_folder
 from slotlens.sources.tables import read_appointments, read_events
 
@@ -77,6 +78,12 @@ def center_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.peer_groups(read_appointments(spark, data_dir))
 
 
+def center_workload_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
+    """Each center's appointments and utilization as forecast the day before, next to what happened."""
+    appointments = read_appointments(spark, data_dir)
+    return forecast.forecast_workload(appointments, FIRST_BUSINESS_DAY, test_from, LAST_BUSINESS_DAY).forecasts
+
+
 def cancellation_risk_model(spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
     """Learn and save the chances of a cancellation and a reschedule, and score the later appointments with them."""
     return scoring.train_and_test(read_appointments(spark, data_dir), test_from, new_folder(spark, "model")).scored

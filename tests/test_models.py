@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slotlens.jobs import scoring
 from slotlens.models import logistic, monotone, multipliers, peers, rules
-from slotlens.models.outcomes import OutcomeModel
+from slotlens.models.outcomes import OutcomeModel, training_examples
+from slotlens.models.proportional import NotConvergedError, Tolerance
 from slotlens.operators.statistics import FACTORS
 from slotlens.plans import models as queries
 from slotlens.schema import APPOINTMENT_COLUMNS, BUCKET, CENTER, CHANNEL, DATE, OUTCOME, TYPE, UTILIZATION
@@ -87,11 +88,30 @@ def test_multipliers_reproduce_the_cancellations_of_every_value(spark, data_dir)
     assert_reproduces_margins(queries.separated_risk_factors(spark, data_dir).toPandas(), read_rows(data_dir))
 
 
-@pytest.mark.parametrize("max_strata", [100, 0], ids=["few strata", "many strata"])
-def test_multipliers_recover_planted_effects(spark, max_strata):
+def test_multipliers_are_the_same_on_the_plans_for_large_data(spark, request, medium_data):
+    def fit() -> pd.DataFrame:
+        return queries.separated_risk_factors(spark, medium_data).orderBy("dimension", "value").toPandas()
+
+    usual = fit()
+    request.getfixturevalue("as_if_large")
+    assert_reproduces_margins(as_if_large := fit(), read_rows(medium_data))
+    pd.testing.assert_frame_equal(as_if_large, usual, rtol=1e-9)
+
+
+def test_fits_that_run_out_of_passes_fail(spark, small_data):
+    source, hurried = read_appointments(spark, small_data), Tolerance(max_passes=1)
+    with pytest.raises(NotConvergedError):
+        multipliers.separate_risk_factors(source, hurried)
+    with pytest.raises(NotConvergedError):
+        OutcomeModel.train(training_examples(source), tolerance=hurried)
+    with pytest.raises(NotConvergedError):
+        peers.peer_groups(source, max_passes=1)
+
+
+def test_multipliers_recover_planted_effects(spark):
     cells = [("A", "x", 10, 100), ("A", "y", 60, 200), ("B", "x", 40, 200), ("B", "y", 60, 100), ("B", "z", 0, 5)]
     source = appointments(spark, *(group(k, n, center=center, kind=kind) for center, kind, k, n in cells))
-    found = dict(rows(multipliers.separate_risk_factors(source, max_strata=max_strata), "value", "multiplier"))
+    found = dict(rows(multipliers.separate_risk_factors(source), "value", "multiplier"))
     assert [found["B"] / found["A"], found["y"] / found["x"], found["z"]] == pytest.approx([2, 3, 0], rel=0.01)
 
 
@@ -110,10 +130,9 @@ def impurity(n: pd.Series, cancelled: pd.Series) -> float:
     return (cancelled * (n - cancelled) / n).sum()
 
 
-@pytest.mark.parametrize("max_levels", [32, 16, 2])
-def test_rules_cover_every_appointment_once_and_beat_the_buckets(spark, data_dir, max_levels):
+def test_rules_cover_every_appointment_once_and_beat_the_buckets(spark, data_dir):
     used = read_rows(data_dir).dropna(subset=[TYPE, CHANNEL, BUCKET])
-    found = rules.risk_rules(read_appointments(spark, data_dir), max_levels=max_levels).toPandas()
+    found = rules.risk_rules(read_appointments(spark, data_dir)).toPandas()
     covered = [
         used[UTILIZATION].between(rule.low, rule.high, inclusive="right")
         & used[TYPE].isin(rule.appointment_types)
@@ -128,6 +147,14 @@ def test_rules_cover_every_appointment_once_and_beat_the_buckets(spark, data_dir
     assert impurity(found.n, found.cancelled_n) < 0.99 * impurity(buckets.size(), buckets.sum())
 
 
+def test_rules_tell_rare_types_apart_among_a_hundred_common_ones(spark, as_if_large):
+    common = [group(30, 150, kind=f"common {number}") for number in range(110)]
+    source = appointments(spark, *common, group(100, 100, kind="always"), group(0, 100, kind="never"))
+    first, middle, last = rules.risk_rules(source).collect()
+    assert (first.appointment_types, last.appointment_types) == (["always"], ["never"])
+    assert (len(middle.appointment_types), middle.n, middle.cancelled_n) == (110, 16_500, 3300)
+
+
 def test_too_few_appointments_give_a_single_rule(spark):
     source = appointments(spark, group(9, 9, kind="b", load=99.0), group(0, 9, kind="a", load=1.0))
     assert rows(rules.risk_rules(source)) == [(1, 0, 100, ["a", "b"], ["Desk"], 18, 9)]
@@ -173,6 +200,22 @@ def test_the_outcome_model_beats_the_baseline_on_later_appointments(spark, mediu
     assert bag(reloaded.score(backtest.scored.select(*APPOINTMENT_COLUMNS))) == bag(backtest.scored)
 
 
+def test_each_of_many_centers_keeps_its_own_effect_apart_from_the_workloads(spark):
+    """Odd centers cancel three times as often as even ones, and a high workload doubles either."""
+    cells = spark.range(40_000).selectExpr(
+        f"string(id div 2) AS {CENTER}",
+        f"'Check' AS {TYPE}",
+        f"'Desk' AS {CHANNEL}",
+        f"if(id % 2 = 0, 30D, 90D) AS {UTILIZATION}",
+        f"string(NULL) AS {OUTCOME}",
+        "0.05D * if(id % 2 = 0, 1, 2) * if(id % 4 < 2, 1, 3) AS planted",
+    )
+    counts = {"n": F.lit(10_000), "cancelled_n": F.rint(10_000 * F.col("planted")), "rescheduled_n": F.lit(1000)}
+    model = OutcomeModel.train(training_examples(cells, F.col("planted")).withColumns(counts))
+    scored = model.score(cells).toPandas()
+    np.testing.assert_allclose(scored.p_cancelled, scored.planted, rtol=0.06)
+
+
 def test_held_out_outcomes_do_not_reach_the_model(spark, odd_data, tmp_path):
     source = read_appointments(spark, odd_data)
     altered = source.withColumn(OUTCOME, F.when(F.col(DATE) < JUNE, F.col(OUTCOME)).otherwise("Cancelled"))
