@@ -17,6 +17,8 @@ TOKEN = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_LENGTH = 32
 _WORDS_PER_CALL = 10_000
+# Latin-1's letters, which stay single letters however they are normalized or lower-cased.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 # Made-up text on which a tokenizer shows whether it minds white space, case, or a mark that follows a word.
 _PROBE = " The QUICK, brown fox.\n\nIt's  12.5\tkm, e.g. etc. Mr. Émile said, www. Inc. ok.\r\n\x0b\x0cend "
 
@@ -52,9 +54,9 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.split(texts)
         head, last = pc.utf8_slice_codeunits(words.vocabulary, 0, -1), pc.utf8_slice_codeunits(words.vocabulary, -1)
-        marked = pc.and_(pc.is_in(last, pa.array([".", ","])), pc.utf8_is_alpha(head))
+        marked = pc.and_(pc.is_in(last, pa.array([".", ","])), _is_plain(head))
         stems = pc.if_else(marked, head, words.vocabulary)
-        stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+        stems = pc.if_else(_is_plain(stems), pc.utf8_lower(stems), stems)
         parts = self._look_up(stems), self._look_up(pc.if_else(marked, last, ""))
         running = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary())).take(words.codes)
         _, byte_offsets, data = running.buffers()
@@ -75,3 +77,7 @@ class TextEncoder:
                 if len(word) <= _MAX_REMEMBERED_LENGTH and len(self._remembered) < _MAX_REMEMBERED_WORDS:
                     self._remembered[word] = ids
         return pa.array(found, pa.large_binary()).take(distinct.indices)
+
+
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.equal(pc.utf8_ltrim(words, _PLAIN_LETTERS), "")
