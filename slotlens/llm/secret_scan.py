@@ -132,10 +132,14 @@ def scan_secrets(
     text = F.col(text) if isinstance(text, str) else text
     path = F.lit("") if path is None else F.coalesce(path, F.lit(""))
 
-    def judge(match: Column, earlier: Column, later: Column) -> Column:
+    def judge(match: Column, previous_match: Column, earlier: Column, later: Column) -> Column:
+        def with_votes(part: Column) -> Column:
+            context = F.concat_ws("", previous_match, part.before)
+            return part.withField("votes", forest.votes(part.value, context, later, path))
+
         lead = F.regexp_extract(match, f"^(?:{_URL_USER}|{_ASSIGNMENT})?", 0)
         parts = F.struct(F.concat(earlier, lead).alias("before"), F.substr(match, F.length(lead) + 1).alias("value"))
-        return _let(parts, lambda part: part.withField("votes", forest.votes(part.value, part.before, later, path)))
+        return _let(parts, with_votes)
 
     def report(judged: Column, tail: Column) -> Column:
         def located(candidate: Column, end: Column) -> Column:
@@ -153,7 +157,7 @@ def scan_secrets(
         return candidate.votes >= min_votes
 
     def examine(matches: Column, gaps: Column) -> Column:
-        judged = F.transform(matches, lambda match, place: judge(match, gaps[place], gaps[place + 1]))
+        judged = F.transform(matches, lambda match, i: judge(match, F.get(matches, i - 1), gaps[i], gaps[i + 1]))
         return _let(judged, lambda known: report(known, F.element_at(gaps, -1)))
 
     def result(candidates: Column, secrets: Column, redacted: Column) -> Column:
