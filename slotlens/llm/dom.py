@@ -6,7 +6,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -58,19 +58,28 @@ _CONTROLS = frozenset("button input select textarea".split())
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES["tr"] = ("td", "th", "tr")
 
+# A comment, a declaration or a tag. As in a browser, each runs to the end of the page if it is not closed, so no input
+# is an error and none is scanned twice. The standard library's parser promises neither.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?|"
+    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}(?![^\s/>])|\Z") for tag in ("script", "style", "textarea", "title")}
+_ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
+
 
 class Nodes(NamedTuple):
     """One entry per node. A node's descendants are the entries after it and before its `end`; a page is its own parent.
 
-    `marker` is the nearest node with `cues` at or above it, else its page. `signature` stands for its tag and class.
-    Runs of `text` with the same `block` number read on without a break.
+    `signature` stands for its tag and class. Runs of `text` with the same `block` number read on without a break.
     """
 
     parent: np.ndarray
     end: np.ndarray
     kind: np.ndarray
     cues: np.ndarray
-    marker: np.ndarray
     signature: np.ndarray
     block: np.ndarray
     link_chars: np.ndarray
@@ -86,7 +95,7 @@ class _Open(NamedTuple):
     unread: bool
 
 
-_END, _MARKER, _CONTROL_COUNT = (Nodes._fields.index(name) for name in ("end", "marker", "controls"))
+_END, _CONTROL_COUNT = (Nodes._fields.index(name) for name in ("end", "controls"))
 
 
 def parse_pages(pages: Iterable[str | None]) -> Nodes:
@@ -97,32 +106,44 @@ def parse_pages(pages: Iterable[str | None]) -> Nodes:
     return Nodes(*np.array(rows, np.int64).T.copy(), texts)
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     def __init__(self, rows: list[list[int]], texts: list[str]):
-        HTMLParser.__init__(self, convert_charrefs=True)
         self._rows, self._texts = rows, texts
         page = len(rows)
-        rows.append([page, 0, KINDS.index("page"), 0, page, 0, 0, 0, 0])
+        rows.append([page, 0, KINDS.index("page"), 0, 0, 0, 0, 0])
         texts.append("")
         self._open, self._levels = [_Open("", page, 0, False, False)], defaultdict(list, {"": [0]})
         self._run, self._link_chars, self._block, self._last_text = [], 0, 0, None
 
     def read(self, html: str) -> None:
-        self.feed(html)
-        self.close()
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            slash, name, attributes = markup.groups("")
+            if slash:
+                self._end_tag(name.lower())
+            elif name:
+                self._start_tag(tag := name.lower(), attributes)
+                if attributes.endswith("/") and tag in _UNREAD:
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        self._add_text(html[position:])
         self._close_from(0)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         inner = self._open[-1]
-        if not inner.unread:
+        if data and not inner.unread:
+            data = unescape(_ENDLESS_NUMBER.sub(r"&#\1", data)) if "&" in data else data
             self._run.append(data)
             self._link_chars += len(data.strip()) if inner.in_link else 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _CONTROLS:
             self._rows[self._open[-1].node][_CONTROL_COUNT] += 1
         if tag in ("br", "hr"):
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
@@ -131,16 +152,16 @@ class _PageReader(HTMLParser):
         while is_block and self._open[level := self._open[-1].block_level].tag in ("p", *_CLOSES.get(tag, ())):
             self._close_from(level)
         _, node, block_level, in_link, _ = self._open[-1]
-        cues, signature = _describe(tag, dict(attrs))
+        cues, signature = _describe(tag, attributes)
         if is_block or (cues and not unread):
             self._end_run(is_block)
             node = self._add_node(_KIND_OF.get(tag, KINDS.index("inline")), cues, signature)
         self._levels[tag].append(len(self._open))
         self._open.append(_Open(tag, node, len(self._open) if is_block else block_level, in_link or tag == "a", unread))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if not self._levels[tag]:
-            self.handle_data(" " if tag in ("p", "br") else "")
+            self._add_text(" " if tag in ("p", "br") else "")
         elif (level := self._levels[tag][-1]) > self._open[-1].block_level or tag in _KIND_OF or tag == "a":
             self._close_from(level)
 
@@ -164,18 +185,20 @@ class _PageReader(HTMLParser):
 
     def _add_node(self, kind: int, cues: int, signature: int, text: str = "") -> int:
         node, parent = len(self._rows), self._open[-1].node
-        marker = node if cues else self._rows[parent][_MARKER]
-        self._rows.append([parent, node + 1, kind, cues, marker, signature, self._block, self._link_chars, 0])
+        self._rows.append([parent, node + 1, kind, cues, signature, self._block, self._link_chars, 0])
         self._texts.append(text)
         return node
 
 
-def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[int, int]:
+def _describe(tag: str, attributes: str) -> tuple[int, int]:
     """An element's cues, as bits, and its signature."""
-    words = [tag, *(attributes[name] or "" for name in _NAMING_ATTRIBUTES if name in attributes)]
-    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
+    if not attributes and tag.isalnum():
+        return _CUE_OF.get(tag, 0), zlib.crc32(tag.encode())
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    words = [tag, *(values[name] for name in _NAMING_ATTRIBUTES if name in values)]
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         words.append("hidden")
     cues = 0
     for word in _NAME_WORD.findall(" ".join(words)):
         cues |= _CUE_OF.get(word.lower(), 0)
-    return cues, zlib.crc32(f"{tag} {attributes.get('class')}".encode(errors="replace"))
+    return cues, zlib.crc32((tag + values.get("class", "")).encode())

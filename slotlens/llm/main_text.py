@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +20,7 @@ _BATCH_BYTES = 1 << 20
 
 
 def fit_main_text_model(
-    pages: DataFrame, max_nodes: int = 100_000, trees: int = 150, depth: int = 6, rate: float = 0.3, seed: int = 0
+    pages: DataFrame, max_nodes: int = 100_000, trees: int = 250, depth: int = 6, rate: float = 0.25, seed: int = 0
 ) -> BoostedTrees:
     """Learn which nodes hold main text, from at most `max_nodes` nodes of labelled pages, picked by hash.
 
@@ -114,23 +115,24 @@ def _subtree_sums(nodes: Nodes, values: np.ndarray) -> np.ndarray:
     return running[nodes.end] - running[:-1]
 
 
-def _ancestor_sums(nodes: Nodes, values: np.ndarray) -> np.ndarray:
-    return np.cumsum(values - np.bincount(nodes.end, values, len(values) + 1)[:-1]) - values
+def _nearest(nodes: Nodes, flags: np.ndarray) -> np.ndarray:
+    """For each node, the nearest flagged one at or above it, or else its page."""
+    found = np.where(flags, np.arange(len(flags)), nodes.parent)
+    while not np.array_equal(farther := found[found], found):
+        found = farther
+    return found
 
 
 def _features(nodes: Nodes) -> np.ndarray:
     """One row per feature and one column per node."""
-    count, parent, marker = len(nodes.kind), nodes.parent, nodes.marker
+    count, parent = len(nodes.kind), nodes.parent
+    below, nearest = partial(_subtree_sums, nodes), partial(_nearest, nodes)
     is_a = {kind: nodes.kind == number for number, kind in enumerate(KINDS)}
-    cue = {name: nodes.cues >> bit & 1 for bit, name in enumerate(CUES)}
-    clutter = sum(flags for name, flags in cue.items() if name not in ("story", "content")) > 0
-    page = np.flatnonzero(is_a["page"])[_page_numbers(nodes)]
+    cue = {name: nodes.cues >> bit & 1 > 0 for bit, name in enumerate(CUES)}
+    page = nearest(is_a["page"])
 
-    def below(values: np.ndarray) -> np.ndarray:
-        return _subtree_sums(nodes, values)
-
-    def above(values: np.ndarray) -> np.ndarray:
-        return _ancestor_sums(nodes, values.astype(np.float64))
+    def within(flags: np.ndarray) -> np.ndarray:
+        return np.cumsum(flags - np.bincount(nodes.end, flags, count + 1)[:-1])
 
     def among_siblings(values: np.ndarray) -> np.ndarray:
         return np.bincount(parent, values * ~is_a["page"], count)[parent]
@@ -144,46 +146,56 @@ def _features(nodes: Nodes) -> np.ndarray:
 
     own_chars = pc.utf8_length(pc.utf8_trim_whitespace(pa.array(nodes.text, pa.large_string()))).to_numpy()
     own_prose = np.maximum(own_chars - nodes.link_chars, 0)
-    chars, prose, runs, headlines = (below(each) for each in (own_chars, own_prose, is_a["text"], is_a["headline"]))
-    outside_clutter = above(clutter) + clutter == 0
-    open_prose, stories = below(own_prose * outside_clutter), below(cue["story"] * outside_clutter)
+    chars, prose, runs, headlines = map(below, (own_chars, own_prose, is_a["text"], is_a["headline"]))
+    share, depth = ratio(prose, prose[page]), within(np.ones(count))
     largest = np.zeros(count, prose.dtype)
     np.maximum.at(largest, parent, prose * ~is_a["page"])
     _, alike, twins = np.unique(parent << 32 | nodes.signature, return_inverse=True, return_counts=True)
-    headline_box = np.bincount(parent, is_a["headline"] & outside_clutter, count) * (runs > 1) > 0
+
+    # A name like "has-sidebar" or "comments-open" is also given to what holds the article.
+    suspect = np.any([flags for name, flags in cue.items() if name not in ("story", "content")], axis=0)
+    holds_article = (headlines + below(is_a["main"]) > 0) | (runs == runs[page])
+    clutter = suspect & (cue["header"] | ~holds_article)
+    is_open = within(clutter) == 0
+    open_prose = below(own_prose * is_open)
+    open_share = ratio(open_prose, open_prose[page])
+    is_box = is_a["division"] | is_a["article"] | is_a["main"] | is_a["landmark"]
+    titled = (np.bincount(parent, is_a["headline"] & is_open, count) > 0) & (runs > 1)
+    homes = [flags & is_open for flags in (cue["story"], cue["content"], is_a["article"], is_a["main"], titled)]
 
     density = [
         chars,
         runs,
+        share,
+        open_share,
+        headlines,
         ratio(chars, runs),
         ratio(chars, nodes.end - np.arange(count)),
         ratio(prose, chars),
-        ratio(prose, prose[page]),
-        ratio(open_prose, open_prose[page]),
         ratio(below(is_a["paragraph"]), runs),
         below(nodes.controls),
-        headlines,
-        stories,
     ]
-    names = [*is_a.values(), *cue.values(), clutter, headline_box]
+    names = [*is_a.values(), *cue.values(), suspect, clutter]
     ancestry = [
-        above(np.ones(count)),
-        *(above(flags) for flags in (clutter, is_a["article"], is_a["main"], is_a["landmark"], is_a["inset"])),
-        *(above(cue[name]) for name in ("story", "content", "comment")),
-        above(clutter & (headlines == 0) & (2 * prose < prose[page])),
-        above(is_a["division"] & (twins[alike] > 1) & (runs > 1) & (headlines == 0)),
-        above(headline_box),
-        *(values[marker] for values in (clutter, ratio(prose, prose[page]), headlines)),
-        *(values[parent] for values in (ratio(prose, chars), ratio(prose, prose[page]), headlines, headline_box)),
-        *(values[page] for values in (runs, headlines, stories, below(is_a["article"]), below(headline_box))),
+        depth,
+        *map(within, (suspect, clutter, cue["comment"], cue["header"], is_a["article"], is_a["inset"])),
+        within(clutter & ~cue["header"] & ~cue["story"]),
+        within(is_a["division"] & (twins[alike] > 1) & (runs > 1) & (headlines == 0)),
+        *(values for flags in homes for values in (within(flags), below(flags), below(flags)[page])),
     ]
+    for flags in (suspect, cue["story"], is_box & (runs > 1)):
+        ancestor = nearest(flags)
+        described = share, open_share, headlines, ratio(prose, chars), twins[alike], is_a["page"], depth
+        ancestry += [values[ancestor] for values in described]
     siblings = [
         among_siblings(np.ones(count)),
         among_siblings(is_a["paragraph"]),
         twins[alike],
+        nodes.kind[parent],
         ratio(prose, prose[parent]),
         ratio(prose, largest[parent]),
         ratio(earlier(own_prose), prose[page]),
         earlier(is_a["headline"]),
+        earlier(is_a["headline"] & is_open),
     ]
     return np.array(density + names + ancestry + siblings, np.float32)
