@@ -29,7 +29,7 @@ from slotlens.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 2
-CLEAN_GRADE = 3
+CLEAN_GRADE = 2
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -140,10 +140,10 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is kept as more likely clean than not.
 
-    The two labels make four grades: 0 is toxic junk, 1 junk, 2 toxic prose and 3 clean prose.
+    The two labels make three grades: 0 is toxic, 1 harmless junk and 2 clean prose.
     """
     documents = read_table(spark, data_dir, "documents")
-    grade = 2 * F.col("quality") + 1 - F.col("toxic")
+    grade = (1 - F.col("toxic")) * (1 + F.col("quality"))
     ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade.alias("grade"))
     graded = predict_quality(fit_quality_model(documents, ratings), CLEAN_GRADE).alias("graded")
     kept = F.coalesce(F.col("graded.tail_probability") >= 0.5, F.lit(False))
