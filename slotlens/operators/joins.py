@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -56,7 +57,8 @@ class Lookup:
 
         # Not a random number, so that a task that is run again sends each row to the same place. The partition is
         # part of it to spread identical rows as well.
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_pieces"))
+        hashable = [name for name, data_type in facts.dtypes if not re.search(r"\bmap<|\bvariant\b", data_type)]
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_pieces"))
         every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         left = with_piece_count(facts, self.keys).select(*facts.columns, piece.alias("_piece"))
         right = with_piece_count(table, [f"_lookup_{key}" for key in self.keys]).select(
