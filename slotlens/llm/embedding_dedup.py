@@ -19,18 +19,21 @@ from slotlens.operators.joins import Lookup
 _ROWS_PER_MEDIAN = 32
 _MIN_DEPTH = 2
 _LEAF_BITS = 44
+_ROWS_PER_PRODUCT = 512
+# A leaf of more than so many times the intended size is not compared in one task.
+_OVERFULL = 8
 
 
 @dataclass(frozen=True)
 class SpillForest:
     """How the forest is grown, on a sample of at most `sample_size` vectors. All vectors are then put into it.
 
-    Trees are deep enough for about `leaf_size` vectors per leaf, before spilling. A vector goes down both sides of a
+    Trees are deep enough for about `leaf_size` vectors per leaf, after spilling. A vector goes down both sides of a
     cut if it is nearer to it than `spill` times the distance at the threshold. Beyond `min_trees`, trees are added
     until a share `recall` of the sample meets a made-up partner that lies exactly at the threshold.
     """
 
-    leaf_size: int = 512
+    leaf_size: int = 1024
     spill: float = 0.25
     min_trees: int = 8
     recall: float = 0.99
@@ -69,11 +72,32 @@ class _Tree:
         return rows, nodes
 
 
+@dataclass(frozen=True)
+class _Cosine:
+    """The angle is a metric. The center of some vectors is the mean of those linked to the best-linked one."""
+
+    threshold: float
+    width: int
+
+    def links(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        units = unit_rows(as_matrix(payloads, self.width))
+        return units[left] @ units[right].T >= self.threshold
+
+    def center(self, payloads: pa.Array) -> bytes:
+        units = unit_rows(as_matrix(payloads, self.width))
+        linked = units @ units.T >= self.threshold
+        return unit_rows(units[linked[linked.sum(axis=1).argmax()]].sum(axis=0, keepdims=True)).tobytes()
+
+    def is_core(self, payloads: pa.Array, center: bytes) -> np.ndarray:
+        half_way = math.cos(math.acos(self.threshold) / 2)
+        return unit_rows(as_matrix(payloads, self.width)) @ np.frombuffer(center) > half_way + 1e-9
+
+
 def embedding_near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.9,
     forest: SpillForest = SpillForest(),
-    block_items: int = 2048,
+    block_items: int = 512,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -81,7 +105,7 @@ def embedding_near_duplicates(
 
     Returns one row per id: `n_links` (other vectors linked directly), `component_id` (the smallest id reachable by
     links) and `kept` (the vector is that one). No pair below the threshold is linked; a pair above it is missed only
-    if it shares no leaf. Leaves and groups of more than `block_items` vectors are compared block against block.
+    if it shares no leaf. Candidates are verified in blocks of about `block_items`.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. Shorter vectors
     count as filled up with zeros. Rows with a null id are left out, rows that share an id count once, other columns
@@ -102,13 +126,9 @@ def embedding_near_duplicates(
     items = copies.items.select("item", "vector")
     count, width = items.agg(F.count("*"), F.coalesce(F.max(F.array_size(vector)), F.lit(1))).first()
     trees = _grow_forest(sample_matrix(items, "item", forest.sample_size, width, forest.seed), count, threshold, forest)
-
-    def linked(payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        units = unit_rows(as_matrix(payloads, width))
-        return units[left] @ units[right].T >= threshold
-
-    candidates = _close_within_leaves(items, trees, width, threshold, block_items)
-    return link_classes(copies, candidates, items.toDF("item", "payload"), linked, block_items).select(
+    candidates = _close_within_leaves(items, trees, width, threshold, _OVERFULL * forest.leaf_size)
+    classes = link_classes(copies, candidates, items.toDF("item", "payload"), _Cosine(threshold, width), block_items)
+    return classes.select(
         F.col("id").alias(id_col),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -127,19 +147,23 @@ def _grow_forest(sample: np.ndarray, count: int, threshold: float, forest: Spill
     sideways = unit_rows(noise - (noise * units).sum(axis=1, keepdims=True) * units)
     partners = threshold * units + math.sqrt(1 - threshold**2) * sideways
 
-    depth = max(_MIN_DEPTH, math.ceil(math.log2(max(count, 1) / forest.leaf_size)))
+    # Projections are standard normal, so this share of a node's vectors goes down each side.
+    margin = forest.spill * math.sqrt(2 - 2 * threshold)
+    per_side = (1 + math.erf(margin / math.sqrt(2))) / 2
+    depth = max(_MIN_DEPTH, math.ceil(math.log(forest.leaf_size / max(count, 1), per_side)))
     trees, met = [], np.zeros(len(units), bool)
     while len(trees) < forest.min_trees or met.sum() < forest.recall * len(met):
-        trees.append(_Tree.grow(units, depth, forest.spill * math.sqrt(2 - 2 * threshold), random))
+        trees.append(_Tree.grow(units, depth, margin, random))
         places = (rows << _LEAF_BITS | leaves for rows, leaves in map(trees[-1].leaves, (units, partners)))
         met[np.intersect1d(*places) >> _LEAF_BITS] = True
     return trees
 
 
-def _close_within_leaves(
-    items: DataFrame, trees: list[_Tree], width: int, threshold: float, block_items: int
-) -> DataFrame:
-    """Groups of items that may be linked. Vectors travel to their leaves rounded to one byte per component."""
+def _close_within_leaves(items: DataFrame, trees: list[_Tree], width: int, threshold: float, most: int) -> DataFrame:
+    """Groups of items that may be linked. Vectors travel to their leaves rounded to one byte per component.
+
+    A leaf of over `most` items, which a large group of near copies causes, is passed on as one group without comparing.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,30 +174,22 @@ def _close_within_leaves(
                 rows, leaves = tree.leaves(units)
                 yield coded.take(rows).append_column("leaf", pa.array(number << _LEAF_BITS | leaves))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("item")
-        item, part, low, high = (tile[name].to_numpy() for name in ("item", "part", "low", "high"))
-        rounded = np.frombuffer(b"".join(tile["code"].to_numpy()), np.int8).reshape(-1, width).astype(np.float32)
+    def compare(leaf: pa.Table) -> pa.Table:
+        leaf = leaf.sort_by("item")
+        rounded = np.frombuffer(b"".join(leaf["code"].to_numpy()), np.int8).reshape(-1, width).astype(np.float32)
         lengths = np.linalg.norm(rounded, axis=1, keepdims=True)
         # Rounding moves a component by at most a half, which bounds the angle by which it can turn a vector.
         turn = math.asin(min(1, math.sqrt(width) / 2 / lengths.min()))
         lenient = math.cos(min(math.pi, math.acos(threshold) + 2 * turn)) - 1e-4
-        units, first, second = rounded / lengths, np.flatnonzero(part == low), np.flatnonzero(part == high)
-        rows, columns = np.nonzero(units[first] @ units[second].T >= lenient)
-        root = smallest_reachable(len(item), first[rows], second[columns])
+        item, units, root = leaf["item"].to_numpy(), rounded / lengths, np.arange(len(leaf))
+        for first in range(0, len(units), _ROWS_PER_PRODUCT):
+            rows, columns = np.nonzero(units[first : first + _ROWS_PER_PRODUCT] @ units[first:].T >= lenient)
+            root = smallest_reachable(len(root), root[first + rows], root[first + columns])[root]
         return pa.table({"group": item[root], "item": item}).filter(np.bincount(root)[root] > 1)
 
     routed = items.mapInArrow(route, "item long, code binary, leaf long")
-    parts = routed.groupBy("leaf").agg(F.ceil(F.count("*") / block_items).alias("parts"))
-    return (
-        Lookup(parts.where(F.col("parts") > 1), ["leaf"])
-        .join(routed, "left")
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
-        .groupBy("leaf", "low", "high")
-        .applyInArrow(compare, "group long, item long")
-        .distinct()
-    )
+    overfull = Lookup(routed.groupBy("leaf").count().where(F.col("count") > most), ["leaf"])
+    close = overfull.join(routed, "left_anti").groupBy("leaf").applyInArrow(compare, "group long, item long").distinct()
+    if not overfull.metrics["rows"]:
+        return close
+    return close.union(overfull.join(routed, "left_semi").select(F.xxhash64("leaf"), "item"))

@@ -56,6 +56,25 @@ class LshForest:
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at similarity {threshold}")
 
 
+@dataclass(frozen=True)
+class _Jaccard:
+    """One minus the Jaccard similarity is a metric. The center of some texts is the shingles that most of them hold."""
+
+    threshold: float
+    width: int
+
+    def links(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return _similarities(_shingle_sets(payloads, self.width), left, right) >= self.threshold
+
+    def center(self, payloads: pa.Array) -> bytes:
+        shingles, holders = np.unique(np.concatenate(_shingle_sets(payloads, self.width)), return_counts=True)
+        return shingles[2 * holders > len(payloads)].tobytes()
+
+    def is_core(self, payloads: pa.Array, center: bytes) -> np.ndarray:
+        sets = [np.frombuffer(center, np.uint64), *_shingle_sets(payloads, self.width)]
+        return _similarities(sets, np.arange(1), np.arange(1, len(sets)))[0] > (1 + self.threshold) / 2 + 1e-9
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -88,7 +107,7 @@ def jaccard_join(
         copies,
         _matched_nodes(_shared_paths(copies.items, forest, shortest), forest, threshold, shortest),
         texts.select(F.col("id").alias("item"), "text_hash", F.col("text").alias("payload")),
-        lambda payloads, left, right: _similarities(_shingle_sets(payloads, shingle_words), left, right) >= threshold,
+        _Jaccard(threshold, shingle_words),
         block_items,
     )
     return classes.select(F.col("id").alias(id_col), "n_links", "class_id", F.expr("id = class_id").alias("kept"))

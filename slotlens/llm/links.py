@@ -1,28 +1,42 @@
 """From groups of candidates to verified link counts and classes, without ever listing the pairs.
 
-Rows with equal content become one item. Items that are candidates for each other are laid out in blocks of bounded
-size, and two blocks meet in a tile if a group has members in both. A pair of items can meet in only one tile, however
-many groups it shares, so a tile can count its links and pass on just one row per item. A group of any size is thus
-spread over many tasks, and what comes out grows with its items times its blocks rather than with its pairs.
+Rows with equal content become one item. Items that are candidates for each other gather in families, which are cut into
+blocks of bounded size, and an item meets a block in a tile if it shares a group with that block's family. A pair can
+meet in only one tile, however many groups it shares, so a tile counts its links and passes on one row per item.
+
+A large family is first measured against its own center. Items within half the threshold's distance of it are all
+linked with each other by the triangle inequality, so this core is counted instead of compared. That keeps a huge group
+of near copies linear; only the items outside its core are compared with the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.components import connected_components, smallest_reachable
+from slotlens.llm.words import bounded_batches
 from slotlens.operators.joins import Lookup
 from slotlens.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 
-# Takes payloads and two arrays of positions in them; tells for each of the first and each of the second if they link.
-LinkTest = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+
+class Similarity(Protocol):
+    def links(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each payload at the positions `left` and each at `right`, whether the two are linked."""
+
+    def center(self, payloads: pa.Array) -> bytes:
+        """A point that many of the payloads are near."""
+
+    def is_core(self, payloads: pa.Array, center: bytes) -> np.ndarray:
+        """Which payloads are so near to the center that any two of them must be linked."""
 
 
 class Copies:
@@ -49,27 +63,23 @@ class Copies:
 
 
 def link_classes(
-    copies: Copies, candidates: DataFrame, payloads: DataFrame, linked: LinkTest, block_items: int
+    copies: Copies, candidates: DataFrame, payloads: DataFrame, similarity: Similarity, block_items: int
 ) -> DataFrame:
     """One row per `id` with `n_links`, the other rows linked to it directly, and `class_id`, the smallest id reachable.
 
-    `candidates` has `group` and `item`; any two items of a group are put to the test `linked`. `payloads` has the
-    `payload` to test, beside `item` and any other columns of `copies.items` that it takes to identify it.
+    `candidates` has `group` and `item`; no link between two items of a group is missed. `payloads` has the `payload`
+    that `similarity` works on, beside `item` and any other columns of `copies.items` that it takes to identify it.
     """
-    keys = [name for name in payloads.columns if name != "payload"]
-    requests = _tile_requests(candidates, copies.items.select(*keys, "copies", "bytes"), block_items)
-    tiles = (
-        Lookup(requests, keys)
-        .join(payloads)
-        .dropDuplicates(["item"])
-        .select("item", "copies", "payload", "block", F.explode("partners").alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
+    candidates = materialize(candidates, as_table=True)
+    followers = _followers(candidates, copies.items, payloads)
+    members = _in_families(_with_cores(followers, similarity, block_items), block_items)
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, linked)
+        return _verify_tile(tile, similarity)
 
-    found = materialize(tiles.groupBy("low", "high").applyInArrow(verify, "item long, root long, links long"), True)
+    tiles = _tiles(candidates, members, followers).groupBy("low", "high")
+    counted = members.table.where("is_core").selectExpr("item", "first_item", "family_copies - copies")
+    found = materialize(tiles.applyInArrow(verify, "item long, root long, links long").union(counted), as_table=True)
     components = connected_components(found.select(F.col("item").alias("left"), F.col("root").alias("right")))
     classes = (
         copies.items.join(found.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
@@ -88,40 +98,85 @@ def link_classes(
     )
 
 
-def _tile_requests(candidates: DataFrame, items: DataFrame, block_items: int) -> DataFrame:
-    """Give each item that has candidates its `block`, and as `partners` the blocks in which those candidates lie."""
-    candidates = materialize(candidates, as_table=True)
+def _followers(candidates: DataFrame, items: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The items that have candidates, with their payload. Each follows the first, by hash, of all its candidates."""
     leaders = (
         candidates.groupBy("group")
         .agg(F.min(F.xxhash64("item")).alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    # Items follow the first of all their candidates, so those that are alike end up in the same few blocks.
-    followers = Lookup(leaders, ["group"]).join(candidates).groupBy("item").agg(F.min("leader").alias("leader"))
-    followers = materialize(followers.join(items, "item"), as_table=True)
-    load = F.greatest(F.count("*") / block_items, F.sum("bytes") / BLOCK_BYTES)
-    blocks = Lookup(
-        Lookup(followers.groupBy("leader").agg(F.ceil(load).alias("parts")), ["leader"])
-        .join(followers)
-        .withColumn("block", F.xxhash64("leader", F.pmod(F.xxhash64("item"), F.col("parts"))))
-        .drop("leader", "parts", "bytes"),
-        ["item"],
+    keys = [name for name in payloads.columns if name != "payload"]
+    led = Lookup(leaders, ["group"]).join(candidates).groupBy("item").agg(F.min("leader").alias("leader"))
+    wanted = Lookup(led.join(items.select(*keys, "copies", "bytes"), "item"), keys)
+    return materialize(wanted.join(payloads).dropDuplicates(["item"]), as_table=True)
+
+
+def _block_count(block_items: int) -> Column:
+    return F.ceil(F.greatest(F.count("*") / block_items, F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("item"), F.col("blocks"))
+
+
+def _with_cores(followers: DataFrame, similarity: Similarity, block_items: int) -> DataFrame:
+    """Add `is_core`. Where a leader's followers fill several blocks, their center is taken from the first of them."""
+    large = Lookup(followers.groupBy("leader").agg(_block_count(block_items)).where(F.col("blocks") > 1), ["leader"])
+    if not large.metrics["rows"]:
+        return followers.withColumn("is_core", F.lit(False))
+
+    def find_center(block: pa.Table) -> pa.Table:
+        center = similarity.center(block.sort_by("item")["payload"].combine_chunks())
+        return pa.table({"leader": block["leader"][:1], "center": [center]})
+
+    def keep_core(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, BLOCK_BYTES, "bytes"):
+            for leader in batch["leader"].unique():
+                own = batch.filter(pc.equal(batch["leader"], leader))
+                yield own.select(["item"]).filter(similarity.is_core(own["payload"], own["center"][0].as_py()))
+
+    first_blocks = large.join(followers).where(_own_block() == 0).groupBy("leader")
+    centers = Lookup(first_blocks.applyInArrow(find_center, "leader long, center binary"), ["leader"])
+    cores = centers.join(followers).mapInArrow(keep_core, "item long").withColumn("is_core", F.lit(True))
+    return materialize(followers.drop("payload").join(cores, "item", "left").fillna({"is_core": False}))
+
+
+def _in_families(followers: DataFrame, block_items: int) -> Lookup:
+    """Give each item its `family`, a leader's core or its other followers, and that family's figures."""
+    members = followers.select("item", "copies", "bytes", "is_core", F.xxhash64("leader", "is_core").alias("family"))
+    families = members.groupBy("family").agg(
+        _block_count(block_items), F.sum("copies").alias("family_copies"), F.min("item").alias("first_item")
     )
-    placed = blocks.join(candidates)
-    return (
-        Lookup(placed.groupBy("group").agg(F.collect_set("block").alias("blocks")), ["group"])
+    return Lookup(Lookup(families, ["family"]).join(members).drop("bytes"), ["item"])
+
+
+def _tiles(candidates: DataFrame, members: Lookup, followers: DataFrame) -> DataFrame:
+    """Each item once for every block that it has to meet. A tile is named by its `low` and its `high` block."""
+    placed, family = members.join(candidates), F.struct("family", "blocks")
+    met = F.array_distinct(F.flatten(F.collect_set("families")))
+    partners = (
+        Lookup(placed.groupBy("group").agg(F.collect_set(family).alias("families")), ["group"])
         .join(placed)
-        .groupBy(*blocks.table.columns)
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
+        .groupBy("item", "family", "blocks", "is_core")
+        .agg(F.filter(met, lambda other: ~F.col("is_core") | (other["family"] != F.col("family"))).alias("others"))
+        .where(F.size("others") > 0)
+    )
+    block, partner = F.xxhash64("family", _own_block()), F.xxhash64("other.family", "number")
+    return (
+        partners.join(followers, "item")
+        .withColumn("other", F.explode("others"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
+        .select("item", "copies", "payload", block, F.least(block, partner), F.greatest(block, partner))
+        .toDF("item", "copies", "payload", "block", "low", "high")
     )
 
 
-def _verify_tile(tile: pa.Table, linked: LinkTest) -> pa.Table:
+def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each item with a link in this tile: the rows that it links to, and the smallest item that it reaches here."""
     tile = tile.sort_by("item")
     item, copies, block, low, high = (tile[name].to_numpy() for name in ("item", "copies", "block", "low", "high"))
     first, second = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    matches = linked(tile["payload"].combine_chunks(), first, second)
+    matches = similarity.links(tile["payload"].combine_chunks(), first, second)
     rows, columns = np.nonzero(np.triu(matches, 1) if low[0] == high[0] else matches)
     left, right = first[rows], second[columns]
     links = np.bincount(left, copies[right], len(item)) + np.bincount(right, copies[left], len(item))

@@ -24,9 +24,10 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each holds at most `max_bytes` of `column`, apart from its last row."""
+    """Cut batches so that each holds at most `max_bytes` apart from its last row. `column` has texts, or sizes."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 1
+        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+        sizes = sizes.fill_null(0).to_numpy().astype(np.int64) + 1
         parts = (np.cumsum(sizes) - sizes) // max_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(parts)]):
             yield batch.slice(start, end - start)

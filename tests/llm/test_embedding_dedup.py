@@ -25,7 +25,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, lean)
     random = np.random.default_rng(0)
     units = unit_rows(random.normal(lean, 1, (1500, 48)))
     vectors = np.vstack([units, 3 * at_cosine(units[:1000], 0.9001, random), at_cosine(units[1000:], 0.8999, random)])
-    found = embedding_near_duplicates(table(spark, SCHEMA, enumerate(vectors.tolist())), forest=SpillForest(32))
+    found = embedding_near_duplicates(table(spark, SCHEMA, enumerate(vectors.tolist())), forest=SpillForest(64))
     links, true_links = (np.array([row[1] for row in result]) for result in (sorted(rows(found)), brute_force(vectors)))
     assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum() and true_links.sum() >= 2000
 
@@ -33,9 +33,10 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, lean)
 def test_a_hot_group_split_into_blocks_keeps_every_link(spark, as_if_large):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(600, 32))
-    vectors[::3] = vectors[0] + random.normal(0, 0.15, (200, 32))
+    vectors[::3] = vectors[0] + random.normal(size=(200, 32)) * np.linspace(0, 0.3, 200)[:, None]
     vectors[1:200:3] = vectors[3]
-    found = embedding_near_duplicates(table(spark, SCHEMA, enumerate(vectors.tolist())), block_items=64)
+    source = table(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = embedding_near_duplicates(source, forest=SpillForest(leaf_size=16), block_items=64)
     assert sorted(rows(found)) == brute_force(vectors)
 
 

@@ -3,7 +3,7 @@ from itertools import combinations, product
 
 import pytest
 
-from slotlens.llm import queries
+from slotlens.llm import links, queries
 from slotlens.llm.jaccard_join import LshForest, _matched_nodes, drop_near_duplicates, jaccard_join
 from tests.builders import bag, rows
 from tests.comparison import assert_matches_sql
@@ -34,6 +34,14 @@ def test_a_hot_group_split_into_blocks_keeps_every_link(spark, as_if_large):
     assert sorted(rows(found)) == brute_force(texts)
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    dealt, deal = [], links._tiles
+    monkeypatch.setattr(links, "_tiles", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
+    dice, base = random.Random(0), prose(150, "base")
+    found = jaccard_join(documents(spark, [base, base, *(edited(base, 1, dice) for _ in range(2998))]))
+    assert bag(found, "n_links", "class_id") == {(2999, 0): 3000} and dealt[0].isEmpty()
+
+
 def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     texts = []
     for pair in range(300):
