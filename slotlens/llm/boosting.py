@@ -9,8 +9,8 @@ import numpy as np
 from slotlens.llm.ordinal import sigmoid
 
 _BINS = 32
-_ROWS_PER_TREE = 4000
-_RIDGE = 1.0
+_ROWS_PER_TREE = 6000
+_RIDGE = 3.0
 
 
 @dataclass(frozen=True)

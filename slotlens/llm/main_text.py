@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from slotlens.llm.boosting import BoostedTrees, fit_boosted_trees
 from slotlens.llm.dom import CUES, KINDS, Nodes, parse_pages
-from slotlens.llm.words import bounded_batches
+from slotlens.llm.words import bounded_batches, valid_text
 
 _BATCH_BYTES = 1 << 20
+# What the parts around an article tend to say.
+_TELLTALES = r"(?i)©|copyright|cookie|privacy|advertis|sponsored|subscribe|sign up|log in|related|comment|\breply"
 
 
 def fit_main_text_model(
-    pages: DataFrame, max_nodes: int = 100_000, trees: int = 250, depth: int = 6, rate: float = 0.25, seed: int = 0
+    pages: DataFrame, max_nodes: int = 150_000, trees: int = 250, depth: int = 6, rate: float = 0.25, seed: int = 0
 ) -> BoostedTrees:
-    """Learn which nodes hold main text, from at most `max_nodes` nodes of labelled pages, picked by hash.
+    """Learn whether a node holds main text if its parent does, from at most `max_nodes` nodes, picked by hash.
 
     `pages` has `html`, and as `blocks` the texts of its main blocks, in the form that `main_blocks` gives them. Pages
     with null `blocks` are ignored, and a null page is empty. Without any labelled page the model keeps all text.
@@ -31,30 +33,27 @@ def fit_main_text_model(
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _BATCH_BYTES, "html"):
             nodes = parse_pages(batch["html"].to_pylist())
-            page, wanted = _page_numbers(nodes), [set(blocks) for blocks in batch["blocks"].to_pylist()]
-            is_main = np.zeros(len(page))
-            for number, runs, text in _blocks(nodes, np.ones(len(page), bool)):
-                is_main[runs] = text in wanted[number]
-            features = _features(nodes)
+            page, features = _page_numbers(nodes), _features(nodes)
+            is_main = _holds_main_text(nodes, [set(blocks) for blocks in batch["blocks"].to_pylist()])
             yield pa.record_batch(
                 {
                     "page": batch["page"].take(page),
                     "node": np.arange(len(page)) - np.searchsorted(page, page),
                     "features": pa.array([row.tobytes() for row in features.T.copy()], pa.binary()),
-                    "label": _subtree_sums(nodes, is_main) > 0,
+                    "label": is_main,
                 }
-            )
+            ).filter(is_main[nodes.parent] | (nodes.kind == KINDS.index("page")))
 
     sample = (
         pages.where(F.col("blocks").isNotNull())
-        .select("html", "blocks", F.xxhash64("html").alias("page"))
+        .select(valid_text("html").alias("html"), "blocks", F.xxhash64("html").alias("page"))
         .mapInArrow(label, "page long, node long, features binary, label boolean")
         .orderBy(F.xxhash64("page", "node", F.lit(seed)))
         .limit(max_nodes)
         .toArrow()
     )
     if not len(sample):
-        return BoostedTrees(np.zeros((1, 0), np.int64), np.zeros((1, 0)), np.ones((1, 1)))
+        return BoostedTrees(np.zeros((1, 0), np.int64), np.zeros((1, 0)), np.full((1, 1), np.inf))
     features = np.frombuffer(b"".join(sample["features"].to_numpy()), np.float32).reshape(len(sample), -1).T.copy()
     return fit_boosted_trees(features, sample["label"].to_numpy(), trees, depth, rate, seed)
 
@@ -73,28 +72,28 @@ def main_blocks(model: BoostedTrees, html: Column | str = "html") -> Column:
         for batch in bounded_batches([pa.record_batch({"html": pages})], _BATCH_BYTES, "html"):
             nodes, first = parse_pages(batch["html"].to_pylist()), len(found)
             found.extend([] for _ in range(len(batch)))
-            for page, _, text in _blocks(nodes, decode_hierarchy(nodes.parent, model.log_odds(_features(nodes)))):
+            kept = decode_hierarchy(nodes.parent, nodes.kind == KINDS.index("text"), model.log_odds(_features(nodes)))
+            for page, _, text in _blocks(nodes, kept):
                 found[first + page].append(text)
         return pa.array(found, pa.list_(pa.string()))
 
-    return extract(html)
+    return extract(valid_text(html))
 
 
-def decode_hierarchy(parent: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """The most likely choice of nodes in which none is kept without its parent. Parents come before their children.
+def decode_hierarchy(parent: np.ndarray, is_text: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """Which nodes to keep, given the odds of each if its parent holds main text. Parents come before their children.
 
-    Going up, a node is worth its own log-odds and those of all children that are worth keeping. Going down, it is kept
-    if it is worth keeping and its parent is kept. So a sure paragraph can save a doubtful container, and a container
-    that is surely a sidebar takes its doubtful paragraphs with it.
+    A node's chance is the product along its path, so it never exceeds its parent's: no paragraph is kept inside a
+    dropped sidebar, however well it reads. Nor may a page hold main text while none of its runs does, so in a page that
+    probably has some, chances are judged against that of its likeliest run.
     """
-    parents, worth = parent.tolist(), log_odds.tolist()
-    for node in range(len(parents) - 1, -1, -1):
-        if worth[node] > 0 and parents[node] != node:
-            worth[parents[node]] += worth[node]
-    kept = [value > 0 for value in worth]
-    for node, above in enumerate(parents):
-        kept[node] &= kept[above]
-    return np.array(kept)
+    logs, ancestor = -np.logaddexp(0, -log_odds), parent
+    path = np.where(parent == np.arange(len(parent)), 0, logs)
+    while not np.array_equal(ancestor[ancestor], ancestor):
+        path, ancestor = path + path[ancestor], ancestor[ancestor]
+    likeliest = np.full(len(parent), -np.inf)
+    np.maximum.at(likeliest, ancestor[is_text], path[is_text])
+    return np.minimum(logs[ancestor], path - likeliest[ancestor]) > np.log(0.5)
 
 
 def _page_numbers(nodes: Nodes) -> np.ndarray:
@@ -110,6 +109,15 @@ def _blocks(nodes: Nodes, kept: np.ndarray) -> Iterator[tuple[int, list[int], st
         yield page, own, " ".join("".join(nodes.text[run] for run in own).split())
 
 
+def _holds_main_text(nodes: Nodes, wanted: list[set[str]]) -> np.ndarray:
+    """A block is main text if its page wants it, either whole or without its specially named inline elements."""
+    is_main = np.zeros(len(nodes.kind), bool)
+    for kept in (np.ones_like(is_main), nodes.kind[nodes.parent] != KINDS.index("inline")):
+        for page, runs, text in _blocks(nodes, kept):
+            is_main[runs] |= text in wanted[page]
+    return _subtree_sums(nodes, is_main) > 0
+
+
 def _subtree_sums(nodes: Nodes, values: np.ndarray) -> np.ndarray:
     running = np.append(0, np.cumsum(values))
     return running[nodes.end] - running[:-1]
@@ -144,10 +152,12 @@ def _features(nodes: Nodes) -> np.ndarray:
     def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
-    own_chars = pc.utf8_length(pc.utf8_trim_whitespace(pa.array(nodes.text, pa.large_string()))).to_numpy()
+    texts = pc.utf8_trim_whitespace(pa.array(nodes.text, pa.large_string()))
+    own_chars = pc.utf8_length(texts).to_numpy()
     own_prose = np.maximum(own_chars - nodes.link_chars, 0)
     chars, prose, runs, headlines = map(below, (own_chars, own_prose, is_a["text"], is_a["headline"]))
     share, depth = ratio(prose, prose[page]), within(np.ones(count))
+    telltales = ratio(below(pc.match_substring_regex(texts, _TELLTALES).to_numpy(zero_copy_only=False)), runs)
     largest = np.zeros(count, prose.dtype)
     np.maximum.at(largest, parent, prose * ~is_a["page"])
     _, alike, twins = np.unique(parent << 32 | nodes.signature, return_inverse=True, return_counts=True)
@@ -159,7 +169,8 @@ def _features(nodes: Nodes) -> np.ndarray:
     is_open = within(clutter) == 0
     open_prose = below(own_prose * is_open)
     open_share = ratio(open_prose, open_prose[page])
-    is_box = is_a["division"] | is_a["article"] | is_a["main"] | is_a["landmark"]
+    series_share = np.bincount(alike, open_share)[alike]
+    is_box = is_a["division"] | is_a["table"] | is_a["article"] | is_a["main"] | is_a["landmark"]
     titled = (np.bincount(parent, is_a["headline"] & is_open, count) > 0) & (runs > 1)
     homes = [flags & is_open for flags in (cue["story"], cue["content"], is_a["article"], is_a["main"], titled)]
 
@@ -169,6 +180,7 @@ def _features(nodes: Nodes) -> np.ndarray:
         share,
         open_share,
         headlines,
+        telltales,
         ratio(chars, runs),
         ratio(chars, nodes.end - np.arange(count)),
         ratio(prose, chars),
@@ -183,14 +195,15 @@ def _features(nodes: Nodes) -> np.ndarray:
         within(is_a["division"] & (twins[alike] > 1) & (runs > 1) & (headlines == 0)),
         *(values for flags in homes for values in (within(flags), below(flags), below(flags)[page])),
     ]
-    for flags in (suspect, cue["story"], is_box & (runs > 1)):
+    for flags in (suspect, cue["story"], is_box & (runs > 1), twins[alike] > 1):
         ancestor = nearest(flags)
-        described = share, open_share, headlines, ratio(prose, chars), twins[alike], is_a["page"], depth
+        described = open_share, series_share, headlines, telltales, ratio(prose, chars), twins[alike], runs, depth
         ancestry += [values[ancestor] for values in described]
     siblings = [
         among_siblings(np.ones(count)),
         among_siblings(is_a["paragraph"]),
         twins[alike],
+        series_share,
         nodes.kind[parent],
         ratio(prose, prose[parent]),
         ratio(prose, largest[parent]),

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Per part of a page: the tags that may stand for it, and the class names that sites give it.
 _PARTS = {
-    "story": ("article", "post,article,entry,story,content,main-content,post comments-open,entry tags-news"),
+    "story": (
+        "article article main section",
+        "post,article,entry,story,content,main-content,post comments-open,entry tags-news",
+    ),
     "body": ("div section", "entry-content,article-body,post-text,content,inner"),
     "main": ("main", "main,content,container,primary"),
     "wrapper": ("div", "page,wrapper,container,row,layout has-sidebar,site-content,page nav-closed"),
@@ -23,16 +26,18 @@ _PARTS = {
     "title": ("header", "entry-header,post-head,title,article-header"),
     "footer": ("footer", "footer,site-footer,bottom,copyright,entry-footer"),
     "sidebar": ("aside", "sidebar,widget,related,related-content,rail,popular-post"),
+    "teaser": ("article div", "post,entry,story,card,teaser"),
     "notice": ("div aside dialog", "cookie-notice,consent,alert,modal,notice"),
     "advert": ("div aside", "ad,ads,advert,sponsored-content,promo,ad-banner,article-ad"),
     "form": ("form", "newsletter,search,login-form,subscribe"),
-    "comments": ("section div", "comments,discussion,comment-list,responses,post-comments"),
-    "comment": ("article div li", "comment,reply,item,comment-body"),
+    "comments": ("section div ol", "comments,discussion,comment-list,responses,post-comments"),
+    "comment": ("article div li blockquote", "comment,reply,item,comment-body"),
     "social": ("div", "share,social-links,tags,post-share"),
 }
+_LANDMARKS = ("aside", "dialog", "footer", "form", "header")
 
 
-def starter_pages(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """`count` pages for `fit_main_text_model`, with `html` and `blocks`."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +53,8 @@ class _Page:
     def __init__(self, seed: str):
         self._random = random.Random(seed)
         self._semantic, self._named = self._random.choice([(1, 0), (1, 1), (0, 1), (0, 0), (0.6, 0.6), (0.9, 0.3)])
-        self._wordiness, self._busyness = self._random.choice([4, 15, 40, 90]), self._random.uniform(0.2, 1)
+        self._wordiness, self._busyness = self._random.choice([4, 15, 40, 90, 200]), self._random.uniform(0.2, 1)
+        self._outspoken = self._random.choice([0, 0.8])
         self.blocks: list[str] = []
         self.html = self._paragraphs(self._random.randint(1, 4)) if self._chance(0.05) else self._layout()
 
@@ -59,18 +65,21 @@ class _Page:
         if self._chance(0.5):
             middle = self._part("main", middle)
         columns = self._random.sample([middle, self._some(self._sidebar), self._some(self._sidebar)], 3)
-        as_table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
-        middle = as_table if self._chance(0.06) else self._wrapped("".join(columns))
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
-        body = self._wrapped(top + middle + self._some(self._footer, self._footer, self._notice))
+        bottom = self._some(self._footer, self._footer, self._notice, self._comments)
+        if self._chance(0.1):
+            top, bottom = top or self._words(5), bottom or self._saying("©") + self._words(15)
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        else:
+            body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.02) else body}</body></html>"
 
     def _story(self) -> str:
-        tag = self._random.choice(["h1"] * 6 + ["h2", ""])
+        tag = self._random.choice(["h1"] * 6 + ["h2", "", ""])
         title = f"<{tag}>{self._main(10)}</{tag}>" if tag else ""
         if title and self._chance(0.2):
             title = self._part("title", title, telling=True)
-        body = self._paragraphs(self._random.choice([0 if title else 1, 1, 1, 2, 3, 5, 8, 12, 30]))
+        body = self._paragraphs(self._random.choice([0 if title else 1, 1, 1, 2, 3, 5, 8, 12, 20, 40]))
         if self._chance(0.3):
             body = self._part("body", body)
         for _ in range(self._random.choice([0, 0, 0, 0, 1, 3])):
@@ -78,10 +87,12 @@ class _Page:
         ending = self._some(self._insert, lambda: self._comments(telling=True), lambda: self._footer(telling=True))
         if self._chance(0.08):
             return title + self._part("story", body + ending)
-        return self._part("story", title + body + ending)
+        return title + body + ending if self._chance(0.12) else self._part("story", title + body + ending)
 
     def _paragraphs(self, count: int) -> str:
-        template = self._random.choice(["<p>{}</p>"] * 10 + ["<div>{}</div>", "{}<div></div>"])
+        if count and self._chance(0.15):
+            return f"{self._main(count * self._wordiness)}<div></div>"
+        template = self._random.choice(["<p>{}</p>"] * 10 + ["<div>{}</div>", "{}<div></div>", "<div><p>{}</div>"])
         extras = [
             lambda: f"<h2>{self._main(6)}</h2>",
             lambda: f"<ul>{self._several(lambda: f'<li>{self._main(12)}</li>')}</ul>",
@@ -100,9 +111,11 @@ class _Page:
     def _main(self, words: int) -> str:
         """A block of main text. Its number sets it apart from any other text of the page."""
         start, rest = f"{len(self.blocks)}{self._words(3)}", self._words(words) if self._chance(0.9) else ""
+        rest += "copyright" if self._chance(0.03) else ""
         self.blocks.append(f"{start} {rest}".strip())
         marked_up = self._random.choice(["{}"] * 12 + ["<a>{}</a>"] * 2 + ['<span class="text">{}</span>'])
-        return f"{marked_up.format(start)} {rest}"
+        aside = f'<span class="ad">{self._words(8)}</span>' if marked_up == "{}" and self._chance(0.01) else ""
+        return f"{marked_up.format(start)} {aside}{rest}"
 
     def _insert(self) -> str:
         """Clutter inside the article, which gives itself away by its name or by being all links."""
@@ -119,42 +132,49 @@ class _Page:
         return self._part("header", name.format(self._words(4)) + self._some(self._menu, lambda: self._note(12)))
 
     def _footer(self, telling: bool = False) -> str:
-        return self._part("footer", self._some(lambda: self._links(2)) + self._note(25), telling)
+        return self._part("footer", self._some(lambda: self._links(2)) + self._note(25, "©"), telling)
 
     def _advert(self, telling: bool = False) -> str:
-        return self._part("advert", self._random.choice([self._note(25), f"<a>{self._words(10)}</a>"]), telling)
+        content = self._random.choice([self._note(25, "Sponsored"), f"<a>{self._words(10)}</a>"])
+        return self._part("advert", content, telling)
 
     def _notice(self, telling: bool = False) -> str:
         if self._chance(0.2):
             start = self._random.choice(['<p class="notice">', '<p class="ad">', "<p hidden>", '<p><ins class="ad">'])
             return f"{start}{self._words(30)}</p>"
-        return self._part("notice", self._note(40) + self._random.choice(["", "<button>ok</button>"]), telling)
+        answer = self._random.choice(["", "<button>ok</button>", " <a>ok</a>"])
+        return self._part("notice", self._note(40, "cookies") + answer, telling)
 
     def _form(self, telling: bool = False) -> str:
-        return self._part("form", self._note(15) + "<input><button>ok</button>", telling)
+        return self._part("form", self._note(15, "Subscribe") + "<input><button>ok</button>", telling)
 
     def _sidebar(self, telling: bool = False) -> str:
         def teaser() -> str:
-            return self._part("story", f"<h3><a>{self._words(8)}</a></h3><p>{self._words(30)}</p>")
+            return self._part("teaser", f"<h3><a>{self._words(8)}</a></h3><p>{self._words(30)}</p>")
 
         content = self._random.choice([lambda: self._links(8), lambda: self._several(teaser), lambda: self._note(60)])
-        return self._part("sidebar", self._some(lambda: f"<h3>{self._words(3)}</h3>") + content(), telling)
+        heading = self._some(lambda: f"<h3>{self._saying('Related')}{self._words(3)}</h3>")
+        return self._part("sidebar", heading + content(), telling)
 
     def _comments(self, telling: bool = False) -> str:
         author = self._random.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", "<footer>{}</footer>", ""])
         body = self._random.choice(["<p>{}</p>", "<p>{}</p>", " {}", '<div class="text"><p>{}</p></div>'])
+        body += self._saying("<a>Reply</a>")
         comment, words = self._part("comment", "{}"), self._random.choice([15, 60, 150])
         entries = self._several(lambda: comment.format(author.format(self._words(3)) + body.format(self._words(words))))
-        heading = self._some(lambda: f"<h2>{self._words(2)}</h2>")
+        heading = self._some(lambda: f"<h2>{self._saying('Comments')}{self._words(2)}</h2>")
         return self._part("comments", heading + entries + self._some(self._form), telling)
 
     def _links(self, words: int) -> str:
         outer, inner = self._random.choice([("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> | ")])
         return outer.format(self._several(lambda: inner.format(self._words(words))))
 
-    def _note(self, words: int) -> str:
+    def _note(self, words: int, telltale: str = "") -> str:
         template = self._random.choice(["{}", "{}", "<p>{}</p>", "<p>{}</p><p>{}</p>"])
-        return template.format(self._words(words), self._words(words))
+        return template.format(self._saying(telltale) + self._words(words), self._words(words))
+
+    def _saying(self, telltale: str) -> str:
+        return f"{telltale} " if self._chance(self._outspoken) else ""
 
     def _wrapped(self, html: str) -> str:
         return self._wrapped(self._part("wrapper", html)) if self._chance(0.3) else html
@@ -162,7 +182,7 @@ class _Page:
     def _part(self, part: str, html: str, telling: bool = False) -> str:
         tags, names = _PARTS[part]
         tag = self._random.choice(tags.split()) if self._chance(self._semantic) else "div"
-        if self._chance(self._named) or (telling and tag in ("div", "section")):
+        if self._chance(self._named) or (telling and tag not in _LANDMARKS):
             return f'<{tag} class="{self._random.choice(names.split(","))}">{html}</{tag}>'
         return f'<{tag} class="c{self._random.choice([0, self._random.randrange(1000)])}">{html}</{tag}>'
 

@@ -10,15 +10,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
 
 
+def valid_text(text: Column | str) -> Column:
+    """Spark's strings may hold bytes that are not UTF-8, and Arrow's may not. They become replacement characters."""
+    return F.make_valid_utf8(text)
+
+
 def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just `id` and `text`, so that no other column of the caller's can clash with an operator's own."""
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
 
 
 def bounded_batches(

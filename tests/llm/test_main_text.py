@@ -2,7 +2,6 @@
 
 import html
 import re
-from itertools import product
 
 import numpy as np
 import pytest
@@ -72,13 +71,19 @@ def test_without_labelled_pages_all_text_is_kept(spark):
     assert extract(spark, model, "<nav>a</nav>b") == [["a", "b"]] and extract(spark, model) == []
 
 
-def test_decoding_finds_the_best_choice_without_contradictions():
+def test_decoding_never_keeps_a_node_without_its_parent():
     random = np.random.default_rng(0)
-    for _ in range(30):
-        parent, log_odds = np.array([0, *(random.integers(node) for node in range(1, 9))]), random.normal(size=9)
-        choices = (np.array(kept) for kept in product([False, True], repeat=9))
-        best = max((kept for kept in choices if (kept <= kept[parent]).all()), key=lambda kept: log_odds[kept].sum())
-        assert (decode_hierarchy(parent, log_odds) == best).all()
+    parent = np.array([0, *(random.integers(max(node - 5, 0), node) for node in range(1, 300))])
+    is_text = ~np.isin(np.arange(300), parent)
+    for _ in range(20):
+        kept = decode_hierarchy(parent, is_text, np.append(9, random.normal(3, 3, 299)))
+        assert (kept <= kept[parent]).all() and 0 < kept[is_text].sum() < is_text.sum()
+
+
+def test_a_sure_paragraph_goes_with_its_sidebar_and_a_doubtful_article_stays():
+    parent, is_text = np.array([0, 0, 1, 0, 3, 3]), np.array([0, 0, 1, 0, 1, 1], bool)
+    assert list(decode_hierarchy(parent, is_text, np.array([5, -4, 9, -0.5, 3, -3]))) == [1, 0, 0, 1, 1, 0]
+    assert not decode_hierarchy(parent, is_text, np.array([-1, 9, 9, 9, 9, 9])).any()
 
 
 def test_held_out_starter_pages_are_mostly_extracted_exactly(spark, model):
