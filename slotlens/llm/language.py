@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlens.llm.words import BATCH_BYTES, Words, bounded_batches
+from slotlens.llm.words import BATCH_BYTES, Words, bounded_batches, valid_text
 
 UNDETERMINED = "und"
 
@@ -88,7 +88,7 @@ def learn_languages(
     Rows with a null language, or without a letter, teach nothing; repeated rows count as often as they occur. The
     profiles take 0.8 MB per language, and more than `max_languages` is an error. No rows give profiles of no language.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
+    labelled = docs.select(valid_text(text_col), lang_col).toDF("text", "lang").where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang_col} holds more than {max_languages} languages")
     counted = (
@@ -125,7 +125,7 @@ def identify_language(profiles: LanguageProfiles, text: Column | str = "text", p
         batches = bounded_batches([pa.record_batch({"text": texts})], batch_bytes)
         return pa.array([row for batch in batches for row in profiles.predict(batch["text"], penalty)], _PREDICTION)
 
-    return predict(text)
+    return predict(valid_text(text))
 
 
 def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

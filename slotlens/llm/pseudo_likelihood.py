@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.window_network import NetworkShape, WindowNetwork
-from slotlens.llm.words import Words, bounded_batches, hash_strings
+from slotlens.llm.words import Words, bounded_batches, hash_strings, valid_text
 
 _EXAMPLES_PER_STEP = 4096
 _LEAST_STEPS_PER_BATCH = 100
@@ -60,7 +60,7 @@ def train_masked_model(
     Null and blank texts teach nothing, repeated rows count as often as they occur, and other columns are ignored.
     An empty table gives a model that still assigns every word some probability.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
+    texts = docs.select(valid_text(text_col).alias("text"))
     model = _untrained_model(_count_words(texts, word_slots), shape, seed)
     for step in range(epochs * shards):
         shard = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(shards)) == step % shards)
@@ -92,7 +92,7 @@ def pseudo_likelihood(model: MaskedModel, text: Column | str = "text") -> Column
         per_token = [pa.array(values, mask=tokens == 0) for values in (mean, np.exp(-mean))]
         return pa.StructArray.from_arrays([pa.array(tokens.astype(np.int64)), pa.array(total), *per_token], _SCORES)
 
-    return score(text)
+    return score(valid_text(text))
 
 
 def _slots(words: Words, word_slots: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
-from slotlens.llm.words import Words, bounded_batches, hash_strings, ids_and_texts
+from slotlens.llm.words import Words, bounded_batches, hash_strings, ids_and_texts, valid_text
 
 _WORD_SLOTS = 1 << 20
 _MARKS = string.punctuation
@@ -105,7 +105,7 @@ def predict_quality(model: QualityModel, min_grade: float, text: Column | str =
             [pa.array(values, mask=unknown) for values in columns], ["expected_grade", "tail_probability"]
         )
 
-    return predict(text)
+    return predict(valid_text(text))
 
 
 def _features(texts: pa.Array) -> SparseRows:

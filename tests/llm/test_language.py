@@ -47,6 +47,12 @@ def test_languages_that_cannot_be_told_apart_tie_by_name(spark):
         learn_languages(docs, max_languages=1)
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT concat('kaki ', string(X'FF80')) AS text, 'aa' AS lang")
+    assert rows(docs.select(identify_language(learn_languages(docs))["lang"])) == [("aa",)]
+
+
 def test_an_empty_table_teaches_no_language(spark):
     found = identify_language(learn_languages(documents(spark, [])))["lang"]
     assert rows(documents(spark, ["kaki"]).select(found)) == [("und",)]
