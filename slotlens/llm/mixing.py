@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.operators.joins import Lookup
-from slotlens.operators.ranking import overall, with_position, with_running_total
+from slotlens.operators.ranking import overall, with_position, with_running_totals
 from slotlens.scratch import materialize, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -83,8 +83,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_rate: float) -> D
     # certain size per weight. Every wrong supposition gives too little, so the greatest of these is the true one.
     limit, weight = F.col("source_size") * float(max_rate), F.col("weight")
     order = [limit / weight, "source"]
-    running = with_running_total(sources.where(weight > 0), "limits", limit, order)
-    running = materialize(with_running_total(running, "weights", weight, order))
+    running = with_running_totals(sources.where(weight > 0), {"limits": limit, "weights": weight}, order)
     left_over = budget_share * (total["size"] or 0) - (F.col("limits") - limit)
     level = overall(running, F.max(left_over / (F.lit(total["weight"]) - F.col("weights") + weight)))
     return sources.withColumn("target", F.least(limit, F.coalesce(level, F.lit(0.0)) * weight)).withColumn(
