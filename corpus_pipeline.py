@@ -33,9 +33,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and bring `n_chars` up to date. No row is dropped; a null text stays null."""
+    """Replace every secret by a marker and correct `n_chars`. Rows without one, null texts too, stay as they are."""
     scan = scan_secrets(fit_secret_forest(starter_findings(spark)), "text", path="source")
-    return docs.withColumn("text", scan["redacted"]).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = F.col("text.redacted")
+    n_chars = F.when(F.size("text.secrets") > 0, F.length(redacted)).otherwise(F.col("n_chars"))
+    return docs.withColumn("text", scan).withColumns({"text": redacted, "n_chars": n_chars})
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

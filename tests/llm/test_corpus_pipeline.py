@@ -1,7 +1,5 @@
 """The credential here is made up for the test."""
 
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -28,8 +26,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert bag(known) == bag(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 70 AND 79"))
     assert bag(distinct) == bag(docs.where("doc_id IS NULL OR doc_id < 70"))
-    cleaned = [row.text.replace(LEAK, 'token = "[SECRET]"') for row in distinct.collect()]
-    assert bag(redacted, "text", "n_chars") == Counter((text, len(text)) for text in cleaned)
+    cleaned = leaking[1].replace(LEAK, 'token = "[SECRET]"')
+    assert redacted.count() == distinct.count()
+    assert rows(redacted.exceptAll(distinct), "text", "n_chars") == [(cleaned, len(cleaned))]
     small_sources = F.col("source").isNotNull()
     assert bag(mixed.where(small_sources)) == {row: 3 * n for row, n in bag(redacted.where(small_sources)).items()}
     assert bag(packed.where("start = 0"), "doc_id") == bag(mixed, "doc_id")
