@@ -16,7 +16,6 @@ TOKEN = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_LENGTH = 32
-_WORDS_PER_CALL = 10_000
 # Latin-1's letters, which stay single letters however they are normalized or lower-cased.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 # Made-up text on which a tokenizer shows whether it minds white space, case, or a mark that follows a word.
@@ -35,21 +34,36 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._prepared_letters = {ord(letter): self._prepared(letter) for letter in _PLAIN_LETTERS}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.works_by_word = (
             all(token.split() == [token] and not token.rstrip(".,").isalpha() for token in added)
-            and self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._ask([_PROBE])[0]
+            and self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._ask(_PROBE)
         )
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
         if self.works_by_word:
             return self._encode_by_word(texts)
-        return [np.frombuffer(self._ask([text or ""])[0], TOKEN) for text in texts.to_pylist()]
+        return [np.frombuffer(self._ask(text or ""), TOKEN) for text in texts.to_pylist()]
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+    def _ask(self, text: str) -> bytes:
+        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _ask_word(self, word: str) -> bytes:
+        """A word of plain letters goes straight to the model, as the steps before it cost three times as much."""
+        if word.lstrip(_PLAIN_LETTERS):
+            return self._ask(word)
+        ids = [token.id for token in self._model.tokenize(word.translate(self._prepared_letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _prepared(self, letter: str) -> str:
+        """What the tokenizer's model gets to see of a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normalized if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.split(texts)
@@ -68,14 +82,10 @@ class TextEncoder:
         distinct = words.dictionary_encode()
         spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
         found = list(map(self._remembered.get, spellings))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            asked = spellings[places].tolist()
-            for place, word, ids in zip(places, asked, self._ask(asked)):
-                found[place] = ids
-                if len(word) <= _MAX_REMEMBERED_LENGTH and len(self._remembered) < _MAX_REMEMBERED_WORDS:
-                    self._remembered[word] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            found[place] = self._ask_word(word := spellings[place])
+            if len(word) <= _MAX_REMEMBERED_LENGTH and len(self._remembered) < _MAX_REMEMBERED_WORDS:
+                self._remembered[word] = found[place]
         return pa.array(found, pa.large_binary()).take(distinct.indices)
 
 

@@ -17,7 +17,8 @@ from slotlens.llm.tokens import TOKEN, TextEncoder
 from tests.builders import rows
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
-FRAGMENTS = [*"aB.,' \t\n\x0b\x1c\x85\xa0́ éİΣß7-\0\U0001f527", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = "aB.,' \t\n\x0b\x1c\x85\xa0\u0301\u2028éÀÿµªİΣß7-\0\U0001f527"
+FRAGMENTS = [*CHARACTERS, "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
