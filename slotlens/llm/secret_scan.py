@@ -6,6 +6,7 @@ Scanning is one expression of built-in Spark functions, forest included, so it n
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,16 +37,18 @@ _ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk-
 _HARMLESS_NAMES = r"commit|revision|sha\d*|md5|hash|checksum|digest|integrity|etag|uuid|guid|id|base64|public"
 _FOR_SHOW = "example|sample|dummy|fake|placeholder|mock|fixture"
 
-_RUN = r"[A-Za-z0-9+/_-]"
-_ASSIGNMENT = r"""[=:][ \t]{0,3}["']?"""
+# Spelled out, because Java looks single characters up in a table but tries ranges one after the other.
+_RUN = f"[{string.ascii_letters}{string.digits}+/_-]"
+_OPENING = r"""[ \t]{0,3}["']?"""
+_ASSIGNMENT = f"[=:]{_OPENING}"
 _URL_USER = r"://[^\s:/@]{1,64}:"
 _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _CANDIDATE = "|".join(
     [
         rf"-----BEGIN {_KEY_LABEL}(?:(?s:.){{0,16384}}?-----END {_KEY_LABEL}|(?:\s+[A-Za-z0-9+/=]{{16,}}+)*+)",
-        rf"""(?<!{_RUN}){_RUN}{{16,}}+(?:\.{_RUN}{{10,}}+){{0,4}}(?:={{1,2}}+(?!["']?[\w+/$]))?""",
+        rf"""{_RUN}{{16,}}+(?:\.{_RUN}{{10,}}+){{0,4}}(?:={{1,2}}+(?!["']?[\w+/$]))?""",
         rf"{_URL_USER}[^\s/@]{{4,}}+(?=@)",
-        rf"""(?=[=:])(?<=(?i:{_SECRET_NAMES})["']?[ \t]{{0,3}}){_ASSIGNMENT}(?!-----)[^\s"'`,;<>]{{6,}}+""",
+        rf"""[=:](?<=(?i:{_SECRET_NAMES})["']?[ \t]{{0,3}}.){_OPENING}(?!-----)[^\s"'`,;<>]{{6,}}+""",
     ]
 )
 _CONTEXT_CHARS = 48
