@@ -97,10 +97,14 @@ def fit_secret_forest(
     that one, and without any it removes nothing.
     """
     parts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
+    order = F.xxhash64(F.lit(seed), *parts), "is_secret"
+    # The bootstrap is drawn per partition, so the sample is put in one to get the same forest on any cluster.
     sample = (
         findings.where((F.length("value") > 0) & F.col("is_secret").isNotNull())
-        .orderBy(F.xxhash64(F.lit(seed), *parts), "is_secret")
+        .orderBy(*order)
         .limit(max_findings)
+        .repartition(1)
+        .sortWithinPartitions(*order)
         .select(array_to_vector(_features(*parts, dictionary)), F.col("is_secret").cast("double"))
         .toDF("features", "label")
         .cache()
