@@ -58,7 +58,7 @@ class OutcomeModel:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, prior: float = 20.0, tolerance: Tolerance = Tolerance(relative=0.005)
+        cls, examples: DataFrame, prior: float = 20.0, tolerance: Tolerance = Tolerance(relative=0.005, absolute=0.25)
     ) -> OutcomeModel:
         """Fit to `training_examples`, which are read more than once. Raises `NotConvergedError` rather than stop early.
 

@@ -7,7 +7,7 @@ fitted outcomes as it had (generalized iterative scaling, with momentum). Only a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,11 +59,13 @@ def fit_multipliers(
     members = cells.select(F.array(*map(level_of, factors)).alias("cell"), F.col("n").alias("cell_n"))
     members = members.withColumn(LEVEL, F.explode("cell"))
     misfits = sum(F.count_if(_is_misfit(outcome, tolerance, prior)) for outcome in shares)
+    next_state = _one_pass(members, shares, prior, len(factors), state.columns)
     for done in range(tolerance.max_passes):
         levels = Lookup(state, [LEVEL], as_table=True, misfits=misfits)
         if not levels.metrics["misfits"]:
             return levels
-        state = _next_state(levels, members, shares, prior, _pace(done, len(factors)))
+        # A slow fit gathers momentum.
+        state = next_state(levels, min(0.9, max(0.3, round(done / (done + 25), 1))))
     raise NotConvergedError(f"{levels.metrics['misfits']} multipliers did not settle in {tolerance.max_passes} passes")
 
 
@@ -76,35 +78,27 @@ def _is_misfit(outcome: str, tolerance: Tolerance, prior: float) -> Column:
     return F.abs(fitted - actual) > F.greatest(tolerance.relative * actual, F.lit(tolerance.absolute))
 
 
-def _pace(passes_done: int, factors: int) -> tuple[float, float]:
-    """The share of a full correction to take, and of the last step to repeat. A slow fit gathers momentum.
+def _one_pass(
+    members: DataFrame, shares: Mapping[str, float], prior: float, factors: int, columns: Sequence[str]
+) -> Callable[[Lookup, float], DataFrame]:
+    """The step that moves every multiplier, repeating a `momentum` share of its last move, and adds up the new fits."""
+    # All factors move at once, so at worst they all correct the same error. This stays just short of overshooting.
+    pace = 1.85 * (1 + F.col("momentum")) / factors
+    moves, fitted = {}, {}
+    for outcome, share in shares.items():
+        ratio = F.coalesce(F.try_divide(*_actual_and_fitted(outcome, prior)), F.lit(1.0))
+        step = ratio**pace * F.col(f"{outcome}_last_step") ** F.col("momentum")
+        moves |= {f"{outcome}_last_step": step, f"{outcome}_multiplier": F.col(f"{outcome}_multiplier") * step}
+        fitted[f"{outcome}_fitted"] = F.col("cell_n") * share * F.product(f"{outcome}_multiplier")
+    per_cell = [column.alias(name) for name, column in fitted.items()]
+    per_level = [(F.sum if name in fitted else F.max)(name).alias(name) for name in columns if name != LEVEL]
 
-    All factors move at once, so at worst they all correct the same error; the share stays just short of overshooting.
-    """
-    momentum = min(0.9, max(0.3, passes_done / (passes_done + 25)))
-    return 1.85 * (1 + momentum) / factors, momentum
+    def next_state(levels: Lookup, momentum: float) -> DataFrame:
+        def moved(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("momentum", F.lit(momentum)).withColumns(moves).drop("momentum", *fitted)
 
+        cells = moved(levels.join(members)).groupBy("cell", "cell_n").agg(*per_cell)
+        contributions = cells.select(F.explode("cell").alias(LEVEL), *fitted)
+        return moved(levels.table).unionByName(contributions, allowMissingColumns=True).groupBy(LEVEL).agg(*per_level)
 
-def _next_state(
-    levels: Lookup, members: DataFrame, shares: Mapping[str, float], prior: float, pace: tuple[float, float]
-) -> DataFrame:
-    """Move every multiplier, and add up what the moved ones fit for each level."""
-    moves = {}
-    for outcome in shares:
-        ratio = F.coalesce(F.try_divide(*_actual_and_fitted(outcome, prior)), F.lit(1.0))
-        step = ratio ** pace[0] * F.col(f"{outcome}_last_step") ** pace[1]
-        moves |= {f"{outcome}_last_step": step, f"{outcome}_multiplier": F.col(f"{outcome}_multiplier") * step}
-    fitted = {
-        f"{outcome}_fitted": F.col("cell_n") * share * F.product(f"{outcome}_multiplier")
-        for outcome, share in shares.items()
-    }
-    contributions = (
-        levels.join(members)
-        .withColumns(moves)
-        .groupBy("cell", "cell_n")
-        .agg(*(column.alias(name) for name, column in fitted.items()))
-        .select(F.explode("cell").alias(LEVEL), *fitted)
-    )
-    both = levels.table.withColumns(moves).drop(*fitted).unionByName(contributions, allowMissingColumns=True)
-    merged = ((F.sum if name in fitted else F.max)(name).alias(name) for name in levels.table.columns[1:])
-    return both.groupBy(LEVEL).agg(*merged)
+    return next_state
