@@ -14,7 +14,7 @@ from slotlens.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 300_000
 _MAX_REMEMBERED_LENGTH = 32
 # Latin-1's letters, which stay single letters however they are normalized or lower-cased.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
