@@ -6,7 +6,7 @@ import pytest
 
 from slotlens.operators import matrix, workload
 from slotlens.operators.centers import top_risk_cells
-from slotlens.operators.findings import findings
+from slotlens.operators.findings import UNNAMED, findings
 from slotlens.operators.prepare import Selection, filter_dimensions
 from slotlens.plans import dashboard, selections
 from slotlens.schema import TYPE
@@ -131,7 +131,7 @@ def test_findings_quote_the_numbers_of_the_panels(spark, odd_data):
     assert text["kpi", "total_appointments"].endswith(f" {total:,}")
     assert text["kpi", "cancellation_rate"].endswith(f" {rate:.1f}% ({severity})")
     assert text["kpi", "avg_utilization"].endswith(f" {utilization:.1f}%")
-    assert text["kpi", "riskiest_cell"].endswith(f" {cell_rate:.1f}% ({kind} at {bucket}% utilization)")
+    assert text["kpi", "riskiest_cell"].endswith(f" {cell_rate:.1f}% ({kind or UNNAMED} at {bucket}% utilization)")
     assert texts(dashboard.findings(spark, odd_data))["kpi", "total_appointments"].endswith(f" {selected:,}")
 
 
