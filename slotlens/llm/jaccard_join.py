@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.llm.links import Copies, link_classes
-from slotlens.llm.words import Words, bounded_batches, hash_strings, ids_and_texts
+from slotlens.llm.words import Words, bounded_batches, hash_strings, ids_and_texts, limit_arrow_batches
 from slotlens.operators.joins import Lookup
 from slotlens.scratch import materialize
 
@@ -97,6 +97,7 @@ def jaccard_join(
     if not 0 < threshold <= 1 or not 0 < forest.trees <= 256:
         raise ValueError("the threshold must lie in (0, 1] and the trees must number from 1 to 256")
     shortest = forest.shortest_prefix(threshold)
+    limit_arrow_batches(docs.sparkSession)
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     signed = texts.mapInArrow(
         lambda batches: _sign(batches, shingle_words, forest),

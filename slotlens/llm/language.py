@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlens.llm.words import BATCH_BYTES, Words, bounded_batches, valid_text
+from slotlens.llm.words import BATCH_BYTES, Words, bounded_batches, bounded_slices, limit_arrow_batches, valid_text
 
 UNDETERMINED = "und"
 
@@ -31,6 +31,8 @@ _LEAST_LIKELIHOOD = 1e-4
 # A longer run of letters, as in scripts without spaces, counts as several words.
 _LETTERS_PER_WORD = 8
 _TOLERANCE = 1e-4
+# The n-grams of some words take about 200 times their bytes, so a vocabulary is spelled out in parts of this size.
+_SPELLING_BYTES = 32 << 10
 
 _PREDICTION = pa.struct(
     [("lang", pa.string()), ("score", pa.float64()), ("proportions", pa.map_(pa.string(), pa.float64()))]
@@ -69,14 +71,16 @@ class LanguageProfiles:
 
     def _word_likelihoods(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per word: its likelihood in each language relative to its best one, its letters, and those that were seen."""
-        word, slot = _ngrams(vocabulary)
         logs = np.zeros((len(vocabulary), len(self.languages)))
-        for language, log_probability in enumerate(self.log_probabilities):
-            # Each order of n-grams spells the word once more.
-            logs[:, language] = np.bincount(word, log_probability.take(slot), len(vocabulary)) / _ORDERS
+        letters, known = np.zeros((2, len(vocabulary)))
+        for part in bounded_slices(vocabulary, _SPELLING_BYTES):
+            (word, slot), size = _ngrams(vocabulary[part]), part.stop - part.start
+            for language, log_probability in enumerate(self.log_probabilities):
+                # Each order of n-grams spells the word once more.
+                logs[part, language] = np.bincount(word, log_probability.take(slot), size) / _ORDERS
+            word, slot = word[slot < _LETTER_SLOTS], slot[slot < _LETTER_SLOTS]
+            letters[part], known[part] = (np.bincount(word, weights, size) for weights in (None, self.seen[slot]))
         relative = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf))
-        word, slot = word[slot < _LETTER_SLOTS], slot[slot < _LETTER_SLOTS]
-        letters, known = (np.bincount(word, weights, len(vocabulary)) for weights in (None, self.seen[slot]))
         return np.maximum(relative, _LEAST_LIKELIHOOD), letters, known
 
 
@@ -88,6 +92,7 @@ def learn_languages(
     Rows with a null language, or without a letter, teach nothing; repeated rows count as often as they occur. The
     profiles take 0.8 MB per language, and more than `max_languages` is an error. No rows give profiles of no language.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(valid_text(text_col), lang_col).toDF("text", "lang").where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang_col} holds more than {max_languages} languages")
@@ -158,8 +163,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in mixed["lang"].unique():
             for batch in bounded_batches([mixed.filter(pc.equal(mixed["lang"], language))]):
                 words = Words.split(batch["text"], lowercase=True)
-                word, slot = _ngrams(words.vocabulary)
-                counts[language.as_py()] += np.bincount(slot, words.totals()[word], _SLOTS)
+                totals = words.totals().astype(np.float64)
+                for part in bounded_slices(words.vocabulary, _SPELLING_BYTES):
+                    word, slot = _ngrams(words.vocabulary[part])
+                    np.add.at(counts[language.as_py()], slot, totals[part][word])
     for language, count in counts.items():
         slot = np.flatnonzero(count)
         yield pa.record_batch({"lang": pa.repeat(language, len(slot)), "slot": slot, "count": count[slot]})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.tokens import TOKEN, TextEncoder
-from slotlens.llm.words import bounded_batches, ids_and_texts
+from slotlens.llm.words import bounded_batches, ids_and_texts, limit_arrow_batches
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "length", "doc_tokens", "offset")
 _PIECES = pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE_FIELDS]))
@@ -64,6 +64,7 @@ def pack_sequences(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
+    limit_arrow_batches(docs.sparkSession)
     texts = ids_and_texts(docs, id_col, text_col).fillna({"text": ""})
     rows, ids, size = texts.agg(F.count("*"), F.count_distinct("id"), F.sum(F.octet_length("text"))).first()
     groups = ((size or 0) + rows * _ROW_BYTES) // group_bytes + 1

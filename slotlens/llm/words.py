@@ -10,10 +10,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python `BATCH_BYTES` at a time from now on, unless the session sets a limit of its own.
+
+    Every running task holds its batch several times over, outside the executor's heap and again in its Python worker.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def valid_text(text: Column | str) -> Column:
@@ -26,16 +42,22 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))
 
 
+def bounded_slices(values: pa.Array, max_bytes: int) -> list[slice]:
+    """Cut texts, or sizes, into runs that hold at most `max_bytes` apart from their last one."""
+    sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+    sizes = sizes.fill_null(0).to_numpy().astype(np.int64) + 1
+    parts = (np.cumsum(sizes) - sizes) // max_bytes
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)).tolist(), len(parts)])]
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `max_bytes` apart from its last row. `column` has texts, or sizes."""
     for batch in batches:
-        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
-        sizes = sizes.fill_null(0).to_numpy().astype(np.int64) + 1
-        parts = (np.cumsum(sizes) - sizes) // max_bytes
-        for start, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(parts)]):
-            yield batch.slice(start, end - start)
+        for rows in bounded_slices(batch[column], max_bytes):
+            yield batch[rows]
+    release_memory()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
