@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.window_network import NetworkShape, WindowNetwork
-from slotlens.llm.words import Words, bounded_batches, hash_strings, valid_text
+from slotlens.llm.words import Words, bounded_batches, hash_strings, limit_arrow_batches, valid_text
 
 _EXAMPLES_PER_STEP = 4096
 _LEAST_STEPS_PER_BATCH = 100
@@ -60,6 +60,7 @@ def train_masked_model(
     Null and blank texts teach nothing, repeated rows count as often as they occur, and other columns are ignored.
     An empty table gives a model that still assigns every word some probability.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(valid_text(text_col).alias("text"))
     model = _untrained_model(_count_words(texts, word_slots), shape, seed)
     for step in range(epochs * shards):
