@@ -8,12 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.components import smallest_reachable
 from slotlens.llm.links import Copies, link_classes
-from slotlens.llm.vectors import as_matrix, is_finite, sample_matrix, unit_rows
+from slotlens.llm.vectors import as_matrix, unit_rows
 from slotlens.operators.joins import Lookup
 
 _ROWS_PER_MEDIAN = 32
@@ -22,6 +24,7 @@ _LEAF_BITS = 44
 _ROWS_PER_PRODUCT = 512
 # A leaf of more than so many times the intended size is not compared in one task.
 _OVERFULL = 8
+_CODED = "id long, vector_hash long, fingerprint binary, bytes long, code binary"
 
 
 @dataclass(frozen=True)
@@ -113,21 +116,20 @@ def embedding_near_duplicates(
     """
     if not 0 < threshold < 1 or not 0 < forest.recall < 1:
         raise ValueError("the threshold and the recall must lie between 0 and 1")
-    vector = F.col("vector")
-    linkable = is_finite(vector) & F.exists(vector, lambda x: x != 0)
-    copies = Copies(
-        embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).withColumns(
-            {
-                "fingerprint": F.when(linkable, F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))),
-                "bytes": 8 * F.array_size(vector),
-            }
-        )
+    vectors = embeddings.select(F.col(id_col).cast("long"), F.xxhash64(vector_col), vector_col)
+    vectors = vectors.toDF("id", "vector_hash", "vector")
+    copies = Copies(vectors.mapInArrow(_encode, _CODED))
+    count, width = copies.items.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(1))).first()
+    items = copies.items.select("item", "code")
+    sample = items.orderBy(F.xxhash64("item", F.lit(forest.seed))).limit(forest.sample_size).toArrow()
+    trees = _grow_forest(_decode(sample["code"], width), count, threshold, forest)
+    classes = link_classes(
+        copies,
+        _close_within_leaves(items, trees, width, threshold, _OVERFULL * forest.leaf_size),
+        vectors.toDF("item", "vector_hash", "payload"),
+        _Cosine(threshold, width),
+        block_items,
     )
-    items = copies.items.select("item", "vector")
-    count, width = items.agg(F.count("*"), F.coalesce(F.max(F.array_size(vector)), F.lit(1))).first()
-    trees = _grow_forest(sample_matrix(items, "item", forest.sample_size, width, forest.seed), count, threshold, forest)
-    candidates = _close_within_leaves(items, trees, width, threshold, _OVERFULL * forest.leaf_size)
-    classes = link_classes(copies, candidates, items.toDF("item", "payload"), _Cosine(threshold, width), block_items)
     return classes.select(
         F.col("id").alias(id_col),
         "n_links",
@@ -136,6 +138,32 @@ def embedding_near_duplicates(
     )
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each vector to its fingerprint, null if it cannot link, and its `code`: one byte per component."""
+    for batch in batches:
+        vectors = batch["vector"].fill_null([])
+        lengths = pc.list_value_length(vectors).to_numpy().astype(np.int64)
+        matrix = as_matrix(vectors, lengths.max(initial=1))
+        matrix[~np.isfinite(matrix).all(axis=1)] = 0
+        peaks = np.abs(matrix).max(axis=1)
+        rounded = np.rint(matrix / np.where(peaks > 0, peaks, 1)[:, None] * 127).astype(np.int8)
+        fingerprints = [xxhash.xxh3_128_digest(row[:length]) for row, length in zip(matrix, lengths)]
+        yield pa.record_batch(
+            {
+                "id": batch["id"],
+                "vector_hash": batch["vector_hash"],
+                "fingerprint": pa.array(fingerprints, pa.binary(), mask=peaks == 0),
+                "bytes": 8 * lengths,
+                "code": pa.array([row[:length].tobytes() for row, length in zip(rounded, lengths)], pa.binary()),
+            }
+        )
+
+
+def _decode(codes: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
+    padded = b"".join(code.ljust(width, b"\0") for code in codes.to_numpy(zero_copy_only=False))
+    return np.frombuffer(padded, np.int8).reshape(-1, width).astype(dtype)
+
+
 def _grow_forest(sample: np.ndarray, count: int, threshold: float, forest: SpillForest) -> list[_Tree]:
     random = np.random.default_rng(forest.seed)
     units = unit_rows(sample)
@@ -160,23 +188,21 @@ def _grow_forest(sample: np.ndarray, count: int, threshold: float, forest: Spill
 
 
 def _close_within_leaves(items: DataFrame, trees: list[_Tree], width: int, threshold: float, most: int) -> DataFrame:
-    """Groups of items that may be linked. Vectors travel to their leaves rounded to one byte per component.
+    """Groups of items that may be linked, judged by their codes with room for the rounding.
 
     A leaf of over `most` items, which a large group of near copies causes, is passed on as one group without comparing.
     """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_rows(as_matrix(batch["vector"], width))
-            rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
-            coded = pa.record_batch({"item": batch["item"], "code": [row.tobytes() for row in rounded]})
+            units = unit_rows(_decode(batch["code"], width))
             for number, tree in enumerate(trees):
                 rows, leaves = tree.leaves(units)
-                yield coded.take(rows).append_column("leaf", pa.array(number << _LEAF_BITS | leaves))
+                yield batch.take(rows).append_column("leaf", pa.array(number << _LEAF_BITS | leaves))
 
     def compare(leaf: pa.Table) -> pa.Table:
         leaf = leaf.sort_by("item")
-        rounded = np.frombuffer(b"".join(leaf["code"].to_numpy()), np.int8).reshape(-1, width).astype(np.float32)
+        rounded = _decode(leaf["code"], width, np.float32)
         lengths = np.linalg.norm(rounded, axis=1, keepdims=True)
         # Rounding moves a component by at most a half, which bounds the angle by which it can turn a vector.
         turn = math.asin(min(1, math.sqrt(width) / 2 / lengths.min()))

@@ -56,6 +56,14 @@ def test_odd_rows_have_a_defined_result(spark):
     assert sorted(rows(embedding_near_duplicates(with_clashing_columns(data)))) == expected
 
 
+def test_an_id_with_two_vectors_is_searched_and_verified_by_the_same_one(spark):
+    axes = np.eye(20).tolist()
+    data = table(spark, SCHEMA, [*enumerate(axes), *((100 + number // 2, axis) for number, axis in enumerate(axes))])
+    nearby = data.selectExpr("vec_id", "transform(embedding, x -> x + if(vec_id < 100, 0.01d, 0d)) AS embedding")
+    found = embedding_near_duplicates(nearby).where("vec_id >= 100")
+    assert rows(found.select("n_links")) == [(1,)] * 10
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(embedding_near_duplicates(table(spark, SCHEMA, []))) == []
 
