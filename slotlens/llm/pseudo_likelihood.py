@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a window network trained on the corpus.
 
-Tokens are lower-cased words, hashed into slots. The most frequent have a symbol of their own. The others share symbols
-by band of frequency, and P(word | context) = P(symbol | context) * P(word | symbol), the latter from the corpus counts.
+Tokens are lower-cased words. The most frequent have a symbol of their own. The others share symbols by band of
+frequency, and P(word | context) = P(symbol | context) * P(word | symbol), the latter from each word's exact count.
 """
 
 from __future__ import annotations
@@ -11,34 +11,46 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.window_network import NetworkShape, WindowNetwork
-from slotlens.llm.words import Words, bounded_batches, hash_strings, limit_arrow_batches, valid_text
+from slotlens.llm.word_counts import RARE, Vocabulary, count_words, numbered, word_hashes
+from slotlens.llm.words import Words, bounded_batches, limit_arrow_batches, valid_text
+from slotlens.scratch import materialize
 
 _EXAMPLES_PER_STEP = 4096
 _LEAST_STEPS_PER_BATCH = 100
-_SCORES = ("n_tokens", "log_likelihood", "mean_log_likelihood", "perplexity")
+_UNSEEN_COUNT = 0.5
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The network's `weights`, and per word slot its `symbol` and its `log_share` of that symbol."""
+class Predictor:
+    """What every task needs: the network's `weights`, and per word number its `symbol` and its `log_share` of that."""
 
     shape: NetworkShape
+    vocabulary: Vocabulary
     weights: np.ndarray
     symbol: np.ndarray
     log_share: np.ndarray
 
-    def lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The texts as one stream of symbols with gaps between them; then each token's place in it, slot and text."""
+    def lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
+        """The texts as one stream with gaps between them; then each token's place in it, the words and their hashes."""
         words = Words.split(texts, lowercase=True)
-        slots, owners = _slots(words, len(self.symbol)).take(words.codes), words.owners
-        places = np.arange(len(slots)) + self.shape.reach * (owners + 1)
-        stream = np.full(len(slots) + self.shape.reach * (len(texts) + 1), self.shape.symbols)
-        stream[places] = self.symbol.take(slots)
-        return stream, places, slots, owners
+        hashes = word_hashes(words)
+        places = np.arange(len(words.codes)) + self.shape.reach * (words.owners + 1)
+        stream = np.full(len(places) + self.shape.reach * (len(texts) + 1), self.shape.symbols)
+        stream[places] = self.symbol.take(self.vocabulary.number(hashes)).take(words.codes)
+        return stream, places, words, hashes
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """The `predictor`, and a table with the `count` of each `word` outside its vocabulary, `rare_tokens` in all."""
+
+    predictor: Predictor
+    rare_counts: DataFrame
+    rare_tokens: int
 
 
 def train_masked_model(
@@ -47,7 +59,7 @@ def train_masked_model(
     shards: int = 3,
     epochs: int = 1,
     rate: float = 0.02,
-    word_slots: int = 1 << 20,
+    min_count: int = 5,
     seed: int = 0,
     text_col: str = "text",
 ) -> MaskedModel:
@@ -55,49 +67,83 @@ def train_masked_model(
 
     The documents are split by hash into `shards` that are trained on one after the other. Within one, every task
     improves its own copy of the network on its own rows, and the copies are averaged by the tokens that they saw. The
-    model therefore depends a little on the layout of `docs`. Its size is fixed by `shape` and `word_slots`.
+    model therefore depends a little on the layout of `docs`. Its vocabulary is all words that occur at least
+    `min_count` times; the counts of the others stay in the cluster.
 
     Null and blank texts teach nothing, repeated rows count as often as they occur, and other columns are ignored.
     An empty table gives a model that still assigns every word some probability.
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(valid_text(text_col).alias("text"))
-    model = _untrained_model(_count_words(texts, word_slots), shape, seed)
+    counts, is_rare = count_words(texts), F.col("count") < min_count
+    vocabulary, frequent = numbered(counts.where(~is_rare))
+    rare_tokens = counts.where(is_rare).agg(F.sum("count")).first()[0] or 0
+    model = _untrained(vocabulary, np.append(rare_tokens + _UNSEEN_COUNT, frequent), shape, seed)
     for step in range(epochs * shards):
         shard = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(shards)) == step % shards)
         model = replace(model, weights=_train_and_average(shard, model, rate / (1 + step) ** 0.5, seed + step))
-    return model
+    return MaskedModel(model, counts.where(is_rare), rare_tokens)
 
 
-def pseudo_likelihood(model: MaskedModel, text: Column | str = "text") -> Column:
+def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Hide each token of the whole text in turn, and add up the natural logs of its probability given both sides.
 
-    Gives a struct of `n_tokens`, that sum as `log_likelihood`, its `mean_log_likelihood`, and the `perplexity` that
-    goes with the mean. A null or blank text has no tokens and the sum 0; its mean and perplexity are null.
+    Gives one row per row of `docs`, whether its id is null or repeated: the id, `n_tokens`, that sum as
+    `log_likelihood`, its `mean_log_likelihood`, and the `perplexity` that goes with the mean. A null or blank text has
+    no tokens and the sum 0; its mean and perplexity are null. A word that the model never saw has the count 1/2.
     """
-
-    def totals(network: WindowNetwork, texts: pa.Array) -> np.ndarray:
-        stream, places, slots, owners = model.lay_out(texts)
-        logs = model.log_share.take(slots).astype(np.float64)
+    limit_arrow_batches(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(model.predictor)
+    predicted = texts.mapInArrow(
+        lambda batches: _predict(batches, shared.value),
+        f"id {texts.dtypes[0][1]}, n_tokens long, predicted double, word array<long>, times array<long>",
+    )
+    # Stored, so that both readers see the same row numbers.
+    predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), as_table=True)
+    shared.unpersist()
+
+    share = F.coalesce("count", F.lit(_UNSEEN_COUNT)) / (model.rare_tokens + _UNSEEN_COUNT)
+    shares = (
+        predicted.select("row", F.inline(F.arrays_zip("word", "times")))
+        .join(model.rare_counts, "word", "left")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.log(share)).alias("shares"))
+    )
+    total = F.col("predicted") + F.coalesce("shares", F.lit(0.0))
+    mean = F.try_divide(total, F.col("n_tokens"))
+    return predicted.join(shares, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        total.alias("log_likelihood"),
+        mean.alias("mean_log_likelihood"),
+        F.exp(-mean).alias("perplexity"),
+    )
+
+
+def _predict(batches: Iterator[pa.RecordBatch], model: Predictor) -> Iterator[pa.RecordBatch]:
+    """Per text, the sum of the logs that the network gives, and how many `times` it holds each rare `word`."""
+    network = WindowNetwork(model.shape, model.weights)
+    for batch in bounded_batches(batches):
+        stream, places, words, hashes = model.lay_out(batch["text"])
+        numbers = model.vocabulary.number(hashes).take(words.codes)
+        logs = model.log_share.take(numbers).astype(np.float64)
         for first in range(0, len(places), _EXAMPLES_PER_STEP):
             part = slice(first, first + _EXAMPLES_PER_STEP)
             logs[part] += network.log_probabilities(stream, places[part])
-        return np.array([np.bincount(owners, weights, len(texts)) for weights in (None, logs)], np.float64)
-
-    @F.arrow_udf("n_tokens long, log_likelihood double, mean_log_likelihood double, perplexity double")
-    def score(texts: pa.Array) -> pa.Array:
-        network = WindowNetwork(model.shape, model.weights)
-        batches = bounded_batches([pa.record_batch({"text": texts})])
-        tokens, total = np.hstack([totals(network, batch["text"]) for batch in batches])
-        mean = total / np.maximum(tokens, 1)
-        per_token = [pa.array(values, mask=tokens == 0) for values in (mean, np.exp(-mean))]
-        return pa.StructArray.from_arrays([pa.array(tokens.astype(np.int64)), pa.array(total), *per_token], _SCORES)
-
-    return score(valid_text(text))
-
-
-def _slots(words: Words, word_slots: int) -> np.ndarray:
-    return (hash_strings(words.vocabulary) % np.uint64(word_slots)).astype(np.int64)
+        at = np.flatnonzero(numbers == RARE)
+        rare = Words(words.vocabulary, words.codes[at], np.searchsorted(at, words.offsets))
+        owners, codes, times = rare.tally(rare.codes)
+        offsets = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "id": batch["id"],
+                "n_tokens": words.lengths,
+                "predicted": np.bincount(words.owners, logs, len(batch)).astype(np.float64),
+                "word": pa.ListArray.from_arrays(offsets, hashes[codes]),
+                "times": pa.ListArray.from_arrays(offsets, times),
+            }
+        )
 
 
 def _summed(parts: DataFrame, size: int) -> np.ndarray:
@@ -106,33 +152,17 @@ def _summed(parts: DataFrame, size: int) -> np.ndarray:
     return np.bincount(totals["position"].to_numpy(), totals["value"].to_numpy(), size).astype(np.float64)
 
 
-def _count_words(texts: DataFrame, word_slots: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(word_slots)
-        for batch in bounded_batches(batches):
-            words = Words.split(batch["text"], lowercase=True)
-            counts += np.bincount(_slots(words, word_slots), words.totals(), word_slots)
-        yield pa.record_batch({"position": np.flatnonzero(counts).astype(np.int32), "value": counts[counts > 0]})
-
-    return _summed(texts.mapInArrow(count, "position int, value double"), word_slots)
-
-
-def _untrained_model(counts: np.ndarray, shape: NetworkShape, seed: int) -> MaskedModel:
-    # As by Good and Turing, the unseen words together are as likely as those that were seen once.
-    unseen = counts == 0
-    counts = np.where(unseen, min(0.5, ((counts == 1).sum() + 1) / max(unseen.sum(), 1)), counts)
-    ranked = np.argsort(-counts, kind="stable")
-    own = shape.symbols - shape.members
-    rare = counts[ranked[own:]]
-    band = (np.cumsum(rare) - rare) / rare.sum() * shape.members
-    symbol = np.empty(len(counts), np.min_scalar_type(shape.symbols))
-    symbol[ranked] = np.append(np.arange(own), own + band.astype(np.int64))
+def _untrained(vocabulary: Vocabulary, counts: np.ndarray, shape: NetworkShape, seed: int) -> Predictor:
+    own = min(shape.symbols - shape.members, len(counts))
+    banded = counts[own:]
+    band = (np.cumsum(banded) - banded) / banded.sum() * shape.members
+    symbol = np.append(np.arange(own), own + band.astype(np.int64)).astype(np.min_scalar_type(shape.symbols))
     totals = np.bincount(symbol, counts, shape.symbols)
     log_share = np.log(counts / totals[symbol]).astype(np.float32)
-    return MaskedModel(shape, shape.initial_weights(totals, seed), symbol, log_share)
+    return Predictor(shape, vocabulary, shape.initial_weights(totals, seed), symbol, log_share)
 
 
-def _train_and_average(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> np.ndarray:
+def _train_and_average(texts: DataFrame, model: Predictor, rate: float, seed: int) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, random, seen = WindowNetwork(model.shape, model.weights), np.random.default_rng(seed), 0
         for batch in bounded_batches(batches):

@@ -155,8 +155,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a model of the whole corpus. Noise scores low, and repetition high."""
     documents = read_table(spark, data_dir, "documents")
-    scores = pseudo_likelihood(train_masked_model(documents))
-    return documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    return pseudo_likelihood(documents, train_masked_model(documents))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,20 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from slotlens.llm import queries
 from slotlens.llm.pseudo_likelihood import pseudo_likelihood, train_masked_model
 from slotlens.llm.window_network import NetworkShape, WindowNetwork
 from tests.builders import rows
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, table, with_clashing_columns
 
 TINY = NetworkShape(reach=2, embedding=3, hidden=5, classes=3, members=4)
 
 
 def scores(spark, model, *texts) -> list:
-    return [row[0] for row in documents(spark, texts).select(pseudo_likelihood(model)).collect()]
+    found = pseudo_likelihood(documents(spark, texts).coalesce(1), model).orderBy("doc_id")
+    return [row[0] for row in found.select(F.struct(*found.columns[1:])).collect()]
 
 
 def paired(pairs: int, seed: int) -> str:
@@ -58,13 +60,28 @@ def test_tokens_are_predicted_from_both_sides(spark, model):
 
 def test_a_score_is_the_sum_over_tokens_hidden_one_at_a_time(spark, model):
     text = "a1 B1 unheard a2\nb5"
-    stream, places, slots, _ = model.lay_out(pa.array([text]))
-    network = WindowNetwork(model.shape, model.weights)
-    each = [network.log_probabilities(stream, np.array([place]))[0] for place in places] + model.log_share[slots]
-    found = documents(spark, ["a0", text, "b7"]).coalesce(1).select(pseudo_likelihood(model)).collect()[1][0]
+    stream, places, _, _ = model.predictor.lay_out(pa.array([text]))
+    network = WindowNetwork(model.predictor.shape, model.predictor.weights)
+    log_shares = np.log([1, 1, 0.5 / (model.rare_tokens + 0.5), 1, 1])
+    each = [network.log_probabilities(stream, np.array([place]))[0] for place in places] + log_shares
+    found = scores(spark, model, "a0", text, "b7")[1]
     assert tuple(found) == pytest.approx((5, each.sum(), each.mean(), np.exp(-each.mean())), rel=1e-4)
 
 
+def test_every_word_is_scored_by_its_own_count_among_very_many(spark):
+    once = [" ".join(f"w{text}.{i}" for i in range(1000)) for text in range(200)]
+    by_counts = train_masked_model(documents(spark, [*once, "thrice " * 3]), epochs=0)
+    *singles, thrice, unseen = (found.perplexity for found in scores(spark, by_counts, *once, "thrice thrice", "never"))
+    assert singles == pytest.approx([3 * thrice] * 200, rel=1e-5) and unseen == pytest.approx(6 * thrice, rel=1e-5)
+
+
+def test_rows_with_null_or_repeated_ids_are_scored_each_on_its_own(spark, model):
+    ids, texts = [None, None, 1, 1, 1], ["a1 b1 new", "new", "odd odd", "a2 b2 odd one", "a2 b2 odd one"]
+    found = pseudo_likelihood(with_clashing_columns(table(spark, "doc_id long, text string", zip(ids, texts))), model)
+    expected = [(key, pytest.approx(own, rel=1e-4)) for own, key in sorted(zip(scores(spark, model, *texts), ids))]
+    assert [(row[0], row[1:]) for row in rows(found.orderBy("n_tokens"))] == expected
+
+
 def test_odd_texts_have_a_defined_result(spark, model):
     *empty, long = scores(spark, model, None, "", " \t", paired(400_000, seed=-2))
     assert [tuple(found) for found in empty] == [(0, 0, None, None)] * 3
@@ -78,7 +95,7 @@ def test_a_model_of_an_empty_table_still_scores(spark):
 
 def test_the_query_scores_every_document_better_than_word_counts_alone(spark, medium_data):
     docs = spark.read.parquet(f"{medium_data}/documents.parquet")
-    by_counts = rows(docs.select(pseudo_likelihood(train_masked_model(docs, epochs=0))["log_likelihood"]))
-    found = queries.document_likelihoods(spark, medium_data).toPandas()
-    assert list(found.n_tokens) == [len(row.text.split()) for row in docs.collect()]
+    by_counts = rows(pseudo_likelihood(docs, train_masked_model(docs, epochs=0)), "log_likelihood")
+    found = queries.document_likelihoods(spark, medium_data).orderBy("doc_id").toPandas()
+    assert list(found.n_tokens) == [len(row.text.split()) for row in docs.orderBy("doc_id").collect()]
     assert found.log_likelihood.sum() > np.sum(by_counts) + 0.1 * found.n_tokens.sum()
