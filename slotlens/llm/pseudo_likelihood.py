@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a window network trained on the corpus.
 
-Tokens are lower-cased words. The most frequent have a symbol of their own. The others share symbols by band of
-frequency, and P(word | context) = P(symbol | context) * P(word | symbol), the latter from each word's exact count.
+Tokens are lower-cased words. The vocabulary grows with the corpus, and each of its words has weights of its own. For a
+word too rare to be in it, P(word | context) = P(rare | context) * P(word | rare), the latter from its exact count.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlens.llm.window_network import NetworkShape, WindowNetwork
+from slotlens.llm.averaging import CHANGES, changes, with_mean_changes
+from slotlens.llm.window_network import NetworkShape
 from slotlens.llm.word_counts import RARE, Vocabulary, count_words, numbered, word_hashes
+from slotlens.llm.word_network import Weights, WordNetwork, WordTree
 from slotlens.llm.words import Words, bounded_batches, limit_arrow_batches, valid_text
 from slotlens.scratch import materialize
 
@@ -26,21 +28,20 @@ _UNSEEN_COUNT = 0.5
 
 @dataclass(frozen=True)
 class Predictor:
-    """What every task needs: the network's `weights`, and per word number its `symbol` and its `log_share` of that."""
+    """The part of the model that every task needs."""
 
     shape: NetworkShape
     vocabulary: Vocabulary
-    weights: np.ndarray
-    symbol: np.ndarray
-    log_share: np.ndarray
+    tree: WordTree
+    weights: Weights
 
     def lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
-        """The texts as one stream with gaps between them; then each token's place in it, the words and their hashes."""
+        """The texts as one stream of word numbers and gaps; then each token's place, the words and their hashes."""
         words = Words.split(texts, lowercase=True)
         hashes = word_hashes(words)
         places = np.arange(len(words.codes)) + self.shape.reach * (words.owners + 1)
-        stream = np.full(len(places) + self.shape.reach * (len(texts) + 1), self.shape.symbols)
-        stream[places] = self.symbol.take(self.vocabulary.number(hashes)).take(words.codes)
+        stream = np.full(len(places) + self.shape.reach * (len(texts) + 1), len(self.tree.leaf))
+        stream[places] = self.vocabulary.number(hashes).take(words.codes)
         return stream, places, words, hashes
 
 
@@ -68,7 +69,7 @@ def train_masked_model(
     The documents are split by hash into `shards` that are trained on one after the other. Within one, every task
     improves its own copy of the network on its own rows, and the copies are averaged by the tokens that they saw. The
     model therefore depends a little on the layout of `docs`. Its vocabulary is all words that occur at least
-    `min_count` times; the counts of the others stay in the cluster.
+    `min_count` times, and every task holds their weights; the counts of the others stay in a table.
 
     Null and blank texts teach nothing, repeated rows count as often as they occur, and other columns are ignored.
     An empty table gives a model that still assigns every word some probability.
@@ -78,7 +79,9 @@ def train_masked_model(
     counts, is_rare = count_words(texts), F.col("count") < min_count
     vocabulary, frequent = numbered(counts.where(~is_rare))
     rare_tokens = counts.where(is_rare).agg(F.sum("count")).first()[0] or 0
-    model = _untrained(vocabulary, np.append(rare_tokens + _UNSEEN_COUNT, frequent), shape, seed)
+    totals = np.append(rare_tokens + _UNSEEN_COUNT, frequent)
+    tree = WordTree.balanced(totals, shape.symbols)
+    model = Predictor(shape, vocabulary, tree, tree.initial_weights(totals, shape, seed))
     for step in range(epochs * shards):
         shard = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(shards)) == step % shards)
         model = replace(model, weights=_train_and_average(shard, model, rate / (1 + step) ** 0.5, seed + step))
@@ -123,15 +126,14 @@ def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id
 
 def _predict(batches: Iterator[pa.RecordBatch], model: Predictor) -> Iterator[pa.RecordBatch]:
     """Per text, the sum of the logs that the network gives, and how many `times` it holds each rare `word`."""
-    network = WindowNetwork(model.shape, model.weights)
+    network = WordNetwork(model.shape, model.tree, model.weights)
     for batch in bounded_batches(batches):
         stream, places, words, hashes = model.lay_out(batch["text"])
-        numbers = model.vocabulary.number(hashes).take(words.codes)
-        logs = model.log_share.take(numbers).astype(np.float64)
+        logs = np.empty(len(places))
         for first in range(0, len(places), _EXAMPLES_PER_STEP):
             part = slice(first, first + _EXAMPLES_PER_STEP)
-            logs[part] += network.log_probabilities(stream, places[part])
-        at = np.flatnonzero(numbers == RARE)
+            logs[part] = network.log_probabilities(stream, places[part])
+        at = np.flatnonzero(stream[places] == RARE)
         rare = Words(words.vocabulary, words.codes[at], np.searchsorted(at, words.offsets))
         owners, codes, times = rare.tally(rare.codes)
         offsets = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
@@ -146,34 +148,21 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Predictor) -> Iterator[pa
         )
 
 
-def _summed(parts: DataFrame, size: int) -> np.ndarray:
-    """Add up the tasks' rows of `position` and `value` in Spark, and fetch the `size` totals."""
-    totals = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(totals["position"].to_numpy(), totals["value"].to_numpy(), size).astype(np.float64)
-
-
-def _untrained(vocabulary: Vocabulary, counts: np.ndarray, shape: NetworkShape, seed: int) -> Predictor:
-    own = min(shape.symbols - shape.members, len(counts))
-    banded = counts[own:]
-    band = (np.cumsum(banded) - banded) / banded.sum() * shape.members
-    symbol = np.append(np.arange(own), own + band.astype(np.int64)).astype(np.min_scalar_type(shape.symbols))
-    totals = np.bincount(symbol, counts, shape.symbols)
-    log_share = np.log(counts / totals[symbol]).astype(np.float32)
-    return Predictor(shape, vocabulary, shape.initial_weights(totals, seed), symbol, log_share)
-
-
-def _train_and_average(texts: DataFrame, model: Predictor, rate: float, seed: int) -> np.ndarray:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, random, seen = WindowNetwork(model.shape, model.weights), np.random.default_rng(seed), 0
-        for batch in bounded_batches(batches):
-            stream, places, _, _ = model.lay_out(batch["text"])
-            steps = min(len(places), max(len(places) // _EXAMPLES_PER_STEP + 1, _LEAST_STEPS_PER_BATCH))
-            for first in random.permutation(steps):
-                network.learn(stream, places[first::steps], rate)
-            seen += len(places)
-        if seen:
-            weighted = seen * np.append(network.weights.astype(np.float64), 1)
-            yield pa.record_batch({"position": np.arange(len(weighted), dtype=np.int32), "value": weighted})
-
-    sums = _summed(texts.mapInArrow(train, "position int, value double"), len(model.weights) + 1)
-    return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else model.weights
+def _train_and_average(texts: DataFrame, model: Predictor, rate: float, seed: int) -> Weights:
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    parts = texts.mapInArrow(lambda batches: _train(batches, shared.value, rate, seed), CHANGES)
+    weights = Weights(*with_mean_changes(model.weights, parts))
+    shared.destroy()
+    return weights
+
+
+def _train(batches: Iterator[pa.RecordBatch], model: Predictor, rate: float, seed: int) -> Iterator[pa.RecordBatch]:
+    network = WordNetwork(model.shape, model.tree, Weights(*map(np.copy, model.weights)))
+    random, seen = np.random.default_rng(seed), 0
+    for batch in bounded_batches(batches):
+        stream, places, _, _ = model.lay_out(batch["text"])
+        steps = min(len(places), max(len(places) // _EXAMPLES_PER_STEP + 1, _LEAST_STEPS_PER_BATCH))
+        for first in random.permutation(steps):
+            network.learn(stream, places[first::steps], rate)
+        seen += len(places)
+    yield from changes(model.weights, network.all_weights, seen)

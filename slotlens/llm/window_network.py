@@ -72,10 +72,11 @@ class WindowNetwork:
 
     def log_probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         order, runs, targets = self._by_class(stream[places])
-        *_, outputs = self._forward(stream, places[order], runs)
+        _, _, state, outputs = self._forward(stream, places[order], runs)
         each = np.arange(len(places))
         result = np.empty(len(places))
         result[order] = sum(np.log(chances[target, each] + 1e-30) for chances, target in zip(outputs, targets))
+        result[order] += self._log_within_symbol(stream[places[order]], state)
         return result
 
     def learn(self, stream: np.ndarray, places: np.ndarray, rate: float) -> None:
@@ -94,10 +95,10 @@ class WindowNetwork:
             errors[target, np.arange(len(places))] -= 1
 
         _, hidden, _, classes, _, members, _ = self._layers
-        of_embeddings, of_hidden, of_hidden_bias, of_classes, of_class_bias, of_members, of_member_bias = self._slopes
+        _, of_hidden, of_hidden_bias, of_classes, of_class_bias, of_members, of_member_bias = self._slopes
         self._gradient[:] = 0
         of_classes[:], of_class_bias[:, 0] = by_class @ state.T, by_class.sum(axis=1)
-        by_state = classes.T @ by_class
+        by_state = classes.T @ by_class + self._back_within_symbol(stream[places[order]], state)
         for number, run in runs:
             errors = by_member[:, run]
             of_members[number], of_member_bias[number, :, 0] = errors @ state[:, run].T, errors.sum(axis=1)
@@ -105,11 +106,24 @@ class WindowNetwork:
         by_state *= state > 0
         of_hidden[:], of_hidden_bias[:, 0] = by_state @ inputs, by_state.sum(axis=1)
         by_input = (hidden.T @ by_state).reshape(len(self._window), self.shape.embedding, -1)
-        for symbols, components in zip(np.ascontiguousarray(context.T), by_input):
-            for column, errors in enumerate(components):
-                of_embeddings[:, column] += np.bincount(symbols, errors, len(of_embeddings))
+        self._back_to_embeddings(context.T.ravel(), np.hstack(by_input))
         return self._gradient / len(places)
 
+    def _embed(self, context: np.ndarray) -> np.ndarray:
+        return self._layers[0].take(context, axis=0)
+
+    def _back_to_embeddings(self, context: np.ndarray, errors: np.ndarray) -> None:
+        for slopes, component in zip(self._slopes[0].T, errors):
+            slopes[:] = np.bincount(context, component, len(slopes))
+
+    def _log_within_symbol(self, hidden: np.ndarray, state: np.ndarray) -> np.ndarray | float:
+        """For networks in which a symbol stands for several things: the log chance of the hidden one among them."""
+        return 0.0
+
+    def _back_within_symbol(self, hidden: np.ndarray, state: np.ndarray) -> np.ndarray | float:
+        """The gradient of minus that log by `state`."""
+        return 0.0
+
     def _by_class(self, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], tuple[np.ndarray, ...]]:
         """The order that brings the examples of each class together, their runs in it, and each one's two targets."""
         order = np.argsort(symbols.astype(np.min_scalar_type(self.shape.symbols)), kind="stable")
@@ -119,9 +133,9 @@ class WindowNetwork:
 
     def _forward(self, stream: np.ndarray, places: np.ndarray, runs: list[tuple[int, slice]]) -> tuple:
         """Activations have one column per example, so that the sums of a softmax run along whole rows."""
-        embeddings, hidden, hidden_bias, classes, class_bias, members, member_bias = self._layers
+        _, hidden, hidden_bias, classes, class_bias, members, member_bias = self._layers
         context = stream.take(places[:, None] + self._window)
-        inputs = embeddings.take(context, axis=0).reshape(len(places), -1)
+        inputs = self._embed(context).reshape(len(places), -1)
         state = np.maximum(hidden @ inputs.T + hidden_bias, 0)
         of_members = np.hstack([members[number] @ state[:, run] + member_bias[number] for number, run in runs])
         return context, inputs, state, (_softmax(classes @ state + class_bias), _softmax(of_members))

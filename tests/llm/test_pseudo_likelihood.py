@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotlens.llm import queries
 from slotlens.llm.pseudo_likelihood import pseudo_likelihood, train_masked_model
 from slotlens.llm.window_network import NetworkShape, WindowNetwork
+from slotlens.llm.word_network import Weights, WordNetwork, WordTree
 from tests.builders import rows
 from tests.llm.corpus import documents, table, with_clashing_columns
 
@@ -29,6 +30,13 @@ def random_network() -> WindowNetwork:
     return WindowNetwork(TINY, np.random.default_rng(0).normal(0, 0.5, size))
 
 
+def random_word_network(words: int) -> WordNetwork:
+    counts, dice = 1 / np.arange(1, words + 1), np.random.default_rng(0)
+    tree = WordTree.balanced(counts, TINY.symbols)
+    weights = (dice.normal(0, 0.5, part.shape) for part in tree.initial_weights(counts, TINY, 0))
+    return WordNetwork(TINY, tree, Weights(*weights))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [None, "", *(paired(100, seed // 2) for seed in range(600))]
@@ -51,6 +59,39 @@ def test_the_gradient_equals_finite_differences():
     np.testing.assert_allclose(network.gradient(stream, places), differences, atol=1e-5)
 
 
+def test_the_predictions_add_up_to_one_over_more_words_than_symbols():
+    network = random_word_network(100)
+    logs = [network.log_probabilities(np.array([1, 55, word, 70, 100]), np.array([2])) for word in range(100)]
+    assert np.exp(logs).sum() == pytest.approx(1)
+
+
+def test_the_gradient_by_the_weights_of_words_equals_finite_differences():
+    network, stream, places = random_word_network(40), np.random.default_rng(1).integers(0, 40, 40), np.arange(2, 38)
+    slopes = [network.gradient(stream, places) * len(places)]
+    for part in (network.embeddings, network.forks):
+        slopes.append(np.zeros_like(part.values))
+        slopes[-1][part.used] = part.slopes.T
+    before = network.log_probabilities(stream, places).sum()
+    for weights, expected in zip(network.all_weights, slopes):
+        for at in np.ndindex(weights.shape):
+            weights[at] += 1e-7
+            difference = (before - network.log_probabilities(stream, places).sum()) / 1e-7
+            weights[at] -= 1e-7
+            assert difference == pytest.approx(expected[at], abs=1e-4)
+
+
+def test_words_far_down_the_vocabulary_are_predicted_from_their_context(spark):
+    """Each of 2,000 equally frequent words has nothing within reach but the markers of its own kind."""
+
+    def marked(marker: str, kind: str, seed: int) -> str:
+        return " ".join(f"{marker} {kind}{i} {marker}" for i in random.Random(seed).sample(range(1000), 1000))
+
+    texts = [marked(kind, kind, seed) for seed in range(60) for kind in "xy"]
+    trained = train_masked_model(documents(spark, texts).coalesce(2))
+    fitting, exchanged = scores(spark, trained, marked("x", "x", -1), marked("x", "y", -1))
+    assert exchanged.perplexity > 2 * fitting.perplexity
+
+
 def test_tokens_are_predicted_from_both_sides(spark, model):
     """From one side alone, every other token is a guess among eight, which would give a perplexity of 2.8."""
     text = paired(200, seed=-1)
@@ -61,7 +102,7 @@ def test_tokens_are_predicted_from_both_sides(spark, model):
 def test_a_score_is_the_sum_over_tokens_hidden_one_at_a_time(spark, model):
     text = "a1 B1 unheard a2\nb5"
     stream, places, _, _ = model.predictor.lay_out(pa.array([text]))
-    network = WindowNetwork(model.predictor.shape, model.predictor.weights)
+    network = WordNetwork(model.predictor.shape, model.predictor.tree, model.predictor.weights)
     log_shares = np.log([1, 1, 0.5 / (model.rare_tokens + 0.5), 1, 1])
     each = [network.log_probabilities(stream, np.array([place]))[0] for place in places] + log_shares
     found = scores(spark, model, "a0", text, "b7")[1]
