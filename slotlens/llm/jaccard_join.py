@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.links import Copies, link_classes
@@ -55,6 +55,16 @@ class LshForest:
                 return length
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at similarity {threshold}")
 
+    def required_lengths(self, threshold: float) -> list[int]:
+        """A prefix length for each tree, as long as they can be while they still reach the recall together."""
+        lengths = [self.shortest_prefix(threshold)] * self.trees
+        while lengths[-1] < self.depth:
+            longer = [lengths[-1] + 1, *lengths[:-1]]
+            if sum(self.evidence(threshold, length) for length in longer) < self.needed_evidence:
+                break
+            lengths = longer
+        return lengths
+
 
 @dataclass(frozen=True)
 class _Jaccard:
@@ -188,39 +198,22 @@ def _shared_paths(items: DataFrame, forest: LshForest, shortest: int) -> DataFra
 def _matched_nodes(paths: DataFrame, forest: LshForest, threshold: float, shortest: int) -> DataFrame:
     """The trie nodes, as `group`, that each `item` reaches by shortening its prefixes.
 
-    An item starts at its leaves and climbs, always in the tree whose next node is smallest. Small nodes cost nothing
-    and are always entered. Crowded ones, which a passage shared by many different texts causes, are entered only until
-    the recall is reached. An item gives up at most half of the surplus evidence, since its partner may do so too.
+    An item climbs to the shortest prefix, unless that node is crowded, as by a passage that many different texts share.
+    Then it stops at its tree's required length. Those lengths do not depend on the texts, so two items that agree up to
+    one of them always meet, and the recall holds for every pair whichever nodes are crowded.
     """
 
     def node(length: Column) -> Column:
         return F.xxhash64(F.substring("path", F.lit(1), length + 1))
 
-    def crowded(members: DataFrame) -> Lookup:
-        return Lookup(members.groupBy("group").count().where(F.col("count") > forest.crowd), ["group"])
-
     tops = paths.withColumn("group", node(F.lit(shortest)))
-    crowded_tops = crowded(tops)
-    if not crowded_tops.metrics["rows"]:
+    crowded = Lookup(tops.groupBy("group").count().where(F.col("count") > forest.crowd), ["group"])
+    if not crowded.metrics["rows"]:
         return tops.select("group", "item")
 
-    lengths = list(range(shortest, forest.depth + 1))
-    evidence = [forest.evidence(threshold, length) for length in lengths]
-    gains = F.lit([*(shorter - longer for shorter, longer in pairwise(evidence)), math.inf])
-    surplus = forest.trees * evidence[0] - forest.needed_evidence
-    steps = (
-        crowded_tops.join(tops, "left_semi")
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .select("item", "length", node(F.col("length")).alias("group"), gains[F.col("length") - shortest].alias("gain"))
-    )
-    last_first = Window.partitionBy("item").orderBy(F.col("length") == forest.depth, F.desc("count"), "length", "group")
-    taken = (
-        crowded(steps)
-        .join(steps, "left")
-        .withColumn("forgone", F.sum("gain").over(last_first))
-        .where(F.col("count").isNull() | (F.col("forgone") > surplus / 2))
-    )
-    return crowded_tops.join(tops, "left_anti").select("group", "item").union(taken.select("group", "item"))
+    tree = F.conv(F.hex(F.substring("path", 1, 1)), 16, 10).cast("int")
+    length = F.when(F.col("count").isNull(), shortest).otherwise(F.lit(forest.required_lengths(threshold))[tree])
+    return crowded.join(tops, "left").select(node(length).alias("group"), "item")
 
 
 def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -51,6 +51,14 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert sorted(linked) == [doc_id for doc_id in range(600) if doc_id % 4 < 2]
 
 
+def test_documents_at_the_edge_of_a_crowded_group_keep_their_links_to_it(spark):
+    """Each of the outer texts has a similarity of 0.80 to 0.82 to every copy, and is not linked to any other text."""
+    base = " ".join(f"w{i}" for i in range(104))
+    copies = [f"{base} copy{i}" for i in range(320)]
+    outer = [" ".join([base, *(f"o{text}.{i}" for i in range(24 - text % 4))]) for text in range(600)]
+    assert sorted(rows(jaccard_join(documents(spark, copies + outer)))) == brute_force(copies + outer)
+
+
 def test_a_crowded_node_is_entered_only_if_the_recall_demands_it(spark):
     forest, shortest = LshForest(crowd=4), LshForest().shortest_prefix(0.8)
 
