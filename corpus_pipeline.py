@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotlens.llm.jaccard_join import drop_near_duplicates
 from slotlens.llm.language import identify_language, learn_languages
 from slotlens.llm.mixing import mix_sources, source_rates
-from slotlens.llm.queries import SOURCE_WEIGHTS, is_held_out, piece_digests
+from slotlens.llm.queries import SOURCE_WEIGHTS, piece_digests
 from slotlens.llm.secret_scan import fit_secret_forest, scan_secrets
 from slotlens.llm.starter_findings import starter_findings
 from slotlens.scratch import materialize
@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Languages are learned from the documents' own labels, so if none has a label, none is recognized.
     """
-    found = identify_language(learn_languages(docs.where(~is_held_out())))
+    found = identify_language(learn_languages(docs))
     return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from slotlens.llm.queries import is_held_out
 from slotlens.scratch import materialize
 from tests.builders import bag, rows
 from tests.llm.corpus import DOCUMENTS, documents, prose, table, with_clashing_columns
@@ -34,6 +35,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert bag(packed.where("start = 0"), "doc_id") == bag(mixed, "doc_id")
 
 
+def test_a_language_is_kept_whichever_documents_carry_its_label(spark):
+    held_out = spark.range(100, 200).where(is_held_out("id")).first().id
+    common = [(i, prose(60, i), "aa", "a", None) for i in range(20)]
+    docs = table(spark, DOCUMENTS, [*common, (held_out, "жук жужжит уже " * 20, "cc", "a", None)])
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, "")) == bag(docs)
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
