@@ -6,10 +6,13 @@ The `_SQL` constant next to a query states its result, or the part of it that is
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens.llm.collocations import mine_collocations
+from slotlens.llm.decontamination import build_index, contamination
 from slotlens.llm.embedding_dedup import embedding_near_duplicates
 from slotlens.llm.jaccard_join import jaccard_join
 from slotlens.llm.knn_join import top_k_inner_product
@@ -20,6 +23,7 @@ from slotlens.llm.packing import pack_sequences, sequence_pieces
 from slotlens.llm.pseudo_likelihood import pseudo_likelihood, train_masked_model
 from slotlens.llm.quality import fit_quality_model, predict_quality
 from slotlens.llm.secret_scan import fit_secret_forest, scan_secrets
+from slotlens.llm.spelling import letter_runs, spelling_variants
 from slotlens.llm.starter_findings import starter_findings
 from slotlens.llm.starter_pages import starter_pages
 from slotlens.llm.vectors import is_finite
@@ -177,3 +181,77 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = scan_secrets(fit_secret_forest(starter_findings(spark)), "text", path="source")
     scanned = read_table(spark, data_dir, "documents").select("doc_id", scan.alias("scan"))
     return scanned.select("doc_id", F.size("scan.secrets").alias("n_secrets"), "scan.*")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that repeat ten consecutive words of a benchmark item, and the items that they are from."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    found = contamination(index, read_table(spark, data_dir, "benchmark"), window_words=10)
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
+
+
+_LOWER_TEXT_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_TERMS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, {_TERMS_SQL} AS words FROM documents
+), windows AS (
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM (SELECT item_id, {_TERMS_SQL} AS words FROM benchmark) WHERE len(words) > 0
+), phrases AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM docs, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+    FROM (SELECT *, unnest(range(start, start + size)) AS place FROM phrases JOIN windows USING (size, phrase))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases. A phrase occurs `a` times, and its two parts `l` and `r`, in `n` words."""
+    found = mine_collocations(read_table(spark, data_dir, "documents"), min_count=30, max_words=4, top=2000)
+    return found.drop("cut").withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWER_TEXT_SQL}, '[.,;:!?\x0A-\x0D]')), '[^ \t]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, array_to_string(words[i:i + size - 1], ' ') AS phrase, split(phrase, ' ') AS words, count(*) AS a
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS i
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+    GROUP BY 1, 2 HAVING a >= 30
+), around AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, max(a) AS longer
+    FROM counts, range(1, 4) firsts(first), range(2, 5) lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words) GROUP BY 1, 2
+), cuts AS MATERIALIZED (
+    SELECT lang, phrase, a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS tail
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) LEFT JOIN around USING (lang, phrase)
+    WHERE 100 * coalesce(longer, 0) < 80 * a
+), scored AS (
+    SELECT lang, phrase, a, l, r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts JOIN (SELECT lang, phrase AS head, a AS l FROM counts) USING (lang, head)
+              JOIN (SELECT lang, phrase AS tail, a AS r FROM counts) USING (lang, tail)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000"""
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of seven or more letters with the far more frequent spelling, if any, that is one edit away."""
+    return spelling_variants(letter_runs(read_table(spark, data_dir, "documents")))

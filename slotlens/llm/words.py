@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -37,6 +38,12 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(text)
 
 
+def lower_ascii(word: Column) -> Column:
+    """Lower-case A to Z and nothing else. `lower` is much the faster, and does the same where all is ASCII."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+
+
 def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just `id` and `text`, so that no other column of the caller's can clash with an operator's own."""
     return docs.select(F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text"))

@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id item row rate seed size count group copy lot text_hash fingerprint payload n_links class_id kept rank score "
-    "vector cell grade value position features label page node"
+    "vector cell grade value position features label page node doc term word words window start n form rest block"
 ).split()
 
 SYLLABLES = {"aa": "ka ki ko ta ti to na ni".split(), "bb": "ber gül sch erz üms wel dre".split()}
