@@ -177,8 +177,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets and its text without them. The source stands in for a file's path."""
-    scan = scan_secrets(fit_secret_forest(starter_findings(spark)), "text", path="source")
+    """Each document's secrets and its text without them. Documents have no path, and a source is not one."""
+    scan = scan_secrets(fit_secret_forest(starter_findings(spark)))
     scanned = read_table(spark, data_dir, "documents").select("doc_id", scan.alias("scan"))
     return scanned.select("doc_id", F.size("scan.secrets").alias("n_secrets"), "scan.*")
 

@@ -10,7 +10,7 @@ import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ DICTIONARY = tuple(
 )
 
 # Names under which credentials are assigned, and the prefixes that their issuers publish.
-_SECRET_NAMES = "password|passwd|passphrase|pwd|secret|token|key|credential|credentials|auth|authorization|bearer"
+_PASSWORD_NAMES = "password|passwd|passphrase|pwd|[_-]pass"
+_SECRET_NAMES = f"{_PASSWORD_NAMES}|secret|token|key|credential|credentials|auth|authorization|bearer"
 _ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk-|[sr]k_live_|npm_|hf_|eyJ|-----BEGIN"
 # Words that announce a random-looking value that is no secret, or a value that is only for show.
 _HARMLESS_NAMES = r"commit|revision|sha\d*|md5|hash|checksum|digest|integrity|etag|uuid|guid|id|base64|public"
@@ -39,18 +40,32 @@ _FOR_SHOW = "example|sample|dummy|fake|placeholder|mock|fixture"
 
 # Spelled out, because Java looks single characters up in a table but tries ranges one after the other.
 _RUN = f"[{string.ascii_letters}{string.digits}+/_-]"
-_OPENING = r"""[ \t]{0,3}["']?"""
-_ASSIGNMENT = f"[=:]{_OPENING}"
-_URL_USER = r"://[^\s:/@]{1,64}:"
-_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-_CANDIDATE = "|".join(
-    [
-        rf"-----BEGIN {_KEY_LABEL}(?:(?s:.){{0,16384}}?-----END {_KEY_LABEL}|(?:\s+[A-Za-z0-9+/=]{{16,}}+)*+)",
-        rf"""{_RUN}{{16,}}+(?:\.{_RUN}{{10,}}+){{0,4}}(?:={{1,2}}+(?!["']?[\w+/$]))?""",
-        rf"{_URL_USER}[^\s/@]{{4,}}+(?=@)",
-        rf"""[=:](?<=(?i:{_SECRET_NAMES})["']?[ \t]{{0,3}}.){_OPENING}(?!-----)[^\s"'`,;<>]{{6,}}+""",
-    ]
+_IS_NAME = f"(?<=(?i:{_SECRET_NAMES}))"
+_ASSIGNS = r"""["'\]]*+[ \t]*+[=:]++>?+[ \t]*+"""
+_TAG_END = r"(?:\s[^<>]*+)?>\s*+"
+_SCHEME = r"(?:(?i:basic|bearer|token)[ \t]++)?+"
+_URL_USER = r"://[^\s:/@]*+:"
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+
+# Nothing here has a greatest length. Matching stays linear because repetitions give nothing back, and because each
+# search for a closing mark stops where the next one would begin.
+_KEY_BLOCK = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+    r"|(?:(?:\s|\\[rn])++(?:[A-Z][\w-]*+: [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))*+)"
 )
+_QUOTED = "|".join(rf"{quote}{_SCHEME}(?!-----)(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`")
+_VALUE = rf"""(?:{_QUOTED}|["'`]*+{_SCHEME}(?!-----)[^\s"'`,;<>]{{4,}}+)"""
+_OF_RUN = [
+    rf"(?=-){_RUN}++{_IS_NAME}[ \t]++(?![-=:]){_VALUE}",
+    rf"(?<=<){_RUN}++{_IS_NAME}{_TAG_END}(?!-----)[^<\s]++(?:\s++[^<\s]++)*+(?=\s*+</)",
+    rf"{_RUN}++(?={_ASSIGNS}){_IS_NAME}{_ASSIGNS}{_VALUE}",
+    rf"""{_RUN}{{16,}}+(?<!-----BEGIN)(?:\.{_RUN}{{10,}}+)*+(?:={{1,2}}+(?!["']?[\w+/$]))?""",
+]
+_CANDIDATE = rf"(?<!{_RUN})(?:{'|'.join(_OF_RUN)})|{_KEY_BLOCK}|{_URL_USER}[^\s/@]++(?=@)"
+# The part of a match that only leads up to the value.
+_LEAD = rf"""^(?:{_URL_USER}|{_RUN}++{_IS_NAME}(?:{_ASSIGNS}|{_TAG_END}|[ \t]++)["'`]*+{_SCHEME}(?=(?s:.)))?"""
+# What would only push a lead's telling part out of the context: alignment, a user's name, a tag's attributes.
+_FILLING = r"""(?<=\s)\s++|(?<=^://)[^:]++|\s[^<>]*+(?<=["'])(?=>)"""
 _CONTEXT_CHARS = 48
 _SUM_BLOCK = 256
 
@@ -65,6 +80,11 @@ class SecretForest:
     depth: int
     dictionary: Sequence[str]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel, dictionary: Sequence[str] = DICTIONARY) -> SecretForest:
+        nodes, lines = [], re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString)
+        return cls(nodes, [_read_tree(lines, nodes) for _ in model.treeWeights], model.getMaxDepth(), dictionary)
+
     def votes(self, value: Column, before: Column, after: Column, path: Column) -> Column:
         """The share of the trees that take `value`, between those texts in a file at `path`, for a secret."""
         types = ("int", "double", "int", "int", "double")
@@ -114,11 +134,9 @@ def fit_secret_forest(
         if lowest == highest:
             return SecretForest([(0, 0.0, 0, 0, 1.0 if lowest is None else lowest)], [0], 0, dictionary)
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
-        listing = learner.fit(sample).toDebugString
+        return SecretForest.of(learner.fit(sample), dictionary)
     finally:
         sample.unpersist()
-    nodes, lines = [], re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", listing)
-    return SecretForest(nodes, [_read_tree(lines, nodes) for _ in range(trees)], depth, dictionary)
 
 
 def scan_secrets(
@@ -130,23 +148,31 @@ def scan_secrets(
 ) -> Column:
     """A struct of the whole text's `n_candidates`, its `secrets`, and the `redacted` text with those replaced.
 
-    Candidates are private key blocks, runs of 16 or more letters, digits and `+/_-`, passwords in URLs, and values
-    assigned to names like `password`. A secret is one that at least `min_votes` of the trees accept. It is reported by
+    Candidates are private key blocks, runs of 16 or more letters, digits and `+/_-`, passwords in URLs, and the values
+    of assignments, command-line options and XML elements with names like `password`. A quoted value runs to its closing
+    quote. A secret is a candidate that at least `min_votes` of the trees accept, so a tie redacts. It is reported by
     its `start` (characters before it), `length` and `votes`, never by its value.
 
-    A null or empty text has no candidates and no secrets, and stays as it is. A null path counts as empty.
+    Give a `path` only if it is that of a file: the forest may learn to spare values in folders of examples.
+
+    A null or empty text has no candidates and no secrets, and stays as it is. A null path counts as empty. Neither
+    texts nor secrets have a greatest length. Each row is judged on its own, so repeated rows agree, other columns play
+    no part, and an empty table stays empty.
     """
     text = F.col(text) if isinstance(text, str) else text
     path = F.lit("") if path is None else F.coalesce(path, F.lit(""))
 
     def judge(match: Column, previous_match: Column, earlier: Column, later: Column) -> Column:
-        def with_votes(part: Column) -> Column:
-            context = F.concat_ws("", previous_match, part.before)
-            return part.withField("votes", forest.votes(part.value, context, later, path))
+        def after_lead(lead: Column) -> Column:
+            context = F.concat_ws("", previous_match, earlier, F.regexp_replace(lead, _FILLING, ""))
+            return F.struct(
+                F.concat(earlier, lead).alias("before"),
+                F.substr(match, F.length(lead) + 1).alias("value"),
+                F.right(context, F.lit(_CONTEXT_CHARS)).alias("context"),
+            )
 
-        lead = F.regexp_extract(match, f"^(?:{_URL_USER}|{_ASSIGNMENT})?", 0)
-        parts = F.struct(F.concat(earlier, lead).alias("before"), F.substr(match, F.length(lead) + 1).alias("value"))
-        return _let(parts, with_votes)
+        parts = _let(F.regexp_extract(match, _LEAD, 0), after_lead)
+        return _let(parts, lambda part: part.withField("votes", forest.votes(part.value, part.context, later, path)))
 
     def report(judged: Column, tail: Column) -> Column:
         def located(candidate: Column, end: Column) -> Column:
@@ -190,8 +216,8 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
     of_characters = [
         length,
         F.size(F.array_distinct(F.split(value, ""))),
-        *(share(kind) for kind in ("[0-9]", "[A-Z]", "[0-9a-fA-F]", "(?i)[aeiou]", "[/_.-]")),
-        value.rlike(f"^(?:{_ISSUER_PREFIXES})"),
+        *(share(kind) for kind in ("[0-9]", "[A-Z]", "[0-9a-fA-F]", "(?i)[aeiou]", "[/_.-]", " ", r"[^\w\s/.-]")),
+        value.rlike(rf"(?<!{_RUN})(?:{_ISSUER_PREFIXES})|{_URL_USER}[^\s/@]++@"),
         value.rlike(r"^(?:\$\{|\{\{|%\(|\$[A-Z_]+$)|\w[(\[]\)?$|(?i:xxxx)|\*{4}"),
     ]
     of_transitions = [
@@ -203,10 +229,12 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
     of_words = [1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length, F.lower(value).rlike(_FOR_SHOW)]
     of_path = [path.rlike(r"env|conf|secret|credential|settings"), path.rlike(rf"{_FOR_SHOW}|[.-]lock\b|\.sum$")]
     of_neighbours = [
-        before.rlike(rf"(?:{_SECRET_NAMES})(?:_id| is)?\W*$|{_URL_USER}$"),
+        before.rlike(rf"(?:{_SECRET_NAMES})(?:_id| is|\W+basic|{_TAG_END})?\W*$|{_URL_USER}$"),
+        before.rlike(rf"(?:{_PASSWORD_NAMES}|secret|basic)(?:{_TAG_END})?\W*$|{_URL_USER}$"),
+        before.rlike(rf"""(?:["'`]|[\w"]>|{_URL_USER})$"""),
         before.rlike(_SECRET_NAMES),
         before.rlike(rf"(?<![a-z])(?:{_HARMLESS_NAMES})(?:[ _]?key)?\W*$"),
-        before.rlike(rf"{_ASSIGNMENT}$"),
+        before.rlike(rf"""{_ASSIGNS}["'`]?$"""),
         F.concat(before, after).rlike(_FOR_SHOW),
     ]
     groups = of_characters, of_transitions, of_words, of_path, of_neighbours

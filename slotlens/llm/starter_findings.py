@@ -24,13 +24,18 @@ _SYLLABLES = [
         ",,,ch,l,n,nd,ng,nt,r,s,t".split(","),
     )
 ]
+_FILLERS = tuple("a again be enter forgot is must not of please short strong the to too wrong you".split()) * 5
 
 # What stands before a value: the name of a credential, the name of a harmless code, or nothing of note.
-_SECRET_LEADS = (
-    'token = "', "api_key: ", "SECRET_KEY=", '"client_secret": "', "password=", "Password: ", "Bearer ", "the token is "
+_SECRET_LEADS = tuple(
+    'token = "|api_key: |SECRET_KEY=|"client_secret": "|password=|Password: |Bearer |the token is |--api-key |<token>|'
+    "'access_token' => '".split("|")
 )
-_PASSWORD_LEADS = ("password=", 'password = "', "DB_PASSWD=", "pwd: ", "secret: ", "postgres://app:")
+_QUOTING_LEADS = ('password = "', '"password": "', "'passwd' => '", "secret: '", '--passphrase "', "<password>")
+_PASSWORD_LEADS = ("password=", "DB_PASSWD=", "pwd: ", "secret: ", "postgres://app:", "--password ", "SMTP_PASS=")
 _HARMLESS_LEADS = ("commit ", "sha256:", 'checksum = "', "request_id=", "ETag: ", "md5 ", "base64,", "public_key: ")
+# After these, a plain word is a variable, the name of an entry or just prose.
+_NAMING_LEADS = ("password=", "Password: ", "secret: ", "token = ", "--password ", 'key = "', '"key": "', "<key>")
 _NEUTRAL_LEADS = ("", "", "", '"', "(", "value = ")
 _PATHS = ("", "", "", "web", "src/app.py", "notes.txt", "config/settings.yml", ".env")
 _SHOW_PATHS = ("tests/fixtures/login.json", "examples/client.py", "mocks/auth.js")
@@ -57,12 +62,13 @@ class _Dice:
         return F.array_join(F.transform(places, lambda place: self.one_of(options, place)), separator)
 
 
-def starter_findings(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
     """`count` findings for `fit_secret_forest`: credentials in common formats, and the things that resemble them."""
     dice = _Dice(seed)
     hexadecimal, long_word = dice.run(_HEX, 16, 64), dice.run(_SYLLABLES, 4, 9)
+    uuid = F.concat_ws("-", *(dice.run(_HEX, size, size) for size in (8, 4, 4, 4, 12)))
     random_code = dice.either(
-        hexadecimal, F.upper(hexadecimal), dice.run(_ALPHANUMERIC, 16, 48), dice.run(_BASE64, 24, 88)
+        hexadecimal, F.upper(hexadecimal), dice.run(_ALPHANUMERIC, 16, 48), dice.run(_BASE64, 24, 88), uuid
     )
     issued = dice.either(
         F.concat(dice.one_of(("AKIA", "ASIA")), dice.run(_CAPITALS, 16, 16)),
@@ -78,6 +84,9 @@ def starter_findings(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
         F.concat(F.initcap(dice.run(_SYLLABLES, 2, 3)), dice.run(string.digits + "!", 1, 4)),
         F.concat(dice.run(_SYLLABLES, 2, 3), dice.run(string.digits, 1, 4)),
     )
+    quoted_password = dice.either(password, dice.run(_ALPHANUMERIC + " ;,:@=+^?!", 8, 32), dice.run(_SYLLABLES, 2, 4))
+    login = F.base64(F.concat_ws(":", dice.one_of(DICTIONARY), password).cast("binary"))
+    sentence = F.concat(F.initcap(dice.one_of(DICTIONARY)), F.lit(" "), dice.run(DICTIONARY + _FILLERS, 0, 7, " "))
     name = dice.either(
         *(dice.run(DICTIONARY, 2, 6, separator) for separator in "_-/"),
         F.upper(dice.run(DICTIONARY, 2, 5, "_")),
@@ -89,12 +98,12 @@ def starter_findings(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
         F.format_string("${%s}", F.upper(dice.run(DICTIONARY, 1, 3, "_"))),
         F.concat(dice.run(DICTIONARY, 2, 3, "."), dice.one_of(("", "(", "()", "["))),
         F.concat(dice.one_of(("", "", "sk-", "ghp_")), F.repeat(dice.one_of("xX*0"), dice.between(8, 36))),
-        dice.run(_SYLLABLES, 2, 3),
+        dice.one_of(DICTIONARY),
     )
     number = dice.either(
         dice.run(string.digits, 16, 22),
         F.concat_ws("-", *(dice.run(string.digits, 3, 4) for _ in range(4))),
-        F.concat_ws("-", *(dice.run(_HEX, size, size) for size in (8, 4, 4, 4, 12))),
+        uuid,
     )
     word = dice.either(long_word, F.upper(long_word), F.initcap(long_word), F.repeat(dice.one_of("-_"), 24))
 
@@ -103,9 +112,13 @@ def starter_findings(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
         (issued, _NEUTRAL_LEADS * 2 + _SECRET_LEADS + ("access_key_id = ",), _PATHS * 2 + _SHOW_PATHS, True),
         (random_code, _SECRET_LEADS, _PATHS, True),
         (password, _PASSWORD_LEADS, _PATHS, True),
+        (quoted_password, _QUOTING_LEADS, _PATHS, True),
+        (login, ("Authorization: Basic ", '"authorization": "Basic ', "auth = "), _PATHS, True),
+        (F.rtrim(sentence), _QUOTING_LEADS + ('key = "', "<key>", '"token": "'), _PATHS, False),
+        (dice.run(_SYLLABLES, 1, 3), _NAMING_LEADS, _PATHS + _SHOW_PATHS, False),
         (random_code, _HARMLESS_LEADS + _NEUTRAL_LEADS, _PATHS + ("package-lock.json",), False),
         (dice.either(random_code, password, F.concat(issued, F.lit("EXAMPLE"))), _SECRET_LEADS, _SHOW_PATHS, False),
-        (placeholder, _SECRET_LEADS + _PASSWORD_LEADS, _PATHS + _SHOW_PATHS, False),
+        (placeholder, _SECRET_LEADS + _PASSWORD_LEADS + _QUOTING_LEADS, _PATHS + _SHOW_PATHS, False),
         (dice.either(name, number, F.concat(issued, F.lit("EXAMPLE"))), _NEUTRAL_LEADS, _PATHS, False),
         (word, _NEUTRAL_LEADS, _PATHS, False),
     ]

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from slotlens.llm import queries
-from slotlens.llm.secret_scan import fit_secret_forest, scan_secrets
+from slotlens.llm.secret_scan import DICTIONARY, SecretForest, _features, fit_secret_forest, scan_secrets
 from slotlens.llm.starter_findings import starter_findings
-from tests.llm.corpus import prose, table, with_clashing_columns
+from slotlens.scratch import materialize
+from tests.builders import rows
+from tests.llm.corpus import DOCUMENTS, prose, table, with_clashing_columns
 
 FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 HEX = "9f2c41d07be85a3366c0de1f4a7b92e05d18c3ab"
@@ -25,8 +29,23 @@ SECRETS = [
     ("mysql://admin:{}@db.internal/shop", "Zk8!pq2Lw"),
     ("Authorization: Bearer {}", "mF9xB54q1JqMz0PwL7tRc2Vd"),
     ("key: {}\nrest", "-----BEGIN RSA " + f"PRIVATE KEY-----{KEY_BODY}-----END RSA PRIVATE KEY-----"),
+    ("Authorization: Basic {}\nAccept: */*", "bWFyaWE6aHVudGVyMiFwYXNz"),
+    ("curl -H 'Authorization: Basic {}' host", "Ym9iOnMzY3IzdA=="),
+    ("export HEROKU_API_KEY={}", "5b1f0c3e-9a47-4d82-b6e1-07c9f2a8d34b"),
+    ("  'password' => '{}',", "Vx7!kq09Lm"),
+    ("mysql --user root --password {} shop", "Wint3r!2o24"),
+    ("<user>me</user><password>{}</password>", "p4ss W0rd;x"),
+    ('password = "{}"; next', "ab;C9,x 'Q7\\\"z"),
+    ("password" + " " * 300 + '=\t\t  "{}"', "Jd82!xQp0a"),
+    ("config['api_token'] = '{}'", HEX),
+    ("redis://" + "u" * 15 + ".name" * 30 + ":{}@cache", "Zk8!pq2Lw"),
+    ("use {}", ".".join(["eyJ" + "hbGciOiJSU0EtT0FFUCJ9", *["OKOawDo13gRp2ojaHV7L"] * 7])),
 ]
 LOOKALIKES = [
+    '"password": "Please enter your password"',
+    "<key>CFBundleDisplayName</key>",
+    "connect(user=user, password=password)",
+    "use the --password option",
     f"fixed in commit {HEX}.",
     "password=${DATABASE_PASSWORD}",
     'api_key = "your_api_key_here"',
@@ -54,6 +73,36 @@ def test_secrets_are_located_and_redacted(spark, forest):
     assert spans == [[(text.index("{}"), len(value))] for text, value in SECRETS]
 
 
+@pytest.mark.parametrize("ending", ["\n=Q2k9\n-----END PGP PRIVATE KEY BLOCK-----", ""], ids=["whole", "cut off"])
+def test_a_key_block_of_100_kilobytes_with_header_lines_is_redacted(spark, forest, ending):
+    opening = "-----BEGIN PGP " + "PRIVATE KEY BLOCK-----\nVersion: made-up 1.0\nComment: for a test\n"
+    block = opening + f"\n{KEY_BODY.split()[0]}" * 2500 + ending
+    assert scan(spark, forest, f"see {block} so far")[0].redacted == "see [SECRET] so far"
+
+
+def test_openings_that_are_never_closed_are_scanned_in_linear_time(spark):
+    rejecting = SecretForest([(0, 0.0, 0, 0, 0.0)], [0], 0, DICTIONARY)
+    texts = [("-----BEGIN " + "PRIVATE KEY----- " + "x " * 500) * 2000, *(part * 300_000 for part in ("<key ", "://a:", "- "))]
+    assert [found.redacted for found in scan(spark, rejecting, *texts)] == texts
+
+
+def test_the_votes_equal_those_of_the_fitted_trees_and_a_tie_redacts(spark):
+    parts = [F.col(name) for name in ("value", "before", "after", "path")]
+    described = {"features": array_to_vector(_features(*parts, DICTIONARY)), "label": F.col("is_secret").cast("double")}
+    findings = materialize(starter_findings(spark, count=300).withColumns(described))
+    model = RandomForestClassifier(numTrees=4, maxDepth=6, seed=1).fit(findings)
+    trees, found = model.trees, findings.select("features", SecretForest.of(model).votes(*parts)).take(60)
+    assert [votes for _, votes in found] == [sum(tree.predict(features) for tree in trees) / 4 for features, _ in found]
+    divided = SecretForest([(0, 0.0, 0, 0, 0.0), (0, 0.0, 1, 1, 1.0)], [0, 1], 0, DICTIONARY)
+    assert scan(spark, divided, HEX)[0].redacted == "[SECRET]"
+
+
+def test_neither_the_name_of_a_source_nor_other_columns_change_the_query(spark, tmp_path):
+    docs = table(spark, DOCUMENTS, [(0, f'token = "{HEX}"', "en", name, 0) for name in ("web", "web_sample", None)])
+    with_clashing_columns(docs).withColumn("scan", F.lit(0)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.document_secrets(spark, str(tmp_path)), "redacted") == [('token = "[SECRET]"',)] * 3
+
+
 def test_the_forest_removes_candidates_that_only_look_like_secrets(spark, forest):
     found = scan(spark, forest, *LOOKALIKES)
     assert [each.redacted for each in found] == LOOKALIKES and all(each.n_candidates for each in found)
