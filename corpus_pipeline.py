@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences. Each stage is stored as Parquet and read back by the next."""
+"""From raw documents to packed training sequences. Each stage is stored as Parquet and read back by the next.
+
+Every stage reads very long texts whole and makes an empty table of an empty one. All but the last pass extra columns
+on unchanged, whatever their names; packing leaves them out.
+"""
 
 from __future__ import annotations
 
@@ -21,32 +25,45 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognizable language: null texts, those without letters, and those with a low score.
 
-    Languages are learned from the documents' own labels, so if none has a label, none is recognized.
+    Languages are learned from the documents' own labels, so if none has a label, none is recognized. A score that
+    ties with the least allowed stays, and repeated rows stay or go together.
     """
     found = identify_language(learn_languages(docs))
     return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id. Those without words all stay."""
+    """Of each group of exact and near copies, keep the document with the smallest id. Those without words all stay.
+
+    A similarity that ties with the threshold links. Rows that share an id stay or go together, and a null id stays.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and correct `n_chars`. Rows without one, null texts too, stay as they are."""
-    scan = scan_secrets(fit_secret_forest(starter_findings(spark)), "text", path="source")
+    """Replace every secret by a marker and correct `n_chars`. Rows without one, null texts too, stay as they are.
+
+    No row is dropped, repeated rows are treated alike, and a tie between the trees redacts.
+    """
+    scan = scan_secrets(fit_secret_forest(starter_findings(spark)))
     redacted = F.col("text.redacted")
     n_chars = F.when(F.size("text.secrets") > 0, F.length(redacted)).otherwise(F.col("n_chars"))
     return docs.withColumn("text", scan).withColumns({"text": redacted, "n_chars": n_chars})
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin and repeat documents so that the sources, null among them, meet their weights. Repeats keep their id."""
+    """Thin and repeat documents so that the sources, null among them, meet their weights. Repeats keep their id.
+
+    Null and empty texts add nothing to their source's size, but follow its rate. Repeated rows each count.
+    """
     return mix_sources(docs, source_rates(docs, SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of the sequences, with its token ids. Every row is packed, and a null text as an empty one."""
+    """One row per piece of the sequences, with its token ids. Every row is packed, and a null text as an empty one.
+
+    Repeated rows are told apart by `copy`, and a text longer than a sequence is cut into several pieces.
+    """
     return piece_digests(docs)
 
 
