@@ -33,6 +33,8 @@ _LETTERS_PER_WORD = 8
 _TOLERANCE = 1e-4
 # The n-grams of some words take about 200 times their bytes, so a vocabulary is spelled out in parts of this size.
 _SPELLING_BYTES = 32 << 10
+# A task passes its counts on when it holds those of so many languages, 1.6 MB each.
+_LANGUAGES_AT_ONCE = 32
 
 _PREDICTION = pa.struct(
     [("lang", pa.string()), ("score", pa.float64()), ("proportions", pa.map_(pa.string(), pa.float64()))]
@@ -41,10 +43,14 @@ _PREDICTION = pa.struct(
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Per slot of hashed character n-grams: the log-probability in each language, and whether any has shown it."""
+    """Per language, the `slots` of the hashed character n-grams that it has shown, and whether any has `seen` a slot.
+
+    `gains` are the logs of how much likelier those n-grams are in the language than in one that only borrows them.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    slots: list[np.ndarray]
+    gains: list[np.ndarray]
     seen: np.ndarray
 
     def predict(self, texts: pa.Array, penalty: float) -> list[tuple]:
@@ -72,44 +78,43 @@ class LanguageProfiles:
     def _word_likelihoods(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per word: its likelihood in each language relative to its best one, its letters, and those that were seen."""
         logs = np.zeros((len(vocabulary), len(self.languages)))
-        letters, known = np.zeros((2, len(vocabulary)))
+        (letters, known), by_slot = np.zeros((2, len(vocabulary))), np.zeros(_SLOTS, np.float32)
         for part in bounded_slices(vocabulary, _SPELLING_BYTES):
             (word, slot), size = _ngrams(vocabulary[part]), part.stop - part.start
-            for language, log_probability in enumerate(self.log_probabilities):
+            for language, (shown, gains) in enumerate(zip(self.slots, self.gains)):
+                by_slot[shown] = gains
                 # Each order of n-grams spells the word once more.
-                logs[part, language] = np.bincount(word, log_probability.take(slot), size) / _ORDERS
+                logs[part, language] = np.bincount(word, by_slot.take(slot), size) / _ORDERS
+                by_slot[shown] = 0
             word, slot = word[slot < _LETTER_SLOTS], slot[slot < _LETTER_SLOTS]
             letters[part], known[part] = (np.bincount(word, weights, size) for weights in (None, self.seen[slot]))
         relative = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf))
         return np.maximum(relative, _LEAST_LIKELIHOOD), letters, known
 
 
-def learn_languages(
-    docs: DataFrame, max_languages: int = 256, text_col: str = "text", lang_col: str = "lang"
-) -> LanguageProfiles:
-    """Count the character 1- to 4-grams of each language over all of `docs`.
+def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:
+    """Count the character 1- to 4-grams of each language over all of `docs`, however many languages there are.
 
-    Rows with a null language, or without a letter, teach nothing; repeated rows count as often as they occur. The
-    profiles take 0.8 MB per language, and more than `max_languages` is an error. No rows give profiles of no language.
+    Rows with a null language, or without a letter, teach nothing; repeated rows count as often as they occur. No rows
+    give profiles of no language. A profile takes 8 bytes per n-gram slot that it has shown, and never over 1.6 MB.
     """
     limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(valid_text(text_col), lang_col).toDF("text", "lang").where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"{lang_col} holds more than {max_languages} languages")
     counted = (
         labelled.mapInArrow(_count_ngrams, "lang string, slot long, count double")
         .groupBy("lang", "slot")
         .agg(F.sum("count").alias("count"))
         .toArrow()
+        .sort_by([("lang", "ascending"), ("slot", "ascending")])
     )
-    languages = sorted(counted["lang"].unique().to_pylist())
-    counts = np.zeros((len(languages), _SLOTS))
-    rows = pc.index_in(counted["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, counted["slot"].to_numpy()] = counted["count"].to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    smoothed = (1 - _BORROWED) * shares + _BORROWED * shares.sum(axis=0) / max(len(languages), 1)
-    seen = counts.any(axis=0)
-    return LanguageProfiles(languages, np.log(np.where(seen, smoothed, 1)).astype(np.float32), seen)
+    named = counted["lang"].combine_chunks().dictionary_encode()
+    language, slot, count = named.indices.to_numpy(), counted["slot"].to_numpy(), counted["count"].to_numpy()
+    share = count / np.bincount(language, count)[language]
+    borrowed = _BORROWED * np.bincount(slot, share, _SLOTS) / max(len(named.dictionary), 1)
+    gain = np.log1p((1 - _BORROWED) * share / borrowed[slot])
+    firsts = np.flatnonzero(np.diff(language, prepend=-1))
+    slots, gains = (np.split(values, firsts)[1:] for values in (slot.astype(np.int32), gain.astype(np.float32)))
+    return LanguageProfiles(named.dictionary.to_pylist(), slots, gains, borrowed > 0)
 
 
 def identify_language(profiles: LanguageProfiles, text: Column | str = "text", penalty: float = 8.0) -> Column:
@@ -159,6 +164,13 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_SLOTS))
+
+    def hand_over() -> Iterator[pa.RecordBatch]:
+        while counts:
+            language, count = counts.popitem()
+            slot = np.flatnonzero(count)
+            yield pa.record_batch({"lang": pa.repeat(language, len(slot)), "slot": slot, "count": count[slot]})
+
     for mixed in batches:
         for language in mixed["lang"].unique():
             for batch in bounded_batches([mixed.filter(pc.equal(mixed["lang"], language))]):
@@ -167,9 +179,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for part in bounded_slices(words.vocabulary, _SPELLING_BYTES):
                     word, slot = _ngrams(words.vocabulary[part])
                     np.add.at(counts[language.as_py()], slot, totals[part][word])
-    for language, count in counts.items():
-        slot = np.flatnonzero(count)
-        yield pa.record_batch({"lang": pa.repeat(language, len(slot)), "slot": slot, "count": count[slot]})
+            if len(counts) >= _LANGUAGES_AT_ONCE:
+                yield from hand_over()
+    yield from hand_over()
 
 
 def _select_languages(likelihoods: np.ndarray, weights: np.ndarray, penalty: float) -> tuple[list, np.ndarray, float]:

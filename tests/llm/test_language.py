@@ -1,10 +1,13 @@
+from itertools import combinations
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from slotlens.llm import queries
-from slotlens.llm.language import identify_language, learn_languages
+from slotlens.llm.language import _select_languages, identify_language, learn_languages
 from tests.builders import rows
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +46,30 @@ def test_languages_that_cannot_be_told_apart_tie_by_name(spark):
     docs = documents(spark, ["kaki"], "zz").union(documents(spark, ["kaki"], "yy"))
     found = docs.select(identify_language(learn_languages(docs)).alias("found"))
     assert rows(found.select("found.lang", "found.score")) == [("yy", 0.5)] * 2
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        learn_languages(docs, max_languages=1)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    labelled = [(f"l{i}", f"{chr(0x4E00 + i) * 3} ka " * 5) for i in range(300)]
+    docs = table(spark, "lang string, text string", labelled).coalesce(2)
+    found = docs.select("lang", identify_language(learn_languages(docs))["lang"].alias("found"))
+    assert rows(found) == [(lang, lang) for lang, _ in labelled]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_greedy_search_finds_the_best_of_all_language_sets(seed):
+    dice = np.random.default_rng(seed)
+    likelihoods, weights = dice.uniform(1e-4, 0.05, (150, 5)), np.ones(150)
+    likelihoods[np.arange(150), dice.choice(5, 150, p=dice.dirichlet([0.4] * 5))] = 1
+
+    def penalised(languages: tuple) -> float:
+        shares = np.full(len(languages), 1 / len(languages))
+        for _ in range(200):
+            joint = likelihoods[:, languages] * shares
+            shares = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+        return np.log(likelihoods[:, languages] @ shares).sum() - len(languages) * (8 + np.log(150) / 2)
+
+    best = max((languages for size in range(1, 6) for languages in combinations(range(5), size)), key=penalised)
+    assert sorted(_select_languages(likelihoods, weights, penalty=8)[0]) == list(best)
 
 
 def test_bytes_that_are_not_utf8_do_no_harm(spark):
