@@ -20,6 +20,8 @@ _MARKS = string.punctuation
 # A word's shape is its case (four kinds), its last mark if any, and whether it repeats the word before it.
 _SHAPES = 4 * (len(_MARKS) + 1) * 2
 _SHAPE_SCALE = 4.0
+# The words of a text weigh 1 each up to so many distinct ones. Beyond that, the length of their vector stays the same.
+_FULL_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,8 @@ def predict_quality(model: QualityModel, min_grade: float, text: Column | str =
     """A struct of the whole text's `expected_grade` and `tail_probability`, the chance of at least `min_grade`.
 
     Both are null for a null text or one without words, of which nothing can be said, and if the model knows no grade.
+    A very long text is read whole, and does not gain or lose by the number of its words alone. Each row is judged on
+    its own, so repeated rows agree and other columns play no part.
     """
 
     @F.arrow_udf("expected_grade double, tail_probability double")
@@ -108,6 +112,11 @@ def predict_quality(model: QualityModel, min_grade: float, text: Column | str =
     return predict(valid_text(text))
 
 
+def is_selected(graded: Column, min_probability: float = 0.5) -> Column:
+    """Whether a result of `predict_quality` reaches `min_probability`. A tie does, and a null does not."""
+    return F.coalesce(graded["tail_probability"] >= min_probability, F.lit(False))
+
+
 def _features(texts: pa.Array) -> SparseRows:
     words = Words.split(texts)
     bare = pc.utf8_trim(words.vocabulary, _MARKS)
@@ -119,7 +128,8 @@ def _features(texts: pa.Array) -> SparseRows:
 
     word_row, slot, _ = words.tally(word_slot[words.codes])
     shape_row, kind, count = words.tally(2 * shape[words.codes] + repeats)
-    values = np.append(np.ones(len(slot)), _SHAPE_SCALE * np.sqrt(count / words.lengths[shape_row]))
+    presence = np.sqrt(np.minimum(_FULL_WORDS / np.bincount(word_row)[word_row], 1))
+    values = np.append(presence, _SHAPE_SCALE * np.sqrt(count / words.lengths[shape_row]))
     return SparseRows(len(texts), np.append(word_row, shape_row), np.append(slot, _WORD_SLOTS + kind), values)
 
 

@@ -20,8 +20,8 @@ from slotlens.llm.language import identify_language, learn_languages
 from slotlens.llm.main_text import fit_main_text_model, main_blocks
 from slotlens.llm.mixing import mix_sources, source_rates, word_count
 from slotlens.llm.packing import pack_sequences, sequence_pieces
-from slotlens.llm.pseudo_likelihood import pseudo_likelihood, train_masked_model
-from slotlens.llm.quality import fit_quality_model, predict_quality
+from slotlens.llm.pseudo_likelihood import corpus_likelihood, train_masked_model
+from slotlens.llm.quality import fit_quality_model, is_selected, predict_quality
 from slotlens.llm.secret_scan import fit_secret_forest, scan_secrets
 from slotlens.llm.spelling import letter_runs, spelling_variants
 from slotlens.llm.starter_findings import starter_findings
@@ -142,7 +142,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, and whether it is kept as more likely clean than not.
+    """Each document's expected grade, and whether it is kept as at least as likely clean as not.
 
     The two labels make three grades: 0 is toxic, 1 harmless junk and 2 clean prose.
     """
@@ -150,9 +150,8 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     grade = (1 - F.col("toxic")) * (1 + F.col("quality"))
     ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade.alias("grade"))
     graded = predict_quality(fit_quality_model(documents, ratings), CLEAN_GRADE).alias("graded")
-    kept = F.coalesce(F.col("graded.tail_probability") >= 0.5, F.lit(False))
     return documents.select("doc_id", graded).select(
-        "doc_id", "graded.*", kept.alias("kept"), is_held_out().alias("held_out")
+        "doc_id", "graded.*", is_selected(F.col("graded")).alias("kept"), is_held_out().alias("held_out")
     )
 
 

@@ -1,9 +1,14 @@
+import math
+import string
+from collections import Counter
+
 import numpy as np
 import pytest
+import xxhash
 
 from slotlens.llm import queries
 from slotlens.llm.ordinal import SparseRows, fit_cumulative_link
-from slotlens.llm.quality import fit_quality_model, predict_quality
+from slotlens.llm.quality import QualityModel, fit_quality_model, is_selected, predict_quality
 from tests.builders import rows
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
@@ -53,3 +58,39 @@ def test_the_query_keeps_clean_held_out_documents_and_drops_the_others(spark, la
     toxic, junk, clean = by_grade.kept.mean()
     assert toxic < 0.15 and junk < 0.05 and clean > 0.98
     assert list(by_grade.expected_grade.mean()) == pytest.approx([0, 1, 2], abs=0.5)
+
+
+def test_predictions_equal_a_plain_computation(spark):
+    slots = np.arange((1 << 20) + 264)
+    weights = np.random.default_rng(0).normal(0, 0.1, len(slots))
+    model = QualityModel(np.array([1.0, 2, 5]), np.array([-0.5, 1]), slots, weights)
+
+    def plain(text: str) -> tuple[float, float]:
+        words, present, shapes = text.split(), set(), Counter()
+        for previous, word in zip([None, *words], words):
+            bare = word.strip(string.punctuation)
+            present.add(xxhash.xxh3_64_intdigest(bare.lower().encode()) % (1 << 20))
+            case = 1 if bare.islower() else 2 if bare.istitle() else 3 * bare.isupper()
+            shapes[2 * (case + 4 * (string.punctuation + word[-1]).index(word[-1])) + (word == previous)] += 1
+        score = sum(weights[slot] for slot in present) * min(1, math.sqrt(256 / len(present)))
+        score += sum(weights[(1 << 20) + shape] * 4 * math.sqrt(n / len(words)) for shape, n in shapes.items())
+        above_one, above_two = (1 / (1 + math.exp(threshold - score)) for threshold in (-0.5, 1))
+        return 1 + above_one + 3 * above_two, above_one
+
+    texts = ["Buy NOW now now!!! (42) Über-all, ...", prose(30, 0), prose(3000, 1)]
+    assert np.array(graded(spark, model, 2, *texts)) == pytest.approx(np.array([plain(text) for text in texts]))
+
+
+def test_a_tie_is_selected_and_a_null_is_not(spark):
+    undecided = QualityModel(np.array([0.0, 1]), np.zeros(1), np.zeros(0, np.int64), np.zeros(0))
+    docs = with_clashing_columns(documents(spark, ["a", None]))
+    assert rows(docs.select(is_selected(predict_quality(undecided, 1)))) == [(True,), (False,)]
+
+
+def test_long_clean_texts_with_many_distinct_words_are_kept(spark, large_data):
+    docs, labels = (spark.read.parquet(f"{large_data}/{name}.parquet") for name in ("documents", "labels"))
+    ratings = labels.selectExpr("doc_id", "(1 - toxic) * (1 + quality) AS grade")
+    model = fit_quality_model(docs, ratings.where(~queries.is_held_out()))
+    clean = docs.join(ratings.where(queries.is_held_out()).where("grade = 2"), "doc_id").orderBy("doc_id").toPandas()
+    joined = [" ".join(clean.text.sample(100, random_state=seed)) for seed in range(30)]
+    assert min(chance for _, chance in graded(spark, model, 2, *joined)) > 0.5
