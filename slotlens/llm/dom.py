@@ -27,6 +27,8 @@ _BLOCKS = {
 }
 KINDS = ("page", "text", "inline", *_BLOCKS)
 _KIND_OF = {tag: KINDS.index(kind) for kind, tags in _BLOCKS.items() for tag in tags.split()}
+# The signature of a section without a class.
+PLAIN_SECTION = zlib.crc32(b"section")
 
 # What the words in a tag's name, id, class or role suggest about it.
 _CUE_WORDS = {
@@ -45,7 +47,14 @@ _CUE_WORDS = {
 }
 CUES = tuple(_CUE_WORDS)
 _CUE_OF = {word: 1 << CUES.index(cue) for cue, words in _CUE_WORDS.items() for word in words.split()}
-_NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop", "aria-label")
+# Words that go with cues in the names of a page's parts. An id with any other word may name a topic instead.
+_LAYOUT_WORDS = frozenset(
+    """
+    area articles bar block box buttons col column container global inner item items left list mobile outer page panel
+    posts primary right secondary section site slot stories user wrap wrapper
+    """.split()
+)
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # HTML's elements without content, those whose content is no running text, and its form controls.
@@ -53,6 +62,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# Within code, names like "comment" or "link" are those of a syntax highlighter.
+_CODE = ("pre", "code")
 _CONTROLS = frozenset("button input select textarea".split())
 # The open blocks that a start tag closes. Every block closes an open paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -73,7 +84,9 @@ _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 class Nodes(NamedTuple):
     """One entry per node. A node's descendants are the entries after it and before its `end`; a page is its own parent.
 
-    `signature` stands for its tag and class. Runs of `text` with the same `block` number read on without a break.
+    `signature` stands for its tag and class. The cues of its id are kept apart from its other `cues`, as ids are often
+    made from headings: `slug` is the id's letters, and `id_is_topical` tells that it has words beyond those of layouts.
+    Runs of `text` with the same `block` number read on without a break.
     """
 
     parent: np.ndarray
@@ -81,12 +94,23 @@ class Nodes(NamedTuple):
     kind: np.ndarray
     cues: np.ndarray
     signature: np.ndarray
+    id_cues: np.ndarray
+    slug: np.ndarray
+    id_is_topical: np.ndarray
     block: np.ndarray
     link_chars: np.ndarray
     controls: np.ndarray
     text: list[str]
 
 
+class _Names(NamedTuple):
+    cues: int = 0
+    signature: int = 0
+    id_cues: int = 0
+    slug: int = 0
+    id_is_topical: bool = False
+
+
 class _Open(NamedTuple):
     tag: str
     node: int
@@ -106,11 +130,16 @@ def parse_pages(pages: Iterable[str | None]) -> Nodes:
     return Nodes(*np.array(rows, np.int64).T.copy(), texts)
 
 
+def slug_of(text: str) -> int:
+    """A hash of just the letters, which a heading and an id made from it have in common. Without letters it is 0."""
+    return zlib.crc32("".join(filter(str.isalpha, text.lower())).encode())
+
+
 class _PageReader:
     def __init__(self, rows: list[list[int]], texts: list[str]):
         self._rows, self._texts = rows, texts
         page = len(rows)
-        rows.append([page, 0, KINDS.index("page"), 0, 0, 0, 0, 0])
+        rows.append([page, 0, KINDS.index("page"), *_Names(), 0, 0, 0])
         texts.append("")
         self._open, self._levels = [_Open("", page, 0, False, False)], defaultdict(list, {"": [0]})
         self._run, self._link_chars, self._block, self._last_text = [], 0, 0, None
@@ -152,10 +181,10 @@ class _PageReader:
         while is_block and self._open[level := self._open[-1].block_level].tag in ("p", *_CLOSES.get(tag, ())):
             self._close_from(level)
         _, node, block_level, in_link, _ = self._open[-1]
-        cues, signature = _describe(tag, attributes)
-        if is_block or (cues and not unread):
+        names = _describe(tag, "" if any(map(self._levels.get, _CODE)) else attributes)
+        if is_block or (names.cues | names.id_cues and not unread):
             self._end_run(is_block)
-            node = self._add_node(_KIND_OF.get(tag, KINDS.index("inline")), cues, signature)
+            node = self._add_node(_KIND_OF.get(tag, KINDS.index("inline")), names)
         self._levels[tag].append(len(self._open))
         self._open.append(_Open(tag, node, len(self._open) if is_block else block_level, in_link or tag == "a", unread))
 
@@ -176,29 +205,39 @@ class _PageReader:
     def _end_run(self, ends_block: bool) -> None:
         text = "".join(self._run)
         if text.strip():
-            self._add_node(KINDS.index("text"), 0, 0, text)
+            self._add_node(KINDS.index("text"), text=text)
             self._last_text = len(self._texts) - 1
         elif text and self._last_text is not None:
             self._texts[self._last_text] += " "
         self._run, self._link_chars = [], 0
         self._block += ends_block
 
-    def _add_node(self, kind: int, cues: int, signature: int, text: str = "") -> int:
+    def _add_node(self, kind: int, names: _Names = _Names(), text: str = "") -> int:
         node, parent = len(self._rows), self._open[-1].node
-        self._rows.append([parent, node + 1, kind, cues, signature, self._block, self._link_chars, 0])
+        self._rows.append([parent, node + 1, kind, *names, self._block, self._link_chars, 0])
         self._texts.append(text)
         return node
 
 
-def _describe(tag: str, attributes: str) -> tuple[int, int]:
-    """An element's cues, as bits, and its signature."""
+def _describe(tag: str, attributes: str) -> _Names:
     if not attributes and tag.isalnum():
-        return _CUE_OF.get(tag, 0), zlib.crc32(tag.encode())
+        return _Names(_CUE_OF.get(tag, 0), zlib.crc32(tag.encode()))
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    words = [tag, *(values[name] for name in _NAMING_ATTRIBUTES if name in values)]
+    names = [tag, *(values[name] for name in _NAMING_ATTRIBUTES if name in values)]
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        words.append("hidden")
-    cues = 0
-    for word in _NAME_WORD.findall(" ".join(words)):
-        cues |= _CUE_OF.get(word.lower(), 0)
-    return cues, zlib.crc32((tag + values.get("class", "")).encode())
+        names.append("hidden")
+    cues, signature = _cues(_words(" ".join(names))), zlib.crc32((tag + values.get("class", "")).encode())
+    if "id" not in values:
+        return _Names(cues, signature)
+    words = _words(values["id"])
+    is_topical = any(word not in _CUE_OF and word not in _LAYOUT_WORDS for word in words)
+    return _Names(cues, signature, _cues(words), slug_of(values["id"]), is_topical)
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _cues(words: list[str]) -> int:
+    """As bits."""
+    return sum({_CUE_OF.get(word, 0) for word in words})

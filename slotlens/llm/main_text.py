@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.boosting import BoostedTrees, fit_boosted_trees
-from slotlens.llm.dom import CUES, KINDS, Nodes, parse_pages
+from slotlens.llm.dom import CUES, KINDS, PLAIN_SECTION, Nodes, parse_pages, slug_of
 from slotlens.llm.words import bounded_batches, valid_text
 
 _BATCH_BYTES = 1 << 20
@@ -63,7 +63,9 @@ def main_blocks(model: BoostedTrees, html: Column | str = "html") -> Column:
 
     Character references are decoded, white space within a block becomes one space, and blocks are trimmed. Scripts,
     styles, comments and form controls are never text. Broken markup is read leniently, and text without any markup is
-    one block. A null or empty page, like one without main text, gives an empty array.
+    one block. A null or empty page, like one without main text, gives an empty array. A very long or deep page is read
+    whole, and a node whose chance ties with one half is dropped. Each row is judged on its own, so repeated rows agree,
+    other columns play no part, and an empty table stays empty.
     """
 
     @F.arrow_udf("array<string>")
@@ -131,12 +133,33 @@ def _nearest(nodes: Nodes, flags: np.ndarray) -> np.ndarray:
     return found
 
 
+def _heading_ids(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
+    """Whose id spells the heading that it starts with, and whose names a topic of the article rather than a part.
+
+    "side-effects" on a heading or a section is a topic, but "comments" is a part even over the heading "Comments".
+    """
+    count, is_text = len(nodes.kind), nodes.kind == KINDS.index("text")
+    is_heading = np.isin(nodes.kind, [KINDS.index("headline"), KINDS.index("heading")])
+    in_heading = is_heading[_nearest(nodes, is_heading)]
+    runs = np.append(np.flatnonzero(is_text), count)
+    slugs = np.zeros(count + 1, np.int64)
+    slugs[:-1][is_text & in_heading] = [slug_of(nodes.text[run]) for run in np.flatnonzero(is_text & in_heading)]
+    first_run = runs[np.searchsorted(runs, np.arange(count))]
+    spells_heading = (nodes.slug > 0) & (nodes.slug == slugs[first_run]) & (first_run < nodes.end)
+
+    article = _nearest(nodes, nodes.kind == KINDS.index("article"))
+    is_section = (nodes.signature == PLAIN_SECTION) & (nodes.kind[article] == KINDS.index("article"))
+    return spells_heading, (nodes.id_is_topical > 0) & (spells_heading | in_heading | is_section)
+
+
 def _features(nodes: Nodes) -> np.ndarray:
     """One row per feature and one column per node."""
     count, parent = len(nodes.kind), nodes.parent
     below, nearest = partial(_subtree_sums, nodes), partial(_nearest, nodes)
     is_a = {kind: nodes.kind == number for number, kind in enumerate(KINDS)}
-    cue = {name: nodes.cues >> bit & 1 > 0 for bit, name in enumerate(CUES)}
+    spells_heading, id_is_topic = _heading_ids(nodes)
+    cues = nodes.cues | nodes.id_cues * ~id_is_topic
+    cue = {name: cues >> bit & 1 > 0 for bit, name in enumerate(CUES)}
     page = nearest(is_a["page"])
 
     def within(flags: np.ndarray) -> np.ndarray:
@@ -187,7 +210,8 @@ def _features(nodes: Nodes) -> np.ndarray:
         ratio(below(is_a["paragraph"]), runs),
         below(nodes.controls),
     ]
-    names = [*is_a.values(), *cue.values(), suspect, clutter]
+    by_id_alone = suspect & (nodes.cues == 0)
+    names = [*is_a.values(), *cue.values(), suspect, clutter, by_id_alone, suspect & is_a["inline"], spells_heading]
     ancestry = [
         depth,
         *map(within, (suspect, clutter, cue["comment"], cue["header"], is_a["article"], is_a["inset"])),

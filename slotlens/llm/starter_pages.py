@@ -35,6 +35,8 @@ _PARTS = {
     "social": ("div", "share,social-links,tags,post-share"),
 }
 _LANDMARKS = ("aside", "dialog", "footer", "form", "header")
+# Words that name parts of pages, but turn up in headings and highlighted code as well.
+_AMBIGUOUS = "ad comment feedback head legal links notice popular related search share side social top".split()
 
 
 def starter_pages(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
@@ -84,11 +86,31 @@ class _Page:
             body = self._part("body", body)
         for _ in range(self._random.choice([0, 0, 0, 0, 1, 3])):
             body += self._some(self._insert) + self._part("body", self._paragraphs(self._random.randint(1, 5)))
+        if self._chance(0.12):
+            body += self._sections()
         ending = self._some(self._insert, lambda: self._comments(telling=True), lambda: self._footer(telling=True))
         if self._chance(0.08):
             return title + self._part("story", body + ending)
         return title + body + ending if self._chance(0.12) else self._part("story", title + body + ending)
 
+    def _sections(self) -> str:
+        """Parts of the article whose ids are made from their headings."""
+        template = self._random.choice(
+            [
+                '<section id="{}"><h2>{}</h2>{}</section>',
+                '<div class="section" id="{}"><h2>{}</h2>{}</div>',
+                '<h2 id="{}">{}</h2>{}',
+                '<h3><span id="{}">{}</span></h3>{}',
+            ]
+        )
+
+        def section() -> str:
+            heading = f"{self._random.choice(_AMBIGUOUS) if self._chance(0.5) else 'y'} {self._words(3)}"
+            self.blocks.append(heading)
+            return template.format(heading.replace(" ", "-"), heading, self._paragraphs(self._random.randint(1, 4)))
+
+        return self._several(section)
+
     def _paragraphs(self, count: int) -> str:
         if count and self._chance(0.15):
             return f"{self._main(count * self._wordiness)}<div></div>"
@@ -98,7 +120,7 @@ class _Page:
             lambda: f"<ul>{self._several(lambda: f'<li>{self._main(12)}</li>')}</ul>",
             lambda: f"<table>{self._several(lambda: f'<tr><td>{self._main(4)}<td>{self._main(8)}')}</table>",
             lambda: f"<blockquote><p>{self._main(30)}</p></blockquote>",
-            lambda: f"<pre>{self._main(20)}</pre>",
+            lambda: f'<pre><span class="{self._random.choice(_AMBIGUOUS)}">{self._main(20, plain=True)}</span></pre>',
             lambda: f"<figure><img><figcaption>{self._main(10)}</figcaption></figure>",
             self._insert,
             self._insert,
@@ -108,11 +130,13 @@ class _Page:
             for _ in range(count)
         )
 
-    def _main(self, words: int) -> str:
+    def _main(self, words: int, plain: bool = False) -> str:
         """A block of main text. Its number sets it apart from any other text of the page."""
         start, rest = f"{len(self.blocks)}{self._words(3)}", self._words(words) if self._chance(0.9) else ""
         rest += "copyright" if self._chance(0.03) else ""
         self.blocks.append(f"{start} {rest}".strip())
+        if plain:
+            return self.blocks[-1]
         marked_up = self._random.choice(["{}"] * 12 + ["<a>{}</a>"] * 2 + ['<span class="text">{}</span>'])
         aside = f'<span class="ad">{self._words(8)}</span>' if marked_up == "{}" and self._chance(0.01) else ""
         return f"{marked_up.format(start)} {aside}{rest}"
@@ -183,7 +207,8 @@ class _Page:
         tags, names = _PARTS[part]
         tag = self._random.choice(tags.split()) if self._chance(self._semantic) else "div"
         if self._chance(self._named) or (telling and tag not in _LANDMARKS):
-            return f'<{tag} class="{self._random.choice(names.split(","))}">{html}</{tag}>'
+            attribute = "id" if self._chance(0.15) else "class"
+            return f'<{tag} {attribute}="{self._random.choice(names.split(","))}">{html}</{tag}>'
         return f'<{tag} class="c{self._random.choice([0, self._random.randrange(1000)])}">{html}</{tag}>'
 
     def _some(self, *makers: Callable[[], str]) -> str:

@@ -1,13 +1,16 @@
 """The pages here are made up for the tests, and written by hand rather than by the generator of the starter pages."""
 
 import html
+import math
 import re
+from xml.etree import ElementTree
 
 import numpy as np
 import pytest
 
 from slotlens.llm import queries
-from slotlens.llm.main_text import decode_hierarchy, fit_main_text_model, main_blocks
+from slotlens.llm.dom import KINDS, parse_pages
+from slotlens.llm.main_text import _features, decode_hierarchy, fit_main_text_model, main_blocks
 from slotlens.llm.starter_pages import starter_pages
 from tests.llm.corpus import prose, table, with_clashing_columns
 
@@ -44,7 +47,7 @@ def model(spark):
 
 def extract(spark, model, *pages) -> list[list[str]]:
     source = table(spark, "html string", [(page,) for page in pages]).coalesce(1)
-    return [row[0] for row in source.select(main_blocks(model)).collect()]
+    return [row[0] for row in with_clashing_columns(source).select(main_blocks(model)).collect()]
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -52,6 +55,55 @@ def test_only_the_article_is_kept(spark, model, layout):
     assert extract(spark, model, PAGES[layout]) == [[TITLE, FIRST, SECOND, THIRD]]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="{id}"><h2>{heading}</h2><p>{text}</p></section>',
+        '<section id="s2-{id}"><h2>{heading}</h2><p>{text}</p></section>',
+        '<div id="{id}" class="level2"><h3>{heading}</h3><p>{text}</p></div>',
+        '<h2 id="{id}">{heading}</h2><p>{text}</p>',
+        '<h2><span class="anchor" id="{id}">{heading}</span></h2><p>{text}</p>',
+    ],
+)
+def test_sections_whose_ids_sound_like_clutter_stay_and_real_clutter_goes(spark, model, part):
+    topics = {"Legal history": FIRST, "Social impact": SECOND, "Side effects": prose(40, 6)}
+    body = "".join(part.format(id=name.lower().replace(" ", "-"), heading=name, text=text) for name, text in topics.items())
+    page = f"""<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1><p>{THIRD}</p>{body}<div id="share-bar">{NOISE}</div>
+        <div id="legal"><p>{NOISE}</p></div><section id="comments"><h2>Comments</h2><p>{MORE_NOISE}</p></section>
+        </article>"""
+    assert extract(spark, model, page) == [[TITLE, THIRD, *(block for topic in topics.items() for block in topic)]]
+
+
+def test_highlighted_code_comes_back_whole(spark, model):
+    code = '<pre><code>x = 1 <span class="hljs-comment"># the start</span> <b class="token tag-link">y</b></code></pre>'
+    assert extract(spark, model, f"<article>{STORY}{code}</article>")[0][-1] == "x = 1 # the start y"
+
+
+def test_subtree_features_equal_a_plain_recursion():
+    page = "<div><h1>ab</h1><div><p>cde</p><p>f</p><ul><li>gh</li></ul></div><aside><p>ijkl</p></aside></div>"
+
+    def described(element: ElementTree.Element) -> list[tuple]:
+        texts = list(element.itertext())
+        own = len("".join(texts)), len(texts), pytest.approx(len("".join(texts)) / 12), len(list(element.iter("h1")))
+        return [own, *(row for child in element for row in described(child))]
+
+    nodes = parse_pages([page])
+    of_elements = _features(nodes)[[0, 1, 2, 4]].T[nodes.kind > KINDS.index("text")]
+    assert list(map(tuple, of_elements.tolist())) == described(ElementTree.fromstring(page))
+
+
+def test_decoding_equals_a_plain_recursion():
+    random = np.random.default_rng(1)
+    parent = np.array([0, *(random.integers(node) for node in range(1, 200))])
+    is_text, log_odds = ~np.isin(np.arange(200), parent), np.append(9, random.normal(2, 2, 199))
+
+    def chance(node: int) -> float:
+        return chance(parent[node]) / (1 + math.exp(-log_odds[node])) if node else 1.0
+
+    likeliest = max(map(chance, np.flatnonzero(is_text)))
+    assert list(decode_hierarchy(parent, is_text, log_odds)) == [chance(node) > likeliest / 2 for node in range(200)]
+
+
 def test_references_are_decoded_and_inline_markup_adds_no_spaces(spark, model):
     page = """<article><h1> A&amp;B\n\t&lt;p&gt; </h1><p>un<i>believ</i>able,<br>caf&#233;&nbsp;&#x1F527;
         <span class="text">a</span> <span class="text">b</span>, &amp;amp; 1 < 2 <a title="3 > 2">&#%s65;"""
