@@ -92,3 +92,14 @@ def apply_terms(appointments: DataFrame, mapping: DataFrame) -> DataFrame:
         terms = Lookup(misspelled.select(F.col("raw_value").alias(name), "term"), [name])
         repaired = terms.join(repaired, "left").withColumn(name, F.coalesce("term", name)).drop("term")
     return repaired
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column of any table, in one scan: its place from 1, the rows, its nulls and its different values."""
+    described = []
+    for number, name in enumerate(df.columns, start=1):
+        values = F.col(f"`{name}`")
+        counts = {"row_n": F.count("*"), "null_n": F.count_if(values.isNull()), "distinct_n": F.count_distinct(values)}
+        figures = {"column_name": F.lit(name), "column_no": F.lit(number), **counts}
+        described.append(F.struct(*(figure.alias(label) for label, figure in figures.items())))
+    return df.agg(F.array(*described).alias("columns")).select(F.inline("columns"))

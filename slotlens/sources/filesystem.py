@@ -21,6 +21,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def subfolders(self) -> list[str]:
+        return [name for name in self.names() if self._fs.isDirectory(self._make_path(self._path, name))]
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self._path, name))
 
@@ -46,3 +49,7 @@ class Folder:
         finally:
             stream.close()
         self.rename(draft, name)
+
+    def remove(self) -> None:
+        """Delete the folder with all in it. This is only for one that the caller has made itself in this run."""
+        self._fs.delete(self._path, True)

@@ -123,9 +123,12 @@ class StoredTable:
         """The current rows. Raises `NotStoredError` if there never were any."""
         return self._read_parts(self._record())
 
-    def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Make `df` the whole table. A table with `partition_by` can be replaced again, but not appended to."""
-        self._write(df, batch, kept=slice(0), partition_by=partition_by)
+    def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> str | None:
+        """Make `df` the whole table, and return the folder made for it, or None if the batch was known.
+
+        A table with `partition_by` can be replaced again, but not appended to.
+        """
+        return self._write(df, batch, kept=slice(0), partition_by=partition_by)
 
     def append(self, df: DataFrame, batch: str | None = None) -> None:
         """Add `df` as a part of its own. At `max_parts`, the smaller recent parts are first rewritten into one."""
@@ -162,16 +165,17 @@ class StoredTable:
         paths = [self._place(part["folder"]) for part in record["parts"][first:]]
         return self._load(paths, T.StructType.fromJson(record["schema"]))
 
-    def _write(self, df: DataFrame, batch: str | None, kept: slice, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, df: DataFrame, batch: str | None, kept: slice, partition_by: Sequence[str] = ()) -> str | None:
         """Publish a version that consists of the `kept` earlier parts and a new one with `df`."""
         folder, written = self._new_folder(), Observation()
         if self.has_batch(batch):
-            return
+            return None
         earlier = self._parts()[kept]
         writer = df.observe(written, F.count("*").alias("rows")).write
         self._save(writer.partitionBy(*partition_by) if partition_by else writer, self.versions.path(folder))
         parts = [*earlier, {"folder": folder, "rows": written.get["rows"]}]
         self.versions.publish(folder, self.kind, batch, parts=parts, schema=df.schema.jsonValue())
+        return self.versions.path(folder)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -192,13 +196,14 @@ class PublishedTable(StoredTable):
     def append(self, df: DataFrame, batch: str | None = None) -> None:
         raise TypeError(f"a {self.kind} table is one folder, so it can only be replaced")
 
-    def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, df: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()) -> str | None:
         if self.exists():
             self._move_into_place()
         elif self._entries().has(CURRENT_FOLDER):
             raise FileExistsError(f"{self.versions.path(CURRENT_FOLDER)} exists and was not published by this job")
-        super().replace(df, batch, partition_by)
+        written = super().replace(df, batch, partition_by)
         self._move_into_place()
+        return written and self.versions.path(CURRENT_FOLDER)
 
     def _entries(self) -> Folder:
         return Folder(self.spark, self.versions.location)
@@ -245,7 +250,7 @@ class MergedTable(StoredTable):
         rows = narrow(self._read_parts(record))
         return (self.combine(rows) if len(record["parts"]) > 1 else rows).where(self.is_live)
 
-    def merge(self, changes: DataFrame, batch: str) -> None:
+    def merge(self, changes: DataFrame, batch: str | None) -> None:
         """Insert the new keys of `changes` and update the known ones. `changes` has one row per key."""
         untouched = self._first_outweighed()
         if untouched < len(self._parts()):
