@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.jobs import inbox_reports, load
+from slotlens.jobs.changes import compare_exports
 from slotlens.jobs.dashboard import refresh_from_inbox
 from slotlens.jobs.reload import InboxMirror
 from slotlens.operators import csv_audit
@@ -168,3 +169,21 @@ SELECT file_path,
        coalesce(b.file_id, a.file_id) AS loaded_file_id, coalesce(b.n, a.n, 0) AS n,
        coalesce(b.hits, a.hits, 0) AS cancelled_n
 FROM paths LEFT JOIN accepted a ON a.file_id = first_id LEFT JOIN accepted b ON b.file_id = last_id"""
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointments that each overwritten export in the inbox gained and lost, to explain why a report changed."""
+    return compare_exports(TableInbox.read(spark, data_dir)).records
+
+
+EXPORT_CHANGES_SQL = f"""
+WITH pairs AS (
+    SELECT file_path, file_id,
+           lag(file_id) OVER (PARTITION BY file_path ORDER BY modified_at, file_id) AS previous_file_id
+    FROM csv_files WHERE file_id IN (SELECT file_id FROM csv_lines WHERE line_no = 1 AND line_text = '{sql.HEADER}')
+    QUALIFY previous_file_id IS NOT NULL)
+SELECT file_path, file_id, previous_file_id, {sql.SIX_COLUMNS},
+       count(*) FILTER (side = previous_file_id) AS old_n, count(*) FILTER (side = file_id) AS new_n
+FROM (SELECT *, unnest([file_id, previous_file_id]) AS side FROM pairs)
+JOIN (SELECT * RENAME (file_id AS side) FROM (FROM {sql.CHECKED_LINES} WHERE verdict = 'good')) USING (side)
+GROUP BY ALL HAVING old_n <> new_n"""
