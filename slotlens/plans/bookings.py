@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotlens.jobs.export import export_and_check
 from slotlens.jobs.full_run import run_reports
+from slotlens.jobs.history import BookingHistory
 from slotlens.jobs.upsert import upsert_by_month
-from slotlens.operators import bookings
+from slotlens.operators import bookings, refills
 from slotlens.plans import sql_parts as sql
+from slotlens.plans.tables import SECOND_QUARTER_START
 from slotlens.scratch import new_folder
 from slotlens.sources.tables import read_events
 
@@ -133,3 +136,53 @@ FULL_REPORT_RUN_SQL = f"WITH bookings AS {sql.BOOKINGS}\n" + "\nUNION ALL ".join
         "bucket_query": "true",
     }.items()
 )
+
+
+def booking_history(spark: SparkSession, data_dir: str, cutoff: date = SECOND_QUARTER_START) -> DataFrame:
+    """Merge the events received before `cutoff`, and then the rest, into a stored history, and return its versions."""
+    events, history = read_events(spark, data_dir), BookingHistory(spark, new_folder(spark, "history"))
+    is_early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    history.merge(events.where(is_early))
+    history.merge(events.where(~is_early))
+    return history.read()
+
+
+_STATE = "service_center, appointment_type, channel, scheduled_at, technician_utilization_pct, outcome_status"
+_IN_ORDER = "(PARTITION BY booking_id ORDER BY changed_at, event_id)"
+
+BOOKING_HISTORY_SQL = f"""
+SELECT booking_id, version_no, min(changed_at) AS valid_from,
+       lead(min(changed_at)) OVER (PARTITION BY booking_id ORDER BY version_no) AS valid_to,
+       count(*) AS event_n, {_STATE}
+FROM (SELECT *, count(*) FILTER (is_change) OVER {_IN_ORDER} AS version_no
+      FROM (SELECT *, ({_STATE}) IS DISTINCT FROM lag(({_STATE})) OVER {_IN_ORDER} AS is_change
+            FROM {sql.conformed("(SELECT DISTINCT ON (event_id) * FROM booking_events)")}))
+GROUP BY booking_id, version_no, {_STATE}"""
+
+
+def freed_place_refills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place freed by a cancellation or reschedule with the later booking that took it, if any did."""
+    return refills.freed_place_refills(read_events(spark, data_dir))
+
+
+FREED_PLACE_REFILLS_SQL = f"""
+WITH bookings AS (
+    SELECT booking_id, last.service_center, last.scheduled_at::DATE AS scheduled_date, last.outcome_status,
+           min(each.changed_at) AS made_at,
+           min(each.changed_at) FILTER (each.outcome_status = last.outcome_status) AS freed_at
+    FROM {sql.LATEST_EVENTS} last JOIN booking_events each USING (booking_id)
+    WHERE last.service_center IS NOT NULL AND last.scheduled_at IS NOT NULL GROUP BY ALL
+), takers AS (
+    SELECT service_center, scheduled_date, booking_id AS refilled_by, made_at AS refilled_at,
+           row_number() OVER (PARTITION BY service_center, scheduled_date ORDER BY made_at, booking_id) AS turn
+    FROM bookings
+), places AS (
+    SELECT *, row_number() OVER (PARTITION BY service_center, scheduled_date ORDER BY freed_at, booking_id) AS place
+    FROM (SELECT bookings.*, count(*) FILTER (refilled_at <= freed_at) AS too_early
+          FROM bookings JOIN takers USING (service_center, scheduled_date)
+          WHERE outcome_status IN ('Cancelled', 'Rescheduled') GROUP BY ALL)
+)
+SELECT booking_id, service_center, scheduled_date, outcome_status, freed_at, refilled_by, refilled_at
+FROM (SELECT *, place + max(too_early - place + 1) OVER (PARTITION BY service_center, scheduled_date ORDER BY place)
+             AS turn FROM places)
+LEFT JOIN takers USING (service_center, scheduled_date, turn)"""
