@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.jobs.publish import publish_scorecards
-from slotlens.operators import centers, statistics, workload
+from slotlens.operators import centers, names, statistics, workload
 from slotlens.plans import sql_parts as sql
 from slotlens.plans.preparation import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY
 from slotlens.schema import CENTER
@@ -161,3 +161,8 @@ SELECT service_center, scheduled_date, n, capacity_n, served_n, booked - served
        (SELECT min(scheduled_date) FROM played o
         WHERE o.service_center = p.service_center AND o.served >= p.booked) AS cleared_on
 FROM played p"""
+
+
+def center_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Center names that may be spellings of one center and so split its rate, each with the likeliest proper name."""
+    return names.center_name_matches(read_appointments(spark, data_dir))
