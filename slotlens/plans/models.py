@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.jobs import scoring
-from slotlens.models import drilldown, forecast, logistic, monotone, multipliers, peers, rules
+from slotlens.models import change_points, drilldown, forecast, logistic, monotone, multipliers, peers, rules, stability
 from slotlens.plans import sql_parts as sql
 from slotlens.plans.preparation import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY
 from slotlens.scratch import new_folder
@@ -93,3 +93,13 @@ def score_open_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every open booking's chance of falling through, ranked within its center."""
     model = scoring.train_on_closed(read_appointments(spark, data_dir))
     return scoring.score_open_bookings(model, read_events(spark, data_dir), new_folder(spark, "scores"))
+
+
+def riskiest_cell_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each combination of type and workload is the riskiest when the appointments are redrawn."""
+    return stability.riskiest_cell_stability(read_appointments(spark, data_dir))
+
+
+def center_rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches between the dates on which each center's rate shifted by more than chance explains."""
+    return change_points.rate_change_points(read_appointments(spark, data_dir))
