@@ -7,12 +7,14 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.jobs import dashboard, export, full_run, inbox_reports, load, publish, reload, scoring, summary, upsert
+from slotlens.jobs.changes import compare_exports
+from slotlens.jobs.history import BookingHistory
 from slotlens.models.outcomes import OutcomeModel
 from slotlens.operators.prepare import Selection
 from slotlens.operators.rates import kpi_summary
@@ -22,6 +24,7 @@ from slotlens.session import build_session, local_settings
 from slotlens.sources.catalog import read_stored, sql_query
 from slotlens.sources.inbox import open_inbox
 from slotlens.sources.intake import IntakeReport
+from slotlens.sources.store import TableStore
 from slotlens.sources.stored import NotStoredError, StoredTable
 from slotlens.sources.tables import stream_parquet
 from slotlens.streaming.bookings import BookingMatrix, DailyOutcomes
@@ -36,6 +39,8 @@ _ARGUMENTS = {
     "glossary": "the accepted terms as Parquet",
     "inbox": "a CSV file, a folder of them, or a folder with the csv_files and csv_lines tables",
     "table": "the location of the stored appointments table",
+    "store": "the folder of named tables",
+    "source": "any table as Parquet, an export or a stored result",
     "model": "the location of the saved model",
     "output": "the location that the job writes to",
 }
@@ -97,6 +102,32 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return sql_query(spark, args.text, appointments=args.table)
 
 
+def _store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create or replace a named table in a store and show the number of rows stored."""
+    stored = TableStore(spark, args.store).store(args.name, read_stored(spark, args.source))
+    return spark.sql("SELECT ? AS table_name, ? AS rows_stored", args=[args.name, stored])
+
+
+def _ask(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run SQL text that names the tables of a store."""
+    return TableStore(spark, args.store).sql(args.text)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rows that each overwritten file of a landed inbox gained and lost."""
+    changes = compare_exports(open_inbox(spark, args.inbox))
+    _show_refusals(changes.intake, args)
+    changes.comparisons.show(args.rows, truncate=False)
+    return changes.records
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a batch of the feed into the stored history of booking states."""
+    history = BookingHistory(spark, args.output)
+    history.merge(_events(spark, args))
+    return history.as_of(args.as_of) if args.as_of else history.read()
+
+
 def _center_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the rate per center straight from the inbox."""
     report = inbox_reports.center_report(open_inbox(spark, args.inbox), args.by_header)
@@ -230,6 +261,11 @@ def build_parser() -> ArgumentParser:
         reader.add_argument("--by-header", action="store_true", help="also read files with other column layouts")
     add("bucket-rates", _bucket_rates, "table")
     add("sql", _sql, "table").add_argument("text")
+    add("store", _store, "source", "store").add_argument("name", help="the name that SQL will know the table by")
+    add("ask", _ask, "store").add_argument("text")
+    add("changes", _changes, "inbox")
+    history = add("history", _history, "events", "output")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="show only the states that held at this time")
     add("quarantine", _quarantine, "inbox", "output")
     add("run", _run, "events", "output").add_argument("--run-id", required=True, help="repeat an id to resume its run")
 

@@ -63,3 +63,13 @@ def test_a_query_result_can_be_saved_whole(spark, run, small_data, tmp_path):
 def test_a_table_that_was_never_loaded_is_a_plain_error(spark, capsys, tmp_path):
     assert main(["bucket-rates", str(tmp_path)]) == 1
     assert "no table has been loaded" in capsys.readouterr().err
+
+
+def test_a_table_is_stored_by_one_command_and_asked_by_name_by_another(run, small_data, tmp_path):
+    assert re.search(r"terms\| +16\|", run("store", f"{small_data}/glossary_terms.parquet", tmp_path, "terms"))
+    assert "16|" in run("ask", tmp_path, "SELECT count(*) FROM terms")
+
+
+def test_changes_and_history_report_their_results(run, odd_data, tmp_path):
+    assert re.search("(?s)refused.*unchanged_n.*old_n", run("changes", odd_data))
+    assert "valid_from" in run("history", f"{odd_data}/booking_events.parquet", tmp_path, "--as-of", "2025-03-02")
