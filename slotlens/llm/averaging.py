@@ -1,56 +1,56 @@
-"""Averaging in Spark what many tasks changed in their copies of some arrays. Only the rows that changed travel."""
+"""Averaging in Spark what many groups changed in their copies of some arrays, block by block and a few at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-CHANGES = "array long, first long, votes long, rows binary, change binary"
+# For the rows of one `array` from `first` on: how many `votes` each got, and its mean `change` in half precision.
+CHANGES = "array long, first long, group long, votes binary, change binary"
 
-_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 2048
+_FAN_IN = 128
 
 
-def changes(before: Sequence[np.ndarray], after: Sequence[np.ndarray], votes: int) -> Iterator[pa.RecordBatch]:
-    """One task's changes as rows of `CHANGES`, in half precision. `votes` is the task's weight in the average."""
+def changes(before: Sequence[np.ndarray], after: Sequence[np.ndarray], group: int) -> pa.Table:
+    """One group's changes as rows of `CHANGES`."""
+    blocks = []
     for array, (old, new) in enumerate(zip(before, after)):
         for first in range(0, len(old), _BLOCK_ROWS):
             change = new[first : first + _BLOCK_ROWS] - old[first : first + _BLOCK_ROWS]
-            rows = np.flatnonzero(change.reshape(len(change), -1).any(axis=1)).astype(np.uint16)
-            if len(rows):
-                packed = {"rows": rows.tobytes(), "change": change[rows].astype(np.float16).tobytes()}
-                yield pa.RecordBatch.from_pylist([{"array": array, "first": first, "votes": votes, **packed}])
+            votes = change.reshape(len(change), -1).any(axis=1)
+            blocks.append({"array": array, "first": first, "group": group, **_packed(votes, change)})
+    return pa.Table.from_pylist(blocks)
 
 
-def with_mean_changes(before: Sequence[np.ndarray], parts: DataFrame) -> list[np.ndarray]:
-    """Add to each row its mean change over the tasks that changed it, so that more tasks do not dilute a rare one."""
-    blocks = parts.repartition("array", "first").sortWithinPartitions("array", "first")
-    means = blocks.mapInArrow(_average, "array long, first long, rows binary, change binary").toArrow()
+def with_mean_changes(before: Sequence[np.ndarray], parts: DataFrame, groups: int) -> list[np.ndarray]:
+    """Add to each row its mean change over the groups that changed it, so that more groups do not dilute a rare one.
+
+    The groups are numbered from 0 and merged in that order, so the result does not depend on where they ran.
+    """
+    while groups > 1:
+        bundled = parts.withColumn("bundle", F.expr(f"`group` div {_FAN_IN}")).groupBy("array", "first", "bundle")
+        parts, groups = bundled.applyInArrow(_average, CHANGES), math.ceil(groups / _FAN_IN)
     after = [array.copy() for array in before]
-    for block in _each_row(means.to_batches()):
-        rows, array = np.frombuffer(block["rows"], np.uint16), after[block["array"]][block["first"] :]
-        array[rows] += np.frombuffer(block["change"], np.float16).reshape(-1, *array.shape[1:])
+    for block in parts.toArrow().to_pylist():
+        rows = after[block["array"]][block["first"] :][:_BLOCK_ROWS]
+        rows += np.frombuffer(block["change"], np.float16).reshape(rows.shape)
     return after
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _packed(votes: np.ndarray, change: np.ndarray) -> dict[str, bytes]:
+    return {"votes": votes.astype(np.float32).tobytes(), "change": change.astype(np.float16).tobytes()}
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (array, first), parts in groupby(_each_row(batches), itemgetter("array", "first")):
-        votes, sums = np.zeros((_BLOCK_ROWS, 1)), None
-        for part in parts:
-            rows = np.frombuffer(part["rows"], np.uint16)
-            change = np.frombuffer(part["change"], np.float16).reshape(len(rows), -1).astype(np.float64)
-            if sums is None:
-                sums = np.zeros((_BLOCK_ROWS, change.shape[1]))
-            sums[rows] += part["votes"] * change
-            votes[rows] += part["votes"]
-        rows = np.flatnonzero(votes).astype(np.uint16)
-        packed = {"rows": rows.tobytes(), "change": (sums[rows] / votes[rows]).astype(np.float16).tobytes()}
-        yield pa.RecordBatch.from_pylist([{"array": array, "first": first, **packed}])
+def _average(bundle: pa.Table) -> pa.Table:
+    parts, votes, sums = bundle.sort_by("group").to_pylist(), 0, 0
+    for part in parts:
+        own = np.frombuffer(part["votes"], np.float32)[:, None]
+        votes, sums = votes + own, sums + own * np.frombuffer(part["change"], np.float16).reshape(len(own), -1)
+    place = {"array": parts[0]["array"], "first": parts[0]["first"], "group": parts[0]["bundle"]}
+    return pa.Table.from_pylist([place | _packed(votes, sums / np.maximum(votes, 1))])

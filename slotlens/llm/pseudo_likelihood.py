@@ -1,11 +1,13 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a window network trained on the corpus.
 
-Tokens are lower-cased words. The vocabulary grows with the corpus, and each of its words has weights of its own. For a
-word too rare to be in it, P(word | context) = P(rare | context) * P(word | rare), the latter from its exact count.
+Tokens are lower-cased words. Every task holds the network's layers and the weights of a bounded head of frequent words.
+For any other word, P(word | context) = P(tail | context) * P(word | tail, context), and the weights and counts behind
+the second factor lie in a table that grows with the corpus; see `tail_words`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -15,77 +17,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.averaging import CHANGES, changes, with_mean_changes
+from slotlens.llm.tail_words import UNSEEN_COUNT, TailWords
 from slotlens.llm.window_network import NetworkShape
-from slotlens.llm.word_counts import RARE, Vocabulary, count_words, numbered, word_hashes
-from slotlens.llm.word_network import Weights, WordNetwork, WordTree
-from slotlens.llm.words import Words, bounded_batches, limit_arrow_batches, valid_text
-from slotlens.scratch import materialize
+from slotlens.llm.word_counts import TAIL, Head, Stream, count_head, encode
+from slotlens.llm.word_network import EXAMPLES_PER_STEP, Weights, WordNetwork, WordTree, minibatches
+from slotlens.llm.words import BATCH_BYTES, bounded_batches
 
-_EXAMPLES_PER_STEP = 4096
-_LEAST_STEPS_PER_BATCH = 100
-_UNSEEN_COUNT = 0.5
+# Each round of training has so many times the groups of the round before.
+_GROWTH = 6
+# The first group starts from nothing, and gains more from many small steps than from a few large ones.
+_FIRST_EXAMPLES_PER_STEP = 512
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """The part of the model that every task needs."""
+    """The part of the model that every task needs: about 120 bytes per word of the head, 4 MB by default."""
 
     shape: NetworkShape
-    vocabulary: Vocabulary
+    head: Head
     tree: WordTree
     weights: Weights
 
-    def lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
-        """The texts as one stream of word numbers and gaps; then each token's place, the words and their hashes."""
-        words = Words.split(texts, lowercase=True)
-        hashes = word_hashes(words)
-        places = np.arange(len(words.codes)) + self.shape.reach * (words.owners + 1)
-        stream = np.full(len(places) + self.shape.reach * (len(texts) + 1), len(self.tree.leaf))
-        stream[places] = self.vocabulary.number(hashes).take(words.codes)
-        return stream, places, words, hashes
+    def network(self) -> WordNetwork:
+        return WordNetwork(self.shape, self.tree, Weights(*map(np.copy, self.weights)))
+
+    def lay_out(self, texts: pa.Array) -> Stream:
+        return Stream.of(texts, len(self.head.counts), self.shape.reach)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The `predictor`, and a table with the `count` of each `word` outside its vocabulary, `rare_tokens` in all."""
+    """The `predictor`, the stored `shards` of the `tail` words, and the `corpus` that it learned from, as numbers."""
 
     predictor: Predictor
-    rare_counts: DataFrame
-    rare_tokens: int
+    tail: TailWords
+    shards: DataFrame
+    corpus: DataFrame
 
 
 def train_masked_model(
     docs: DataFrame,
     shape: NetworkShape = NetworkShape(),
-    shards: int = 3,
     epochs: int = 1,
     rate: float = 0.02,
     min_count: int = 5,
+    head_words: int = 1 << 15,
+    group_tokens: int = 1 << 20,
     seed: int = 0,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> MaskedModel:
     """Count all words of `docs`, then train on every token of every document, `epochs` times.
 
-    The documents are split by hash into `shards` that are trained on one after the other. Within one, every task
-    improves its own copy of the network on its own rows, and the copies are averaged by the tokens that they saw. The
-    model therefore depends a little on the layout of `docs`. Its vocabulary is all words that occur at least
-    `min_count` times, and every task holds their weights; the counts of the others stay in a table.
+    Every word that occurs at least `min_count` times is predicted with weights of its own. The `head_words` most
+    frequent, ties going by hash, are also told apart in a context. Nothing larger than the head is broadcast or fetched.
+
+    Documents are dealt by the hash of id and words to groups of about `group_tokens`. In each round some groups improve
+    their own copies of the network, which are then averaged. The rounds start with one group and grow, so that the
+    network has settled before many copies are merged. The model does not depend on the layout of `docs` or the cluster.
 
-    Null and blank texts teach nothing, repeated rows count as often as they occur, and other columns are ignored.
-    An empty table gives a model that still assigns every word some probability.
+    Null and blank texts teach nothing, long ones are read whole, repeated rows count as often as they occur, and other
+    columns are ignored. An empty table gives a model that still assigns every word some probability.
     """
-    limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(valid_text(text_col).alias("text"))
-    counts, is_rare = count_words(texts), F.col("count") < min_count
-    vocabulary, frequent = numbered(counts.where(~is_rare))
-    rare_tokens = counts.where(is_rare).agg(F.sum("count")).first()[0] or 0
-    totals = np.append(rare_tokens + _UNSEEN_COUNT, frequent)
+    head = count_head(docs, head_words, min_count, text_col)
+    corpus = encode(docs, head, id_col, text_col)
+    totals = head.counts + UNSEEN_COUNT * (np.arange(len(head.counts)) == TAIL)
     tree = WordTree.balanced(totals, shape.symbols)
-    model = Predictor(shape, vocabulary, tree, tree.initial_weights(totals, shape, seed))
-    for step in range(epochs * shards):
-        shard = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(shards)) == step % shards)
-        model = replace(model, weights=_train_and_average(shard, model, rate / (1 + step) ** 0.5, seed + step))
-    return MaskedModel(model, counts.where(is_rare), rare_tokens)
+    predictor = Predictor(shape, head, tree, tree.initial_weights(totals, shape, seed))
+
+    groups = math.ceil(head.counts.sum() / group_tokens)
+    dealt = corpus.select("numbers", F.xxhash64("id", "numbers", F.lit(seed)).alias("lot"))
+    for done, (first, count) in enumerate(_rounds(groups) * epochs):
+        group = F.pmod("lot", F.lit(groups)) - first
+        own = dealt.where(group.between(0, count - 1)).withColumn("group", group)
+        weights = _train_and_average(own, count, predictor, done, rate / (1 + done) ** 0.5)
+        predictor = replace(predictor, weights=weights)
+
+    shared = docs.sparkSession.sparkContext.broadcast(predictor)
+    tail = TailWords(head, shape, lambda: shared.value.network())
+    return MaskedModel(predictor, tail, tail.train(corpus, min_count, epochs, rate), corpus)
 
 
 def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,28 +104,35 @@ def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id
     Gives one row per row of `docs`, whether its id is null or repeated: the id, `n_tokens`, that sum as
     `log_likelihood`, its `mean_log_likelihood`, and the `perplexity` that goes with the mean. A null or blank text has
     no tokens and the sum 0; its mean and perplexity are null. A word that the model never saw has the count 1/2.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model.predictor)
-    predicted = texts.mapInArrow(
-        lambda batches: _predict(batches, shared.value),
-        f"id {texts.dtypes[0][1]}, n_tokens long, predicted double, word array<long>, times array<long>",
-    )
-    # Stored, so that both readers see the same row numbers.
-    predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), as_table=True)
-    shared.unpersist()
-
-    share = F.coalesce("count", F.lit(_UNSEEN_COUNT)) / (model.rare_tokens + _UNSEEN_COUNT)
-    shares = (
-        predicted.select("row", F.inline(F.arrays_zip("word", "times")))
-        .join(model.rare_counts, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.col("times") * F.log(share)).alias("shares"))
-    )
-    total = F.col("predicted") + F.coalesce("shares", F.lit(0.0))
+    return _score(encode(docs, model.predictor.head, id_col, text_col), model, id_col)
+
+
+def corpus_likelihood(model: MaskedModel, id_col: str = "doc_id") -> DataFrame:
+    """`pseudo_likelihood` of the documents that `model` learned from, without reading their texts again."""
+    return _score(model.corpus, model, id_col)
+
+
+def _score(corpus: DataFrame, model: MaskedModel, id_col: str) -> DataFrame:
+    tail = model.tail
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = tail.network()
+        for batch in bounded_batches(batches, BATCH_BYTES // 2, "numbers"):
+            numbers, places, owners = Stream.of(batch["numbers"], len(tail.head.counts), tail.shape.reach)
+            logs = np.concatenate([[], *(network.log_probabilities(numbers, part) for part in minibatches(places))])
+            sums = {
+                "n_tokens": np.bincount(owners, minlength=len(batch)),
+                "head_log": np.bincount(owners, logs, len(batch)).astype(np.float64),
+            }
+            yield pa.record_batch({"row": batch["row"], "id": batch["id"], **sums})
+
+    schema = f"row long, id {dict(corpus.dtypes)['id']}, n_tokens long, head_log double"
+    predicted = corpus.select("row", "id", "numbers").mapInArrow(predict, schema)
+    total = F.col("head_log") + F.coalesce("tail_log", F.lit(0.0))
     mean = F.try_divide(total, F.col("n_tokens"))
-    return predicted.join(shares, "row", "left").select(
+    return predicted.join(tail.log_probabilities(corpus, model.shards), "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         total.alias("log_likelihood"),
@@ -124,45 +141,25 @@ def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id
     )
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: Predictor) -> Iterator[pa.RecordBatch]:
-    """Per text, the sum of the logs that the network gives, and how many `times` it holds each rare `word`."""
-    network = WordNetwork(model.shape, model.tree, model.weights)
-    for batch in bounded_batches(batches):
-        stream, places, words, hashes = model.lay_out(batch["text"])
-        logs = np.empty(len(places))
-        for first in range(0, len(places), _EXAMPLES_PER_STEP):
-            part = slice(first, first + _EXAMPLES_PER_STEP)
-            logs[part] = network.log_probabilities(stream, places[part])
-        at = np.flatnonzero(stream[places] == RARE)
-        rare = Words(words.vocabulary, words.codes[at], np.searchsorted(at, words.offsets))
-        owners, codes, times = rare.tally(rare.codes)
-        offsets = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "n_tokens": words.lengths,
-                "predicted": np.bincount(words.owners, logs, len(batch)).astype(np.float64),
-                "word": pa.ListArray.from_arrays(offsets, hashes[codes]),
-                "times": pa.ListArray.from_arrays(offsets, times),
-            }
-        )
+def _rounds(groups: int) -> list[tuple[int, int]]:
+    """The first group of each round, and how many it has."""
+    rounds, first = [], 0
+    while first < groups:
+        rounds.append((first, min(_GROWTH ** len(rounds), groups - first)))
+        first += rounds[-1][1]
+    return rounds
+
+
+def _train_and_average(dealt: DataFrame, groups: int, predictor: Predictor, rounds_done: int, rate: float) -> Weights:
+    size = EXAMPLES_PER_STEP if rounds_done else _FIRST_EXAMPLES_PER_STEP
+    shared = dealt.sparkSession.sparkContext.broadcast(predictor)
 
+    def train(group: pa.Table) -> pa.Table:
+        network, stream = shared.value.network(), shared.value.lay_out(group.sort_by("lot")["numbers"])
+        for places in minibatches(stream.places, rounds_done, size):
+            network.learn(stream.numbers, places, rate)
+        return changes(shared.value.weights, network.all_weights, group["group"][0].as_py())
 
-def _train_and_average(texts: DataFrame, model: Predictor, rate: float, seed: int) -> Weights:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    parts = texts.mapInArrow(lambda batches: _train(batches, shared.value, rate, seed), CHANGES)
-    weights = Weights(*with_mean_changes(model.weights, parts))
+    weights = with_mean_changes(predictor.weights, dealt.groupBy("group").applyInArrow(train, CHANGES), groups)
     shared.destroy()
-    return weights
-
-
-def _train(batches: Iterator[pa.RecordBatch], model: Predictor, rate: float, seed: int) -> Iterator[pa.RecordBatch]:
-    network = WordNetwork(model.shape, model.tree, Weights(*map(np.copy, model.weights)))
-    random, seen = np.random.default_rng(seed), 0
-    for batch in bounded_batches(batches):
-        stream, places, _, _ = model.lay_out(batch["text"])
-        steps = min(len(places), max(len(places) // _EXAMPLES_PER_STEP + 1, _LEAST_STEPS_PER_BATCH))
-        for first in random.permutation(steps):
-            network.learn(stream, places[first::steps], rate)
-        seen += len(places)
-    yield from changes(model.weights, network.all_weights, seen)
+    return Weights(*weights)

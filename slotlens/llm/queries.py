@@ -157,8 +157,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a model of the whole corpus. Noise scores low, and repetition high."""
-    documents = read_table(spark, data_dir, "documents")
-    return pseudo_likelihood(documents, train_masked_model(documents))
+    return corpus_likelihood(train_masked_model(read_table(spark, data_dir, "documents")))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ class NetworkShape:
         """The number of symbols, which is also the symbol that stands beyond the ends of a text."""
         return self.classes * self.members
 
+    @property
+    def window(self) -> np.ndarray:
+        """Where the symbols of a context lie, seen from the hidden one."""
+        return np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views into all weights: embeddings, then weights and bias of the hidden, the class and the member layer."""
         ends = np.cumsum([math.prod(shape) for shape in self._layer_shapes])
@@ -67,7 +72,7 @@ class WindowNetwork:
         self.shape, self.weights = shape, weights.copy()
         self._gradient, self._momentum, self._energy = np.zeros((3, len(weights)), np.float32)
         self._layers, self._slopes = shape.layers(self.weights), shape.layers(self._gradient)
-        self._window = np.delete(np.arange(-shape.reach, shape.reach + 1), shape.reach)
+        self._window = shape.window
         self._steps = 0
 
     def log_probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -109,6 +114,12 @@ class WindowNetwork:
         self._back_to_embeddings(context.T.ravel(), np.hstack(by_input))
         return self._gradient / len(places)
 
+    def read(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of `context`, a row of embedded inputs and a column of hidden state."""
+        _, hidden, hidden_bias, *_ = self._layers
+        inputs = self._embed(context).reshape(len(context), -1)
+        return inputs, np.maximum(hidden @ inputs.T + hidden_bias, 0)
+
     def _embed(self, context: np.ndarray) -> np.ndarray:
         return self._layers[0].take(context, axis=0)
 
@@ -133,10 +144,9 @@ class WindowNetwork:
 
     def _forward(self, stream: np.ndarray, places: np.ndarray, runs: list[tuple[int, slice]]) -> tuple:
         """Activations have one column per example, so that the sums of a softmax run along whole rows."""
-        _, hidden, hidden_bias, classes, class_bias, members, member_bias = self._layers
-        context = stream.take(places[:, None] + self._window)
-        inputs = self._embed(context).reshape(len(places), -1)
-        state = np.maximum(hidden @ inputs.T + hidden_bias, 0)
+        *_, classes, class_bias, members, member_bias = self._layers
+        context = stream.take(places + self._window[:, None]).astype(np.intp).T
+        inputs, state = self.read(context)
         of_members = np.hstack([members[number] @ state[:, run] + member_bias[number] for number, run in runs])
         return context, inputs, state, (_softmax(classes @ state + class_bias), _softmax(of_members))
 

@@ -1,41 +1,68 @@
-"""Exact counts of all words of a corpus, kept in a table. A word is known by the 64-bit hash of its lower-case form."""
+"""Word counts, and texts stored as word numbers. A word is known by the 64-bit hash of its lower-case form."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlens.llm.words import Words, bounded_batches, hash_strings
-from slotlens.scratch import materialize
+from slotlens.llm.words import Words, bounded_batches, hash_strings, limit_arrow_batches, valid_text
+from slotlens.scratch import materialize, materialize_measured
 
-RARE = 0
+TAIL = 0
+NUMBER = np.dtype(np.uint16)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The `numbers` that go with the sorted `hashes` of the frequent words. All other words share the number `RARE`."""
+class Head:
+    """The `hashes` of the most frequent words, which are numbered from 1. All other words share the number `TAIL`.
+
+    `counts` tells how many tokens of the corpus have each number.
+    """
 
     hashes: np.ndarray
-    numbers: np.ndarray
+    counts: np.ndarray
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), RARE, np.int32)
-        nearest = np.searchsorted(self.hashes[:-1], hashes)
-        return np.where(self.hashes[nearest] == hashes, self.numbers[nearest], RARE)
+        return (find(self.hashes, hashes) + 1).astype(NUMBER)
+
+
+class Stream(NamedTuple):
+    """Some texts as one array of word `numbers` with gaps between them, and each token's place in it and its text."""
+
+    numbers: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, gap: int, reach: int) -> Stream:
+        """Lay out `numbers` of `encode`, with `reach` times the number `gap` on both sides of every text."""
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.binary_length(texts).to_numpy() // NUMBER.itemsize)
+        places = np.arange(len(owners)) + reach * (owners + 1)
+        numbers = np.full(len(places) + reach * (len(texts) + 1), gap, NUMBER)
+        numbers[places] = np.frombuffer(b"".join(texts.to_pylist()), NUMBER)
+        return cls(numbers, places, owners)
+
+
+def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each of `wanted` among the distinct values `known`, or -1."""
+    return pc.index_in(wanted, pa.array(known)).fill_null(-1).to_numpy()
 
 
 def word_hashes(words: Words) -> np.ndarray:
     return hash_strings(words.vocabulary).view(np.int64)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """One row per `word` of the column `text`, with its `count`."""
+def count_head(docs: DataFrame, size: int, min_count: int, text_col: str) -> Head:
+    """Count all words exactly, and fetch the `size` most frequent of those that occur at least `min_count` times."""
+    if not 0 <= size < np.iinfo(NUMBER).max:
+        raise ValueError(f"the head must have fewer than {np.iinfo(NUMBER).max} words")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -43,13 +70,33 @@ def count_words(texts: DataFrame) -> DataFrame:
             totals = words.totals()
             yield pa.record_batch({"word": word_hashes(words), "count": totals}).filter(totals > 0)
 
-    parts = texts.mapInArrow(count, "word long, count long")
-    return materialize(parts.groupBy("word").agg(F.sum("count").alias("count")), as_table=True)
+    limit_arrow_batches(docs.sparkSession)
+    parts = docs.select(valid_text(text_col).alias("text")).mapInArrow(count, "word long, count long")
+    counts, measured = materialize_measured(
+        parts.groupBy("word").agg(F.sum("count").alias("count")), as_table=True, tokens=F.sum("count")
+    )
+    head = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(size).toArrow()
+    totals = head["count"].to_numpy()
+    return Head(head["word"].to_numpy(), np.append((measured["tokens"] or 0) - totals.sum(), totals))
+
 
+def encode(docs: DataFrame, head: Head, id_col: str, text_col: str) -> DataFrame:
+    """Store each `row` with its `id`, the `numbers` of its words and the hashes of those in the `tail`, as bytes."""
 
-def numbered(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """Fetch the words of `counts` and number them from 1, the most frequent first. Also their counts in that order."""
-    words = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    hashes = words["word"].to_numpy()
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], (order + 1).astype(np.int32)), words["count"].to_numpy()
+    def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            words = Words.split(batch["text"], lowercase=True)
+            hashes = word_hashes(words)
+            numbers = head.number(hashes).take(words.codes)
+            at = np.flatnonzero(numbers == TAIL)
+            tail = packed(hashes[words.codes[at]], np.searchsorted(at, words.offsets))
+            yield pa.record_batch({"id": batch["id"], "numbers": packed(numbers, words.offsets), "tail": tail})
+
+    limit_arrow_batches(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
+    encoded = texts.mapInArrow(number, f"id {texts.dtypes[0][1]}, numbers binary, tail binary")
+    return materialize(encoded.withColumn("row", F.monotonically_increasing_id()), as_table=True)

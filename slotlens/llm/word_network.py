@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,15 @@ from slotlens.llm.window_network import NetworkShape, WindowNetwork
 
 # Adagrad's steps shrink as a row is used, so they start larger than Adam's.
 _EMBEDDING_PACE, _FORK_PACE = 10, 3
+EXAMPLES_PER_STEP = 4096
+
+
+def minibatches(examples: np.ndarray, seed: int | None = None, size: int = EXAMPLES_PER_STEP) -> list[np.ndarray]:
+    """Consecutive runs of `examples`, or with a `seed`, parts that each reach across all of them, in random order."""
+    steps = math.ceil(len(examples) / size)
+    if seed is None:
+        return [examples[step * size : (step + 1) * size] for step in range(steps)]
+    return [examples[first::steps] for first in np.random.default_rng(seed).permutation(steps)]
 
 
 class Weights(NamedTuple):
@@ -22,6 +31,33 @@ class Weights(NamedTuple):
     forks: np.ndarray
 
 
+class Paths(NamedTuple):
+    """The forks above some words, level by level from the leaves: each one's row, and the turn taken there, 0 or 1.
+
+    `order` has the positions of the words, longest path first, so level `k` concerns the first `widths[k]` of them.
+    """
+
+    order: np.ndarray
+    widths: list[int]
+    rows: np.ndarray
+    turns: np.ndarray
+
+    def spread(self, by_word: np.ndarray) -> np.ndarray:
+        """From a column per word to a column per fork."""
+        ordered = by_word.take(self.order, axis=-1)
+        return np.concatenate([ordered[..., :width] for width in self.widths], axis=-1)
+
+    def gather(self, by_fork: np.ndarray, words: int) -> np.ndarray:
+        """Add up the columns of each word's forks."""
+        sums, first = np.zeros((len(by_fork), len(self.order) + 1), by_fork.dtype), 0
+        for width in self.widths:
+            sums[:, :width] += by_fork[:, first : first + width]
+            first += width
+        column = np.full(words, len(self.order))
+        column[self.order] = np.arange(len(self.order))
+        return sums.take(column, axis=1)
+
+
 @dataclass(frozen=True)
 class WordTree:
     """Each word's `symbol`, and its `leaf` in a binary tree over the words from `edges[symbol]` to the next edge.
@@ -47,27 +83,29 @@ class WordTree:
         symbol = np.repeat(np.arange(symbols + 1, dtype=np.min_scalar_type(symbols)), np.append(sizes, 1))
         return cls(symbol, (np.arange(len(counts)) + np.repeat(sizes - edges[:-1], sizes)).astype(np.int32), edges)
 
-    def paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every fork above each of `words`: the word's position, the fork's row, and the turn taken, 0 or 1."""
+    def paths(self, words: np.ndarray) -> Paths:
         leaves = self.leaf.take(words)
-        depths = np.frexp(leaves)[1] - 1
-        owners = np.repeat(np.arange(len(words)), depths)
-        children = leaves.take(owners) >> (np.arange(len(owners)) - (np.cumsum(depths) - depths).take(owners))
-        rows = self.edges.take(self.symbol.take(words)).take(owners) + (children >> 1)
-        return owners, rows, (children & 1).astype(np.float32)
+        depths = (np.frexp(leaves)[1] - 1).astype(np.int8)
+        widths = np.cumsum(np.bincount(depths, minlength=2)[:0:-1])[::-1].tolist()
+        order = np.argsort(-depths, kind="stable")[: widths[0]]
+        leaves, roots = leaves.take(order), self.edges.take(self.symbol.take(words.take(order)))
+        children = np.concatenate([leaves[:width] >> level for level, width in enumerate(widths)])
+        rows = np.concatenate([roots[:width] for width in widths]) + (children >> 1)
+        return Paths(order, widths, rows, (children & 1).astype(np.float32))
 
     def initial_weights(self, counts: np.ndarray, shape: NetworkShape, seed: int) -> Weights:
         """Weights with which the network predicts each word by its share of `counts`, whatever the context."""
-        forks = np.zeros((len(counts), shape.hidden + 1), np.float32)
-        for start, end in pairwise(self.edges.tolist()):
-            below, last = np.append(np.zeros(end - start), counts[start:end]), end - start
-            while last > 1:
-                nodes = np.arange((last + 1) // 2, last)
-                below[nodes] = below[2 * nodes] + below[2 * nodes + 1]
-                forks[start + nodes, -1] = np.log(below[2 * nodes + 1] / below[2 * nodes])
-                last = nodes[0]
         shared = shape.initial_weights(np.bincount(self.symbol[:-1], counts, shape.symbols), seed)
-        return Weights(shared, np.zeros((len(counts) + 1, shape.embedding), np.float32), forks)
+        embeddings = np.zeros((len(counts) + 1, shape.embedding), np.float32)
+        return Weights(shared, embeddings, self.initial_forks(counts, shape))
+
+    def initial_forks(self, counts: np.ndarray, shape: NetworkShape) -> np.ndarray:
+        paths = self.paths(np.arange(len(counts)))
+        sides = 1 - paths.turns, paths.turns
+        left, right = (np.bincount(paths.rows, paths.spread(counts) * side, len(counts)) for side in sides)
+        forks = np.zeros((len(counts), shape.hidden + 1), np.float32)
+        forks[left > 0, -1] = np.log(right[left > 0] / left[left > 0])
+        return forks
 
 
 class WordNetwork(WindowNetwork):
@@ -80,12 +118,12 @@ class WordNetwork(WindowNetwork):
     def __init__(self, shape: NetworkShape, tree: WordTree, weights: Weights):
         super().__init__(shape, weights.shared)
         self.tree, self.all_weights = tree, weights._replace(shared=self.weights)
-        self.embeddings, self.forks = _Rows(weights.embeddings), _Rows(weights.forks)
+        self.embeddings, self.forks = _Rows(weights.embeddings, _EMBEDDING_PACE), Forks(tree, weights.forks)
 
     def learn(self, stream: np.ndarray, places: np.ndarray, rate: float) -> None:
         super().learn(stream, places, rate)
-        self.embeddings.descend(_EMBEDDING_PACE * rate)
-        self.forks.descend(_FORK_PACE * rate)
+        self.embeddings.descend(rate)
+        self.forks.descend(rate)
 
     def _by_class(self, words: np.ndarray) -> tuple:
         return super()._by_class(self.tree.symbol.take(words))
@@ -98,31 +136,17 @@ class WordNetwork(WindowNetwork):
         super()._back_to_embeddings(self.tree.symbol.take(self.embeddings.used), self.embeddings.slopes)
 
     def _log_within_symbol(self, words: np.ndarray, state: np.ndarray) -> np.ndarray:
-        owners, rows, turns = self.tree.paths(words)
-        *_, logits = self._at_forks(state, owners, rows)
-        against = logits * (1 - 2 * turns)
-        return -np.bincount(owners, np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against))), len(words))
+        return self.forks.log_probabilities(words, state)
 
     def _back_within_symbol(self, words: np.ndarray, state: np.ndarray) -> np.ndarray:
-        owners, rows, turns = self.tree.paths(words)
-        inputs, forks, logits = self._at_forks(state, owners, rows)
-        errors = 0.5 * np.tanh(0.5 * logits) + 0.5 - turns
-        inputs *= errors
-        forks *= errors
-        self.forks.set_slopes(rows, inputs)
-        return _sum_columns(forks[:-1], owners, len(words))
-
-    def _at_forks(self, state: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        inputs = np.vstack([state, np.ones_like(state[:1])]).take(owners, axis=1)
-        forks = np.ascontiguousarray(self.forks.values.take(rows, axis=0).T)
-        return inputs, forks, np.einsum("ij,ij->j", inputs, forks)
+        return self.forks.back_propagate(words, state)
 
 
 class _Rows:
     """A table of weights. The gradient of the summed loss is kept as one column of `slopes` per row that was `used`."""
 
-    def __init__(self, values: np.ndarray):
-        self.values = values
+    def __init__(self, values: np.ndarray, pace: float):
+        self.values, self._pace = values, pace
         self._energy, self._mention = np.ones(len(values), np.float32), np.empty(len(values), np.int32)
 
     def set_slopes(self, rows: np.ndarray, errors: np.ndarray) -> None:
@@ -136,8 +160,53 @@ class _Rows:
     def descend(self, rate: float) -> None:
         energy = self._energy.take(self.used) + np.square(self.slopes).mean(axis=0)
         self._energy[self.used] = energy
-        self.values[self.used] = self.values.take(self.used, axis=0) - (self.slopes * (rate / np.sqrt(energy))).T
+        moved = self.values.take(self.used, axis=0)
+        moved -= (self.slopes * (self._pace * rate / np.sqrt(energy))).T
+        # As opaque records, whole rows are copied at once.
+        record = f"V{self.values.strides[0]}"
+        self.values.view(record).put(self.used, moved.view(record))
+
+
+class Forks(_Rows):
+    """The weights that lead from a symbol down to each of its words, given one column of hidden `state` per word."""
+
+    def __init__(self, tree: WordTree, values: np.ndarray):
+        super().__init__(values, _FORK_PACE)
+        self.tree = tree
+
+    def log_probabilities(self, words: np.ndarray, state: np.ndarray) -> np.ndarray:
+        paths = self.tree.paths(words)
+        *_, logits = self._visit(paths, state)
+        against = logits[None] * (1 - 2 * paths.turns)
+        return -paths.gather(np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against))), len(words))[0]
+
+    def back_propagate(self, words: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Set the slopes, and return the gradient by `state`."""
+        paths = self.tree.paths(words)
+        forks, errors = self._compare(paths, state)
+        forks *= errors
+        return paths.gather(forks[:-1], len(words))
+
+    def learn(self, words: np.ndarray, state: np.ndarray, rate: float) -> None:
+        """Take one step with `state` held fixed."""
+        self._compare(self.tree.paths(words), state)
+        self.descend(rate)
+
+    def _compare(self, paths: Paths, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs, forks, logits = self._visit(paths, state)
+        errors = 0.5 * np.tanh(0.5 * logits) + 0.5 - paths.turns
+        inputs *= errors
+        self.set_slopes(paths.rows, inputs)
+        return forks, errors
+
+    def _visit(self, paths: Paths, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        inputs = paths.spread(np.vstack([state, np.ones_like(state[:1])]))
+        forks = np.ascontiguousarray(self.values.take(paths.rows, axis=0).T)
+        return inputs, forks, np.einsum("ij,ij->j", inputs, forks)
 
 
 def _sum_columns(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(groups, row, size) for row in values], values.dtype)
+    sums = np.zeros((len(values), size), values.dtype)
+    for total, row in zip(sums, values):
+        np.add.at(total, groups, row)
+    return sums

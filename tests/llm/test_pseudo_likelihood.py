@@ -1,16 +1,17 @@
 import random
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from slotlens.llm import queries
-from slotlens.llm.pseudo_likelihood import pseudo_likelihood, train_masked_model
+from slotlens.llm import averaging, queries, tail_words
+from slotlens.llm.pseudo_likelihood import corpus_likelihood, pseudo_likelihood, train_masked_model
 from slotlens.llm.window_network import NetworkShape, WindowNetwork
 from slotlens.llm.word_network import Weights, WordNetwork, WordTree
 from tests.builders import rows
-from tests.llm.corpus import documents, table, with_clashing_columns
+from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
 TINY = NetworkShape(reach=2, embedding=3, hidden=5, classes=3, members=4)
 
@@ -80,14 +81,15 @@ def test_the_gradient_by_the_weights_of_words_equals_finite_differences():
             assert difference == pytest.approx(expected[at], abs=1e-4)
 
 
-def test_words_far_down_the_vocabulary_are_predicted_from_their_context(spark):
+@pytest.mark.parametrize("head_words", [1 << 15, 2], ids=["in the head", "in the tail"])
+def test_words_far_down_the_vocabulary_are_predicted_from_their_context(spark, head_words):
     """Each of 2,000 equally frequent words has nothing within reach but the markers of its own kind."""
 
     def marked(marker: str, kind: str, seed: int) -> str:
         return " ".join(f"{marker} {kind}{i} {marker}" for i in random.Random(seed).sample(range(1000), 1000))
 
     texts = [marked(kind, kind, seed) for seed in range(60) for kind in "xy"]
-    trained = train_masked_model(documents(spark, texts).coalesce(2))
+    trained = train_masked_model(documents(spark, texts).coalesce(2), head_words=head_words)
     fitting, exchanged = scores(spark, trained, marked("x", "x", -1), marked("x", "y", -1))
     assert exchanged.perplexity > 2 * fitting.perplexity
 
@@ -99,14 +101,52 @@ def test_tokens_are_predicted_from_both_sides(spark, model):
     assert in_order.perplexity < 1.2 and shuffled.perplexity > 16
 
 
-def test_a_score_is_the_sum_over_tokens_hidden_one_at_a_time(spark, model):
-    text = "a1 B1 unheard a2\nb5"
-    stream, places, _, _ = model.predictor.lay_out(pa.array([text]))
-    network = WordNetwork(model.predictor.shape, model.predictor.tree, model.predictor.weights)
-    log_shares = np.log([1, 1, 0.5 / (model.rare_tokens + 0.5), 1, 1])
-    each = [network.log_probabilities(stream, np.array([place]))[0] for place in places] + log_shares
-    found = scores(spark, model, "a0", text, "b7")[1]
-    assert tuple(found) == pytest.approx((5, each.sum(), each.mean(), np.exp(-each.mean())), rel=1e-4)
+def plain_log_chance(predictor, numbers: list[int], place: int) -> float:
+    """One token's chance, worked out from the weights without any of the network's code."""
+    shape, tree, (shared, embeddings, forks) = predictor.shape, predictor.tree, predictor.weights
+    symbols, hidden, hidden_bias, classes, class_bias, members, member_bias = shape.layers(shared)
+    around = [numbers[place + step] if 0 <= place + step < len(numbers) else -1 for step in (-2, -1, 1, 2)]
+    inputs = np.concatenate([symbols[tree.symbol[number]] + embeddings[number] for number in around])
+    state = np.maximum(hidden @ inputs + hidden_bias[:, 0], 0)
+    symbol, node = int(tree.symbol[numbers[place]]), int(tree.leaf[numbers[place]])
+    own, member = divmod(symbol, shape.members)
+    of_class, of_member = np.exp(classes @ state + class_bias[:, 0]), np.exp(members[own] @ state + member_bias[own, :, 0])
+    chance = of_class[own] / of_class.sum() * of_member[member] / of_member.sum()
+    while node > 1:
+        right = 1 / (1 + np.exp(-forks[tree.edges[symbol] + node // 2] @ np.append(state, 1)))
+        chance, node = chance * (right if node % 2 else 1 - right), node // 2
+    return np.log(chance)
+
+
+def test_a_score_equals_a_plain_sum_over_tokens_hidden_one_at_a_time(spark):
+    vocabulary = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(random.Random(seed).sample(vocabulary, 2000)) for seed in range(10)]
+    trained, text = train_masked_model(documents(spark, [*texts, "once twice twice"])), "w1 W1500 unheard w7\nw8 twice"
+    known = {int(word): number for number, word in enumerate(trained.predictor.head.hashes.view(np.uint64), start=1)}
+    numbers = [known.get(xxhash.xxh3_64_intdigest(word.encode()), 0) for word in text.lower().split()]
+    each = np.log([1, 1, 0.5 / 3.5, 1, 1, 2 / 3.5]) + [plain_log_chance(trained.predictor, numbers, i) for i in range(6)]
+    found = scores(spark, trained, "w0", text, "w9")[1]
+    assert tuple(found) == pytest.approx((6, each.sum(), each.mean(), np.exp(-each.mean())), rel=1e-4)
+
+
+def test_the_tail_words_of_all_shards_share_exactly_the_chance_of_the_tail(spark, monkeypatch):
+    monkeypatch.setattr(tail_words, "_SHARD_TOKENS", 500)
+    counts = Counter({f"w{i}": 1 + i % 20 for i in range(200)})
+    trained = train_masked_model(documents(spark, counts.elements()), head_words=0)
+    total = sum(1 / found.perplexity for found in scores(spark, trained, *counts))
+    assert trained.shards.count() == 5
+    assert np.log(total) == pytest.approx(plain_log_chance(trained.predictor, [0], 0), abs=1e-3)
+
+
+def test_scores_do_not_depend_on_the_layout_and_a_text_that_occurs_twice_stands_out(spark, monkeypatch):
+    monkeypatch.setattr(averaging, "_FAN_IN", 4)
+    docs = documents(spark, [prose(200, seed) for seed in [0, *range(200)]])
+    in_one, in_many = (
+        np.array(sorted(rows(corpus_likelihood(train_masked_model(laid_out, head_words=100, group_tokens=5000)))))
+        for laid_out in (docs.coalesce(1), docs.repartition(16))
+    )
+    np.testing.assert_allclose(in_one, in_many, rtol=1e-6)
+    assert sorted(np.argsort(in_one[:, 3])[-2:]) == [0, 1]
 
 
 def test_every_word_is_scored_by_its_own_count_among_very_many(spark):
@@ -139,4 +179,4 @@ def test_the_query_scores_every_document_better_than_word_counts_alone(spark, me
     by_counts = rows(pseudo_likelihood(docs, train_masked_model(docs, epochs=0)), "log_likelihood")
     found = queries.document_likelihoods(spark, medium_data).orderBy("doc_id").toPandas()
     assert list(found.n_tokens) == [len(row.text.split()) for row in docs.orderBy("doc_id").collect()]
-    assert found.log_likelihood.sum() > np.sum(by_counts) + 0.1 * found.n_tokens.sum()
+    assert found.log_likelihood.sum() > np.sum(by_counts) + 0.75 * found.n_tokens.sum()
