@@ -61,6 +61,7 @@ def pack_sequences(
 
     A null or empty text is just `end_id`. Repeated rows are all packed: `copy` numbers them from 0, and they are dealt
     independently. A null id is packed like any other. Other columns are ignored, and an empty table gives no rows.
+    Pieces of equal length are placed in the order of their documents' hashes.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from slotlens.llm import queries
@@ -18,6 +19,21 @@ def test_words_end_at_ascii_white_space_only(spark):
     assert rows(documents(spark, texts).select(word_count("text"))) == [(0,), (0,), (0,), (3,), (1,), (300_000,)]
 
 
+def test_the_mix_equals_a_plain_loop(spark):
+    def draw(doc_id: int) -> float:
+        state = 42
+        for part in (b"mix", (5).to_bytes(8, "little"), doc_id.to_bytes(8, "little")):
+            state = xxhash.xxh64_intdigest(part, state)
+        return (state >> 11) / 2**53
+
+    docs, weights = [(i, "aaaabbc"[i % 7], 1 + i % 11) for i in range(500)], {"a": 1, "b": 3, "c": 2}
+    sizes = {name: sum(words for _, source, words in docs if source == name) for name in weights}
+    rates = {name: sum(sizes.values()) * weight / 6 / sizes[name] for name, weight in weights.items()}
+    expected = Counter({doc: int(rates[doc[1]]) + (draw(doc[0]) < rates[doc[1]] % 1) for doc in docs})
+    given = table(spark, SIZED, docs)
+    assert bag(mix_sources(given, source_rates(given, weights, F.col("words"), seeds=[5]))) == +expected
+
+
 def test_the_excess_is_shared_again_until_no_source_is_above_its_limit(spark, as_if_large):
     """By code point the weights are Z 1, a 2, b 3, é 1 and null 2. Once b has stopped, a is above its limit too."""
     sizes = {"Z": 500, "a": 80, "b": 10, "é": 0, None: 410}

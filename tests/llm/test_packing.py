@@ -53,6 +53,20 @@ def test_the_tournament_picks_the_first_bin_with_room(sizes):
         used[first] += size
 
 
+def test_a_group_is_packed_as_by_plain_first_fit_decreasing_and_ties_ignore_the_layout(spark, ids_of):
+    texts, bins = ["a " * (i * 7 % 90) for i in range(200)], []
+    sizes = [min(64, len(ids) - start) for ids in map(ids_of, texts) for start in range(0, len(ids), 64)]
+    for size in sorted(sizes, reverse=True):
+        if (roomy := next((held for held in bins if sum(held) + size <= 64), None)) is None:
+            bins.append(roomy := [])
+        roomy.append(size)
+    in_one, in_many = (
+        sorted(pack_sequences(documents(spark, texts).repartition(parts), queries.tokenizer_file(), 2, 64).collect())
+        for parts in (1, 7)
+    )
+    assert [[piece.length for piece in row.pieces] for row in in_one] == bins and in_one == in_many
+
+
 def test_odd_rows_come_back_whole_from_the_sequences(spark, ids_of):
     texts = [None, "", " ", "a " * 63, "a " * 64, prose(100_000, "long"), *(prose(i % 40, i) for i in range(200))]
     given_rows = [*enumerate(texts), (7, texts[7]), (7, texts[7]), (None, "no id")]
