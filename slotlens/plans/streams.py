@@ -11,6 +11,7 @@ from slotlens.sources.tables import stream_table
 from slotlens.streaming.bookings import BookingMatrix, DailyOutcomes
 from slotlens.streaming.centers import CenterSeverity, HighRiskAlerts
 from slotlens.streaming.ingest import CsvIngest
+from slotlens.streaming.sessions import EditSessions
 
 
 def _work_off(job_type: type, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -74,3 +75,18 @@ SELECT changed_at::DATE AS change_date, channel, count(*) FILTER (NOT late) AS e
        count(*) FILTER (NOT late AND outcome_status = 'Completed') AS completed_n, count(*) FILTER (late) AS late_n
 FROM (SELECT DISTINCT ON (event_id) *, received_at > changed_at + INTERVAL 72 HOUR AS late FROM booking_events)
 GROUP BY ALL"""
+
+
+def booking_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts of changes to each booking that the feed has left behind for good, and how each of them ended."""
+    return _work_off(EditSessions, spark, data_dir, "booking_events")
+
+
+BOOKING_EDIT_SESSIONS_SQL = """
+SELECT booking_id, min(changed_at) AS started_at, max(changed_at) AS ended_at, count(*) AS event_n,
+       last(outcome_status ORDER BY changed_at, event_id) AS outcome_status
+FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY booking_id ORDER BY changed_at) AS session
+      FROM (SELECT *, changed_at - INTERVAL 1 DAY > lag(changed_at) OVER (PARTITION BY booking_id ORDER BY changed_at)
+                          AS is_new
+            FROM (SELECT DISTINCT ON (event_id) * FROM booking_events)))
+GROUP BY booking_id, session HAVING ended_at + INTERVAL 22 DAY <= (SELECT max(changed_at) FROM booking_events)"""

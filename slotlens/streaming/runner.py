@@ -19,11 +19,13 @@ from slotlens.sources.stored import MergedTable
 BatchHandler = Callable[[DataFrame, str], None]
 
 # Unless the session says otherwise, state lives on disk rather than on the heap and a batch uploads only its changes.
+# Sessions are merged within each task before they are shuffled.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -41,9 +43,12 @@ def start_batches(
 
 
 def start_updates(
-    aggregate: DataFrame, handle: BatchHandler, output: str, interval: str | None = None
+    aggregate: DataFrame, handle: BatchHandler, output: str, interval: str | None = None, mode: str = "update"
 ) -> StreamingQuery:
-    """Like `start_batches` for a streaming aggregation: `handle` gets the new totals of the groups that changed."""
+    """Like `start_batches` for a streaming aggregation: `handle` gets the new totals of the groups that changed.
+
+    In `mode` "append" it gets each group once instead, when the watermark has closed it.
+    """
 
     def read_once(rows: DataFrame, batch: str) -> None:
         # State is saved as a side effect of reading the batch, so it is read in full even when it is a replay.
@@ -55,7 +60,7 @@ def start_updates(
     for name, value in unset.items():
         conf.set(name, value)
     try:
-        return start_batches(aggregate, read_once, output, interval, mode="update")
+        return start_batches(aggregate, read_once, output, interval, mode)
     finally:
         for name in unset:
             conf.unset(name)

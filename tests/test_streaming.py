@@ -14,7 +14,8 @@ from slotlens.sources.tables import stream_parquet
 from slotlens.streaming.bookings import BookingMatrix, DailyOutcomes
 from slotlens.streaming.centers import CenterSeverity, HighRiskAlerts
 from slotlens.streaming.ingest import CsvIngest
-from tests.builders import DAY, NOON, event, group, rows, write_parquet
+from slotlens.streaming.sessions import EditSessions
+from tests.builders import DAY, NOON, event, events, group, rows, write_parquet
 from tests.comparison import assert_matches_sql
 from tests.failures import stopped_before_publishing
 
@@ -108,3 +109,26 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark,
         os.utime(folder / name, (time.time() - age.total_seconds(),) * 2)
         job.watch(str(folder)).awaitTermination()
     assert job.appointments.row_count() == 2
+
+
+def test_sessions_close_behind_the_watermark_and_late_events_are_accounted_for(spark, tmp_path):
+    job, feed = EditSessions(spark, str(tmp_path / "out"), timedelta(hours=1), max_delay=timedelta(hours=10)), []
+
+    def at(hours: float):
+        return NOON + timedelta(hours=hours)
+
+    def state_after(*batch) -> tuple[int, int]:
+        feed.extend(batch)
+        write_parquet(tmp_path / "source" / f"{len(feed)}.parquet", BOOKING_EVENTS, list(batch))
+        query = job.start(stream_parquet(spark, str(tmp_path / "source"), BOOKING_EVENTS))
+        query.awaitTermination()
+        operators = [progress.stateOperators for progress in query.recentProgress if progress.stateOperators]
+        dropped = sum(each.numRowsDroppedByWatermark for own in operators for each in own)
+        return sum(each.numRowsTotal for each in operators[-1]), dropped
+
+    assert state_after(event(1, 7, at(0)), event(2, 7, at(2), outcome="Cancelled"), event(3, 8, at(0))) == (6, 0)
+    assert state_after(event(4, 7, at(1)), event(1, 7, at(0))) == (6, 0) and rows(job.read()) == []
+    assert state_after(event(5, 9, at(30))) == (2, 0)
+    assert state_after(event(6, 8, at(0.5))) == (2, 1)
+    assert sorted(rows(job.read())) == [(7, at(0), at(2), 3, "Cancelled"), (8, at(0), at(0), 1, None)]
+    assert rows(job.corrections(events(spark, *feed))) == [(8, at(0), at(0.5), 2, None)]
