@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.jobs import dashboard, export, full_run, inbox_reports, load, publish, reload, scoring, summary, upsert
+from slotlens.jobs.archive import archive_feed, events_in_hindsight
 from slotlens.jobs.changes import compare_exports
 from slotlens.jobs.history import BookingHistory
 from slotlens.models.outcomes import OutcomeModel
@@ -30,6 +31,7 @@ from slotlens.sources.tables import stream_parquet
 from slotlens.streaming.bookings import BookingMatrix, DailyOutcomes
 from slotlens.streaming.centers import CenterSeverity, HighRiskAlerts
 from slotlens.streaming.ingest import CsvIngest
+from slotlens.streaming.sessions import EditSessions
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -50,6 +52,7 @@ _STREAMS = {
     "high-risk-alerts": (HighRiskAlerts, APPOINTMENTS),
     "booking-matrix": (BookingMatrix, BOOKING_EVENTS),
     "daily-outcomes": (DailyOutcomes, BOOKING_EVENTS),
+    "edit-sessions": (EditSessions, BOOKING_EVENTS),
 }
 
 
@@ -128,6 +131,12 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     return history.as_of(args.as_of) if args.as_of else history.read()
 
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Archive the feed in buckets by booking, and show each event against how its booking ended."""
+    archive_feed(_events(spark, args), args.output, args.buckets)
+    return events_in_hindsight(spark, args.output)
+
+
 def _center_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the rate per center straight from the inbox."""
     report = inbox_reports.center_report(open_inbox(spark, args.inbox), args.by_header)
@@ -266,6 +275,7 @@ def build_parser() -> ArgumentParser:
     add("changes", _changes, "inbox")
     history = add("history", _history, "events", "output")
     history.add_argument("--as-of", type=datetime.fromisoformat, help="show only the states that held at this time")
+    add("archive", _archive, "events", "output").add_argument("--buckets", type=int)
     add("quarantine", _quarantine, "inbox", "output")
     add("run", _run, "events", "output").add_argument("--run-id", required=True, help="repeat an id to resume its run")
 

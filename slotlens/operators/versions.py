@@ -18,19 +18,27 @@ def event_states(events: DataFrame) -> DataFrame:
     return conform(events, FEED_MAPPING, keep=[*EVENT_KEYS, "scheduled_at"]).select(*EVENT_KEYS, *STATE).distinct()
 
 
-def booking_versions(states: DataFrame) -> DataFrame:
-    """One row per run of a booking's consecutive `event_states` that are equal, by `changed_at` and then `event_id`.
+def state_changes(states: DataFrame) -> DataFrame:
+    """The `event_states` that differ from their booking's event before, by `changed_at` and then `event_id`.
 
-    A version has its `version_no` from 1 and its `event_n` events. It holds from `valid_from` until `valid_to`, when the
-    next one starts; that is null for the last. A state that returns is a new version. Neighbours meet by their
-    positions rather than in a window, so a booking with very many events is spread over tasks like any others.
+    Each has its `position` among the booking's events, `changed_at`, its `state` and the one `before`, which is null
+    for the first. After the last event comes one more change, to a null state. Neighbours meet by their positions
+    rather than in a window, so a booking with very many events is spread over tasks like any others.
     """
     placed = with_position(states, ["changed_at", "event_id"], [BOOKING_ID])
-    own = placed.select(BOOKING_ID, "position", F.col("changed_at").alias("valid_from"), F.struct(*STATE).alias("state"))
+    own = placed.select(BOOKING_ID, "position", "changed_at", F.struct(*STATE).alias("state"))
     before = own.select(BOOKING_ID, (F.col("position") + 1).alias("position"), F.col("state").alias("before"))
-    # The outer join adds a change to no state after the last event, which ends the last version.
-    changes = own.join(before, [BOOKING_ID, "position"], "full").where(~F.col("state").eqNullSafe(F.col("before")))
-    starts = with_position(changes.drop("before"), ["position"], [BOOKING_ID], "version_no")
+    return own.join(before, [BOOKING_ID, "position"], "full").where(~F.col("state").eqNullSafe(F.col("before")))
+
+
+def booking_versions(states: DataFrame) -> DataFrame:
+    """One row per run of a booking's consecutive `event_states` that are equal. A state that returns is a new one.
+
+    A version has its `version_no` from 1 and its `event_n` events. It holds from `valid_from` until `valid_to`, when
+    the next one starts; that is null for the last.
+    """
+    changes = state_changes(states).drop("before").withColumnRenamed("changed_at", "valid_from")
+    starts = with_position(changes, ["position"], [BOOKING_ID], "version_no")
     ends = starts.selectExpr(BOOKING_ID, "version_no - 1 AS version_no", "valid_from AS valid_to", "position AS end")
     event_n = (F.col("end") - F.col("position")).alias("event_n")
     return starts.join(ends, [BOOKING_ID, "version_no"]).select(

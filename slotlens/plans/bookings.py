@@ -8,15 +8,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlens.jobs.archive import archive_feed, events_in_hindsight
 from slotlens.jobs.export import export_and_check
 from slotlens.jobs.full_run import run_reports
 from slotlens.jobs.history import BookingHistory
 from slotlens.jobs.upsert import upsert_by_month
-from slotlens.operators import bookings, refills
+from slotlens.models.edit_patterns import cancellation_patterns
+from slotlens.operators import bookings, overlap, refills
 from slotlens.plans import sql_parts as sql
 from slotlens.plans.tables import SECOND_QUARTER_START
+from slotlens.schema import CHANNEL
 from slotlens.scratch import new_folder
-from slotlens.sources.tables import read_events
+from slotlens.sources.tables import read_events, read_table
 
 MONTH_ENDS = tuple(date(2025, month + 1, 1) - timedelta(days=1) for month in range(1, 7))
 
@@ -148,6 +151,7 @@ def booking_history(spark: SparkSession, data_dir: str, cutoff: date = SECOND_QU
 
 
 _STATE = "service_center, appointment_type, channel, scheduled_at, technician_utilization_pct, outcome_status"
+_EVENTS = sql.conformed("(SELECT DISTINCT ON (event_id) * FROM booking_events)")
 _IN_ORDER = "(PARTITION BY booking_id ORDER BY changed_at, event_id)"
 
 BOOKING_HISTORY_SQL = f"""
@@ -156,7 +160,7 @@ SELECT booking_id, version_no, min(changed_at) AS valid_from,
        count(*) AS event_n, {_STATE}
 FROM (SELECT *, count(*) FILTER (is_change) OVER {_IN_ORDER} AS version_no
       FROM (SELECT *, ({_STATE}) IS DISTINCT FROM lag(({_STATE})) OVER {_IN_ORDER} AS is_change
-            FROM {sql.conformed("(SELECT DISTINCT ON (event_id) * FROM booking_events)")}))
+            FROM {_EVENTS}))
 GROUP BY booking_id, version_no, {_STATE}"""
 
 
@@ -186,3 +190,66 @@ SELECT booking_id, service_center, scheduled_date, outcome_status, freed_at, ref
 FROM (SELECT *, place + max(too_early - place + 1) OVER (PARTITION BY service_center, scheduled_date ORDER BY place)
              AS turn FROM places)
 LEFT JOIN takers USING (service_center, scheduled_date, turn)"""
+
+
+def bucketed_booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed in buckets, and from there, without a shuffle, set each event against how its booking ended."""
+    location = new_folder(spark, "archive")
+    archive_feed(read_events(spark, data_dir), location)
+    return events_in_hindsight(spark, location)
+
+
+BUCKETED_BOOKING_HISTORY_SQL = f"""
+SELECT own.event_id, booking_id, last.outcome_status AS final_outcome_status,
+       datesub('second', own.changed_at, last.changed_at) AS seconds_to_final,
+       last.technician_utilization_pct - own.technician_utilization_pct AS utilization_drift,
+       own.service_center IS DISTINCT FROM last.service_center AS center_moved,
+       own.scheduled_at IS DISTINCT FROM last.scheduled_at AS slot_moved
+FROM {_EVENTS} own JOIN {sql.conformed(sql.LATEST_EVENTS)} last USING (booking_id)"""
+
+
+def cancellation_event_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent sequences of edits to open bookings, and how much more often than others they end cancelled."""
+    return cancellation_patterns(read_events(spark, data_dir))
+
+
+CANCELLATION_EVENT_PATTERNS_SQL = f"""
+WITH RECURSIVE edits AS MATERIALIZED (
+    SELECT booking_id, position, unnest(list_distinct(edits)) AS edit FROM (
+        SELECT booking_id, row_number() OVER in_order AS position, outcome_status, [
+            if(service_center IS DISTINCT FROM lag(service_center) OVER in_order, 'center_changed', NULL),
+            if(appointment_type IS DISTINCT FROM lag(appointment_type) OVER in_order, 'type_changed', NULL),
+            if(channel IS DISTINCT FROM lag(channel) OVER in_order, 'channel_changed', NULL),
+            if(scheduled_at IS DISTINCT FROM lag(scheduled_at) OVER in_order, 'slot_moved', NULL),
+            CASE sign(technician_utilization_pct - lag(technician_utilization_pct) OVER in_order)
+                WHEN 1 THEN 'load_rose' WHEN -1 THEN 'load_fell' END] AS edits
+        FROM {_EVENTS} WINDOW in_order AS {_IN_ORDER})
+    WHERE position > 1 AND outcome_status IS NULL
+), held(booking_id, pattern, edit_n, reached) AS (
+    SELECT booking_id, edit, 1, position FROM edits
+    UNION
+    SELECT booking_id, pattern || ' > ' || edit, edit_n + 1, position
+    FROM held JOIN edits USING (booking_id) WHERE position > reached AND edit_n < 3
+), closed AS (
+    SELECT booking_id, outcome_status FROM {sql.LATEST_EVENTS} WHERE outcome_status IS NOT NULL
+)
+SELECT pattern, edit_n, count(*) AS n, {sql.HITS} AS cancelled_n, {sql.EXACT_RATE} AS cancellation_rate_pct,
+       {sql.EXACT_RATE} / (SELECT nullif({sql.EXACT_RATE}, 0) FROM closed) AS lift
+FROM (SELECT DISTINCT booking_id, pattern, edit_n FROM held) JOIN closed USING (booking_id)
+GROUP BY pattern, edit_n HAVING n >= 30"""
+
+
+def channel_booking_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bookings moved between every two of the glossary's channels, and so count in the figures of both."""
+    terms = read_table(spark, data_dir, "glossary_terms").where(F.col("field_name") == CHANNEL)
+    return overlap.booking_overlap(read_events(spark, data_dir), [row.term for row in terms.collect()])
+
+
+CHANNEL_BOOKING_OVERLAP_SQL = """
+WITH sets AS (
+    SELECT channel, list(DISTINCT booking_id) AS ids FROM booking_events
+    WHERE channel IN (SELECT term FROM glossary_terms WHERE field_name = 'channel') GROUP BY channel)
+SELECT a.channel, b.channel AS other_channel, len(a.ids) AS n, len(b.ids) AS other_n,
+       len(list_distinct(a.ids || b.ids)) AS either_n, len(list_intersect(a.ids, b.ids)) AS both_n,
+       len(list_intersect(a.ids, b.ids)) / either_n AS jaccard
+FROM sets a JOIN sets b ON a.channel < b.channel"""

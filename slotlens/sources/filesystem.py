@@ -15,6 +15,10 @@ class Folder:
         self._path = self._make_path(location)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder; for a file, its own name."""
         if not self._fs.exists(self._path):
