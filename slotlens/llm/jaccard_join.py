@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.llm.links import Copies, link_classes
@@ -27,16 +27,17 @@ _SHINGLES_PER_PRODUCT = 1024
 
 @dataclass(frozen=True)
 class LshForest:
-    """The shape of the forest: a text has a path of `depth` one-byte MinHash digits in each of `trees` tries.
+    """The shape of the forest: a text has a path of up to `depth` one-byte MinHash digits in each of `trees` tries.
 
     `recall` is the least chance of finding a pair that lies exactly at the threshold. A node with more than `crowd`
     texts is entered only if the recall demands it; `spare_trees` is the room that is left for staying out of them.
+    Only as many digits are computed as the threshold can make use of.
     """
 
     trees: int = 36
     depth: int = 10
     recall: float = 0.9999
-    crowd: int = 256
+    crowd: int = 32
     spare_trees: int = 4
     seed: int = 0
 
@@ -107,6 +108,7 @@ def jaccard_join(
     if not 0 < threshold <= 1 or not 0 < forest.trees <= 256:
         raise ValueError("the threshold must lie in (0, 1] and the trees must number from 1 to 256")
     shortest = forest.shortest_prefix(threshold)
+    forest = replace(forest, depth=max(forest.required_lengths(threshold)))
     limit_arrow_batches(docs.sparkSession)
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     signed = texts.mapInArrow(
@@ -114,13 +116,11 @@ def jaccard_join(
         "id long, text_hash long, fingerprint binary, bytes long, paths binary",
     )
     copies = Copies(signed)
-    classes = link_classes(
-        copies,
-        _matched_nodes(_shared_paths(copies.items, forest, shortest), forest, threshold, shortest),
-        texts.select(F.col("id").alias("item"), "text_hash", F.col("text").alias("payload")),
-        _Jaccard(threshold, shingle_words),
-        block_items,
-    )
+    payloads = texts.select(F.col("id").alias("item"), "text_hash", F.col("text").alias("payload"))
+    similarity = _Jaccard(threshold, shingle_words)
+    nodes = _matched_nodes(_shared_paths(copies.items, forest, shortest), forest, threshold, shortest)
+    candidates = _without_crowds(nodes, forest.crowd, copies.items, payloads, similarity)
+    classes = link_classes(copies, candidates, payloads, similarity, block_items)
     return classes.select(F.col("id").alias(id_col), "n_links", "class_id", F.expr("id = class_id").alias("kept"))
 
 
@@ -216,6 +216,52 @@ def _matched_nodes(paths: DataFrame, forest: LshForest, threshold: float, shorte
     return crowded.join(tops, "left").select(node(length).alias("group"), "item")
 
 
+def _without_crowds(
+    nodes: DataFrame, crowd: int, items: DataFrame, payloads: DataFrame, similarity: _Jaccard
+) -> DataFrame:
+    """Replace the crowded `nodes` that the recall demands by groups of just those of their items that can be linked.
+
+    No prefix is long enough to part texts that mostly consist of one template, but what they have of their own does.
+    Such texts also meet by chance in many small nodes, so every node that holds one of them is replaced.
+    """
+    crowded = Lookup(nodes.groupBy("group").count().where(F.col("count") > crowd).select("group"), ["group"])
+    if not crowded.metrics["rows"]:
+        return nodes
+    nodes = materialize(nodes, as_table=True)
+    in_crowds = crowded.join(nodes, "left_semi").select("item").distinct()
+    replaced = Lookup(nodes.join(in_crowds, "item").select("group").distinct(), ["group"])
+    members = replaced.join(nodes, "left_semi").select("item").distinct()
+    texts = Lookup(items.select("item", "text_hash").join(members, "item"), ["item", "text_hash"]).join(payloads)
+    return replaced.join(nodes, "left_anti").union(_rarest_shingles(texts.dropDuplicates(["item"]), similarity))
+
+
+def _rarest_shingles(texts: DataFrame, similarity: _Jaccard) -> DataFrame:
+    """A `group` for each of an `item`'s rarest shingles that another item holds too (Chaudhuri et al., 2006).
+
+    A linked item can lack only so many of a text's shingles. So the rarest shingle that two linked texts share is among
+    that many, plus one, of the rarest of each. Shingles with the same holders make a single group.
+    """
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, column="payload"):
+            sets = pa.array([each.view(np.int64) for each in _shingle_sets(batch["payload"], similarity.width)])
+            yield pa.record_batch({"item": batch["item"], "shingles": sets})
+
+    sets = materialize(texts.mapInArrow(spell_out, "item long, shingles array<long>"), as_table=True)
+    held = sets.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("item")).alias("group"))
+    shared = Lookup(holders.where(F.col("holders") > 1), ["shingle"], as_table=True)
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("holders"), "group")
+    return (
+        shared.join(held)
+        .groupBy("item", "size", "holders", "group")
+        .count()
+        .withColumn("left_to_share", F.sum("count").over(commonest_first))
+        .where(F.col("left_to_share") / F.col("size") >= similarity.threshold)
+        .select("group", "item")
+    )
+
+
 def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of each set at `left` with each at `right`, where these are different sets."""
     sizes = np.array([len(shingles) for shingles in sets])

@@ -42,6 +42,18 @@ def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     assert bag(found, "n_links", "class_id") == {(2999, 0): 3000} and dealt[0].isEmpty()
 
 
+@pytest.mark.parametrize("count", [2000, 16_000])
+def test_texts_that_share_a_template_are_not_compared_with_each_other(spark, monkeypatch, count):
+    """Any two lie at a similarity of 0.55, apart from fifty that have a near copy."""
+    dealt, deal = [], links._tiles
+    monkeypatch.setattr(links, "_tiles", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
+    template = [f"t{i}" for i in range(150)]
+    texts = [" ".join(template + [f"{text}.{i}" for i in range(60)]) for text in range(count)]
+    found = jaccard_join(documents(spark, texts + [f"{text} end" for text in texts[:50]]))
+    assert sorted(rows(found)) == classes_of(list(range(count + 50)), [(i, count + i) for i in range(50)])
+    assert dealt[0].count() < count
+
+
 def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     texts = []
     for pair in range(300):
