@@ -1,4 +1,4 @@
-"""What each overwritten export in the inbox gained and lost. Records have no key, so files are compared as multisets."""
+"""What each overwritten export in the inbox gained and lost. Records have no key, so files are multisets."""
 
 from __future__ import annotations
 

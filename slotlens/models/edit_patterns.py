@@ -1,7 +1,7 @@
 """The sequences of edits that open bookings go through, and how often each ends in a cancellation.
 
-Patterns grow by one edit at a time, as in PrefixSpan (Pei et al., 2001). All that a booking has to remember of a pattern
-is the earliest event at which it is complete, and a pattern that is too rare is not grown.
+Patterns grow by one edit at a time, as in PrefixSpan (Pei et al., 2001). All that a booking has to remember of a
+pattern is the earliest event at which it is complete, and a pattern that is too rare is not grown.
 """
 
 from __future__ import annotations

@@ -40,7 +40,7 @@ class EditSessions:
         return self._closed.read()
 
     def corrections(self, feed: DataFrame) -> DataFrame:
-        """The sessions of the whole `feed`, as far as the stored ones reach, that late events kept from being stored."""
+        """The sessions of the whole `feed`, up to the last stored one, that late events kept from being stored."""
         stored = self.read()
         return self._sessions(feed).where(F.col("ended_at") <= overall(stored, F.max("ended_at"))).subtract(stored)
 

@@ -30,7 +30,7 @@ def test_only_the_number_of_copies_counts_and_refused_files_are_passed_over(spar
 def test_a_run_of_versions_equals_differences_of_multisets(spark):
     dice = random.Random(0)
     files = [Counter(dice.choices("ABCDEFG", k=dice.randrange(12))) for _ in range(9)]
-    versions = [(i, "a.csv", [HEADER_LINE, *(f"{name},,,,," for name in own.elements())]) for i, own in enumerate(files)]
+    versions = [(i, "a.csv", [HEADER_LINE, *(f"{name},,,,," for name in files[i].elements())]) for i in range(9)]
     counts = ((i, name, files[i - 1][name], files[i][name]) for i in range(1, 9) for name in "ABCDEFG")
     found = compare_exports(inbox(spark, *versions)).records
     assert bag(found, "file_id", "service_center", "old_n", "new_n") == Counter(c for c in counts if c[2] != c[3])

@@ -42,8 +42,8 @@ def test_pattern_counts_equal_listing_every_subsequence(spark):
         feed += [event(10 * booking + i, booking, center=center, load=load) for i, (center, load) in enumerate(states)]
         feed += [event(10 * booking + 9, booking, outcome=outcome)] * 2 if outcome else []
         steps = [
-            ["center_changed"] * (old[0] != new[0]) + ["load_rose"] * (old[1] < new[1]) + ["load_fell"] * (old[1] > new[1])
-            for old, new in pairwise(states)
+            ["center_changed"] * (here != there) + ["load_rose"] * (old < new) + ["load_fell"] * (old > new)
+            for (here, old), (there, new) in pairwise(states)
         ]
         held = {" > ".join(edits) for n in (1, 2, 3) for some in combinations(steps, n) for edits in product(*some)}
         holders.update(held if outcome else [])

@@ -75,7 +75,8 @@ def test_planted_shifts_are_found_and_a_steady_or_tiny_center_is_one_stretch(spa
     dice, days = random.Random(0), [DAY + timedelta(i) for i in range(30)]
     shifting = [group(25 if 10 <= i < 18 else 10, 50, center="A", day=day) for i, day in enumerate(days)]
     steady = [group(dice.randint(7, 13), 50, center="B", day=day) for day in days]
-    odd = [group(9, 9, center="C"), group(0, 9, center="C", day=days[1]), group(5, 5, day=None), group(5, 5, center=None)]
+    odd = [group(9, 9, center="C"), group(0, 9, center="C", day=days[1])]
+    odd += [group(5, 5, day=None), group(5, 5, center=None)]
     found = rate_change_points(appointments(spark, *shifting, *steady, *odd))
     assert sorted(rows(found.drop("cancelled_n", "cancellation_rate_pct"))) == [
         ("A", 1, days[0], days[9], 500),
