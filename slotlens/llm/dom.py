@@ -47,7 +47,13 @@ _CUE_WORDS = {
 }
 CUES = tuple(_CUE_WORDS)
 _CUE_OF = {word: 1 << CUES.index(cue) for cue, words in _CUE_WORDS.items() for word in words.split()}
-# Words that go with cues in the names of a page's parts. An id with any other word may name a topic instead.
+# The cues that are also ordinary words of headings, and the other words that go with cues in the names of parts.
+_ORDINARY_CUES = frozenset(
+    """
+    alert article body bottom brand consent content cookies copyright dialog discussion entry feedback foot form head
+    legal links main notice popular post rail responses search side skip social story text thread top
+    """.split()
+)
 _LAYOUT_WORDS = frozenset(
     """
     area articles bar block box buttons col column container global inner item items left list mobile outer page panel
@@ -55,6 +61,8 @@ _LAYOUT_WORDS = frozenset(
     """.split()
 )
 _NAMING_ATTRIBUTES = ("class", "role", "itemprop", "aria-label")
+# Classes like "margin-top" or "bottom-0" only style an element.
+_STYLING = re.compile(r"(?:align|border|margin|padding|rounded|text)-(?:top|bottom)|(?:top|bottom)-[0-9]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # HTML's elements without content, those whose content is no running text, and its form controls.
@@ -85,7 +93,9 @@ class Nodes(NamedTuple):
     """One entry per node. A node's descendants are the entries after it and before its `end`; a page is its own parent.
 
     `signature` stands for its tag and class. The cues of its id are kept apart from its other `cues`, as ids are often
-    made from headings: `slug` is the id's letters, and `id_is_topical` tells that it has words beyond those of layouts.
+    made from headings. `slug` is the id's letters; it may be a topic if its cues are ordinary words, and is wordy if
+    it has words beyond those of layouts.
+
     Runs of `text` with the same `block` number read on without a break.
     """
 
@@ -96,7 +106,8 @@ class Nodes(NamedTuple):
     signature: np.ndarray
     id_cues: np.ndarray
     slug: np.ndarray
-    id_is_topical: np.ndarray
+    id_may_be_topic: np.ndarray
+    id_is_wordy: np.ndarray
     block: np.ndarray
     link_chars: np.ndarray
     controls: np.ndarray
@@ -108,7 +119,8 @@ class _Names(NamedTuple):
     signature: int = 0
     id_cues: int = 0
     slug: int = 0
-    id_is_topical: bool = False
+    id_may_be_topic: bool = False
+    id_is_wordy: bool = False
 
 
 class _Open(NamedTuple):
@@ -226,12 +238,14 @@ def _describe(tag: str, attributes: str) -> _Names:
     names = [tag, *(values[name] for name in _NAMING_ATTRIBUTES if name in values)]
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         names.append("hidden")
-    cues, signature = _cues(_words(" ".join(names))), zlib.crc32((tag + values.get("class", "")).encode())
+    cues = _cues(_words(_STYLING.sub("", " ".join(names))))
+    signature = zlib.crc32((tag + values.get("class", "")).encode())
     if "id" not in values:
         return _Names(cues, signature)
     words = _words(values["id"])
-    is_topical = any(word not in _CUE_OF and word not in _LAYOUT_WORDS for word in words)
-    return _Names(cues, signature, _cues(words), slug_of(values["id"]), is_topical)
+    may_be_topic = _ORDINARY_CUES.issuperset(word for word in words if word in _CUE_OF)
+    is_wordy = any(word not in _CUE_OF and word not in _LAYOUT_WORDS for word in words)
+    return _Names(cues, signature, _cues(words), slug_of(values["id"]), may_be_topic, is_wordy)
 
 
 def _words(names: str) -> list[str]:

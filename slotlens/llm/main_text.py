@@ -136,7 +136,8 @@ def _nearest(nodes: Nodes, flags: np.ndarray) -> np.ndarray:
 def _heading_ids(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
     """Whose id spells the heading that it starts with, and whose names a topic of the article rather than a part.
 
-    "side-effects" on a heading or a section is a topic, but "comments" is a part even over the heading "Comments".
+    "side-effects" on a heading or a section is a topic. So is "discussion" where like siblings have their ids from
+    their headings too, but "comments" never is.
     """
     count, is_text = len(nodes.kind), nodes.kind == KINDS.index("text")
     is_heading = np.isin(nodes.kind, [KINDS.index("headline"), KINDS.index("heading")])
@@ -149,7 +150,10 @@ def _heading_ids(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
 
     article = _nearest(nodes, nodes.kind == KINDS.index("article"))
     is_section = (nodes.signature == PLAIN_SECTION) & (nodes.kind[article] == KINDS.index("article"))
-    return spells_heading, (nodes.id_is_topical > 0) & (spells_heading | in_heading | is_section)
+    _, alike = np.unique(nodes.parent << 32 | nodes.signature, return_inverse=True)
+    among_topics = spells_heading & (np.bincount(alike, spells_heading & (nodes.id_cues == 0))[alike] > 0)
+    reads_as_topic = (nodes.id_is_wordy > 0) & (spells_heading | in_heading | is_section)
+    return spells_heading, (nodes.id_may_be_topic > 0) & (reads_as_topic | among_topics)
 
 
 def _features(nodes: Nodes) -> np.ndarray:
@@ -188,7 +192,9 @@ def _features(nodes: Nodes) -> np.ndarray:
     # A name like "has-sidebar" or "comments-open" is also given to what holds the article.
     suspect = np.any([flags for name, flags in cue.items() if name not in ("story", "content")], axis=0)
     holds_article = (headlines + below(is_a["main"]) > 0) | (runs == runs[page])
-    clutter = suspect & (cue["header"] | ~holds_article)
+    # Within a line, only a few names mark an intrusion.
+    is_phrase = is_a["inline"] & ~(cue["advert"] | cue["hidden"] | cue["notice"] | cue["menu"])
+    clutter = suspect & (cue["header"] | ~holds_article) & ~is_phrase
     is_open = within(clutter) == 0
     open_prose = below(own_prose * is_open)
     open_share = ratio(open_prose, open_prose[page])
@@ -208,10 +214,11 @@ def _features(nodes: Nodes) -> np.ndarray:
         ratio(chars, nodes.end - np.arange(count)),
         ratio(prose, chars),
         ratio(below(is_a["paragraph"]), runs),
+        ratio(below(is_a["heading"]), runs),
         below(nodes.controls),
     ]
     by_id_alone = suspect & (nodes.cues == 0)
-    names = [*is_a.values(), *cue.values(), suspect, clutter, by_id_alone, suspect & is_a["inline"], spells_heading]
+    names = [*is_a.values(), *cue.values(), suspect, clutter, by_id_alone, is_phrase, spells_heading]
     ancestry = [
         depth,
         *map(within, (suspect, clutter, cue["comment"], cue["header"], is_a["article"], is_a["inset"])),

@@ -35,8 +35,8 @@ _PARTS = {
     "social": ("div", "share,social-links,tags,post-share"),
 }
 _LANDMARKS = ("aside", "dialog", "footer", "form", "header")
-# Words that name parts of pages, but turn up in headings and highlighted code as well.
-_AMBIGUOUS = "ad comment feedback head legal links notice popular related search share side social top".split()
+# Words that name parts of pages, but turn up in headings, phrases and highlighted code as well.
+_AMBIGUOUS = "brand discussion feedback head legal popular search side social top".split()
 
 
 def starter_pages(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
@@ -99,6 +99,7 @@ class _Page:
             [
                 '<section id="{}"><h2>{}</h2>{}</section>',
                 '<div class="section" id="{}"><h2>{}</h2>{}</div>',
+                '<section id="{}"><header><h2>{}</h2></header>{}</section>',
                 '<h2 id="{}">{}</h2>{}',
                 '<h3><span id="{}">{}</span></h3>{}',
             ]
@@ -119,7 +120,8 @@ class _Page:
             lambda: f"<h2>{self._main(6)}</h2>",
             lambda: f"<ul>{self._several(lambda: f'<li>{self._main(12)}</li>')}</ul>",
             lambda: f"<table>{self._several(lambda: f'<tr><td>{self._main(4)}<td>{self._main(8)}')}</table>",
-            lambda: f"<blockquote><p>{self._main(30)}</p></blockquote>",
+            lambda: f'<table><tr class="header"><th>{self._main(2)}<tr><td>{self._main(8)}</table>',
+            lambda: f"<blockquote><p>{self._main(30)}</p>{self._some(self._attribution)}</blockquote>",
             lambda: f'<pre><span class="{self._random.choice(_AMBIGUOUS)}">{self._main(20, plain=True)}</span></pre>',
             lambda: f"<figure><img><figcaption>{self._main(10)}</figcaption></figure>",
             self._insert,
@@ -130,6 +132,9 @@ class _Page:
             for _ in range(count)
         )
 
+    def _attribution(self) -> str:
+        return f"<footer>{self._main(3)}</footer>"
+
     def _main(self, words: int, plain: bool = False) -> str:
         """A block of main text. Its number sets it apart from any other text of the page."""
         start, rest = f"{len(self.blocks)}{self._words(3)}", self._words(words) if self._chance(0.9) else ""
@@ -137,7 +142,8 @@ class _Page:
         self.blocks.append(f"{start} {rest}".strip())
         if plain:
             return self.blocks[-1]
-        marked_up = self._random.choice(["{}"] * 12 + ["<a>{}</a>"] * 2 + ['<span class="text">{}</span>'])
+        named = f'<span class="{self._random.choice(["text", self._random.choice(_AMBIGUOUS)])}">{{}}</span>'
+        marked_up = self._random.choice(["{}"] * 24 + ["<a>{}</a>"] * 3 + [named] * 2 + [f"<a>{named}</a>"])
         aside = f'<span class="ad">{self._words(8)}</span>' if marked_up == "{}" and self._chance(0.01) else ""
         return f"{marked_up.format(start)} {aside}{rest}"
 

@@ -67,13 +67,36 @@ def test_only_the_article_is_kept(spark, model, layout):
 )
 def test_sections_whose_ids_sound_like_clutter_stay_and_real_clutter_goes(spark, model, part):
     topics = {"Legal history": FIRST, "Social impact": SECOND, "Side effects": prose(40, 6)}
-    body = "".join(part.format(id=name.lower().replace(" ", "-"), heading=name, text=text) for name, text in topics.items())
+    body = "".join(part.format(id=name.lower().replace(" ", "-"), heading=name, text=topics[name]) for name in topics)
     page = f"""<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1><p>{THIRD}</p>{body}<div id="share-bar">{NOISE}</div>
         <div id="legal"><p>{NOISE}</p></div><section id="comments"><h2>Comments</h2><p>{MORE_NOISE}</p></section>
         </article>"""
     assert extract(spark, model, page) == [[TITLE, THIRD, *(block for topic in topics.items() for block in topic)]]
 
 
+KEEP, DROP = f"KEEP {prose(30, 7)}", f"DROP {NOISE}"
+INSETS = {
+    "a table's header row": f'<table><tr class="header"><th>KEEP<th>KEEP</tr><tr><td>KEEP<td>{KEEP}</table>',
+    "styling classes": f'<p class="margin-bottom-2">{KEEP}</p><div class="border-top top-0"><p>{KEEP}</p></div>',
+    "a paper's discussion": "".join(
+        f'<section id="{name.lower()}"><h2>{name}</h2><p>{text}</p></section>'
+        for name, text in {"Methods": KEEP, "Results": KEEP, "Discussion": KEEP, "Comments": DROP}.items()
+    ),
+    "a quotation's source": f"<blockquote><p>{KEEP}</p><footer>KEEP</footer></blockquote>",
+    "a section's header": f"<section><header><h2>KEEP</h2></header><p>{KEEP}</p></section>",
+    "named phrases": f'<p>{KEEP} <a class="related-link">KEEP</a> or <i class="legal-term">KEEP</i> {KEEP}</p>',
+    "an advert in a line": f'<p>{KEEP} <span class="ad">DROP it</span> {KEEP}</p>',
+    "wordy ids of clutter": f"""<section id="reader-comments"><h2>Reader comments</h2><p>{DROP}</p></section>
+        <div id="div-gpt-ad-123">{DROP}</div><section id="newsletter-cta"><p>{DROP}</p><input></section>""",
+}
+
+
+@pytest.mark.parametrize("inset", INSETS)
+def test_names_count_by_where_they_stand(spark, model, inset):
+    [blocks] = extract(spark, model, f"<nav>{LINKS}</nav><article>{STORY}{INSETS[inset]}<p>{SECOND}</p></article>")
+    assert re.findall("KEEP|DROP", " ".join(blocks)) == re.findall("KEEP", INSETS[inset])
+
+
 def test_highlighted_code_comes_back_whole(spark, model):
     code = '<pre><code>x = 1 <span class="hljs-comment"># the start</span> <b class="token tag-link">y</b></code></pre>'
     assert extract(spark, model, f"<article>{STORY}{code}</article>")[0][-1] == "x = 1 # the start y"
