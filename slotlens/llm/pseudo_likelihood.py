@@ -22,6 +22,7 @@ from slotlens.llm.window_network import NetworkShape
 from slotlens.llm.word_counts import TAIL, Head, Stream, count_head, encode
 from slotlens.llm.word_network import EXAMPLES_PER_STEP, Weights, WordNetwork, WordTree, minibatches
 from slotlens.llm.words import BATCH_BYTES, bounded_batches
+from slotlens.scratch import materialize
 
 # Each round of training has so many times the groups of the round before.
 _GROWTH = 6
@@ -70,7 +71,7 @@ def train_masked_model(
     """Count all words of `docs`, then train on every token of every document, `epochs` times.
 
     Every word that occurs at least `min_count` times is predicted with weights of its own. The `head_words` most
-    frequent, ties going by hash, are also told apart in a context. Nothing larger than the head is broadcast or fetched.
+    frequent, ties going by hash, are also told apart in a context. Only they are ever broadcast or fetched.
 
     Documents are dealt by the hash of id and words to groups of about `group_tokens`. In each round some groups improve
     their own copies of the network, which are then averaged. The rounds start with one group and grow, so that the
@@ -93,9 +94,9 @@ def train_masked_model(
         weights = _train_and_average(own, count, predictor, done, rate / (1 + done) ** 0.5)
         predictor = replace(predictor, weights=weights)
 
-    shared = docs.sparkSession.sparkContext.broadcast(predictor)
-    tail = TailWords(head, shape, lambda: shared.value.network())
-    return MaskedModel(predictor, tail, tail.train(corpus, min_count, epochs, rate), corpus)
+    tail = TailWords(head, shape, predictor.network)
+    shards = materialize(tail.train(corpus, min_count, epochs, rate), as_table=True)
+    return MaskedModel(predictor, tail, shards, corpus)
 
 
 def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,14 +153,11 @@ def _rounds(groups: int) -> list[tuple[int, int]]:
 
 def _train_and_average(dealt: DataFrame, groups: int, predictor: Predictor, rounds_done: int, rate: float) -> Weights:
     size = EXAMPLES_PER_STEP if rounds_done else _FIRST_EXAMPLES_PER_STEP
-    shared = dealt.sparkSession.sparkContext.broadcast(predictor)
 
     def train(group: pa.Table) -> pa.Table:
-        network, stream = shared.value.network(), shared.value.lay_out(group.sort_by("lot")["numbers"])
+        network, stream = predictor.network(), predictor.lay_out(group.sort_by("lot")["numbers"])
         for places in minibatches(stream.places, rounds_done, size):
             network.learn(stream.numbers, places, rate)
-        return changes(shared.value.weights, network.all_weights, group["group"][0].as_py())
+        return changes(predictor.weights, network.all_weights, group["group"][0].as_py())
 
-    weights = with_mean_changes(predictor.weights, dealt.groupBy("group").applyInArrow(train, CHANGES), groups)
-    shared.destroy()
-    return Weights(*weights)
+    return Weights(*with_mean_changes(predictor.weights, dealt.groupBy("group").applyInArrow(train, CHANGES), groups))

@@ -27,12 +27,14 @@ from slotlens.llm.window_network import NetworkShape
 from slotlens.llm.word_counts import NUMBER, TAIL, Head, Stream, find
 from slotlens.llm.word_network import Forks, WordNetwork, WordTree, minibatches
 from slotlens.llm.words import BATCH_BYTES, bounded_batches
-from slotlens.scratch import materialize
 
 UNSEEN_COUNT = 0.5
 
 _SHARD_TOKENS = 1 << 19
 _FAMILY_WORDS = 32
+# Scores return from a shard in one parcel per block of rows.
+_BLOCK_ROWS = 2048
+_SUM = np.dtype([("place", np.uint16), ("log", np.float64)])
 _MIX = np.int64(-0x61C8864680B583EB)
 
 
@@ -62,7 +64,7 @@ class TailWords:
     network: Callable[[], WordNetwork]
 
     def train(self, corpus: DataFrame, min_count: int, epochs: int, rate: float) -> DataFrame:
-        """Store one row per `shard`, with the fields of `Shard` as arrays."""
+        """One row per `shard`, with the fields of `Shard` as arrays."""
 
         def fit(parcels: pa.Table) -> pa.Table:
             shard = _fit(self._unpack(parcels), self.network(), min_count, epochs, rate)
@@ -71,7 +73,7 @@ class TailWords:
 
         fields = (f"{name} array<{'float' if name == 'forks' else 'long'}>" for name in Shard._fields)
         shards = self._parcels(corpus.withColumn("row", F.lit(0))).groupBy("shard")
-        return materialize(shards.applyInArrow(fit, ", ".join(["shard long", *fields])), as_table=True)
+        return shards.applyInArrow(fit, ", ".join(["shard long", *fields]))
 
     def log_probabilities(self, corpus: DataFrame, shards: DataFrame) -> DataFrame:
         """Per `row` with tail words, `tail_log`: the sum of their log chances among all tail words."""
@@ -80,11 +82,11 @@ class TailWords:
             tokens = self._unpack(parcels)
             shard = Shard(*(stored[name].combine_chunks().flatten().to_numpy() for name in Shard._fields))
             logs = _log_counts(tokens, shard, self.network()) - math.log(self.head.counts[TAIL] + UNSEEN_COUNT)
-            rows = pa.array(tokens["row"]).dictionary_encode()
-            return pa.table({"row": rows.dictionary, "log": np.bincount(rows.indices, logs).astype(np.float64)})
+            return _in_blocks(tokens["row"], logs)
 
         met = self._parcels(corpus).groupBy("shard").cogroup(shards.groupBy("shard"))
-        return met.applyInArrow(score, "row long, log double").groupBy("row").agg(F.sum("log").alias("tail_log"))
+        scored = met.applyInArrow(score, "block long, sums binary")
+        return scored.groupBy("block").applyInArrow(_add_up, "row long, tail_log double")
 
     @property
     def _token(self) -> np.dtype:
@@ -172,3 +174,19 @@ def _log_counts(tokens: np.ndarray, shard: Shard, network: WordNetwork) -> np.nd
     recalled = np.append(shard.repeats, 0)[find(shard.windows, window[known])] * shard.counts.sum(dtype=np.float64)
     logs[known] = np.log((recalled + shard.kinds[place] * np.exp(logs[known])) / shard.totals[place])
     return logs
+
+
+def _in_blocks(rows: np.ndarray, logs: np.ndarray) -> pa.Table:
+    distinct, owner = np.unique(rows, return_inverse=True)
+    sums = np.empty(len(distinct), _SUM)
+    sums["place"], sums["log"] = distinct % _BLOCK_ROWS, np.bincount(owner, logs)
+    blocks, firsts = np.unique(distinct // _BLOCK_ROWS, return_index=True)
+    packed = [part.tobytes() for part in np.split(sums, firsts)[1:]]
+    return pa.table({"block": blocks, "sums": pa.array(packed, pa.binary())})
+
+
+def _add_up(block: pa.Table) -> pa.Table:
+    sums = np.frombuffer(b"".join(block["sums"].to_pylist()), _SUM)
+    places = np.flatnonzero(np.bincount(sums["place"]))
+    rows = block["block"][0].as_py() * _BLOCK_ROWS + places
+    return pa.table({"row": rows, "tail_log": np.bincount(sums["place"], sums["log"])[places]})

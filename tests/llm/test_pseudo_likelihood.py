@@ -110,7 +110,8 @@ def plain_log_chance(predictor, numbers: list[int], place: int) -> float:
     state = np.maximum(hidden @ inputs + hidden_bias[:, 0], 0)
     symbol, node = int(tree.symbol[numbers[place]]), int(tree.leaf[numbers[place]])
     own, member = divmod(symbol, shape.members)
-    of_class, of_member = np.exp(classes @ state + class_bias[:, 0]), np.exp(members[own] @ state + member_bias[own, :, 0])
+    of_class = np.exp(classes @ state + class_bias[:, 0])
+    of_member = np.exp(members[own] @ state + member_bias[own, :, 0])
     chance = of_class[own] / of_class.sum() * of_member[member] / of_member.sum()
     while node > 1:
         right = 1 / (1 + np.exp(-forks[tree.edges[symbol] + node // 2] @ np.append(state, 1)))
@@ -124,7 +125,8 @@ def test_a_score_equals_a_plain_sum_over_tokens_hidden_one_at_a_time(spark):
     trained, text = train_masked_model(documents(spark, [*texts, "once twice twice"])), "w1 W1500 unheard w7\nw8 twice"
     known = {int(word): number for number, word in enumerate(trained.predictor.head.hashes.view(np.uint64), start=1)}
     numbers = [known.get(xxhash.xxh3_64_intdigest(word.encode()), 0) for word in text.lower().split()]
-    each = np.log([1, 1, 0.5 / 3.5, 1, 1, 2 / 3.5]) + [plain_log_chance(trained.predictor, numbers, i) for i in range(6)]
+    shares_of_the_tail = [1, 1, 0.5 / 3.5, 1, 1, 2 / 3.5]
+    each = np.log(shares_of_the_tail) + [plain_log_chance(trained.predictor, numbers, i) for i in range(6)]
     found = scores(spark, trained, "w0", text, "w9")[1]
     assert tuple(found) == pytest.approx((6, each.sum(), each.mean(), np.exp(-each.mean())), rel=1e-4)
 
