@@ -122,6 +122,18 @@ def contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, report: DataFrame, max_hit_share: float = 0.0, id_col: str = "doc_id"
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `contamination` found at most `max_hit_share` hit.
+
+    Rows that share an id, or have none, go together if one of them is hit more.
+    """
+    hit = report.where(F.col("n_hit") > max_hit_share * F.col("n_words")).select("doc_id")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.struct("*").alias("row"))
+    return Lookup(hit, ["doc_id"]).join(rows, "left_anti").select("row.*")
+
+
 def _words(text_col: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_WORD), 0)
 
@@ -188,8 +200,8 @@ def _intersect(postings: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
         seconds.join(postings.withColumnRenamed("term", "second"), "left_semi"), ["doc", "position"]
     )
     latest = F.col("position") - F.col("distance") - F.col("offset")
-    starts = pairs.join(met).select("doc", "window", "size", F.explode(F.sequence(latest - slop, latest)).alias("start"))
-    starts = starts.where(F.col("start") >= 0)
+    start = F.explode(F.sequence(latest - slop, latest)).alias("start")
+    starts = pairs.join(met).select("doc", "window", "size", start).where(F.col("start") >= 0)
     return starts.distinct() if slop else starts
 
 

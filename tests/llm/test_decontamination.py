@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from slotlens.llm import queries
-from slotlens.llm.decontamination import PositionalIndex, build_index, contamination, find_matches
+from slotlens.llm.decontamination import PositionalIndex, build_index, contamination, drop_contaminated, find_matches
 from tests.builders import bag, rows
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
@@ -68,6 +68,13 @@ def test_a_stored_index_answers_a_later_benchmark(spark, tmp_path):
     assert rows(find_matches(index, items)) == [] and rows(find_matches(index, items, slop=1)) == [(0, 0, 4, 1, 7, 0)]
 
 
+def test_documents_go_if_more_than_the_allowed_share_is_hit(spark):
+    docs = with_clashing_columns(documents(spark, ["a b", "a b c d", "c d", None]))
+    report = contamination(build_index(docs), table(spark, ITEMS, [(0, "a b")]))
+    assert bag(drop_contaminated(docs, report)) == bag(docs.where("doc_id > 1"))
+    assert bag(drop_contaminated(docs, report, max_hit_share=0.5)) == bag(docs.where("doc_id > 0"))
+
+
 def test_odd_rows_have_a_defined_result(spark):
     passage = " ".join(f"w{i}" for i in range(12))
     texts = [(0, None), (1, ""), (2, f"{prose(200_000, 0)} {passage}"), (3, "a b"), (3, "a b"), (3, "b"), (None, "c")]
