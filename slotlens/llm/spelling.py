@@ -24,6 +24,8 @@ LATIN_LETTERS = r"a-zA-ZÀ-ÿ"
 
 # What two words have been found to share, and the length of the shorter one's `rest` in between.
 _KEY = ["before", "after", "width"]
+# An edit distance costs the square of the length, so a longer rest is cut further even if only two words share its key.
+_LONGEST_REST = 256
 
 
 def letter_runs(
@@ -99,11 +101,11 @@ def near_words(words: DataFrame, crowd: int = 128) -> DataFrame:
     """
     nothing, key = F.lit(""), F.xxhash64(*_KEY).alias("key")
     waiting = words.select(nothing, nothing, F.length("word"), "word", "n").toDF(*_KEY, "rest", "n")
-    settled = []
+    room, settled = F.when(F.col("width") > _LONGEST_REST, 1).otherwise(crowd).alias("room"), []
     while True:
         signatures = _halve(waiting).select("*", key)
-        sizes = signatures.where(F.col("width") > 1).groupBy("key").count()
-        crowded = Lookup(sizes.where(F.col("count") > crowd).select("key"), ["key"])
+        sizes = signatures.where(F.col("width") > 1).groupBy("key", room).count()
+        crowded = Lookup(sizes.where(F.col("count") > F.col("room")).select("key"), ["key"])
         if not crowded.metrics["rows"]:
             return _verified_pairs(reduce(DataFrame.union, settled, signatures).drop("key"))
         settled.append(crowded.join(signatures, "left_anti"))
@@ -142,9 +144,8 @@ def _verified_pairs(signatures: DataFrame) -> DataFrame:
         (F.col("after") == "") | ~other.startswith(rest)
     )
     pairs = chunks.join(grams, _KEY).where(is_first_meeting & (F.levenshtein(rest, other, 1) == 1))
-    return pairs.select(
-        F.concat("before", rest, "after").alias("word"), "n", F.concat("before", other, "after").alias("other"), "other_n"
-    )
+    word, other_word = (F.concat("before", middle, "after") for middle in (rest, other))
+    return pairs.select(word.alias("word"), "n", other_word.alias("other"), "other_n")
 
 
 def _roots(formed: DataFrame, longest_chain: float) -> Lookup:

@@ -65,9 +65,9 @@ def test_a_chain_of_forms_is_followed_to_its_end(spark):
 
 
 def test_odd_rows_have_a_defined_result(spark):
-    long = "ab" * 5000
+    long = "ab" * 100_000
     tied = "spellinq " * 20 + "SPELLING, " * 20
-    texts = [None, "", tied, "spellin9short", "spellin9short", "onlyonce", f"{long} {long}c " * 2, "Éléphant " * 100_000]
+    texts = [None, "", tied, *["spellin9short"] * 2, "onlyonce", f"{long} {long}c " * 2, "Éléphant " * 100_000]
     runs = letter_runs(with_clashing_columns(documents(spark, texts)))
     assert sorted(rows(spelling_variants(with_clashing_columns(runs)))) == [
         (long, None, long, 2, 1, None),
