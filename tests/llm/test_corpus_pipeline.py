@@ -1,5 +1,6 @@
 """The credential here is made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -14,7 +15,7 @@ LEAK = 'token = "9f2c41d07be85a3366c0de1f4a7b92e05d18c3ab"'
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean = [(i, prose(60, i, lang), lang, "ab"[i % 2], None) for i, lang in enumerate(["aa", "aa", "bb"] * 20)]
     odd = [(60, prose(100_000, "long"), None, None, 1), (None, prose(9, "no id"), "aa", "a", 9), clean[0]]
-    leaking = (61, f"{prose(60, 'leak')} {LEAK}", "aa", "b", 0)
+    leaking = (61, f"{prose(60, 'leak')} {LEAK}", "aa", "web_sample", 0)
     unreadable = [(70 + i, text, None, "a", 0) for i, text in enumerate([None, "", "12 34", "жук жук"])]
     copies = [(80, clean[1][1], "aa", "a", 0), (81, f"{clean[2][1]} end", "bb", "b", 0)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [*clean, *odd, leaking, *unreadable, *copies]))
@@ -35,6 +36,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert bag(packed.where("start = 0"), "doc_id") == bag(mixed, "doc_id")
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark, name):
+    texts = {0: None, 1: "", 2: prose(100_000, "long"), 3: prose(30, "twice"), None: prose(9, "no id")}
+    odd = [(doc_id, text, "aa" if doc_id == 3 else None, None, None) for doc_id, text in texts.items()]
+    docs = with_clashing_columns(table(spark, DOCUMENTS, [*odd, odd[3]]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        assert bag(result.where("start = 0"), "doc_id") == bag(docs, "doc_id")
+    else:
+        assert bag(result) == bag(docs.where("text <> ''") if name == "language_id" else docs)
+
+
 def test_a_language_is_kept_whichever_documents_carry_its_label(spark):
     held_out = spark.range(100, 200).where(is_held_out("id")).first().id
     common = [(i, prose(60, i), "aa", "a", None) for i in range(20)]

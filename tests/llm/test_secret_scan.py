@@ -82,7 +82,8 @@ def test_a_key_block_of_100_kilobytes_with_header_lines_is_redacted(spark, fores
 
 def test_openings_that_are_never_closed_are_scanned_in_linear_time(spark):
     rejecting = SecretForest([(0, 0.0, 0, 0, 0.0)], [0], 0, DICTIONARY)
-    texts = [("-----BEGIN " + "PRIVATE KEY----- " + "x " * 500) * 2000, *(part * 300_000 for part in ("<key ", "://a:", "- "))]
+    texts = [("-----BEGIN " + "PRIVATE KEY----- " + "x " * 500) * 2000]
+    texts += [part * 300_000 for part in ("<key ", "://a:", "- ")]
     assert [found.redacted for found in scan(spark, rejecting, *texts)] == texts
 
 
