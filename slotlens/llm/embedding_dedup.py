@@ -1,4 +1,8 @@
-"""Near-duplicate vectors, through a forest of random-projection spill trees (Dasgupta and Sinha, 2013)."""
+"""Near-duplicate vectors, through a forest of random-projection spill trees (Dasgupta and Sinha, 2013).
+
+A few trees at a time share their upper levels, a trunk. A vector is shuffled only to the branches in which a trunk
+ends, and the task that gets a branch takes its vectors down the rest of those trees.
+"""
 
 from __future__ import annotations
 
@@ -17,11 +21,15 @@ from slotlens.llm.components import smallest_reachable
 from slotlens.llm.links import Copies, link_classes
 from slotlens.llm.vectors import as_matrix, unit_rows
 from slotlens.operators.joins import Lookup
+from slotlens.scratch import materialize
 
 _ROWS_PER_MEDIAN = 32
 _MIN_DEPTH = 2
 _LEAF_BITS = 44
 _ROWS_PER_PRODUCT = 512
+_TREES_PER_TRUNK = 3
+# The most bytes of codes that a branch is meant to hold.
+_BRANCH_BYTES = 32 << 20
 # A leaf of more than so many times the intended size is not compared in one task.
 _OVERFULL = 8
 _CODED = "id long, vector_hash long, fingerprint binary, bytes long, code binary"
@@ -51,25 +59,33 @@ class _Tree:
     directions: np.ndarray
     cuts: list[np.ndarray]
     margin: float
+    trunk_levels: int
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int, margin: float, random: np.random.Generator) -> _Tree:
-        directions = random.standard_normal((depth, sample.shape[1]))
+    def grow(cls, sample: np.ndarray, directions: np.ndarray, margin: float, trunk_levels: int) -> _Tree:
+        depth = len(directions)
         if len(sample) < _ROWS_PER_MEDIAN:
-            return cls(directions, [np.zeros(1)] * depth, margin)
+            return cls(directions, [np.zeros(1)] * depth, margin, trunk_levels)
         cuts, nodes = [], [sample @ directions.T]
         for level in range(depth):
             cuts.append(np.array([np.median(node[:, level]) for node in nodes]))
             if len(nodes[-1]) >= 2 * _ROWS_PER_MEDIAN:
                 nodes = [half for node in nodes for half in np.array_split(node[np.argsort(node[:, level])], 2)]
-        return cls(directions, cuts, margin)
-
-    def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every (row, leaf) such that the row ends up in the leaf."""
-        projections = units @ self.directions.T
-        rows, nodes = np.arange(len(units)), np.zeros(len(units), np.int64)
-        for level, cuts in enumerate(self.cuts):
-            beyond = projections[rows, level] - cuts[nodes * len(cuts) >> level]
+        return cls(directions, cuts, margin, trunk_levels)
+
+    def branches(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every (row, branch) such that the row leaves the trunk by the branch."""
+        return self._descend(units, 0, range(self.trunk_levels))
+
+    def leaves(self, units: np.ndarray, branch: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Every (row, leaf) such that the row ends up in the leaf, coming from the root or from one `branch`."""
+        return self._descend(units, branch or 0, range(0 if branch is None else self.trunk_levels, len(self.cuts)))
+
+    def _descend(self, units: np.ndarray, node: int, levels: range) -> tuple[np.ndarray, np.ndarray]:
+        projections = units @ self.directions.T.astype(units.dtype)
+        rows, nodes = np.arange(len(units)), np.full(len(units), node)
+        for level in levels:
+            beyond = projections[rows, level] - self.cuts[level][nodes * len(self.cuts[level]) >> level]
             low, high = beyond <= self.margin, beyond >= -self.margin
             rows, nodes = np.append(rows[low], rows[high]), np.append(2 * nodes[low], 2 * nodes[high] + 1)
         return rows, nodes
@@ -179,9 +195,14 @@ def _grow_forest(sample: np.ndarray, count: int, threshold: float, forest: Spill
     margin = forest.spill * math.sqrt(2 - 2 * threshold)
     per_side = (1 + math.erf(margin / math.sqrt(2))) / 2
     depth = max(_MIN_DEPTH, math.ceil(math.log(forest.leaf_size / max(count, 1), per_side)))
+    within_task = math.floor(math.log(min(forest.leaf_size * units.shape[1] / _BRANCH_BYTES, 1), per_side))
+    trunk_levels = max(_MIN_DEPTH, depth // 2, depth - within_task)
     trees, met = [], np.zeros(len(units), bool)
-    while len(trees) < forest.min_trees or met.sum() < forest.recall * len(met):
-        trees.append(_Tree.grow(units, depth, margin, random))
+    while len(trees) < forest.min_trees or len(trees) % _TREES_PER_TRUNK or met.sum() < forest.recall * len(met):
+        directions = random.standard_normal((depth, units.shape[1]))
+        if len(trees) % _TREES_PER_TRUNK:
+            directions[:trunk_levels] = trees[-1].directions[:trunk_levels]
+        trees.append(_Tree.grow(units, directions, margin, trunk_levels))
         places = (rows << _LEAF_BITS | leaves for rows, leaves in map(trees[-1].leaves, (units, partners)))
         met[np.intersect1d(*places) >> _LEAF_BITS] = True
     return trees
@@ -190,32 +211,83 @@ def _grow_forest(sample: np.ndarray, count: int, threshold: float, forest: Spill
 def _close_within_leaves(items: DataFrame, trees: list[_Tree], width: int, threshold: float, most: int) -> DataFrame:
     """Groups of items that may be linked, judged by their codes with room for the rounding.
 
-    A leaf of over `most` items, which a large group of near copies causes, is passed on as one group without comparing.
+    A large group of near copies overfills its branches and leaves. Such a branch is shuffled leaf by leaf instead, and
+    a leaf of over `most` items is passed on as one group without comparing.
     """
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, _ = _units(batch["code"], width)
+            for number in range(0, len(trees), _TREES_PER_TRUNK):
+                rows, branches = trees[number].branches(units)
+                yield batch.take(rows).append_column("branch", pa.array(number << _LEAF_BITS | branches))
+
+    def count_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for routed in to_branches(batches):
+            yield pa.record_batch(routed["branch"].value_counts().flatten(), ["branch", "count"])
+
+    def to_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_rows(_decode(batch["code"], width))
-            for number, tree in enumerate(trees):
-                rows, leaves = tree.leaves(units)
-                yield batch.take(rows).append_column("leaf", pa.array(number << _LEAF_BITS | leaves))
-
-    def compare(leaf: pa.Table) -> pa.Table:
-        leaf = leaf.sort_by("item")
-        rounded = _decode(leaf["code"], width, np.float32)
-        lengths = np.linalg.norm(rounded, axis=1, keepdims=True)
-        # Rounding moves a component by at most a half, which bounds the angle by which it can turn a vector.
-        turn = math.asin(min(1, math.sqrt(width) / 2 / lengths.min()))
-        lenient = math.cos(min(math.pi, math.acos(threshold) + 2 * turn)) - 1e-4
-        item, units, root = leaf["item"].to_numpy(), rounded / lengths, np.arange(len(leaf))
-        for first in range(0, len(units), _ROWS_PER_PRODUCT):
-            rows, columns = np.nonzero(units[first : first + _ROWS_PER_PRODUCT] @ units[first:].T >= lenient)
-            root = smallest_reachable(len(root), root[first + rows], root[first + columns])[root]
-        return pa.table({"group": item[root], "item": item}).filter(np.bincount(root)[root] > 1)
-
-    routed = items.mapInArrow(route, "item long, code binary, leaf long")
-    overfull = Lookup(routed.groupBy("leaf").count().where(F.col("count") > most), ["leaf"])
-    close = overfull.join(routed, "left_anti").groupBy("leaf").applyInArrow(compare, "group long, item long").distinct()
-    if not overfull.metrics["rows"]:
-        return close
-    return close.union(overfull.join(routed, "left_semi").select(F.xxhash64("leaf"), "item"))
+            for branch in batch["branch"].unique():
+                own = batch.filter(pc.equal(batch["branch"], branch)).drop_columns("branch")
+                for rows, leaves in _leaves_below(trees, branch.as_py(), _units(own["code"], width)[0]):
+                    yield own.take(rows).append_column("leaf", pa.array(leaves))
+
+    def compare_leaf(leaf: pa.Table) -> pa.Table:
+        return _as_groups([_close(leaf["item"].to_numpy(), *_units(leaf["code"], width), threshold)])
+
+    def compare_branch(branch: pa.Table) -> pa.Table:
+        item, (units, lengths), found = branch["item"].to_numpy(), _units(branch["code"], width), []
+        for rows, leaves in _leaves_below(trees, branch["branch"][0].as_py(), units):
+            order = np.argsort(leaves)
+            for own in np.split(rows[order], np.flatnonzero(np.diff(leaves[order])) + 1):
+                whole = np.stack([np.full(len(own), item[own].min()), item[own]])
+                found.append(whole if len(own) > most else _close(item[own], units[own], lengths[own], threshold))
+        return _as_groups(found)
+
+    sizes = items.mapInArrow(count_branches, "branch long, count long").groupBy("branch").agg(F.sum("count").alias("n"))
+    room = min(most << len(trees[0].cuts) - trees[0].trunk_levels, max(2 * _BRANCH_BYTES // width, most))
+    heavy = Lookup(sizes.where(F.col("n") > room), ["branch"])
+    routed, groups = items.mapInArrow(to_branches, "item long, code binary, branch long"), "group long, item long"
+    close = heavy.join(routed, "left_anti").groupBy("branch").applyInArrow(compare_branch, groups)
+    if not heavy.metrics["rows"]:
+        return close.distinct()
+
+    in_leaves = heavy.join(routed, "left_semi").mapInArrow(to_leaves, "item long, code binary, leaf long")
+    in_leaves = materialize(in_leaves, as_table=True)
+    overfull = Lookup(in_leaves.groupBy("leaf").count().where(F.col("count") > most), ["leaf"])
+    close = close.union(overfull.join(in_leaves, "left_anti").groupBy("leaf").applyInArrow(compare_leaf, groups))
+    return close.distinct().union(overfull.join(in_leaves, "left_semi").select(F.xxhash64("leaf"), "item"))
+
+
+def _units(codes: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes as vectors of length one, and the lengths that they had."""
+    vectors = _decode(codes, width, np.float32)
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    vectors /= lengths[:, None]
+    return vectors, lengths
+
+
+def _leaves_below(trees: list[_Tree], branch: int, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    first, node = divmod(branch, 1 << _LEAF_BITS)
+    for number in range(first, first + _TREES_PER_TRUNK):
+        rows, leaves = trees[number].leaves(units, node)
+        yield rows, number << _LEAF_BITS | leaves
+
+
+def _close(item: np.ndarray, units: np.ndarray, lengths: np.ndarray, threshold: float) -> np.ndarray:
+    """Two rows: for each item that is close to another, the smallest one that it is connected with, and itself."""
+    order = np.argsort(item)
+    item, units, root = item[order], units[order], np.arange(len(item))
+    # Rounding moves a component by at most a half, which bounds the angle by which it can turn a vector.
+    turn = math.asin(min(1, math.sqrt(units.shape[1]) / 2 / lengths.min()))
+    lenient = math.cos(min(math.pi, math.acos(threshold) + 2 * turn)) - 1e-4
+    for first in range(0, len(units), _ROWS_PER_PRODUCT):
+        is_close = units[first : first + _ROWS_PER_PRODUCT] @ units[first:].T >= lenient
+        rows, columns = np.divmod(np.flatnonzero(is_close), is_close.shape[1])
+        root = smallest_reachable(len(root), root[first + rows], root[first + columns])[root]
+    return np.stack([item[root], item])[:, np.bincount(root)[root] > 1]
+
+
+def _as_groups(found: list[np.ndarray]) -> pa.Table:
+    return pa.table(list(np.hstack(found)), ["group", "item"])

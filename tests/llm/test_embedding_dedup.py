@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from slotlens.llm import queries
+from slotlens.llm import embedding_dedup, queries
 from slotlens.llm.embedding_dedup import SpillForest, _grow_forest, embedding_near_duplicates
 from slotlens.llm.vectors import unit_rows
 from tests.builders import NAN, rows
@@ -48,6 +48,25 @@ def test_a_hot_group_does_not_spill_at_every_level():
     assert np.mean([len(tree.leaves(unit_rows(sample[:1]))[0]) for tree in trees]) < 10
 
 
+def test_a_forest_for_a_hundred_million_vectors_shuffles_few_copies_at_the_same_recall():
+    random = np.random.default_rng(3)
+    trees = _grow_forest(random.normal(size=(4096, 64)), 10**8, 0.9, SpillForest())
+    units = unit_rows(random.normal(size=(2000, 64)))
+    partners, met = at_cosine(units, 0.9, random), set()
+    for tree in trees:
+        met |= {row for row, _ in set(zip(*tree.leaves(units))) & set(zip(*tree.leaves(partners)))}
+    assert len(met) >= 0.98 * 2000 and sum(len(tree.branches(units)[0]) for tree in trees[::3]) <= 20 * 2000
+
+
+def test_a_branch_that_a_hot_group_overfills_keeps_every_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BRANCH_BYTES", 2048)
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(600, 32))
+    vectors[::3] = vectors[0] + random.normal(0, 0.05, (200, 32))
+    found = embedding_near_duplicates(table(spark, SCHEMA, enumerate(vectors.tolist())), forest=SpillForest(16))
+    assert sorted(rows(found)) == brute_force(vectors)
+
+
 def test_odd_rows_have_a_defined_result(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("inf"), 1.0]]
     usable = [[1.0], [1e300, 1e299], [1e-300, 0.0], [-1.0, 0.0], [-1.0, 0.0]]
@@ -68,8 +87,11 @@ def test_an_empty_table_gives_no_rows(spark):
     assert rows(embedding_near_duplicates(table(spark, SCHEMA, []))) == []
 
 
-def test_the_query_matches_brute_force(spark, small_data):
-    vectors = spark.read.parquet(f"{small_data}/embeddings.parquet").orderBy("vec_id").toPandas()
-    found = queries.near_duplicate_vectors(spark, small_data)
+def test_the_query_matches_brute_force_with_planted_links(spark, small_data, tmp_path):
+    sample = spark.read.parquet(f"{small_data}/embeddings.parquet").orderBy("vec_id").toPandas()
+    given = np.stack(sample.embedding).astype(float)
+    vectors = np.vstack([given, given[:5], at_cosine(unit_rows(given[:60]), 0.95, np.random.default_rng(5))])
+    table(spark, SCHEMA, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_duplicate_vectors(spark, str(tmp_path))
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
-    assert sorted(rows(found)) == brute_force(np.stack(vectors.embedding).astype(float))
+    assert sorted(rows(found)) == brute_force(vectors)
