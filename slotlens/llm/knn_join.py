@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotlens import settings
 from slotlens.llm.vectors import as_matrix, is_finite, sample_matrix, unit_rows
 from slotlens.scratch import materialize, materialize_measured
 
 # Added to every bound. It is far above the rounding error of a distance on the unit sphere, so ties survive pruning.
 _SLACK = 1e-5
 _SAMPLE_PER_PIVOT = 16
-_BLOCK = 256
+_BLOCK, _ROWS_PER_PRODUCT = 256, 8192
+# Either side of a task holds so many components by default: 131,072 vectors of 64, in 64 MB.
+_TASK_COMPONENTS = 1 << 23
 _LOCATION = "cell long, distance double"
 
 
@@ -44,9 +47,11 @@ class _Cells:
 
     def located(self, batch: pa.RecordBatch, points: np.ndarray) -> pa.RecordBatch:
         """Add the `cell` of each of the batch's points, and the `distance` to its pivot."""
-        distances = _distances(points, self.pivots)
-        batch = batch.append_column("cell", pa.array(distances.argmin(axis=1)))
-        return batch.append_column("distance", pa.array(distances.min(axis=1)))
+        cell, distance = _nearest(points, self.pivots)
+        return batch.append_column("cell", pa.array(cell)).append_column("distance", pa.array(distance))
+
+    def gaps(self, cells: np.ndarray, others: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return _distances(self.pivots[cells], self.pivots[others])
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,6 @@ class _Plan:
     """
 
     cells: _Cells
-    gaps: np.ndarray
     bound: np.ndarray
     reach: np.ndarray
     start: np.ndarray
@@ -68,9 +72,13 @@ class _Plan:
 
     def needed(self, points: np.ndarray, home: np.ndarray, to_home: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Which rows are, for one of `cells`, within its reach and near enough to the wall between it and theirs."""
-        distances = _distances(points, self.cells.pivots[cells])
-        walls = 2 * self.gaps[np.ix_(home, cells)] * self.bound[cells] + _SLACK
-        return ((distances <= self.reach[cells]) & (distances**2 - to_home[:, None] ** 2 <= walls)).any(axis=1)
+        found = np.zeros(len(points), bool)
+        for some in _blocks(cells):
+            rest = np.flatnonzero(~found)
+            distances = _distances(points[rest], self.cells.pivots[some])
+            walls = 2 * self.cells.gaps(home[rest], some) * self.bound[some] + _SLACK
+            found[rest] = ((distances <= self.reach[some]) & (distances**2 - to_home[rest, None] ** 2 <= walls)).any(1)
+        return found
 
 
 def top_k_inner_product(
@@ -78,18 +86,22 @@ def top_k_inner_product(
     data: DataFrame,
     k: int = 5,
     exclude_own_id: bool = True,
-    max_pivots: int = 1024,
-    queries_per_group: int = 32_768,
-    rows_per_task: int = 8192,
+    max_pivots: int = 4096,
+    queries_per_group: int | None = None,
+    rows_per_task: int | None = None,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """For each query, the `k` rows of `data` with the highest inner product: `query_id`, `rank`, the id and `score`.
 
-    Pivots come from a sample of 16 rows each; they decide how much is pruned, never the result. Equal scores go to the
-    smaller id, and a query with fewer than `k` candidates gets them all. If both sides hold integers, scores are exact
-    bigints, which stop at the ends of that type's range; otherwise they are doubles.
+    Pivots number the root of the rows, up to `max_pivots`, and come from a sample of 16 rows each. They decide how much
+    is pruned, never the result. Equal scores go to the smaller id, and a query with fewer than `k` candidates gets them
+    all. If both sides hold integers, scores are exact bigints, which stop at the ends of that type's range; otherwise
+    they are doubles.
+
+    A task meets `queries_per_group` queries with `rows_per_task` rows, by default 64 MB of each. Where nothing can be
+    pruned, the copies that are shuffled fall in proportion to these.
 
     Rows whose id or vector is null, or whose vector holds a null or non-finite component, take no part. Shorter and
     empty vectors count as filled up with zeros. Rows that share an id count once, with the smallest of their vectors.
@@ -111,7 +123,9 @@ def top_k_inner_product(
         wanted = k + exclude_own_id
         data_summary, witnesses = _summarize_data(data, cells, wanted)
         queries = _locate_queries(queries, cells, witnesses, wanted)
-        plan = _make_plan(queries, data_summary, cells, queries_per_group, rows_per_task)
+        fitting = math.ceil(_TASK_COMPONENTS / max(space.width, 64))
+        queries_per_group = queries_per_group or fitting
+        plan = _make_plan(queries, data_summary, cells, queries_per_group, rows_per_task or fitting)
 
         def solve(task: pa.Table) -> pa.Table:
             return _solve(task, plan, wanted, np.int64 if integers else np.float64)
@@ -148,11 +162,21 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
 
 
+def _blocks(values: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(values, len(values) // _BLOCK + 1)
+
+
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest pivot and its distance from it."""
+    cell = np.concatenate([_distances(block, pivots).argmin(axis=1) for block in _blocks(points)])
+    return cell, np.linalg.norm(points - pivots[cell], axis=1)
+
+
 def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Move the first `count` points of the sample towards the middle of their cells, which tightens the bounds."""
     pivots = sample[:count].copy()
     for _ in range(4):
-        nearest = _distances(sample, pivots).argmin(axis=1)
+        nearest, _ = _nearest(sample, pivots)
         for cell in np.unique(nearest):
             pivots[cell] = sample[nearest == cell].mean(axis=0)
     return pivots
@@ -183,7 +207,7 @@ def _locate_queries(queries: DataFrame, cells: _Cells, witnesses: np.ndarray, wa
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = cells.lift_queries(as_matrix(batch["vector"], cells.width))
-            bound = np.concatenate([bounds(part) for part in np.array_split(points, len(points) // _BLOCK + 1)])
+            bound = np.concatenate([bounds(part) for part in _blocks(points)])
             yield cells.located(batch, points).append_column("bound", pa.array(bound))
 
     schema = f"{queries.schema.toDDL()}, {_LOCATION}, bound double"
@@ -206,19 +230,24 @@ def _make_plan(
 
     count, bound, reach = (per_cell(of_queries, name) for name in ("count", "bound", "reach"))
     rows, radius = per_cell(of_data, "rows"), per_cell(of_data, "radius")
-    gaps = _distances(cells.pivots, cells.pivots)
+
+    def within_reach(own: np.ndarray) -> np.ndarray:
+        return np.any([(cells.gaps(some) - radius <= reach[some, None]).any(axis=0) for some in _blocks(own)], axis=0)
 
     # Each cell is followed by the nearest one left, so the cells of a group mostly need the same rows.
     start, waiting, cell, total = np.zeros_like(count), count > 0, 0, 0
     while waiting.any():
-        cell = np.where(waiting, gaps[cell], np.inf).argmin()
+        cell = np.where(waiting, cells.gaps([cell])[0], np.inf).argmin()
         start[cell], waiting[cell], total = total, False, total + count[cell]
     group_cells = [
         np.flatnonzero((start < first + queries_per_group) & (start + count > first))
         for first in range(0, total, queries_per_group)
     ]
-    reachable = np.array([rows[(gaps[own] - radius <= reach[own, None]).any(axis=0)].sum() for own in group_cells])
-    return _Plan(cells, gaps, bound, reach, start, count, group_cells, reachable // rows_per_task + 1)
+    reachable = np.array([rows[within_reach(own)].sum() for own in group_cells])
+    # Few groups are cut finer than memory demands, so that they still keep the cluster busy.
+    tasks_per_group = settings.shuffle_partitions(queries.sparkSession) // len(group_cells)
+    slices = np.maximum(reachable // rows_per_task, np.minimum(reachable // _ROWS_PER_PRODUCT, tasks_per_group)) + 1
+    return _Plan(cells, bound, reach, start, count, group_cells, slices)
 
 
 def _deal(queries: DataFrame, data: DataFrame, plan: _Plan, queries_per_group: int) -> DataFrame:
@@ -251,20 +280,30 @@ def _deal(queries: DataFrame, data: DataFrame, plan: _Plan, queries_per_group: i
 
 
 def _solve(task: pa.Table, plan: _Plan, wanted: int, dtype: type) -> pa.Table:
-    """The best rows of one slice for each query of its group. A block of queries skips the rows its cells rule out."""
-    queries, rows = task.filter(pc.field("is_query")), task.filter(~pc.field("is_query")).sort_by("id")
-    query_vectors, row_vectors = (as_matrix(side["vector"], plan.cells.width, dtype) for side in (queries, rows))
-    query_ids, query_cells = (queries[name].to_numpy() for name in ("id", "cell"))
+    """The best rows of one slice for each query of its group. Only the best so far are kept between parts of it."""
+    queries, rows = task.filter(pc.field("is_query")), task.filter(~pc.field("is_query"))
+    order = np.argsort(plan.start[queries["cell"].to_numpy()])
+    queries, best = queries.take(order), []
+    for first in range(0, max(len(rows), 1), _ROWS_PER_PRODUCT):
+        part = rows.slice(first, _ROWS_PER_PRODUCT).sort_by("id")
+        found = pa.concat_tables([*best, *_best_of_part(queries, part, plan, wanted, dtype)])
+        found = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("id", "ascending")])
+        query_ids = found["query_id"].to_numpy()
+        best = [found.filter(np.arange(len(found)) - np.searchsorted(query_ids, query_ids) < wanted)]
+    return best[0]
+
+
+def _best_of_part(queries: pa.Table, rows: pa.Table, plan: _Plan, wanted: int, dtype: type) -> Iterator[pa.Table]:
+    """Block by block of queries, each of which skips the rows that its cells rule out."""
+    vectors = as_matrix(rows["vector"], plan.cells.width, dtype)
     row_ids, home, to_home = (rows[name].to_numpy() for name in ("id", "cell", "distance"))
-    points = plan.cells.lift_rows(row_vectors)
-
-    found = []
-    for block in np.array_split(np.argsort(plan.start[query_cells]), len(queries) // _BLOCK + 1):
-        near = np.flatnonzero(plan.needed(points, home, to_home, np.unique(query_cells[block])))
-        scores = _inner_products(query_vectors[block], row_vectors[near])
+    points = plan.cells.lift_rows(vectors)
+    for first in range(0, max(len(queries), 1), _BLOCK):
+        block = queries.slice(first, _BLOCK)
+        near = np.flatnonzero(plan.needed(points, home, to_home, np.unique(block["cell"].to_numpy())))
+        scores = _inner_products(as_matrix(block["vector"], plan.cells.width, dtype), vectors[near])
         query, row = np.nonzero(_best(scores, wanted))
-        found.append({"query_id": query_ids[block[query]], "id": row_ids[near[row]], "score": scores[query, row]})
-    return pa.concat_tables(map(pa.table, found))
+        yield pa.table({"query_id": block["id"].take(query), "id": row_ids[near[row]], "score": scores[query, row]})
 
 
 def _inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -39,6 +39,13 @@ def test_many_groups_and_slices_give_what_brute_force_gives(spark, vectors):
     assert sorted(rows(found)) == brute_force(vectors, range(0, 900, 5), 4)
 
 
+def test_a_task_that_takes_its_rows_in_parts_gives_what_brute_force_gives(spark, monkeypatch):
+    monkeypatch.setattr(knn_join, "_ROWS_PER_PRODUCT", 16)
+    vectors = with_a_hot_vector(900)
+    data = table(spark, INTEGERS, enumerate(vectors.tolist()))
+    assert sorted(rows(top_k_inner_product(data, data, k=4))) == brute_force(vectors, range(900), 4)
+
+
 def test_rows_go_only_to_the_groups_that_need_them(spark, monkeypatch):
     dealt, deal = [], knn_join._deal
     monkeypatch.setattr(knn_join, "_deal", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
