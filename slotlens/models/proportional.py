@@ -1,22 +1,33 @@
 """Multiplicative models of counts, in which every factor may have any number of values.
 
 An appointment's fitted chance of an outcome is a base share times one multiplier per factor. The multipliers live in a
-table. Each pass is one join and two aggregations that move all of them towards the point where every value has as many
-fitted outcomes as it had (generalized iterative scaling, with momentum). Only a count of misfits leaves the cluster.
+table. Each pass joins them to the cells and adds the fitted outcomes up by value, and then moves all of them towards
+the point where every value has as many as it really had. Only a few totals leave the cluster.
+
+At first every factor proposes to correct most of its error, and the last few proposals are blended so that their errors
+cancel as far as they can (Anderson, 1965). That usually takes a handful of passes. Should one of them raise the error,
+the fit goes on in the short steps of generalized iterative scaling, which do not overshoot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlens import settings
 from slotlens.operators.joins import Lookup
 
 LEVEL = "level"
 
+# The passes before the latest whose proposals and residuals are kept.
+_AGES = (1, 2, 3)
+# The share of its error that a factor proposes to correct.
+_PACE = 0.75
+
 
 class NotConvergedError(RuntimeError):
     """A fit used up its passes. No model is returned, as it would be a worse one than was asked for."""
@@ -54,18 +65,25 @@ def fit_multipliers(
     )
     for outcome, share in shares.items():
         start = {"multiplier": F.lit(1.0), "last_step": F.lit(1.0), "fitted": F.col("n") * share}
+        start |= {f"{name}_{age}": F.lit(1.0) for name in ("proposal", "residual") for age in _AGES}
         state = state.withColumns({f"{outcome}_{name}": column for name, column in start.items()})
 
-    members = cells.select(F.array(*map(level_of, factors)).alias("cell"), F.col("n").alias("cell_n"))
-    members = members.withColumn(LEVEL, F.explode("cell"))
-    misfits = sum(F.count_if(_is_misfit(outcome, tolerance, prior)) for outcome in shares)
-    next_state = _one_pass(members, shares, prior, len(factors), state.columns)
-    for done in range(tolerance.max_passes):
-        levels = Lookup(state, [LEVEL], as_table=True, misfits=misfits)
+    members = cells.select("n", *(level_of(name).alias(name) for name in factors))
+    metrics = _metrics(factors, shares, tolerance, prior)
+    best, products, short_steps = None, np.zeros((0, 0)), 0
+    for _ in range(tolerance.max_passes):
+        levels = Lookup(state, [LEVEL], as_table=True, **metrics)
         if not levels.metrics["misfits"]:
             return levels
-        # A slow fit gathers momentum.
-        state = next_state(levels, min(0.9, max(0.3, round(done / (done + 25), 1))))
+        if not short_steps and (best is None or levels.metrics["product_0"] < best.metrics["product_0"]):
+            best, products = levels, np.pad(products[: len(_AGES), : len(_AGES)], (1, 0))
+            products[0] = products[:, 0] = [levels.metrics[f"product_{age}"] for age in range(len(products))]
+            moves = [_blended_move(outcome, levels, products, prior, len(factors)) for outcome in shares]
+        else:
+            levels = levels if short_steps else best
+            moves = [_short_move(outcome, short_steps, prior, len(factors)) for outcome in shares]
+            short_steps += 1
+        state = _refit(members, levels, {name: column for move in moves for name, column in move.items()}, shares)
     raise NotConvergedError(f"{levels.metrics['misfits']} multipliers did not settle in {tolerance.max_passes} passes")
 
 
@@ -73,32 +91,70 @@ def _actual_and_fitted(outcome: str, prior: float) -> tuple[Column, Column]:
     return F.col(f"{outcome}_n") + prior, F.col(f"{outcome}_fitted") + prior * F.col(f"{outcome}_multiplier")
 
 
-def _is_misfit(outcome: str, tolerance: Tolerance, prior: float) -> Column:
-    actual, fitted = _actual_and_fitted(outcome, prior)
-    return F.abs(fitted - actual) > F.greatest(tolerance.relative * actual, F.lit(tolerance.absolute))
+def _metrics(
+    factors: Sequence[str], shares: Mapping[str, float], tolerance: Tolerance, prior: float
+) -> dict[str, Column]:
+    """The `misfits`, the `product` of the residuals with those of each age, each outcome's overall `ratio`, and the
+    number of each factor's `values`.
+    """
+    metrics = dict.fromkeys(["misfits", *(f"product_{age}" for age in (0, *_AGES))], 0)
+    for outcome in shares:
+        actual, fitted = _actual_and_fitted(outcome, prior)
+        allowed = F.greatest(tolerance.relative * actual, F.lit(tolerance.absolute))
+        metrics["misfits"] += F.count_if(F.abs(fitted - actual) > allowed)
+        residuals = _residuals(outcome, prior)
+        for age, residual in enumerate(residuals):
+            metrics[f"product_{age}"] += F.sum(residuals[0] * residual)
+        metrics[f"{outcome}_ratio"] = F.try_divide(F.sum(actual), F.sum(fitted))
+    return metrics | {f"{name}_values": F.count_if(F.col("dimension") == name) for name in factors}
 
 
-def _one_pass(
-    members: DataFrame, shares: Mapping[str, float], prior: float, factors: int, columns: Sequence[str]
-) -> Callable[[Lookup, float], DataFrame]:
-    """The step that moves every multiplier, repeating a `momentum` share of its last move, and adds up the new fits."""
-    # All factors move at once, so at worst they all correct the same error. This stays just short of overshooting.
-    pace = 1.85 * (1 + F.col("momentum")) / factors
-    moves, fitted = {}, {}
-    for outcome, share in shares.items():
-        ratio = F.coalesce(F.try_divide(*_actual_and_fitted(outcome, prior)), F.lit(1.0))
-        step = ratio**pace * F.col(f"{outcome}_last_step") ** F.col("momentum")
-        moves |= {f"{outcome}_last_step": step, f"{outcome}_multiplier": F.col(f"{outcome}_multiplier") * step}
-        fitted[f"{outcome}_fitted"] = F.col("cell_n") * share * F.product(f"{outcome}_multiplier")
-    per_cell = [column.alias(name) for name, column in fitted.items()]
-    per_level = [(F.sum if name in fitted else F.max)(name).alias(name) for name in columns if name != LEVEL]
-
-    def next_state(levels: Lookup, momentum: float) -> DataFrame:
-        def moved(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("momentum", F.lit(momentum)).withColumns(moves).drop("momentum", *fitted)
-
-        cells = moved(levels.join(members)).groupBy("cell", "cell_n").agg(*per_cell)
-        contributions = cells.select(F.explode("cell").alias(LEVEL), *fitted)
-        return moved(levels.table).unionByName(contributions, allowMissingColumns=True).groupBy(LEVEL).agg(*per_level)
-
-    return next_state
+def _ratio(outcome: str, prior: float) -> Column:
+    return F.coalesce(F.try_divide(*_actual_and_fitted(outcome, prior)), F.lit(1.0))
+
+
+def _residuals(outcome: str, prior: float) -> list[Column]:
+    """The latest one and then those of `_AGES`, in standard errors."""
+    actual, fitted = _actual_and_fitted(outcome, prior)
+    return [(actual - fitted) / F.sqrt(actual + 1), *(F.col(f"{outcome}_residual_{age}") for age in _AGES)]
+
+
+def _blended_move(outcome: str, levels: Lookup, products: np.ndarray, prior: float, factors: int) -> dict[str, Column]:
+    """The weighted geometric mean of the last proposals. `products` are those of their residuals with each other."""
+    # Every factor sees the error of the grand total, so they share that part between them.
+    shared = (levels.metrics[f"{outcome}_ratio"] or 1.0) ** (1 / factors - _PACE)
+    latest = F.col(f"{outcome}_multiplier") * _ratio(outcome, prior) ** _PACE * shared
+    proposals = [latest, *(F.col(f"{outcome}_proposal_{age}") for age in _AGES)]
+    weights = np.linalg.solve(products + 1e-6 * np.diag(products.diagonal()), np.ones(len(products)))
+    logs = (weight * F.log(proposal) for weight, proposal in zip((weights / weights.sum()).tolist(), proposals))
+    return {
+        f"{outcome}_multiplier": F.coalesce(F.exp(sum(logs)), F.lit(0.0)),
+        **{f"{outcome}_proposal_{age}": proposal for age, proposal in zip(_AGES, proposals)},
+        **{f"{outcome}_residual_{age}": residual for age, residual in zip(_AGES, _residuals(outcome, prior))},
+    }
+
+
+def _short_move(outcome: str, taken: int, prior: float, factors: int) -> dict[str, Column]:
+    """At worst all factors correct the same error, and this stays just short of overshooting. It gathers momentum."""
+    momentum = min(0.9, max(0.3, round(taken / (taken + 25), 1)))
+    step = _ratio(outcome, prior) ** (1.85 * (1 + momentum) / factors) * F.col(f"{outcome}_last_step") ** momentum
+    return {f"{outcome}_last_step": step, f"{outcome}_multiplier": F.col(f"{outcome}_multiplier") * step}
+
+
+def _refit(members: DataFrame, levels: Lookup, moves: dict[str, Column], shares: Mapping[str, float]) -> DataFrame:
+    """The levels after their `moves`, with the outcomes that are then fitted to them. `members` are the cells."""
+    moved, multipliers = levels.table.withColumns(moves), [f"{outcome}_multiplier" for outcome in shares]
+    fitted = {f"{outcome}_fitted": F.col("n") * share for outcome, share in shares.items()}
+    factors, cells = members.columns[1:], members.withColumns(fitted)
+    scaled = [(F.col(name) * F.col(multiplier)).alias(name) for name, multiplier in zip(fitted, multipliers)]
+    most_rows = settings.broadcast_limit(members.sparkSession) * levels.metrics["rows"] / levels.metrics["bytes"]
+    for factor in factors:
+        # One broadcast serves all factors if it can. Only a factor with too many values has the cells shuffled.
+        own = moved if levels.is_small else moved.where(F.col("dimension") == factor)
+        own = own.select(F.col(LEVEL).alias(factor), *multipliers)
+        own = F.broadcast(own) if levels.metrics[f"{factor}_values"] <= most_rows else own.hint("merge")
+        cells = cells.join(own, factor).select(*factors, *scaled)
+
+    contributions = cells.select(F.explode(F.array(*factors)).alias(LEVEL), *fitted)
+    per_level = [(F.sum if name in fitted else F.max)(name).alias(name) for name in moved.columns if name != LEVEL]
+    return moved.drop(*fitted).unionByName(contributions, allowMissingColumns=True).groupBy(LEVEL).agg(*per_level)

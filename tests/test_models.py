@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotlens.jobs import scoring
-from slotlens.models import logistic, monotone, multipliers, peers, rules
+from slotlens.models import logistic, monotone, multipliers, peers, proportional, rules
 from slotlens.models.outcomes import OutcomeModel, training_examples
 from slotlens.models.proportional import NotConvergedError, Tolerance
 from slotlens.operators.statistics import FACTORS
@@ -108,7 +108,14 @@ def test_fits_that_run_out_of_passes_fail(spark, small_data):
         peers.peer_groups(source, max_passes=1)
 
 
-def test_multipliers_recover_planted_effects(spark):
+def test_blended_proposals_settle_in_a_few_passes(spark, medium_data):
+    found = multipliers.separate_risk_factors(read_appointments(spark, medium_data), Tolerance(max_passes=9))
+    assert_reproduces_margins(found.toPandas(), read_rows(medium_data))
+
+
+@pytest.mark.parametrize("pace", [proportional._PACE, 5], ids=["blended", "in short steps after overshooting"])
+def test_multipliers_recover_planted_effects(spark, monkeypatch, pace):
+    monkeypatch.setattr(proportional, "_PACE", pace)
     cells = [("A", "x", 10, 100), ("A", "y", 60, 200), ("B", "x", 40, 200), ("B", "y", 60, 100), ("B", "z", 0, 5)]
     source = appointments(spark, *(group(k, n, center=center, kind=kind) for center, kind, k, n in cells))
     found = dict(rows(multipliers.separate_risk_factors(source), "value", "multiplier"))
