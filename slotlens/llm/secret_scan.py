@@ -40,8 +40,13 @@ _FOR_SHOW = "example|sample|dummy|fake|placeholder|mock|fixture"
 
 # Spelled out, because Java looks single characters up in a table but tries ranges one after the other.
 _RUN = f"[{string.ascii_letters}{string.digits}+/_-]"
-_IS_NAME = f"(?<=(?i:{_SECRET_NAMES}))"
-_ASSIGNS = r"""["'\]]*+[ \t]*+[=:]++>?+[ \t]*+"""
+_VARIANT = "(?:[_-]?(?:base|dev|live|new|old|prod|value|[0-9]))?"
+_IS_NAME = f"(?<=(?i:(?:{_SECRET_NAMES}){_VARIANT}))"
+_ASSIGNS = r"""["'\]\\]*+(?:: ?(?i:str|string) | value)?[ \t]*+[=:]++>?+[ \t]*+"""
+# An assignment, or a call that is handed a quoted value.
+_BINDS = rf"""(?:{_ASSIGNS}|(?:["'],|\()[ \t]*+(?=["']))"""
+_SPOKEN = r"(?i:password(?: is)?+|identified by)[ \t]++"
+_OPENING = r"""(?:[bru\\]?["'`]++)?+"""
 _TAG_END = r"(?:\s[^<>]*+)?>\s*+"
 _SCHEME = r"(?:(?i:basic|bearer|token)[ \t]++)?+"
 _URL_USER = r"://[^\s:/@]*+:"
@@ -53,17 +58,22 @@ _KEY_BLOCK = (
     rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
     r"|(?:(?:\s|\\[rn])++(?:[A-Z][\w-]*+: [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))*+)"
 )
-_QUOTED = "|".join(rf"{quote}{_SCHEME}(?!-----)(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`")
-_VALUE = rf"""(?:{_QUOTED}|["'`]*+{_SCHEME}(?!-----)[^\s"'`,;<>]{{4,}}+)"""
+_QUOTED = [
+    *(rf"[bru]?{quote}{_SCHEME}(?!-----)(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'`"),
+    rf'\\"{_SCHEME}(?!-----)[^"\\\n]++(?=\\")',
+]
+_VALUE = rf"""(?:{"|".join(_QUOTED)}|{_OPENING}{_SCHEME}(?!-----)[^\s"'`,;<>]{{4,}}+)"""
 _OF_RUN = [
     rf"(?=-){_RUN}++{_IS_NAME}[ \t]++(?![-=:]){_VALUE}",
     rf"(?<=<){_RUN}++{_IS_NAME}{_TAG_END}(?!-----)[^<\s]++(?:\s++[^<\s]++)*+(?=\s*+</)",
-    rf"{_RUN}++(?={_ASSIGNS}){_IS_NAME}{_ASSIGNS}{_VALUE}",
+    rf"""{_RUN}++(?={_BINDS}){_IS_NAME}{_BINDS}(?!"[^"\s]*+" value=){_VALUE}""",
+    rf"""{_SPOKEN}(?=["']|[^\s\d]*+\d|\S[^\sA-Z]*+[A-Z]){_VALUE}""",
     rf"""{_RUN}{{16,}}+(?<!-----BEGIN)(?:\.{_RUN}{{10,}}+)*+(?:={{1,2}}+(?!["']?[\w+/$]))?""",
 ]
 _CANDIDATE = rf"(?<!{_RUN})(?:{'|'.join(_OF_RUN)})|{_KEY_BLOCK}|{_URL_USER}[^\s/@]++(?=@)"
 # The part of a match that only leads up to the value.
-_LEAD = rf"""^(?:{_URL_USER}|{_RUN}++{_IS_NAME}(?:{_ASSIGNS}|{_TAG_END}|[ \t]++)["'`]*+{_SCHEME}(?=(?s:.)))?"""
+_NAMING = rf"{_RUN}++{_IS_NAME}(?:{_BINDS}|{_TAG_END}|(?: is(?= ))?[ \t]++)"
+_LEAD = rf"^(?:{_URL_USER}|(?:{_NAMING}|{_SPOKEN}){_OPENING}{_SCHEME}(?=(?s:.)))?"
 # What would only push a lead's telling part out of the context: alignment, a user's name, a tag's attributes.
 _FILLING = r"""(?<=\s)\s++|(?<=^://)[^:]++|\s[^<>]*+(?<=["'])(?=>)"""
 _CONTEXT_CHARS = 48
@@ -149,9 +159,9 @@ def scan_secrets(
     """A struct of the whole text's `n_candidates`, its `secrets`, and the `redacted` text with those replaced.
 
     Candidates are private key blocks, runs of 16 or more letters, digits and `+/_-`, passwords in URLs, and the values
-    of assignments, command-line options and XML elements with names like `password`. A quoted value runs to its closing
-    quote. A secret is a candidate that at least `min_votes` of the trees accept, so a tie redacts. It is reported by
-    its `start` (characters before it), `length` and `votes`, never by its value.
+    that assignments, calls, options, XML elements and sentences give to names like `password`. A quoted value runs to
+    its closing quote. A secret is a candidate that at least `min_votes` of the trees accept, so a tie redacts. It is
+    reported by its `start` (characters before it), `length` and `votes`, never by its value.
 
     Give a `path` only if it is that of a file: the forest may learn to spare values in folders of examples.
 
@@ -228,9 +238,10 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
     ]
     of_words = [1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length, F.lower(value).rlike(_FOR_SHOW)]
     of_path = [path.rlike(r"env|conf|secret|credential|settings"), path.rlike(rf"{_FOR_SHOW}|[.-]lock\b|\.sum$")]
+    leads_up = rf"{_VARIANT}(?:_id|\W+(?:is|basic|value|str|string|[bru])|{_TAG_END})*\W*$|(?:{_URL_USER}|{_SPOKEN}.?)$"
     of_neighbours = [
-        before.rlike(rf"(?:{_SECRET_NAMES})(?:_id| is|\W+basic|{_TAG_END})?\W*$|{_URL_USER}$"),
-        before.rlike(rf"(?:{_PASSWORD_NAMES}|secret|basic)(?:{_TAG_END})?\W*$|{_URL_USER}$"),
+        before.rlike(rf"(?:{_SECRET_NAMES}){leads_up}"),
+        before.rlike(rf"(?:{_PASSWORD_NAMES}|secret|basic){leads_up}"),
         before.rlike(rf"""(?:["'`]|[\w"]>|{_URL_USER})$"""),
         before.rlike(_SECRET_NAMES),
         before.rlike(rf"(?<![a-z])(?:{_HARMLESS_NAMES})(?:[ _]?key)?\W*$"),

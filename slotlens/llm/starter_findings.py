@@ -34,6 +34,7 @@ _SECRET_LEADS = tuple(
 _QUOTING_LEADS = ('password = "', '"password": "', "'passwd' => '", "secret: '", '--passphrase "', "<password>")
 _PASSWORD_LEADS = ("password=", "DB_PASSWD=", "pwd: ", "secret: ", "postgres://app:", "--password ", "SMTP_PASS=")
 _HARMLESS_LEADS = ("commit ", "sha256:", 'checksum = "', "request_id=", "ETag: ", "md5 ", "base64,", "public_key: ")
+_LOOSE_LEADS = ("the password is ", "password ", "'db_password', '", 'setPassword("', "IDENTIFIED BY '")
 # After these, a plain word is a variable, the name of an entry or just prose.
 _NAMING_LEADS = ("password=", "Password: ", "secret: ", "token = ", "--password ", 'key = "', '"key": "', "<key>")
 _NEUTRAL_LEADS = ("", "", "", '"', "(", "value = ")
@@ -111,14 +112,14 @@ def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
     cases = [
         (issued, _NEUTRAL_LEADS * 2 + _SECRET_LEADS + ("access_key_id = ",), _PATHS * 2 + _SHOW_PATHS, True),
         (random_code, _SECRET_LEADS, _PATHS, True),
-        (password, _PASSWORD_LEADS, _PATHS, True),
+        (password, _PASSWORD_LEADS + _LOOSE_LEADS, _PATHS, True),
         (quoted_password, _QUOTING_LEADS, _PATHS, True),
         (login, ("Authorization: Basic ", '"authorization": "Basic ', "auth = "), _PATHS, True),
         (F.rtrim(sentence), _QUOTING_LEADS + ('key = "', "<key>", '"token": "'), _PATHS, False),
-        (dice.run(_SYLLABLES, 1, 3), _NAMING_LEADS, _PATHS + _SHOW_PATHS, False),
+        (dice.run(_SYLLABLES, 1, 3), _NAMING_LEADS + _LOOSE_LEADS, _PATHS + _SHOW_PATHS, False),
         (random_code, _HARMLESS_LEADS + _NEUTRAL_LEADS, _PATHS + ("package-lock.json",), False),
         (dice.either(random_code, password, F.concat(issued, F.lit("EXAMPLE"))), _SECRET_LEADS, _SHOW_PATHS, False),
-        (placeholder, _SECRET_LEADS + _PASSWORD_LEADS + _QUOTING_LEADS, _PATHS + _SHOW_PATHS, False),
+        (placeholder, _SECRET_LEADS + _PASSWORD_LEADS + _QUOTING_LEADS + _LOOSE_LEADS, _PATHS + _SHOW_PATHS, False),
         (dice.either(name, number, F.concat(issued, F.lit("EXAMPLE"))), _NEUTRAL_LEADS, _PATHS, False),
         (word, _NEUTRAL_LEADS, _PATHS, False),
     ]

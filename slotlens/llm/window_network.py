@@ -33,20 +33,23 @@ class NetworkShape:
         return np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
 
     def layers(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views into all weights: embeddings, then weights and bias of the hidden, the class and the member layer."""
+        """Views into all weights: embeddings, the hidden layer and its bias, the class and the member layer.
+
+        The hidden state ends in a constant 1, so the last weight of an output is its bias.
+        """
         ends = np.cumsum([math.prod(shape) for shape in self._layer_shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self._layer_shapes)]
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights with which the network predicts each symbol by its share of `counts`, whatever the context."""
         flat = np.zeros(sum(math.prod(shape) for shape in self._layer_shapes), np.float32)
-        embeddings, hidden, _, _, class_bias, _, member_bias = self.layers(flat)
+        embeddings, hidden, _, classes, members = self.layers(flat)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         hidden[:] = random.normal(0, hidden.shape[1] ** -0.5, hidden.shape)
-        smoothed = counts.reshape(member_bias.shape) + 0.5
-        class_bias[:] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-        member_bias[:] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        smoothed = counts.reshape(self.classes, self.members) + 0.5
+        classes[..., -1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
+        members[..., -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return flat
 
     @property
@@ -55,10 +58,8 @@ class NetworkShape:
             (self.symbols + 1, self.embedding),
             (self.hidden, 2 * self.reach * self.embedding),
             (self.hidden, 1),
-            (self.classes, self.hidden),
-            (self.classes, 1),
-            (self.classes, self.members, self.hidden),
-            (self.classes, self.members, 1),
+            (self.classes, self.hidden + 1),
+            (self.classes, self.members, self.hidden + 1),
         ]
 
 
@@ -78,10 +79,12 @@ class WindowNetwork:
     def log_probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         order, runs, targets = self._by_class(stream[places])
         _, _, state, outputs = self._forward(stream, places[order], runs)
-        each = np.arange(len(places))
+        logs = self._log_within_symbol(stream[places[order]], state)
+        for logits, target in zip(outputs, targets):
+            logits -= logits.max(axis=0)
+            logs = logs + logits.take(_cells(target)) - np.log(np.exp(logits, out=logits).sum(axis=0))
         result = np.empty(len(places))
-        result[order] = sum(np.log(chances[target, each] + 1e-30) for chances, target in zip(outputs, targets))
-        result[order] += self._log_within_symbol(stream[places[order]], state)
+        result[order] = logs
         return result
 
     def learn(self, stream: np.ndarray, places: np.ndarray, rate: float) -> None:
@@ -95,30 +98,34 @@ class WindowNetwork:
 
     def gradient(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         order, runs, targets = self._by_class(stream[places])
-        context, inputs, state, (by_class, by_member) = self._forward(stream, places[order], runs)
-        for errors, target in zip((by_class, by_member), targets):
-            errors[target, np.arange(len(places))] -= 1
+        context, inputs, state, outputs = self._forward(stream, places[order], runs)
+        by_class, by_member = map(_errors, outputs, targets)
 
-        _, hidden, _, classes, _, members, _ = self._layers
-        _, of_hidden, of_hidden_bias, of_classes, of_class_bias, of_members, of_member_bias = self._slopes
+        _, hidden, _, classes, members = self._layers
+        _, of_hidden, of_hidden_bias, of_classes, of_members = self._slopes
         self._gradient[:] = 0
-        of_classes[:], of_class_bias[:, 0] = by_class @ state.T, by_class.sum(axis=1)
-        by_state = classes.T @ by_class + self._back_within_symbol(stream[places[order]], state)
+        of_classes[:], by_state = by_class @ state.T, np.empty_like(state[:-1])
         for number, run in runs:
-            errors = by_member[:, run]
-            of_members[number], of_member_bias[number, :, 0] = errors @ state[:, run].T, errors.sum(axis=1)
-            by_state[:, run] += members[number].T @ errors
-        by_state *= state > 0
+            of_members[number] = by_member[:, run] @ state[:, run].T
+            np.matmul(members[number, :, :-1].T, by_member[:, run], out=by_state[:, run])
+        by_state += classes[:, :-1].T @ by_class
+        by_state += self._back_within_symbol(stream[places[order]], state)
+        by_state *= state[:-1] > 0
         of_hidden[:], of_hidden_bias[:, 0] = by_state @ inputs, by_state.sum(axis=1)
-        by_input = (hidden.T @ by_state).reshape(len(self._window), self.shape.embedding, -1)
-        self._back_to_embeddings(context.T.ravel(), np.hstack(by_input))
+        by_component = hidden.T.reshape(len(self._window), self.shape.embedding, -1).swapaxes(0, 1)
+        by_input = by_component.reshape(-1, self.shape.hidden) @ by_state
+        self._back_to_embeddings(context.T.ravel(), by_input.reshape(self.shape.embedding, -1))
         return self._gradient / len(places)
 
     def read(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of `context`, a row of embedded inputs and a column of hidden state."""
         _, hidden, hidden_bias, *_ = self._layers
-        inputs = self._embed(context).reshape(len(context), -1)
-        return inputs, np.maximum(hidden @ inputs.T + hidden_bias, 0)
+        inputs = self._embed(np.ascontiguousarray(context, np.intp)).reshape(len(context), -1)
+        state = np.ones((self.shape.hidden + 1, len(context)), inputs.dtype)
+        np.matmul(hidden, inputs.T, out=state[:-1])
+        state[:-1] += hidden_bias
+        state *= state > 0
+        return inputs, state
 
     def _embed(self, context: np.ndarray) -> np.ndarray:
         return self._layers[0].take(context, axis=0)
@@ -144,15 +151,24 @@ class WindowNetwork:
 
     def _forward(self, stream: np.ndarray, places: np.ndarray, runs: list[tuple[int, slice]]) -> tuple:
         """Activations have one column per example, so that the sums of a softmax run along whole rows."""
-        *_, classes, class_bias, members, member_bias = self._layers
+        *_, classes, members = self._layers
         context = stream.take(places + self._window[:, None]).astype(np.intp).T
         inputs, state = self.read(context)
-        of_members = np.hstack([members[number] @ state[:, run] + member_bias[number] for number, run in runs])
-        return context, inputs, state, (_softmax(classes @ state + class_bias), _softmax(of_members))
+        of_members = np.empty((self.shape.members, len(places)), state.dtype)
+        for number, run in runs:
+            np.matmul(members[number], state[:, run], out=of_members[:, run])
+        return context, inputs, state, (classes @ state, of_members)
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each example's target lies among the flattened logits."""
+    return targets.astype(np.intp) * len(targets) + np.arange(len(targets))
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
+def _errors(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Turn `logits`, in place, into the gradient of the cross-entropy by them."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
     logits *= 1 / logits.sum(axis=0)
+    logits.reshape(-1)[_cells(targets)] -= 1
     return logits

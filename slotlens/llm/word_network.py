@@ -12,7 +12,8 @@ from slotlens.llm.window_network import NetworkShape, WindowNetwork
 
 # Adagrad's steps shrink as a row is used, so they start larger than Adam's.
 _EMBEDDING_PACE, _FORK_PACE = 10, 3
-EXAMPLES_PER_STEP = 4096
+# Not a power of two, with which the rows of a matrix would all compete for the same lines of the processor's cache.
+EXAMPLES_PER_STEP = 4000
 
 
 def minibatches(examples: np.ndarray, seed: int | None = None, size: int = EXAMPLES_PER_STEP) -> list[np.ndarray]:
@@ -153,12 +154,12 @@ class _Rows:
         # One mention of each row survives the assignment, which finds the distinct rows without sorting.
         each = np.arange(len(rows), dtype=np.int32)
         self._mention[rows] = each
-        self.used = rows[self._mention.take(rows) == each]
+        self.used = rows.take(np.flatnonzero(self._mention.take(rows) == each))
         self._mention[self.used] = each[: len(self.used)]
         self.slopes = _sum_columns(errors, self._mention.take(rows).astype(np.intp), len(self.used))
 
     def descend(self, rate: float) -> None:
-        energy = self._energy.take(self.used) + np.square(self.slopes).mean(axis=0)
+        energy = self._energy.take(self.used) + np.einsum("ij,ij->j", self.slopes, self.slopes) / len(self.slopes)
         self._energy[self.used] = energy
         moved = self.values.take(self.used, axis=0)
         moved -= (self.slopes * (self._pace * rate / np.sqrt(energy))).T
@@ -200,7 +201,7 @@ class Forks(_Rows):
         return forks, errors
 
     def _visit(self, paths: Paths, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        inputs = paths.spread(np.vstack([state, np.ones_like(state[:1])]))
+        inputs = paths.spread(state)
         forks = np.ascontiguousarray(self.values.take(paths.rows, axis=0).T)
         return inputs, forks, np.einsum("ij,ij->j", inputs, forks)
 

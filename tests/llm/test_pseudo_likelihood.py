@@ -104,17 +104,16 @@ def test_tokens_are_predicted_from_both_sides(spark, model):
 def plain_log_chance(predictor, numbers: list[int], place: int) -> float:
     """One token's chance, worked out from the weights without any of the network's code."""
     shape, tree, (shared, embeddings, forks) = predictor.shape, predictor.tree, predictor.weights
-    symbols, hidden, hidden_bias, classes, class_bias, members, member_bias = shape.layers(shared)
+    symbols, hidden, hidden_bias, classes, members = shape.layers(shared)
     around = [numbers[place + step] if 0 <= place + step < len(numbers) else -1 for step in (-2, -1, 1, 2)]
     inputs = np.concatenate([symbols[tree.symbol[number]] + embeddings[number] for number in around])
-    state = np.maximum(hidden @ inputs + hidden_bias[:, 0], 0)
+    state = np.append(np.maximum(hidden @ inputs + hidden_bias[:, 0], 0), 1)
     symbol, node = int(tree.symbol[numbers[place]]), int(tree.leaf[numbers[place]])
     own, member = divmod(symbol, shape.members)
-    of_class = np.exp(classes @ state + class_bias[:, 0])
-    of_member = np.exp(members[own] @ state + member_bias[own, :, 0])
+    of_class, of_member = np.exp(classes @ state), np.exp(members[own] @ state)
     chance = of_class[own] / of_class.sum() * of_member[member] / of_member.sum()
     while node > 1:
-        right = 1 / (1 + np.exp(-forks[tree.edges[symbol] + node // 2] @ np.append(state, 1)))
+        right = 1 / (1 + np.exp(-forks[tree.edges[symbol] + node // 2] @ state))
         chance, node = chance * (right if node % 2 else 1 - right), node // 2
     return np.log(chance)
 

@@ -40,8 +40,17 @@ SECRETS = [
     ("config['api_token'] = '{}'", HEX),
     ("redis://" + "u" * 15 + ".name" * 30 + ":{}@cache", "Zk8!pq2Lw"),
     ("use {}", ".".join(["eyJ" + "hbGciOiJSU0EtT0FFUCJ9", *["OKOawDo13gRp2ojaHV7L"] * 7])),
+    ("define('DB_PASSWORD', '{}');", "1p4UzOVaOU"),
+    ('conn.setPassword("{}");', "Zq7XdJT!T7Xz"),
+    ("my password is {} now", "L33l6qu1Y!"),
+    ('password: str = b"{}"', "ulp8FHiLbE"),
+    ('<add key="DbPassword" value="{}"/>', "saQWY7stX9"),
+    ("CREATE USER a IDENTIFIED BY '{}';", "to#DPV6yJA3i"),
+    ("SECRET_KEY_BASE={}", HEX),
+    (r'\"password\":\"{}\"', "CBMXgq6KSpbTA"),
 ]
 LOOKALIKES = [
+    'fields = ["password", "username"]',
     '"password": "Please enter your password"',
     "<key>CFBundleDisplayName</key>",
     "connect(user=user, password=password)",
