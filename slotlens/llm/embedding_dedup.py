@@ -246,7 +246,8 @@ def _close_within_leaves(items: DataFrame, trees: list[_Tree], width: int, thres
         return _as_groups(found)
 
     sizes = items.mapInArrow(count_branches, "branch long, count long").groupBy("branch").agg(F.sum("count").alias("n"))
-    room = min(most << len(trees[0].cuts) - trees[0].trunk_levels, max(2 * _BRANCH_BYTES // width, most))
+    leaves_per_branch = 2 ** (len(trees[0].cuts) - trees[0].trunk_levels)
+    room = min(most * leaves_per_branch, max(2 * _BRANCH_BYTES // width, most))
     heavy = Lookup(sizes.where(F.col("n") > room), ["branch"])
     routed, groups = items.mapInArrow(to_branches, "item long, code binary, branch long"), "group long, item long"
     close = heavy.join(routed, "left_anti").groupBy("branch").applyInArrow(compare_branch, groups)
