@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlens.scratch import materialize
+
 # Common words of prose, code and placeholders. A candidate that they cover is unlikely to be a secret.
 DICTIONARY = tuple(
     """
@@ -40,12 +42,14 @@ _FOR_SHOW = "example|sample|dummy|fake|placeholder|mock|fixture"
 
 # Spelled out, because Java looks single characters up in a table but tries ranges one after the other.
 _RUN = f"[{string.ascii_letters}{string.digits}+/_-]"
+# What may follow a name, as in SECRET_KEY_BASE.
 _VARIANT = "(?:[_-]?(?:base|dev|live|new|old|prod|value|[0-9]))?"
 _IS_NAME = f"(?<=(?i:(?:{_SECRET_NAMES}){_VARIANT}))"
 _ASSIGNS = r"""["'\]\\]*+(?:: ?(?i:str|string) | value)?[ \t]*+[=:]++>?+[ \t]*+"""
 # An assignment, or a call that is handed a quoted value.
 _BINDS = rf"""(?:{_ASSIGNS}|(?:["'],|\()[ \t]*+(?=["']))"""
 _SPOKEN = r"(?i:password(?: is)?+|identified by)[ \t]++"
+# An opening quote, possibly escaped or with the prefix of a string literal.
 _OPENING = r"""(?:[bru\\]?["'`]++)?+"""
 _TAG_END = r"(?:\s[^<>]*+)?>\s*+"
 _SCHEME = r"(?:(?i:basic|bearer|token)[ \t]++)?+"
@@ -63,6 +67,7 @@ _QUOTED = [
     rf'\\"{_SCHEME}(?!-----)[^"\\\n]++(?=\\")',
 ]
 _VALUE = rf"""(?:{"|".join(_QUOTED)}|{_OPENING}{_SCHEME}(?!-----)[^\s"'`,;<>]{{4,}}+)"""
+# What can start where a run does: an option, an XML element, an assignment or call, a sentence, or a bare long run.
 _OF_RUN = [
     rf"(?=-){_RUN}++{_IS_NAME}[ \t]++(?![-=:]){_VALUE}",
     rf"(?<=<){_RUN}++{_IS_NAME}{_TAG_END}(?!-----)[^<\s]++(?:\s++[^<\s]++)*+(?=\s*+</)",
@@ -126,27 +131,19 @@ def fit_secret_forest(
     without a value or verdict is ignored; other nulls count as empty. If all verdicts agree, the forest always gives
     that one, and without any it removes nothing.
     """
-    parts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
-    order = F.xxhash64(F.lit(seed), *parts), "is_secret"
-    # The bootstrap is drawn per partition, so the sample is put in one to get the same forest on any cluster.
-    sample = (
-        findings.where((F.length("value") > 0) & F.col("is_secret").isNotNull())
-        .orderBy(*order)
-        .limit(max_findings)
-        .repartition(1)
-        .sortWithinPartitions(*order)
-        .select(array_to_vector(_features(*parts, dictionary)), F.col("is_secret").cast("double"))
-        .toDF("features", "label")
-        .cache()
-    )
-    try:
-        lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return SecretForest([(0, 0.0, 0, 0, 1.0 if lowest is None else lowest)], [0], 0, dictionary)
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
-        return SecretForest.of(learner.fit(sample), dictionary)
-    finally:
-        sample.unpersist()
+    names = "value", "before", "after", "path"
+    usable = findings.select(*names, "is_secret").fillna("").where((F.col("value") != "") & F.isnotnull("is_secret"))
+    order = F.xxhash64(F.lit(seed), *names), "is_secret"
+    features = array_to_vector(_features(*map(F.col, names), dictionary)).alias("features")
+    picked = usable.orderBy(*order).limit(max_findings).select(features, F.expr("double(is_secret) AS label"))
+    # Stored, so that none of the learner's many jobs has to plan and ship those long expressions again. The bootstrap
+    # is drawn per partition, so the sample is put in one to get the same forest on any cluster.
+    sample = materialize(picked, as_table=True).coalesce(1)
+    lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return SecretForest([(0, 0.0, 0, 0, 1.0 if lowest is None else lowest)], [0], 0, dictionary)
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
+    return SecretForest.of(learner.fit(sample), dictionary)
 
 
 def scan_secrets(

@@ -10,20 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlens.llm.secret_scan import DICTIONARY
+from slotlens.scratch import materialize
 
 _HEX = string.digits + "abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _BASE64 = _ALPHANUMERIC + "+/"
 # Onsets, vowels and codas, from which long words of no particular language are put together.
-_SYLLABLES = [
-    "".join(parts)
-    for parts in itertools.product(
-        ",b,ch,d,f,g,h,k,l,m,n,p,qu,r,s,sch,st,t,th,tr,v,w,z".split(","),
-        "a,e,e,i,o,u,ei,io,ou".split(","),
-        ",,,ch,l,n,nd,ng,nt,r,s,t".split(","),
-    )
-]
+_SYLLABLE_PARTS = (
+    ",b,ch,d,f,g,h,k,l,m,n,p,qu,r,s,sch,st,t,th,tr,v,w,z".split(","),
+    "a,e,e,i,o,u,ei,io,ou".split(","),
+    ",,,ch,l,n,nd,ng,nt,r,s,t".split(","),
+)
 _FILLERS = tuple("a again be enter forgot is must not of please short strong the to too wrong you".split()) * 5
 
 # What stands before a value: the name of a credential, the name of a harmless code, or nothing of note.
@@ -62,11 +60,17 @@ class _Dice:
         places = F.sequence(F.lit(1), self.between(shortest, longest))
         return F.array_join(F.transform(places, lambda place: self.one_of(options, place)), separator)
 
+    def syllables(self, fewest: int, most: int) -> Column:
+        def syllable(place: Column) -> Column:
+            return F.concat(*(self.one_of(options, place) for options in _SYLLABLE_PARTS))
+
+        return F.array_join(F.transform(F.sequence(F.lit(1), self.between(fewest, most)), syllable), "")
+
 
 def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
     """`count` findings for `fit_secret_forest`: credentials in common formats, and the things that resemble them."""
     dice = _Dice(seed)
-    hexadecimal, long_word = dice.run(_HEX, 16, 64), dice.run(_SYLLABLES, 4, 9)
+    hexadecimal, long_word = dice.run(_HEX, 16, 64), dice.syllables(4, 9)
     uuid = F.concat_ws("-", *(dice.run(_HEX, size, size) for size in (8, 4, 4, 4, 12)))
     random_code = dice.either(
         hexadecimal, F.upper(hexadecimal), dice.run(_ALPHANUMERIC, 16, 48), dice.run(_BASE64, 24, 88), uuid
@@ -82,17 +86,17 @@ def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
     password = dice.either(
         dice.run(_ALPHANUMERIC + "!#$%&*", 8, 24),
         F.concat(dice.run(_HEX, 10, 24), dice.run("!#$%&*.", 1, 3)),
-        F.concat(F.initcap(dice.run(_SYLLABLES, 2, 3)), dice.run(string.digits + "!", 1, 4)),
-        F.concat(dice.run(_SYLLABLES, 2, 3), dice.run(string.digits, 1, 4)),
+        F.concat(F.initcap(dice.syllables(2, 3)), dice.run(string.digits + "!", 1, 4)),
+        F.concat(dice.syllables(2, 3), dice.run(string.digits, 1, 4)),
     )
-    quoted_password = dice.either(password, dice.run(_ALPHANUMERIC + " ;,:@=+^?!", 8, 32), dice.run(_SYLLABLES, 2, 4))
+    quoted_password = dice.either(password, dice.run(_ALPHANUMERIC + " ;,:@=+^?!", 8, 32), dice.syllables(2, 4))
     login = F.base64(F.concat_ws(":", dice.one_of(DICTIONARY), password).cast("binary"))
     sentence = F.concat(F.initcap(dice.one_of(DICTIONARY)), F.lit(" "), dice.run(DICTIONARY + _FILLERS, 0, 7, " "))
     name = dice.either(
         *(dice.run(DICTIONARY, 2, 6, separator) for separator in "_-/"),
         F.upper(dice.run(DICTIONARY, 2, 5, "_")),
         F.concat(F.replace(F.initcap(dice.run(DICTIONARY, 2, 5, " ")), F.lit(" ")), dice.one_of(("", "2", "V10"))),
-        F.concat_ws("-", dice.run(string.digits, 2, 4), dice.run(_SYLLABLES, 1, 3), dice.run(_SYLLABLES, 2, 4)),
+        F.concat_ws("-", dice.run(string.digits, 2, 4), dice.syllables(1, 3), dice.syllables(2, 4)),
     )
     placeholder = dice.either(
         name,
@@ -108,6 +112,10 @@ def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
     )
     word = dice.either(long_word, F.upper(long_word), F.initcap(long_word), F.repeat(dice.one_of("-_"), 24))
 
+    # Those that several cases use are made once, as columns.
+    reused = {"random_code": random_code, "issued": issued, "password": password}
+    random_code, issued, password = map(F.col, reused)
+
     # The value, what may lead up to it, where it may be, and whether it is a secret.
     cases = [
         (issued, _NEUTRAL_LEADS * 2 + _SECRET_LEADS + ("access_key_id = ",), _PATHS * 2 + _SHOW_PATHS, True),
@@ -116,7 +124,7 @@ def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
         (quoted_password, _QUOTING_LEADS, _PATHS, True),
         (login, ("Authorization: Basic ", '"authorization": "Basic ', "auth = "), _PATHS, True),
         (F.rtrim(sentence), _QUOTING_LEADS + ('key = "', "<key>", '"token": "'), _PATHS, False),
-        (dice.run(_SYLLABLES, 1, 3), _NAMING_LEADS + _LOOSE_LEADS, _PATHS + _SHOW_PATHS, False),
+        (dice.syllables(1, 3), _NAMING_LEADS + _LOOSE_LEADS, _PATHS + _SHOW_PATHS, False),
         (random_code, _HARMLESS_LEADS + _NEUTRAL_LEADS, _PATHS + ("package-lock.json",), False),
         (dice.either(random_code, password, F.concat(issued, F.lit("EXAMPLE"))), _SECRET_LEADS, _SHOW_PATHS, False),
         (placeholder, _SECRET_LEADS + _PASSWORD_LEADS + _QUOTING_LEADS + _LOOSE_LEADS, _PATHS + _SHOW_PATHS, False),
@@ -125,10 +133,13 @@ def starter_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
     ]
     values, leads, paths, verdicts = zip(*cases)
     case = (F.col("id") % len(cases) + 1).cast("int")
-    return spark.range(count).select(
+    rows = spark.range(count).withColumns(reused)
+    findings = rows.select(
         F.elt(case, *values).alias("value"),
         F.concat_ws(" ", dice.run(DICTIONARY, 1, 4, " "), F.elt(case, *map(dice.one_of, leads))).alias("before"),
         F.concat(F.lit(" "), dice.run(DICTIONARY, 1, 4, " ")).alias("after"),
         F.elt(case, *map(dice.one_of, paths)).alias("path"),
         F.element_at(F.lit(list(verdicts)), case).alias("is_secret"),
     )
+    # Stored, because every filter on these columns would copy their long expressions.
+    return materialize(findings, as_table=True)
