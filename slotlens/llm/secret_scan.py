@@ -45,15 +45,25 @@ _RUN = f"[{string.ascii_letters}{string.digits}+/_-]"
 # What may follow a name, as in SECRET_KEY_BASE.
 _VARIANT = "(?:[_-]?(?:base|dev|live|new|old|prod|value|[0-9]))?"
 _IS_NAME = f"(?<=(?i:(?:{_SECRET_NAMES}){_VARIANT}))"
-_ASSIGNS = r"""["'\]\\]*+(?:: ?(?i:str|string) | value)?[ \t]*+[=:]++>?+[ \t]*+"""
+# Some formats give an entry's name and its value as two fields, or as two elements.
+_VALUE_FIELD = r""",?+\s*+(?<!\w)["']?+[vV]alue["']?+"""
+_VALUE_TAG = r"</(?:name|key)>\s*+<(?:value|string)(?=>)"
+_ASSIGNS = rf"""["'\]\\]*+(?:: ?(?i:str|string) |{_VALUE_FIELD})?[ \t]*+[=:]++>?+[ \t]*+"""
+# A line end, after any mark that announces more. The next line counts only if it holds a value and nothing else.
+_LINE_END = r"(?:(?<=\s)[|>][-+]?+|[\\(])?+[ \t]*+\r?+\n[ \t]*+"
+_WRAPS = rf"""{_LINE_END}(?![A-Z_]++=)(?=(?:"[^"\n]*+"|'[^'\n]*+'|[^\s"':=<]++=*+)[,;)]*+[ \t\r]*+(?:\n|\z))"""
 # An assignment, or a call that is handed a quoted value.
-_BINDS = rf"""(?:{_ASSIGNS}|(?:["'],|\()[ \t]*+(?=["']))"""
+_BINDS = rf"""(?:{_ASSIGNS}(?:{_WRAPS})?+|(?:["'],|\()[ \t]*+(?:{_WRAPS})?+(?=["']))"""
+# A plain `key` beside a `value` only names the entry.
+_NAMES_ENTRY = rf"""(?<=\b[kK]ey)["']?+[=:] ?+["']?+[\w.-]++["']?+{_VALUE_FIELD}[=:]"""
 _SPOKEN = r"(?i:password(?: is)?+|identified by)[ \t]++"
 # An opening quote, possibly escaped or with the prefix of a string literal.
 _OPENING = r"""(?:[bru\\]?["'`]++)?+"""
 _TAG_END = r"(?:\s[^<>]*+)?>\s*+"
 _SCHEME = r"(?:(?i:basic|bearer|token)[ \t]++)?+"
 _URL_USER = r"://[^\s:/@]*+:"
+# A command's user, up to the password that is attached to it, as in `-u name:password` and `-u name -ppassword`.
+_COMMAND_USER = r"""(?:-u[ \t]*+|--user[ \t=]++)["']?+[A-Za-z][\w.@-]*+(?::(?!//)|[ \t]++-p)"""
 _KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
 
 # Nothing here has a greatest length. Matching stays linear because repetitions give nothing back, and because each
@@ -67,20 +77,23 @@ _QUOTED = [
     rf'\\"{_SCHEME}(?!-----)[^"\\\n]++(?=\\")',
 ]
 _VALUE = rf"""(?:{"|".join(_QUOTED)}|{_OPENING}{_SCHEME}(?!-----)[^\s"'`,;<>]{{4,}}+)"""
+_CONTENT = r"(?!-----)[^<\s]++(?:\s++[^<\s]++)*+(?=\s*+</)"
 # What can start where a run does: an option, an XML element, an assignment or call, a sentence, or a bare long run.
 _OF_RUN = [
-    rf"(?=-){_RUN}++{_IS_NAME}[ \t]++(?![-=:]){_VALUE}",
-    rf"(?<=<){_RUN}++{_IS_NAME}{_TAG_END}(?!-----)[^<\s]++(?:\s++[^<\s]++)*+(?=\s*+</)",
-    rf"""{_RUN}++(?={_BINDS}){_IS_NAME}{_BINDS}(?!"[^"\s]*+" value=){_VALUE}""",
+    rf"(?:(?=-)|(?<=ENV )){_RUN}++{_IS_NAME}[ \t]++(?![-=:]){_VALUE}",
+    rf"(?=-)(?<=\s){_COMMAND_USER}{_VALUE}",
+    rf"(?<=<)(?!/){_RUN}++{_IS_NAME}{_TAG_END}{_CONTENT}(?!{_VALUE_TAG})",
+    rf"{_RUN}++(?={_BINDS}|{_VALUE_TAG}){_IS_NAME}(?:(?!{_NAMES_ENTRY}){_BINDS}{_VALUE}|{_VALUE_TAG}>\s*+{_CONTENT})",
     rf"""{_SPOKEN}(?=["']|[^\s\d]*+\d|\S[^\sA-Z]*+[A-Z]){_VALUE}""",
     rf"""{_RUN}{{16,}}+(?<!-----BEGIN)(?:\.{_RUN}{{10,}}+)*+(?:={{1,2}}+(?!["']?[\w+/$]))?""",
 ]
 _CANDIDATE = rf"(?<!{_RUN})(?:{'|'.join(_OF_RUN)})|{_KEY_BLOCK}|{_URL_USER}[^\s/@]++(?=@)"
 # The part of a match that only leads up to the value.
-_NAMING = rf"{_RUN}++{_IS_NAME}(?:{_BINDS}|{_TAG_END}|(?: is(?= ))?[ \t]++)"
-_LEAD = rf"^(?:{_URL_USER}|(?:{_NAMING}|{_SPOKEN}){_OPENING}{_SCHEME}(?=(?s:.)))?"
-# What would only push a lead's telling part out of the context: alignment, a user's name, a tag's attributes.
-_FILLING = r"""(?<=\s)\s++|(?<=^://)[^:]++|\s[^<>]*+(?<=["'])(?=>)"""
+_JOINS = rf"""(?:{_ASSIGNS}|(?:["'],|\()[ \t]*+)(?:{_LINE_END})?+|(?:{_VALUE_TAG})?{_TAG_END}|(?: is(?= ))?[ \t]++"""
+_NAMING = rf"{_RUN}++{_IS_NAME}(?:{_JOINS})"
+_LEAD = rf"^(?:{_URL_USER}|(?:{_NAMING}|{_SPOKEN}|{_COMMAND_USER}){_OPENING}{_SCHEME}(?=(?s:.)))?"
+# What would only push a lead's telling part out of the context: alignment, line ends, a user's name, tags' details.
+_FILLING = rf"""(?<=\s)\s++|{_LINE_END}|(?<=^://)[^:]++|{_VALUE_TAG}|\s[^<>]*+(?<=["'])(?=>)"""
 _CONTEXT_CHARS = 48
 _SUM_BLOCK = 256
 
@@ -155,10 +168,11 @@ def scan_secrets(
 ) -> Column:
     """A struct of the whole text's `n_candidates`, its `secrets`, and the `redacted` text with those replaced.
 
-    Candidates are private key blocks, runs of 16 or more letters, digits and `+/_-`, passwords in URLs, and the values
-    that assignments, calls, options, XML elements and sentences give to names like `password`. A quoted value runs to
-    its closing quote. A secret is a candidate that at least `min_votes` of the trees accept, so a tie redacts. It is
-    reported by its `start` (characters before it), `length` and `votes`, never by its value.
+    Candidates are private key blocks, runs of 16 or more letters, digits and `+/_-`, passwords in URLs and commands,
+    and the values that assignments, calls, options, XML elements and sentences give to names like `password`. Such a
+    value may stand alone on the next line, or in a `value` field beside the name. A quoted one runs to its closing
+    quote. A secret is a candidate that at least `min_votes` of the trees accept, so a tie redacts. It is reported by
+    its `start` (characters before it), `length` and `votes`, never by its value.
 
     Give a `path` only if it is that of a file: the forest may learn to spare values in folders of examples.
 
@@ -235,7 +249,8 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
     ]
     of_words = [1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length, F.lower(value).rlike(_FOR_SHOW)]
     of_path = [path.rlike(r"env|conf|secret|credential|settings"), path.rlike(rf"{_FOR_SHOW}|[.-]lock\b|\.sum$")]
-    leads_up = rf"{_VARIANT}(?:_id|\W+(?:is|basic|value|str|string|[bru])|{_TAG_END})*\W*$|(?:{_URL_USER}|{_SPOKEN}.?)$"
+    logs_in = rf"""(?:{_URL_USER}|{_COMMAND_USER}["']?|{_SPOKEN}.?)$"""
+    leads_up = rf"{_VARIANT}(?:_id|\W+(?:is|basic|value|str|string|[bru])|{_TAG_END})*\W*$|{logs_in}"
     of_neighbours = [
         before.rlike(rf"(?:{_SECRET_NAMES}){leads_up}"),
         before.rlike(rf"(?:{_PASSWORD_NAMES}|secret|basic){leads_up}"),

@@ -48,6 +48,24 @@ SECRETS = [
     ("CREATE USER a IDENTIFIED BY '{}';", "to#DPV6yJA3i"),
     ("SECRET_KEY_BASE={}", HEX),
     (r'\"password\":\"{}\"', "CBMXgq6KSpbTA"),
+    ("db:\n  password:\n    {}\n  port: 5432", "Hq4!zr8Wk2"),
+    ("Password:\r\n{}\r\nThanks", "n7Gv#2xPqa"),
+    ("api_token: >-\n  {}\n", HEX),
+    ("password: |\n  {}", "uT5m9Qx2Lb"),
+    ('const clientSecret =\n  "{}";', HEX),
+    ('PASSWORD = (\n    "{}"\n)', "r8 Kd;2pZw!"),
+    ("password = \\\n    '{}'", "Bv6$wq1Nzt"),
+    ('conn.setPassword(\n    "{}");', "Xc3!vb7Qme"),
+    ("secret:\n  password: {}\n", "Lp9w2Kz!x4"),
+    ("API_KEY=\nDB_PASSWORD={}\n", "Fj3k8Qw!z1"),
+    ("- name: DB_PASSWORD\n  value: {}\n- name: PORT", "Yw8r3Tn!c5"),
+    ('[("Key": "SMTP_PASSWORD", "Value": "{}")]', "Gm2x9Vd#k7"),
+    ('"name":"api_token","value":"{}"', HEX),
+    ("<name>store.ConnectionPassword</name>\n  <value>{}</value>", "Dk5z1Rq!w8"),
+    ("<key>Password</key>\n\t<string>{}</string>", "Sx7c4Mb!p3"),
+    ("ENV DB_PASSWORD {}\nRUN make", "Nv6t2Jh!q9"),
+    ("curl -u deploy:{} https://host.org", "Wb4y8Fs!g2"),
+    ("mysql -u root -p{} shop", "Cz9e5Lk!u6"),
 ]
 LOOKALIKES = [
     'fields = ["password", "username"]',
@@ -62,6 +80,20 @@ LOOKALIKES = [
     "see https://host.org/docs/api/reference/index and AbstractSingletonProxyFactoryBean",
     "Donaudampfschifffahrtsgesellschaft INTERNATIONALIZATION",
     "order 4111111111111111 of 123e4567-e89b-12d3-a456-426614174000",
+    "Password:\nSubmit\n",
+    "- name: DB_PASSWORD\n  value: ${DATABASE_PASSWORD}",
+    "curl -u user:password host",
+    "docker run -u node:node image",
+]
+WITHOUT_VALUES = [
+    "DB_PASSWORD=\nDB_PORT=5432\nDB_HOST=\n",
+    "password:\n  minLength: 8",
+    "Enter the password:\n\nR2D2 will open the door",
+    '<add key="Retries3" value="5"/>',
+    "<key>Version2</key><string>1.0.3b</string>",
+    "<p><password></password> R2D2 opens it</p>",
+    "docker run -u 1000:1000 image",
+    "mysql -u root -p shop2024",
 ]
 
 
@@ -92,7 +124,8 @@ def test_a_key_block_of_100_kilobytes_with_header_lines_is_redacted(spark, fores
 def test_openings_that_are_never_closed_are_scanned_in_linear_time(spark):
     rejecting = SecretForest([(0, 0.0, 0, 0, 0.0)], [0], 0, DICTIONARY)
     texts = [("-----BEGIN " + "PRIVATE KEY----- " + "x " * 500) * 2000]
-    texts += [part * 300_000 for part in ("<key ", "://a:", "- ")]
+    texts += [part * 300_000 for part in ("<key ", "://a:", "- ", "key:\n", "-u.", " -u a", "key</key> ")]
+    texts += [f"password:{' ' * 300_000}\n{' ' * 300_000}{HEX}"]
     assert [found.redacted for found in scan(spark, rejecting, *texts)] == texts
 
 
@@ -119,6 +152,10 @@ def test_the_forest_removes_candidates_that_only_look_like_secrets(spark, forest
     assert scan(spark, forest, f'token = "{HEX}"', path="tests/fixtures/a.py")[0].secrets == []
 
 
+def test_a_name_without_a_value_does_not_claim_what_follows(spark, forest):
+    assert [each.n_candidates for each in scan(spark, forest, *WITHOUT_VALUES)] == [0] * len(WITHOUT_VALUES)
+
+
 def test_held_out_findings_are_judged_rightly(spark, forest):
     votes = forest.votes(*map(F.col, ("value", "before", "after", "path")))
     judged = starter_findings(spark, count=2000, seed=1).select((votes >= 0.5) == F.col("is_secret")).collect()
