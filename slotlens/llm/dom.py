@@ -37,13 +37,15 @@ _CUE_WORDS = {
     "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination skip toolbar",
     "header": "brand hdr head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget widgets",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widgets",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay popup",
     "advert": "ad adbox ads adslot adv advert advertisement advertising banner promo promoted sponsor sponsored",
     "form": "form login newsletter search signin signup subscribe",
     "comment": "comment commentlist comments discussion feedback replies reply respond responses thread",
     "social": "follow share sharing social tags",
     "hidden": "hidden",
+    "widget": "widget",
+    "paywall": "paywall",
 }
 CUES = tuple(_CUE_WORDS)
 _CUE_OF = {word: 1 << CUES.index(cue) for cue, words in _CUE_WORDS.items() for word in words.split()}

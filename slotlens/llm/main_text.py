@@ -189,8 +189,12 @@ def _features(nodes: Nodes) -> np.ndarray:
     np.maximum.at(largest, parent, prose * ~is_a["page"])
     _, alike, twins = np.unique(parent << 32 | nodes.signature, return_inverse=True, return_counts=True)
 
+    # Page builders put every part in a "widget", the headline too. A "paywall" is the paid text unless it has an offer.
+    is_built = ratio(below(is_a["headline"] & (within(cue["widget"]) > 0)), headlines)[page] == 1
+    has_offer = (below(nodes.controls) > 0) | (telltales > 0.25) | (2 * prose < chars)
+    doubts = {"story": False, "content": False, "widget": ~is_built, "paywall": has_offer & ~is_a["paragraph"]}
+    suspect = np.any([flags & doubts.get(name, True) for name, flags in cue.items()], axis=0)
     # A name like "has-sidebar" or "comments-open" is also given to what holds the article.
-    suspect = np.any([flags for name, flags in cue.items() if name not in ("story", "content")], axis=0)
     holds_article = (headlines + below(is_a["main"]) > 0) | (runs == runs[page])
     # Within a line, only a few names mark an intrusion.
     is_phrase = is_a["inline"] & ~(cue["advert"] | cue["hidden"] | cue["notice"] | cue["menu"])

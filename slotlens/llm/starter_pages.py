@@ -24,7 +24,7 @@ _PARTS = {
     "menu": ("nav", "nav,menu,main-menu,breadcrumbs,pagination,post-navigation"),
     "header": ("header", "header,site-header,masthead,topbar,main-header"),
     "title": ("header", "entry-header,post-head,title,article-header"),
-    "footer": ("footer", "footer,site-footer,bottom,copyright,entry-footer"),
+    "footer": ("footer footer footer address", "footer,site-footer,bottom,copyright,entry-footer"),
     "sidebar": ("aside", "sidebar,widget,related,related-content,rail,popular-post"),
     "teaser": ("article div", "post,entry,story,card,teaser"),
     "notice": ("div aside dialog", "cookie-notice,consent,alert,modal,notice"),
@@ -88,11 +88,22 @@ class _Page:
             body += self._some(self._insert) + self._part("body", self._paragraphs(self._random.randint(1, 5)))
         if self._chance(0.12):
             body += self._sections()
+        if self._chance(0.05):
+            body += self._paid_text()
+        if tag == "h1" and self._chance(0.08):
+            title, body = (f'<div class="widget"><div class="widget-wrap">{part}</div></div>' for part in (title, body))
         ending = self._some(self._insert, lambda: self._comments(telling=True), lambda: self._footer(telling=True))
         if self._chance(0.08):
             return title + self._part("story", body + ending)
         return title + body + ending if self._chance(0.12) else self._part("story", title + body + ending)
 
+    def _paid_text(self) -> str:
+        """The rest of the article, and perhaps an offer to read it that goes by the same name."""
+        outer, inner = self._random.choice([('<div class="paywall">{}</div>', "<p>"), ("{}", '<p class="paywall">')])
+        text = outer.format(self._several(lambda: f"{inner}{self._main(self._wordiness)}</p>"))
+        answer = self._random.choice(["<button>ok</button>", "<p><a>Subscribe</a></p>"])
+        return text + self._some(lambda: f'<div class="paywall">{self._note(30)}{answer}</div>')
+
     def _sections(self) -> str:
         """Parts of the article whose ids are made from their headings."""
         template = self._random.choice(

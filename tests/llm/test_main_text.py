@@ -13,6 +13,7 @@ from slotlens.llm.dom import KINDS, parse_pages
 from slotlens.llm.main_text import _features, decode_hierarchy, fit_main_text_model, main_blocks
 from slotlens.llm.starter_pages import starter_pages
 from tests.llm.corpus import prose, table, with_clashing_columns
+from tests.llm.site_layouts import LAYOUTS
 
 TITLE, FIRST, SECOND, THIRD = prose(6, 0), prose(70, 1), prose(45, 2), prose(9, 3)
 NOISE, MORE_NOISE = prose(18, 4, "bb"), prose(90, 5, "bb")
@@ -97,6 +98,12 @@ def test_names_count_by_where_they_stand(spark, model, inset):
     assert re.findall("KEEP|DROP", " ".join(blocks)) == re.findall("KEEP", INSETS[inset])
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_layouts_of_common_site_builders_give_their_article(spark, model, layout):
+    [blocks] = extract(spark, model, LAYOUTS[layout])
+    assert re.findall("KEEP|DROP", " ".join(blocks)) == re.findall("KEEP", LAYOUTS[layout])
+
+
 def test_highlighted_code_comes_back_whole(spark, model):
     code = '<pre><code>x = 1 <span class="hljs-comment"># the start</span> <b class="token tag-link">y</b></code></pre>'
     assert extract(spark, model, f"<article>{STORY}{code}</article>")[0][-1] == "x = 1 # the start y"
