@@ -20,8 +20,8 @@ from slotlens.operators.findings import findings, kpi_cards
 from slotlens.operators.prepare import Selection
 from slotlens.schema import APPOINTMENTS, BUCKET, CENTER, CHANNEL, RATE, TYPE, require_schema
 from slotlens.scratch import materialize_measured, on_few_rows
-from slotlens.sources.inbox import Inbox, newest_files
-from slotlens.sources.intake import Intake, IntakeReport, all_columns_named
+from slotlens.sources.inbox import Inbox
+from slotlens.sources.intake import IntakeReport, all_columns_named
 from slotlens.sources.stored import Versions
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ def refresh_from_inbox(inbox: Inbox, selection: Selection, output: str) -> tuple
 
     The edition has one more panel, `refused_files`, which tells the columns that each of those lacks.
     """
-    intake = Intake(inbox.read_lines(), newest_files(inbox.files), all_columns_named)
+    intake = inbox.newest(all_columns_named)
     summary, report = tally_intake(intake, *SUMMARY_KEYS, measures=MEASURES)
     return refresh_from_summary(summary, selection, output, refused_files=intake.missing_columns), report
 

@@ -18,6 +18,7 @@ _MAX_SPLIT_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 48
 # Wanted ids are outlined by about so many stretches at most, which are merged into the ranges that a scan is given.
 _MAX_STRETCHES, _MAX_RANGES = 4096, 64
+_STRETCH_SHIFTS = range(0, 64, 4)
 
 
 class Lookup:
@@ -89,25 +90,36 @@ class Lookup:
         )
 
 
-def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id is in `ids`, a table with one integer column that `rows` has as well.
+class IdLookup(Lookup):
+    """A lookup by one integer id, which can also tell a scan where its ids lie."""
 
-    The scan is given a few ranges that cover the ids and leave out the widest gaps between them. So a table that is
-    stored in order of id is read only near the wanted ones, even if those include both the oldest and the newest.
-    """
+    def __init__(self, table: DataFrame, name: str):
+        sizes = F.array(*(F.approx_count_distinct(F.shiftright(name, shift), 0.2) for shift in _STRETCH_SHIFTS))
+        super().__init__(table, [name], sizes=sizes)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The `rows` within a few ranges that cover the ids and leave out the widest gaps between them.
+
+        The ranges reach the scan. So a table that is stored in order of id is read only near the wanted ones, even if
+        those include both the oldest and the newest.
+        """
+        [name] = self.keys
+        shift = next(shift for shift, size in zip(_STRETCH_SHIFTS, self.metrics["sizes"]) if size <= _MAX_STRETCHES)
+        found = sorted(self.table.groupBy(F.shiftright(name, shift)).agg(F.min(name), F.max(name)).collect())
+        if not found:
+            return rows.limit(0)
+        gaps = sorted(((left[2], right[1]) for left, right in pairwise(found)), key=lambda gap: gap[0] - gap[1])
+        left_out = sorted(gap for gap in gaps[: _MAX_RANGES - 1] if gap[1] - gap[0] > 1)
+        edges = [found[0][1], *(edge for gap in left_out for edge in gap), found[-1][2]]
+        ranges = (f"`{name}` >= {low} AND `{name}` <= {high}" for low, high in zip(edges[::2], edges[1::2]))
+        return rows.where(" OR ".join(ranges))
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in `ids`, a table with one integer column that `rows` has as well. Few others are read."""
     [name] = ids.columns
-    shifts = range(0, 64, 4)
-    sizes = F.array(*(F.approx_count_distinct(F.shiftright(name, shift), 0.2) for shift in shifts))
-    wanted = Lookup(ids, [name], sizes=sizes)
-    shift = next(shift for shift, size in zip(shifts, wanted.metrics["sizes"]) if size <= _MAX_STRETCHES)
-    found = sorted(wanted.table.groupBy(F.shiftright(name, shift)).agg(F.min(name), F.max(name)).collect())
-    if not found:
-        return rows.limit(0)
-    gaps = sorted(((left[2], right[1]) for left, right in pairwise(found)), key=lambda gap: gap[0] - gap[1])
-    left_out = sorted(gap for gap in gaps[: _MAX_RANGES - 1] if gap[1] - gap[0] > 1)
-    edges = [found[0][1], *(edge for gap in left_out for edge in gap), found[-1][2]]
-    ranges = " OR ".join(f"`{name}` >= {low} AND `{name}` <= {high}" for low, high in zip(edges[::2], edges[1::2]))
-    return wanted.join(rows.where(ranges), "left_semi")
+    wanted = IdLookup(ids, name)
+    return wanted.join(wanted.near(rows), "left_semi")
 
 
 def _row_bytes(df: DataFrame) -> Column:

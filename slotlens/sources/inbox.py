@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotlens.operators.joins import Lookup, with_ids
+from slotlens.operators.joins import IdLookup, Lookup, with_ids
 from slotlens.operators.ranking import first_row
 from slotlens.scratch import materialize
 from slotlens.sources.csv_files import CsvTable
 from slotlens.sources.filesystem import Folder
-from slotlens.sources.intake import Intake, any_layout, exact_header
+from slotlens.sources.intake import HeaderRule, Intake, any_layout, exact_header
 from slotlens.sources.stored import RECORDS_FOLDER
 from slotlens.sources.tables import file_stream, read_table
 
@@ -32,6 +32,9 @@ class Inbox(Protocol):
     def read_lines(self, files: DataFrame | None = None) -> DataFrame:
         """`file_id`, `line_no` and `line_text` of all files, or of just the given rows of `self.files`."""
 
+    def newest(self, accepts: HeaderRule) -> Intake:
+        """The intake of the newest version of every path."""
+
 
 @dataclass(frozen=True)
 class TableInbox:
@@ -47,6 +50,11 @@ class TableInbox:
     def read_lines(self, files: DataFrame | None = None) -> DataFrame:
         return self.lines if files is None else with_ids(self.lines, files.select("file_id"))
 
+    def newest(self, accepts: HeaderRule) -> Intake:
+        """The scan skips the longest runs of replaced versions, so a long history costs little."""
+        current = IdLookup(newest_files(self.files), "file_id")
+        return Intake(current.near(self.lines), current.table, accepts)
+
 
 class FolderInbox:
     """The `*.csv` files, in any case, in and below a folder. A file gets a new id when its size or time changes."""
@@ -74,6 +82,10 @@ class FolderInbox:
             scans.append(self._text.where(f"{_FILE_ID} IN ({group})"))
         return number_lines(reduce(DataFrame.union, map(_with_origin, scans)))
 
+    def newest(self, accepts: HeaderRule) -> Intake:
+        """A folder holds no other versions."""
+        return Intake(self.read_lines(), self.files, accepts)
+
 
 def open_inbox(spark: SparkSession, location: str) -> Inbox:
     """The inbox at `location`: two landed tables, the current version of an export, or else plain CSV files."""
@@ -90,7 +102,7 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 def read_newest(inbox: Inbox, by_header: bool = False) -> Intake:
     """Check and type the newest version of every path in the inbox."""
-    return Intake(inbox.read_lines(), newest_files(inbox.files), any_layout if by_header else exact_header)
+    return inbox.newest(any_layout if by_header else exact_header)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,8 +7,11 @@ import pytest
 
 from slotlens import scratch
 from slotlens.plans import centers, dashboard, inbox, preparation, selections, workload
-from slotlens.sources.intake import header_layouts
+from slotlens.schema import CSV_FILES, CSV_LINES
+from slotlens.sources.inbox import TableInbox, read_newest
+from slotlens.sources.intake import HEADER_LINE, header_layouts
 from slotlens.sources.tables import read_table
+from tests.builders import NOON, rows, write_parquet
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
 JIT_LIMIT = 8000
@@ -39,6 +42,18 @@ def test_headers_are_found_by_a_filter_that_reaches_the_scan(plan_of):
     assert "EqualTo(line_no,1)" in re.search(r"PushedFilters: .*", plan).group()
 
 
+def test_the_scan_is_told_to_skip_the_lines_of_replaced_files(spark, tmp_path, configure, capsys):
+    files = [(file_id, "daily.csv" if file_id > 1 else "once.csv", NOON) for file_id in range(1, 51)]
+    write_parquet(tmp_path / "csv_files.parquet", CSV_FILES, files)
+    write_parquet(tmp_path / "csv_lines.parquet", CSV_LINES, [(file_id, 1, HEADER_LINE) for file_id, _, _ in files])
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    lines = read_newest(TableInbox.read(spark, str(tmp_path))).lines
+    lines.explain("formatted")
+    pushed = re.search(r"PushedFilters: .*", capsys.readouterr().out).group()
+    assert re.findall(r"OrEqual\(file_id,(\d+)\)", pushed) == ["1", "1", "50", "50"]
+    assert sorted(rows(lines, "file_id")) == [(1,), (50,)]
+
+
 @pytest.mark.parametrize("query", [preparation.label_appointments, preparation.conform_bookings])
 def test_row_by_row_steps_do_not_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
