@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import product
@@ -11,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from slotlens.jobs.export import publish_csv
 from slotlens.jobs.inbox_reports import quarantine_lines, read_all_layouts
@@ -19,6 +21,7 @@ from slotlens.sources.inbox import FolderInbox
 from slotlens.sources.intake import HEADER_LINE, Intake, good_rows
 from slotlens.sources.stored import StoredTable
 from tests.builders import DAY, NAN, appointment, appointments, bag, csv_lines, group, rows
+from tests.stages import recorded_stages
 
 SWAPPED_HEADER = HEADER_LINE.replace("appointment_type,channel", "channel,appointment_type")
 
@@ -125,6 +128,39 @@ def test_the_export_is_in_date_order_and_splits_a_crowded_day(spark, as_if_large
     assert max(map(len, files)) < 450
 
 
+def test_the_export_shuffles_a_fraction_of_what_it_writes(spark, tmp_path):
+    draw = random.Random(0).randrange
+    days = [None, date(1970, 1, 1), DAY, date(2099, 12, 31)]
+    records = [appointment(f"Town {draw(50)}, XX", day=days[draw(4)], load=draw(1000) / 10) for _ in range(40_000)]
+    with recorded_stages(spark) as stages:
+        export = csv_export(appointments(spark, records).coalesce(2), str(tmp_path))
+    files = sorted(Path(export.paths()[0]).glob("*.csv"))
+    written = [record[3] for path in files for record in csv.reader(path.read_text().splitlines()[1:])]
+    assert written == sorted(written) and bag(export.read()) == Counter(records)
+    assert 0 < sum(stage.shuffled_bytes for stage in stages) < sum(path.stat().st_size for path in files) / 6
+
+
+def test_the_export_can_be_ordered_by_a_column_that_is_no_date(spark, tmp_path):
+    source = appointments(spark, [appointment(load=float(i * 37 % 101)) for i in range(101)])
+    export = csv_export(source, str(tmp_path), order_by="technician_utilization_pct")
+    files = [path.read_text().splitlines() for path in sorted(Path(export.paths()[0]).glob("*.csv"))]
+    assert [float(record[4]) for lines in files for record in csv.reader(lines[1:])] == list(range(101))
+
+
+def test_a_batch_that_is_exported_already_is_not_read_again(spark, tmp_path):
+    source = appointments(spark, group(1, 3))
+    csv_export(source, str(tmp_path), batch="first")
+    unreadable = source.withColumn("channel", F.raise_error("read again").cast("string"))
+    assert bag(csv_export(unreadable, str(tmp_path), batch="first").read()) == Counter(group(1, 3))
+
+
+def test_an_export_without_rows_replaces_the_earlier_one(spark, tmp_path):
+    source = appointments(spark, group(1, 3))
+    csv_export(source, str(tmp_path))
+    export = csv_export(source.where("channel IS NULL"), str(tmp_path))
+    assert export.row_count() == 0 and rows(export.read()) == []
+
+
 def test_any_reader_finds_only_the_latest_export_at_a_fixed_path(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     publish_csv(appointments(spark, group(0, 5, center="earlier")), str(tmp_path))
