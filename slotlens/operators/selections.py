@@ -2,11 +2,13 @@
 
 Testing every selection against every appointment would be a cross join. Instead both sides are brought to a common key
 of center, type and channel in which null stands for "any". A selection lists the keys it is made of, the counts are
-rolled up to every key, and an equi-join pairs only what matches.
+rolled up to every key, and an equi-join pairs only what matches. Rolling up a type or channel that a panel is broken
+down by only copies the counts. Unless they are few, it stays out of the key and is tested against the selection's list.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -21,43 +23,80 @@ from slotlens.operators.matrix import riskiest_cell
 from slotlens.operators.rates import chart_notices, kpi_columns, rate_by, rate_trend, trend_annotations
 from slotlens.operators.workload import workload_effect
 from slotlens.schema import BAND, BUCKET_ORD, CENTER, CHANNEL, DIMENSIONS, RATE, TYPE
+from slotlens.scratch import materialize_measured
 
 FILTER_ID = "filter_id"
 
-_LISTS = ((CENTER, "service_centers"), (TYPE, "appointment_types"), (CHANNEL, "channels"))
+_LISTS = {CENTER: "service_centers", TYPE: "appointment_types", CHANNEL: "channels"}
 _KEYS = {dimension: f"chosen_{dimension}" for dimension in DIMENSIONS}
+_PIECE = "center_piece"
 _CENTERS_PER_PIECE = 100
+# A task would add up so many times `rows_per_task` groups if all its filters selected everything. Most select far less.
+_MAX_TASK_LOAD = 40
 
 
-def _selection_keys(filters: DataFrame) -> DataFrame:
-    """One row per filter and key. A filter's keys cover disjoint appointments; with an empty list it has none."""
+def _selection_keys(filters: DataFrame, keyed: Sequence[str], tasks: int) -> DataFrame:
+    """One row per filter and key of the `keyed` dimensions, with the filter's lists for the other dimensions.
+
+    A filter's keys cover disjoint appointments; with an empty list for a keyed dimension it has none.
+    """
     anything = F.array(F.lit(None).cast("string"))
-    chosen = {dimension: F.coalesce(F.array_distinct(F.array_compact(name)), anything) for dimension, name in _LISTS}
-    centers = filters.select("*", F.posexplode(chosen[CENTER]).alias("index", _KEYS[CENTER]))
+    chosen = {name: F.coalesce(F.array_distinct(F.array_compact(_LISTS[name])), anything) for name in keyed}
+    centers = filters.select("*", F.posexplode(chosen.pop(CENTER)).alias("index", _KEYS[CENTER]))
     # Filters are few bytes but much work, so they are spread before they fan out further, and long ones in pieces.
     piece = F.floor(F.col("index") / _CENTERS_PER_PIECE)
-    return (
-        centers.repartition(settings.shuffle_partitions(filters.sparkSession), FILTER_ID, piece)
-        .withColumn(_KEYS[TYPE], F.explode(chosen[TYPE]))
-        .withColumn(_KEYS[CHANNEL], F.explode(chosen[CHANNEL]))
-        .select(FILTER_ID, *_KEYS.values())
-    )
+    keys = centers.withColumn(_PIECE, piece).repartition(tasks, FILTER_ID, _PIECE)
+    for dimension, values in chosen.items():
+        keys = keys.withColumn(_KEYS[dimension], F.explode(values))
+    return keys.select(FILTER_ID, _PIECE, *(_KEYS[name] if name in keyed else _LISTS[name] for name in DIMENSIONS))
 
 
-def _counts_by_key(df: DataFrame, breakdown: Sequence[str]) -> DataFrame:
-    """The counts under every key, split by `breakdown`. A null value is selected only by "any"."""
-    counts = tally(df, *dict.fromkeys([*DIMENSIONS, *breakdown]))
-    for dimension, key in _KEYS.items():
+def _counts_by_key(counts: DataFrame, keyed: Sequence[str], breakdown: Sequence[str]) -> Lookup:
+    """The counts under every key, split by `breakdown`. A null value is selected only by "any".
+
+    The metric `groups` is the number of counts of a filter that selects everything, which no filter can exceed.
+    """
+    keys = [_KEYS[dimension] for dimension in keyed]
+    for dimension, key in zip(keyed, keys):
         counts = counts.withColumn(key, F.explode(F.array_distinct(F.array(dimension, F.lit(None)))))
-    return tally(counts, *_KEYS.values(), *breakdown)
+    return Lookup(tally(counts, *keys, *breakdown), keys, groups=F.count_if(F.coalesce(*keys).isNull()))
+
+
+def _task_count(filters: DataFrame, groups: int) -> int:
+    """Enough tasks that their memory does not grow with the number of filters, which have up to `groups` counts."""
+    spark = filters.sparkSession
+    filters_per_task = math.ceil(_MAX_TASK_LOAD * settings.rows_per_task(spark) / max(groups, 1))
+    return max(settings.shuffle_partitions(spark), math.ceil(filters.count() / filters_per_task))
 
 
 def selected_counts(
     filters: DataFrame, df: DataFrame, breakdown: Sequence[str] = (), measures: Sequence[str] = ("n", "cancelled_n")
 ) -> DataFrame:
-    """Counts that, tallied by `filter_id` and `breakdown`, describe each filter's selection of `df`."""
-    counts = _counts_by_key(df, breakdown).select(*_KEYS.values(), *breakdown, *measures)
-    return Lookup(counts, list(_KEYS.values())).join(_selection_keys(filters)).drop(*_KEYS.values())
+    """Counts that, tallied by `filter_id` and `breakdown`, describe each filter's selection of `df`.
+
+    Unless they are few they are partitioned by filter, so that tallying them takes little memory in each task.
+    """
+    cell_keys = dict.fromkeys([*DIMENSIONS, *breakdown])
+    cells = tally(df, *cell_keys).select(*cell_keys, *measures)
+    tested = [dimension for dimension in (TYPE, CHANNEL) if dimension in breakdown]
+    if tested:
+        cells, measured = materialize_measured(cells, rows=F.count("*"))
+        if measured["rows"] <= settings.rows_per_task(df.sparkSession):
+            tested = []
+    keyed = [dimension for dimension in DIMENSIONS if dimension not in tested]
+    counts = _counts_by_key(cells, keyed, breakdown)
+    tasks = _task_count(filters, counts.metrics["groups"])
+    matches = counts.join(_selection_keys(filters, keyed, tasks))
+    for dimension in tested:
+        matches = matches.where(F.isnull(_LISTS[dimension]) | F.array_contains(_LISTS[dimension], F.col(dimension)))
+    matches = matches.select(FILTER_ID, _PIECE, *breakdown, *measures)
+    if counts.is_small and tasks == settings.shuffle_partitions(df.sparkSession):
+        return matches.drop(_PIECE)
+    if not counts.is_small:
+        # The join has scattered each filter by key. Adding up there would hold most filters' groups in every task.
+        matches = matches.repartition(tasks, FILTER_ID, _PIECE)
+    pieces = matches.groupBy(FILTER_ID, _PIECE, *breakdown).agg(*(F.sum(name).alias(name) for name in measures))
+    return pieces.drop(_PIECE).repartition(tasks, FILTER_ID)
 
 
 def selection_kpis(filters: DataFrame, df: DataFrame) -> DataFrame:
