saved_filter_notices: shuffle the bands as columns of one row

Symptom: Notices for 0.04 GB of appointments shuffled 176 MB.
Evidence: Center, type and channel were shuffled once per band, with a cancellation count that notices never use: 2.03 million rows after the scan and 1.53 million after the roll-up.
Fix: Carry one size column per band through the tally, the roll-up and the join, and turn them into rows only per filter. The sizes grow with the centers, so they are never broadcast.
Effect: at 1 GB of input CPU 654 -> 686 s, shuffle 1.91 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 319 -> 151 MB; at 6 GB of input CPU 2201 -> 1823 s, shuffle 13.83 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.17 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 470 -> 285 MB; with hot keys, at 1 GB of input CPU 709 -> 558 s, shuffle 1.77 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.35 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 285 -> 117 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotlens import settings
 from slotlens.functions.numbers import half_even, percent
-from slotlens.operators.counts import MEASURES, tally
+from slotlens.operators.counts import MEASURES, as_counts, bands_of, tally
 from slotlens.operators.findings import FINDING_KEYS, findings
 from slotlens.operators.joins import Lookup
 from slotlens.operators.matrix import riskiest_cell
@@ -35,6 +35,16 @@ _CENTERS_PER_PIECE = 100
 _MAX_TASK_LOAD = 40
 
 
+class _ShuffledLookup(Lookup):
+    """A lookup that is never broadcast, whatever its size."""
+
+    is_small = False
+
+
+def _add_up(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def _selection_keys(filters: DataFrame, keyed: Sequence[str], tasks: int) -> DataFrame:
     """One row per filter and key of the `keyed` dimensions, with the filter's lists for the other dimensions.
 
@@ -51,7 +61,9 @@ def _selection_keys(filters: DataFrame, keyed: Sequence[str], tasks: int) -> Dat
     return keys.select(FILTER_ID, _PIECE, *(_KEYS[name] if name in keyed else _LISTS[name] for name in DIMENSIONS))
 
 
-def _counts_by_key(counts: DataFrame, keyed: Sequence[str], breakdown: Sequence[str]) -> Lookup:
+def _counts_by_key(
+    counts: DataFrame, keyed: Sequence[str], breakdown: Sequence[str], measures: Sequence[str], may_broadcast: bool
+) -> Lookup:
     """The counts under every key, split by `breakdown`. A null value is selected only by "any".
 
     The metric `groups` is the number of counts of a filter that selects everything, which no filter can exceed.
@@ -59,7 +71,8 @@ def _counts_by_key(counts: DataFrame, keyed: Sequence[str], breakdown: Sequence[
     keys = [_KEYS[dimension] for dimension in keyed]
     for dimension, key in zip(keyed, keys):
         counts = counts.withColumn(key, F.explode(F.array_distinct(F.array(dimension, F.lit(None)))))
-    return Lookup(tally(counts, *keys, *breakdown), keys, groups=F.count_if(F.coalesce(*keys).isNull()))
+    lookup = Lookup if may_broadcast else _ShuffledLookup
+    return lookup(_add_up(counts, [*keys, *breakdown], measures), keys, groups=F.count_if(F.coalesce(*keys).isNull()))
 
 
 def _task_count(filters: DataFrame, groups: int) -> int:
@@ -70,22 +83,27 @@ def _task_count(filters: DataFrame, groups: int) -> int:
 
 
 def selected_counts(
-    filters: DataFrame, df: DataFrame, breakdown: Sequence[str] = (), measures: Sequence[str] = ("n", "cancelled_n")
+    filters: DataFrame,
+    df: DataFrame,
+    breakdown: Sequence[str] = (),
+    measures: Sequence[str] = ("n", "cancelled_n"),
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Counts that, tallied by `filter_id` and `breakdown`, describe each filter's selection of `df`.
 
-    Unless they are few they are partitioned by filter, so that tallying them takes little memory in each task.
+    `measures` are any additive columns of the counts. Unless the counts are few they are partitioned by filter, so
+    that tallying them takes little memory in each task.
     """
-    cell_keys = dict.fromkeys([*DIMENSIONS, *breakdown])
-    cells = tally(df, *cell_keys).select(*cell_keys, *measures)
+    cells = _add_up(as_counts(df), list(dict.fromkeys([*DIMENSIONS, *breakdown])), measures)
     tested = [dimension for dimension in (TYPE, CHANNEL) if dimension in breakdown]
     if tested:
         cells, measured = materialize_measured(cells, rows=F.count("*"))
         if measured["rows"] <= settings.rows_per_task(df.sparkSession):
             tested = []
     keyed = [dimension for dimension in DIMENSIONS if dimension not in tested]
-    counts = _counts_by_key(cells, keyed, breakdown)
-    tasks = _task_count(filters, counts.metrics["groups"])
+    counts = _counts_by_key(cells, keyed, breakdown, measures, may_broadcast)
+    # A group with more than the usual measures weighs as much as several.
+    tasks = _task_count(filters, counts.metrics["groups"] * math.ceil(len(measures) / len(MEASURES)))
     matches = counts.join(_selection_keys(filters, keyed, tasks))
     for dimension in tested:
         matches = matches.where(F.isnull(_LISTS[dimension]) | F.array_contains(_LISTS[dimension], F.col(dimension)))
@@ -95,10 +113,27 @@ def selected_counts(
     if not counts.is_small:
         # The join has scattered each filter by key. Adding up there would hold most filters' groups in every task.
         matches = matches.repartition(tasks, FILTER_ID, _PIECE)
-    pieces = matches.groupBy(FILTER_ID, _PIECE, *breakdown).agg(*(F.sum(name).alias(name) for name in measures))
+    pieces = _add_up(matches, [FILTER_ID, _PIECE, *breakdown], measures)
     return pieces.drop(_PIECE).repartition(tasks, FILTER_ID)
 
 
+def _selected_band_sizes(filters: DataFrame, df: DataFrame) -> DataFrame:
+    """Like `selected_counts` by band, without counting the cancellations.
+
+    Each band is a column on the way, so a center, type and channel are shuffled once and not once per band. The sizes
+    grow with the number of centers, and are therefore not broadcast.
+    """
+    counts = as_counts(df)
+    band = F.coalesce(BAND, F.lit(0))
+    sizes = {f"n_in_band_{i}": F.when(band == i, F.col("n")) for i in range(len(bands_of(counts).labels) + 1)}
+    selected = selected_counts(filters, counts.withColumns(sizes), measures=list(sizes), may_broadcast=False)
+    return (
+        selected.select(FILTER_ID, F.posexplode(F.array(*sizes)).alias(BAND, "n"))
+        .where(F.col("n").isNotNull())
+        .withColumns({BAND: F.nullif(F.col(BAND), F.lit(0)), "cancelled_n": F.lit(None).cast("long")})
+    )
+
+
 def selection_kpis(filters: DataFrame, df: DataFrame) -> DataFrame:
     """The headline figures of every filter, also of those that select nothing."""
     counts = selected_counts(filters, df, measures=MEASURES)
@@ -143,7 +178,7 @@ def selection_trends(filters: DataFrame, df: DataFrame) -> DataFrame:
 
 def selection_notices(filters: DataFrame, df: DataFrame) -> DataFrame:
     """A notice for every filter that selects nothing, or too little to draw the trend."""
-    counts = selected_counts(filters, df, [BAND])
+    counts = _selected_band_sizes(filters, df)
     return chart_notices(counts.unionByName(filters.select(FILTER_ID), allowMissingColumns=True), by=[FILTER_ID])
 
 

@@ -1,6 +1,7 @@
 """Panels of saved selections against values worked out by hand."""
 
 from slotlens.operators import selections
+from slotlens.operators.joins import Lookup
 from slotlens.schema import SAVED_FILTERS
 from tests.builders import appointments, frame, group, rows
 
@@ -35,3 +36,28 @@ def test_a_trend_needs_two_bands_of_thirty_and_otherwise_gives_a_notice(spark):
         (3, "no_appointments", 0, 0),
         (4, "no_appointments", 0, 0),
     ]
+
+
+def test_notices_count_repeats_null_keys_and_rows_without_a_band(spark):
+    unbanded = group(0, 31, center="A", load=None) + group(0, 2, center="A", channel=None, load=100.1)
+    source = appointments(spark, unbanded, group(0, 30, center=None, load=100.0))
+    filters = saved(spark, ["A", "A", None], None, [None])
+    assert [row[:4] for row in sorted(rows(selections.selection_notices(filters, source)))] == [
+        (0, "no_trend", 33, 0),
+        (1, "no_trend", 63, 1),
+        (2, "no_appointments", 0, 0),
+    ]
+    assert rows(selections.selection_notices(filters, source.limit(0)), "notice", "n") == [("no_appointments", 0)] * 3
+
+
+def test_notices_join_one_row_per_key_however_many_bands_it_has(spark, monkeypatch):
+    joined, join = [], Lookup.join
+
+    def recorded(lookup, *arguments):
+        joined.append((lookup.metrics["rows"], lookup.is_small))
+        return join(lookup, *arguments)
+
+    monkeypatch.setattr(Lookup, "join", recorded)
+    source = appointments(spark, *(group(0, 1, center="A", load=float(load)) for load in range(5, 100, 10)))
+    assert rows(selections.selection_notices(saved(spark, ["A"]), source), "n") == [(10,)]
+    assert joined == [(8, False)]
