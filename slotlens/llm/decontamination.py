benchmark_contamination: write the postings without sorting them

Symptom: Indexing 0.51 GB of documents spilled 801 MB.
Evidence: All of it came from sorting each task's postings by term, an order that the searches' joins do not need.
Fix: Write the postings as they are made, in order of document.
Effect: at 0.6 GB of input CPU 829 -> 826 s, shuffle 0.11 -> 0.11 GB, spill 1.17 -> 0.00 GB, read 2.36 -> 3.56 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 738 -> 173 MB; at 6 GB of input CPU 5547 -> 4758 s, shuffle 1.20 -> 1.20 GB, spill 14.02 -> 0.00 GB, read 23.83 -> 35.73 GB, longest task 87 -> 53 s, peak JVM execution memory of a task 738 -> 296 MB; with hot keys, at 0.6 GB of input CPU 521 -> 483 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.91 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 570 -> 173 MB.

@@ -1,8 +1,8 @@
 """Finding benchmark passages in a corpus through a positional inverted index, in built-in Spark functions only.
 
-The index is partitioned by document: each shard holds the postings of its own documents, grouped by term. So building
-it takes no shuffle, and the list of a frequent term is spread over all shards. A search intersects the lists of each
-window's two rarest terms, shifted by their distance, and reads the other terms' lists only near the places that remain.
+The index is partitioned by document: each shard holds the postings of its own documents. So building it takes no
+shuffle, and the list of a frequent term is spread over all shards. A search intersects the lists of each window's two
+rarest terms, shifted by their distance, and reads the other terms' lists only near the places that remain.
 
 A word is a run of digits, letters and characters beyond ASCII, with A to Z lower-cased. Places count words from 0.
 """
@@ -63,8 +63,8 @@ def build_index(
         F.when(F.col("word").isNull(), F.col("doc_id")).alias("doc_id"),
     )
     location = location or new_folder(docs.sparkSession, "index")
-    # A single integer key is sorted by radix, which is fast and leaves each list in order of document and position.
-    postings.sortWithinPartitions(F.hash("term")).write.parquet(location, compression="zstd")
+    # Lists are fetched by joins on the term, in any order. To sort them, a task would hold many times its texts' size.
+    postings.write.parquet(location, compression="zstd")
     return PositionalIndex(docs.sparkSession.read.schema(postings.schema).parquet(location))
 
 

@@ -68,6 +68,12 @@ def test_a_stored_index_answers_a_later_benchmark(spark, tmp_path):
     assert rows(find_matches(index, items)) == [] and rows(find_matches(index, items, slop=1)) == [(0, 0, 4, 1, 7, 0)]
 
 
+def test_postings_are_written_as_they_are_made_and_not_held_for_a_sort(spark, tmp_path):
+    build_index(documents(spark, ["b a c a b", None, "c b"]).coalesce(1), f"{tmp_path}/index")
+    stored = rows(spark.read.parquet(f"{tmp_path}/index"), "term", "position")
+    assert stored == [*zip([*"bacab", None], range(6)), (None, 0), ("c", 0), ("b", 1), (None, 2)]
+
+
 def test_documents_go_if_more_than_the_allowed_share_is_hit(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b c d", "c d", None]))
     report = contamination(build_index(docs), table(spark, ITEMS, [(0, "a b")]))
